@@ -17,10 +17,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from skylift.clock import local_now
 from skylift.plans.ingest.weather_job import RunFailed
 from skylift.registry import Job, all_jobs
 from skylift.session import build_session
-from skylift.sources.fetching import local_now
 from skylift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skylift.functions import named
-from skylift.operators.joins import lookup
+from skylift.operators.joins import broadcast_if_few, lookup
 from skylift.session import materialize, ship_with_tasks
 
 # City totals are met exactly. A day's total is met within either of these bounds.
@@ -23,6 +23,7 @@ MOST_CELLS_PER_TASK = 250_000
 
 _MARKET = ["brand", "city"]
 _DAY = ["brand", "date"]
+_EXPECTED = "clicks * city_factor * day_factor"
 
 
 def _share(totals: np.ndarray, exposure: np.ndarray) -> np.ndarray:
@@ -39,37 +40,49 @@ def _balance_in_memory(cells: pa.Table) -> pa.Table:
     allowed = np.maximum(RELATIVE_TOLERANCE * day_totals, ABSOLUTE_TOLERANCE)
     expected = clicks
     while True:
-        expected = expected * _share(day_totals, np.bincount(day, expected))[day]
         expected = expected * _share(city_totals, np.bincount(city, expected))[city]
-        if np.all(np.abs(np.bincount(day, expected) - day_totals) <= allowed):
+        by_day = np.bincount(day, expected)
+        if np.all(np.abs(by_day - day_totals) <= allowed):
             return cells.append_column("expected_conversions", pa.array(expected))
+        expected = expected * _share(day_totals, by_day)[day]
 
 
-def _factors(cells: DataFrame, key: list[str], name: str, other_factor: str) -> DataFrame:
-    """The factors that make each ``key`` meet its total, given the other kind of factor."""
-    factor = f"coalesce(try_divide(sum(conversions), sum(clicks * {other_factor})), 0D)"
-    return cells.groupBy(*key).agg(*named(**{name: factor}))
+def _factor(other_factor: str) -> str:
+    """Aggregate: the factor with which a group meets its total, given the other kind of factor."""
+    return f"coalesce(try_divide(sum(conversions), sum(clicks * {other_factor})), 0D)"
+
+
+def _city_factors(cells: DataFrame) -> DataFrame:
+    return materialize(cells.groupBy(*_MARKET).agg(*named(city_factor=_factor("day_factor"))))
+
+
+def _day_factors(cells: DataFrame) -> DataFrame:
+    """Whether each day's total is ``missed``, and the next factors. A finished brand keeps its own."""
+    allowed = f"greatest({RELATIVE_TOLERANCE} * sum(conversions), {ABSOLUTE_TOLERANCE})"
+    days = cells.groupBy(*_DAY).agg(
+        *named(
+            missed=f"abs(sum({_EXPECTED}) - sum(conversions)) > {allowed}",
+            used="max(day_factor)",
+            improved=_factor("city_factor"),
+        )
+    )
+    next_factor = "IF(bool_or(missed) OVER (PARTITION BY brand), improved, used)"
+    return materialize(days.select(*_DAY, "missed", *named(day_factor=next_factor)))
 
 
 def _balance_across_tasks(cells: DataFrame) -> DataFrame:
     """The same iteration as joins and aggregates. Only the small factor tables are rewritten."""
-    expected = "clicks * city_factor * day_factor"
-    allowed = f"greatest({RELATIVE_TOLERANCE} * sum(conversions), {ABSOLUTE_TOLERANCE})"
-    days = materialize(_factors(cells, _DAY, "day_factor", "1D"))
+    by_day = cells.select("*", *named(day_factor="1D"))
+    cities = _city_factors(by_day)
+    city_count = cities.count()
     while True:
-        by_day = lookup(cells, days.select(*_DAY, "day_factor"), _DAY)
-        cities = materialize(_factors(by_day, _MARKET, "city_factor", "day_factor"))
-        fitted = lookup(by_day, cities, _MARKET)
-        days = materialize(
-            fitted.groupBy(*_DAY).agg(
-                *named(
-                    day_factor="coalesce(try_divide(sum(conversions), sum(clicks * city_factor)), 0D)",
-                    missed=f"abs(sum({expected}) - sum(conversions)) > {allowed}",
-                )
-            )
-        )
-        if days.where("missed").isEmpty():
-            return fitted.select(*cells.columns, *named(expected_conversions=expected))
+        fitted = lookup(by_day, broadcast_if_few(cities, city_count), _MARKET)
+        days = _day_factors(fitted)
+        day_count, days_missed = days.selectExpr("count(*)", "count_if(missed)").first()
+        if not days_missed:
+            return fitted.select(*cells.columns, *named(expected_conversions=_EXPECTED))
+        by_day = lookup(cells, broadcast_if_few(days.drop("missed"), day_count), _DAY)
+        cities = _city_factors(by_day)
 
 
 def with_expected_conversions(
@@ -84,8 +97,9 @@ def with_expected_conversions(
     counts = cells.groupBy("brand").count()
     large_brands = materialize(counts.where(f"count > {most_cells_per_task}").select("brand"))
     schema = f"{cells.schema.toDDL()}, expected_conversions double"
-    if large_brands.isEmpty():
+    if not (large_count := large_brands.count()):
         return cells.groupBy("brand").applyInArrow(_balance_in_memory, schema)
+    large_brands = broadcast_if_few(large_brands, large_count)
     small = lookup(cells, large_brands, ["brand"], "left_anti")
     large = materialize(lookup(cells, large_brands, ["brand"], "left_semi"))
     fitted_small = small.groupBy("brand").applyInArrow(_balance_in_memory, schema)

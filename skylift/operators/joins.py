@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skylift.functions import named
 
+MOST_BROADCAST_ROWS = 200_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -20,3 +23,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     (key_hash,) = named(_key_hash=f"hash({', '.join(key)})")
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*key, "_key_hash"], how)
     return joined.drop("_key_hash")
+
+
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted ``rows`` are few; else it's joined as usual.
+
+    Spark can't tell the size of a materialized table, and would shuffle the other side to find out.
+    """
+    return F.broadcast(table) if rows <= MOST_BROADCAST_ROWS else table

@@ -1,8 +1,9 @@
 """Ordered windows over groups that are too large for one task.
 
 A window partitioned by city or source puts all rows of a hot key in one task. Here the rows are
-cut by range into slices of even size instead, wherever the cuts fall. Windows then run within a
-slice, and only the few rows at the edge of a slice travel to its neighbours.
+sorted into slices of even size instead, wherever the cuts fall. Windows then run within a slice,
+and only a summary of a few rows per slice crosses the cuts. There is one slice per shuffle
+partition, so that summary is small enough for one task and for a broadcast.
 """
 
 from __future__ import annotations
@@ -17,66 +18,58 @@ from skylift.session import materialize
 
 
 def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``slice``, a number that never decreases along ``order``.
+    """Add ``slice`` and ``ordinal``, which rises along ``order``, in steps of 1 within a slice.
 
     The input partition breaks ties, so even a flood of equal rows spans several slices. The cuts
     come from a sample, so the result is materialized: all its readers must see the same ones.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return materialize(ranged.drop("_origin").withColumn("slice", F.spark_partition_id()))
+    return materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .drop("_origin")
+        .select("*", *named(slice="spark_partition_id()", ordinal="monotonically_increasing_id()"))
+    )
 
 
-def with_lead_in(
-    sliced: DataFrame, key: Sequence[str], order: Sequence[str], length: int
-) -> DataFrame:
-    """Give each slice a copy of the ``length`` rows that precede it under the same key.
+def with_lead_in(sliced: DataFrame, length: int) -> DataFrame:
+    """Give each slice a copy of the ``length`` rows before it, marked by ``is_lead_in``.
 
-    ``home_slice`` tells where a row comes from. Sort by it first within a slice, evaluate a frame
-    that looks back ``length`` rows at most, then keep the rows with ``home_slice = slice``.
+    Evaluate a frame that looks back that many rows at most, then drop the marked rows.
     """
-    rows = sliced.selectExpr("*", "slice AS home_slice")
-    backwards = ", ".join(f"{name} DESC" for name in (*key, *order))
-    tails = rows.select(
-        "*", *named(_from_end=f"row_number() OVER (PARTITION BY slice ORDER BY {backwards})")
-    ).where(f"_from_end <= {length}")
-    readers = f"""collect_set(slice) OVER (
-        PARTITION BY {", ".join(key)} ORDER BY slice, _from_end DESC
-        ROWS BETWEEN CURRENT ROW AND {length} FOLLOWING)"""
+    from_end = "row_number() OVER (PARTITION BY slice ORDER BY ordinal DESC)"
+    readers = f"collect_set(slice) OVER (ORDER BY ordinal DESC ROWS {length} PRECEDING)"
     copies = (
-        tails.select("*", *named(_readers=readers))
+        sliced.select("*", *named(_from_end=from_end))
+        .where(f"_from_end <= {length}")
+        .select("*", *named(_readers=f"array_remove({readers}, slice)"))
         .withColumn("slice", F.explode("_readers"))
-        .where("slice > home_slice")
+        .selectExpr(*sliced.columns, "true AS is_lead_in")
     )
-    return rows.unionByName(copies.drop("_from_end", "_readers"))
+    return sliced.selectExpr("*", "false AS is_lead_in").unionByName(copies)
 
 
-def with_next_mark(
-    sliced: DataFrame, key: Sequence[str], order: Sequence[str], is_mark: str
-) -> DataFrame:
-    """Add ``next_mark``: the ``order`` columns of the key's first marked row from this one on."""
+def with_next_mark(sliced: DataFrame, key: Sequence[str], is_mark: str, value: str) -> DataFrame:
+    """Add ``next_mark``: ``ordinal`` and ``value`` of the key's first marked row from this one on."""
     keys = ", ".join(key)
-    position = f"struct({', '.join(order)})"
+    mark = f"IF({is_mark}, struct(ordinal, {value} AS value), NULL)"
     first_marks = sliced.groupBy("slice").agg(
-        *named(mark=f"min(IF({is_mark}, struct(struct({keys}) AS key, {position} AS at), NULL))")
+        *named(first=f"min(IF({is_mark}, struct({mark} AS mark, struct({keys}) AS key), NULL))")
     )
-    # One row per slice, and so per shuffle partition: small enough for one task and a broadcast.
     later_slices = "ORDER BY slice DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    beyond = first_marks.select("slice", *named(_beyond=f"min(mark) OVER ({later_slices})"))
-    backwards = ", ".join(f"{name} DESC" for name in order)
-    within = f"""min(IF({is_mark}, {position}, NULL)) OVER (
-        PARTITION BY slice, {keys} ORDER BY {backwards} ROWS UNBOUNDED PRECEDING)"""
-    return sliced.join(F.broadcast(beyond), "slice").selectExpr(
+    beyond = first_marks.select("slice", *named(_beyond=f"min(first) OVER ({later_slices})"))
+    later_rows = f"PARTITION BY slice, {keys} ORDER BY ordinal DESC ROWS UNBOUNDED PRECEDING"
+    in_later_slice = f"IF(_beyond.key = struct({keys}), _beyond.mark, NULL)"
+    return sliced.join(F.broadcast(beyond), "slice").select(
         *sliced.columns,
-        f"coalesce({within}, IF(_beyond.key = struct({keys}), _beyond.at, NULL)) AS next_mark",
+        *named(next_mark=f"coalesce(min({mark}) OVER ({later_rows}), {in_later_slice})"),
     )
 
 
-def with_position(sliced: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_position(sliced: DataFrame) -> DataFrame:
     """Add ``position``: the row's place among all rows, counted from 0."""
-    sizes = sliced.groupBy("slice").agg(*named(size="count(*)"))
-    # One row per slice, and so per shuffle partition: small enough for one task and a broadcast.
-    offsets = sizes.select("slice", *named(_offset="sum(size) OVER (ORDER BY slice) - size"))
-    within = f"row_number() OVER (PARTITION BY slice ORDER BY {', '.join(order)})"
-    return sliced.join(F.broadcast(offsets), "slice").selectExpr(
-        *sliced.columns, f"_offset + {within} - 1 AS position"
+    slices = sliced.groupBy("slice").agg(*named(size="count(*)", first="min(ordinal)"))
+    shifts = slices.select("slice", *named(_shift="sum(size) OVER (ORDER BY slice) - size - first"))
+    return sliced.join(F.broadcast(shifts), "slice").select(
+        *sliced.columns, *named(position="ordinal + _shift")
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylift.clock import LOCAL_ZONE
 from skylift.functions import named
 from skylift.operators.selection import selected_locations, unknown_names, with_scope
 from skylift.plans.ingest.outcomes import report_failed_runs, with_selected_count
 from skylift.registry import job
 from skylift.schemas import HOURLY_VARIABLES, INGEST_RUNS, LOCATIONS, WEATHER_RESPONSES
 from skylift.session import materialize
-from skylift.sources.fetching import DEFAULT_RETRY, LOCAL_ZONE, RetryPolicy, with_new_ids
+from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy, with_new_ids
 from skylift.sources.tables import read_table
 from skylift.sources.warehouse import Warehouse
 from skylift.sources.weather_service import PARAMETERS, Transport, fetch_weather, https_get

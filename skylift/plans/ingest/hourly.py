@@ -12,8 +12,8 @@ from skylift.session import materialize
 from skylift.sources.responses import (
     RESPONSE_QUARANTINE,
     judge_responses,
+    quarantine_responses,
     read_responses,
-    rejected,
     response_hours,
 )
 from skylift.sources.tables import read_table
@@ -25,13 +25,12 @@ def response_validation(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give every landed response a verdict, and quarantine the unusable ones with their bodies."""
-    warehouse = warehouse or Warehouse.scratch(spark)
     verdicts = materialize(
         judge_responses(read_responses(spark, data_dir))
         .select(*RESPONSE_QUARANTINE.columns, *named(hours="coalesce(array_size(hourly.time), 0)"))
         .distinct()
     )
-    warehouse.table(RESPONSE_QUARANTINE).append_unseen(rejected(verdicts), ["response_id"])
+    quarantine_responses(verdicts, warehouse or Warehouse.scratch(spark))
     return verdicts.select("response_id", "run_id", "city", "verdict", "hours")
 
 

@@ -9,16 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylift.clock import local_now
 from skylift.functions import named
 from skylift.operators.daily import scored_days
+from skylift.operators.joins import lookup
 from skylift.operators.selection import unknown_names, with_scope, within_scope
 from skylift.plans.ingest.fetch import land_responses, plan_requests
 from skylift.plans.ingest.outcomes import FAILED, with_outcome
 from skylift.registry import job
 from skylift.schemas import INGEST_RUNS, LOCATIONS, WEATHER_DAILY, TableSpec
 from skylift.session import materialize, run_together
-from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy, local_now
-from skylift.sources.responses import RESPONSE_QUARANTINE, read_responses, rejected, response_days
+from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy
+from skylift.sources.responses import quarantine_responses, read_responses, response_days
 from skylift.sources.tables import read_table
 from skylift.sources.warehouse import Warehouse
 from skylift.sources.weather_service import Transport, fetch_weather, https_get
@@ -57,16 +59,16 @@ class Ingest:
     """What some runs make of their responses, before anything is written."""
 
     records: DataFrame
-    rejected: DataFrame
+    days: DataFrame
     report: DataFrame
 
 
 def prepare_ingest(runs: DataFrame, locations: DataFrame, responses: DataFrame) -> Ingest:
-    """Decode the runs' responses once, and derive their records, rejects and report from that."""
+    """Decode the responses once, and derive the runs' records and report from that."""
     scopes = with_scope(runs)
-    all_days = response_days(responses, keep=["run_id", "city", "fetched_at", "body"])
-    # While the runs are few enough to broadcast, Catalyst moves this filter ahead of the decoding.
-    days = materialize(all_days.join(runs.select("run_id"), "run_id", "left_semi"))
+    # Picking out the runs' own responses costs far less than decoding those of other runs.
+    own = lookup(responses, runs.select("run_id"), ["run_id"], "left_semi")
+    days = materialize(response_days(own, keep=["run_id", "city", "fetched_at", "body"]))
     records = within_scope(scored_days(days), scopes, locations)
     # A run's unknown names all come from one text value, which bounds the list.
     unknown = (
@@ -75,15 +77,12 @@ def prepare_ingest(runs: DataFrame, locations: DataFrame, responses: DataFrame)
         .agg(*named(unknown_cities="sort_array(collect_set(name))"))
     )
     report = with_outcome(scopes, locations, records).join(unknown, "run_id", "left")
-    return Ingest(
-        records=records,
-        rejected=rejected(days),
-        report=materialize(report.select(*RUN_REPORT.columns)),
-    )
+    return Ingest(records, days, report.select(*RUN_REPORT.columns))
 
 
-def log_report(report: DataFrame) -> None:
-    """Log one line per outcome; those of failed runs are errors."""
+def logged_report(ingest: Ingest) -> DataFrame:
+    """Compute the report and log one line per outcome; those of failed runs are errors."""
+    report = materialize(ingest.report)
     summary = report.groupBy("outcome").agg(
         *named(
             failed=FAILED,
@@ -100,6 +99,7 @@ def log_report(report: DataFrame) -> None:
             " %(skipped)d cities skipped, %(unknown)d unknown names",
             line.asDict(),
         )
+    return report
 
 
 def preview(ingest: Ingest) -> DataFrame:
@@ -109,7 +109,7 @@ def preview(ingest: Ingest) -> DataFrame:
     first = ingest.records.select("*", *named(position=f"row_number() OVER ({in_order})")).where(
         f"position <= {PREVIEW_RECORDS}"
     )
-    totals = ingest.report.selectExpr("run_id", "records AS total_records")
+    totals = logged_report(ingest).selectExpr("run_id", "records AS total_records")
     return first.join(totals, "run_id").select(
         "run_id", "position", *PREVIEW_COLUMNS, "total_records"
     )
@@ -117,12 +117,13 @@ def preview(ingest: Ingest) -> DataFrame:
 
 def load(ingest: Ingest, warehouse: Warehouse) -> DataFrame:
     """Append the records and quarantine the rejects; then file the report. Returns the new rows."""
-    loaded, _ = run_together(
+    loaded, report, _ = run_together(
         warehouse.spark,
         lambda: warehouse.table(WEATHER_DAILY).append_and_read(ingest.records),
-        lambda: warehouse.table(RESPONSE_QUARANTINE).append_unseen(ingest.rejected, ["response_id"]),
+        lambda: logged_report(ingest),
+        lambda: quarantine_responses(ingest.days, warehouse),
     )
-    warehouse.table(RUN_REPORT).append(ingest.report)
+    warehouse.table(RUN_REPORT).append(report)
     return loaded
 
 
@@ -138,18 +139,20 @@ def weather_ingest_append(
 ) -> DataFrame:
     """Run the weather job over landed responses and append the scored days to ``weather_daily``.
 
-    ``cities`` and ``days`` override the options recorded with each run. With ``dry_run`` the job
-    takes the runs that were started as dry runs, writes nothing and returns their preview.
-    Appending twice stores every row twice; the merging jobs are the ones to rerun freely.
+    It takes every run that the warehouse hasn't loaded yet, and returns the new rows. ``cities``
+    and ``days`` override the options recorded with each run. With ``dry_run`` it takes the runs
+    that were started as dry runs instead, writes nothing and returns their preview.
     """
     runs = read_table(spark, data_dir, INGEST_RUNS).where("dry_run" if dry_run else "NOT dry_run")
     for option, value in {"cities": cities, "lookback_days": days}.items():
         if value is not None:
             runs = runs.withColumn(option, F.lit(value))
+    if not dry_run:
+        warehouse = warehouse or Warehouse.scratch(spark)
+        runs = warehouse.table(RUN_REPORT).unseen(runs, ["run_id"], among="outcome = 'success'")
     locations = read_table(spark, data_dir, LOCATIONS)
     ingest = prepare_ingest(runs, locations, read_responses(spark, data_dir))
-    log_report(ingest.report)
-    return preview(ingest) if dry_run else load(ingest, warehouse or Warehouse.scratch(spark))
+    return preview(ingest) if dry_run else load(ingest, warehouse)
 
 
 @job
@@ -191,7 +194,6 @@ def live_weather_ingest(
         warehouse.table(INGEST_RUNS).append(runs)
         responses = land_responses(requests, warehouse, transport, policy, connections)
     ingest = prepare_ingest(runs, locations, responses)
-    log_report(ingest.report)
     result = preview(ingest) if dry_run else load(ingest, warehouse)
     report = ingest.report.selectExpr("*", f"{FAILED} AS failed").first()
     if report.unknown_cities:

@@ -12,13 +12,7 @@ from skylift.operators.versions import latest_records
 from skylift.registry import job
 from skylift.schemas import CITY_DAY, STAGED_RECORDS, WEATHER_DAILY, TableSpec
 from skylift.session import materialize, run_together
-from skylift.sources.payloads import (
-    RECORD_QUARANTINE,
-    conform_records,
-    invalid_records,
-    read_staged,
-    valid_records,
-)
+from skylift.sources.payloads import conform_records, quarantine_records, read_staged, valid_records
 from skylift.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,30 +20,43 @@ logger = logging.getLogger(__name__)
 # All records of the loads that were refused; ``problem`` is set on the offending ones.
 REFUSED_LOADS = TableSpec("refused_loads", {**STAGED_RECORDS.fields, "problem": "string"})
 
+LOAD_REPORT = TableSpec(
+    "load_report",
+    {"load_id": "bigint not null", "records": "bigint not null", "accepted": "boolean not null"},
+)
+
 
 def screened_batch(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine the invalid records and return the latest valid one per city and day."""
     conformed = materialize(conform_records(staged))
-    warehouse.table(RECORD_QUARANTINE).append_unseen(invalid_records(conformed), ["record_id"])
-    return materialize(latest_records(valid_records(conformed)).drop("record_id"))
+    batch, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(latest_records(valid_records(conformed)).drop("record_id")),
+        lambda: quarantine_records(conformed, warehouse),
+    )
+    return batch
 
 
 def append_whole_loads(staged: DataFrame, table: Table, warehouse: Warehouse) -> None:
-    """Append every load whose records are all valid, and quarantine the other loads whole."""
+    """Append every new load whose records are all valid, and quarantine the other loads whole."""
+    report = warehouse.table(LOAD_REPORT)
+    staged = report.unseen(staged, ["load_id"])
     conformed = materialize(conform_records(staged).drop("payload"))
-    offenders = invalid_records(conformed).select("load_id", "record_id", "problem")
-    refused = offenders.select("load_id").distinct()
-    refused_records = lookup(staged, refused, ["load_id"], "left_semi").join(
-        offenders.drop("load_id"), "record_id", "left"
+    loads = materialize(
+        conformed.groupBy("load_id").agg(*named(records="count(*)", accepted="count(problem) = 0"))
     )
-    loads = conformed.groupBy("load_id").agg(*named(size="count(*)", ok="count(problem) = 0"))
-    _, _, tally = run_together(
+    refused = loads.where("NOT accepted").select("load_id")
+    offenders = conformed.where("problem IS NOT NULL").select("record_id", "problem")
+    held_back = lookup(staged, refused, ["load_id"], "left_semi").join(offenders, "record_id", "left")
+    tally = loads.selectExpr("coalesce(sum(IF(accepted, records, 0)), 0)", "count_if(NOT accepted)")
+    _, _, (rows_loaded, loads_refused) = run_together(
         warehouse.spark,
         lambda: table.append(lookup(conformed, refused, ["load_id"], "left_anti")),
-        lambda: warehouse.table(REFUSED_LOADS).append_unseen(refused_records, ["record_id"]),
-        loads.selectExpr("coalesce(sum(size) FILTER (WHERE ok), 0)", "count_if(NOT ok)").first,
+        lambda: warehouse.table(REFUSED_LOADS).append_unseen(held_back, ["record_id"]),
+        lambda: tally.first(),
     )
-    logger.info("%s: %d rows loaded, %d loads refused", table.name, *tally)
+    report.append(loads)
+    logger.info("%s: %d rows loaded, %d loads refused", table.name, rows_loaded, loads_refused)
 
 
 def _table_and_batch(data_dir: str, warehouse: Warehouse) -> list:

@@ -45,8 +45,7 @@ def segment_climates(profiles: DataFrame, segments: int = 4) -> DataFrame:
     The search starts from equal bands of temperature, the grouping that the categories stand for,
     so the segments fit at least as well as temperature alone.
     """
-    order = ["avg_temp_c", "city"]
-    lined_up = materialize(with_position(cut_into_slices(profiles, order), order))
+    lined_up = materialize(with_position(cut_into_slices(profiles, ["avg_temp_c", "city"])))
     size, larger_bands = divmod(lined_up.count(), segments)
     band = f"int(greatest(position div {size + 1}, (position - {larger_bands}) div {max(size, 1)}))"
     axes = _unit_axes(lined_up)

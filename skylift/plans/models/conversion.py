@@ -76,6 +76,12 @@ def predict_rates(days: DataFrame, weather: DataFrame, models: DataFrame) -> Dat
     )
 
 
+def held_out_rates(campaigns: DataFrame, weather: DataFrame) -> DataFrame:
+    """Predictions for the held-out days, from models fitted on all other days."""
+    models = fit_rate_models(campaigns.where(f"NOT {IS_HELD_OUT}"), weather)
+    return predict_rates(market_days(campaigns.where(IS_HELD_OUT), SOURCE), weather, models)
+
+
 @job
 def score_weight_calibration(
     spark: SparkSession, data_dir: str, *, ridge: float = CALIBRATION_RIDGE
@@ -87,6 +93,4 @@ def score_weight_calibration(
 @job
 def conversion_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict conversion rates from the weather, on days that the models haven't seen."""
-    campaigns, weather = read_campaigns_and_weather(spark, data_dir)
-    models = fit_rate_models(campaigns.where(f"NOT {IS_HELD_OUT}"), weather)
-    return predict_rates(market_days(campaigns.where(IS_HELD_OUT), SOURCE), weather, models)
+    return held_out_rates(*read_campaigns_and_weather(spark, data_dir))

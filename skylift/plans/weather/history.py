@@ -56,14 +56,15 @@ def score_slopes(days: DataFrame, as_of: date, span_days: int) -> DataFrame:
         "*", *named(x=f"datediff(date, {literal(as_of)})", y=hundredths("weather_marketing_score"))
     )
     rise = "count(*) * sum(x * y) - sum(x) * sum(y)"
-    return points.groupBy("city").agg(
+    slopes = points.groupBy("city").agg(
         *named(
             day_count="count(*)",
             avg_score=exact_mean("weather_marketing_score"),
             slope=ratio(rise, "100 * (count(*) * sum(bigint(x) * x) - sum(x) * sum(x))"),
-            direction=by_sign(rise, positive="improving", negative="worsening", zero="steady"),
         )
     )
+    direction = by_sign("slope", positive="improving", negative="worsening", zero="steady")
+    return slopes.select("*", *named(direction=direction))
 
 
 def spells_of_rain(days: DataFrame) -> DataFrame:

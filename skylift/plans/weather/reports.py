@@ -107,15 +107,14 @@ def score_trend(weather: DataFrame) -> DataFrame:
         "feels_like_category",
     ]
     sliced = cut_into_slices(weather.select("city", *order), ["city", *order])
-    frame = f"""OVER (PARTITION BY city, slice ORDER BY home_slice, {", ".join(order)}
-        ROWS {TREND_ROWS - 1} PRECEDING)"""
+    frame = f"OVER (PARTITION BY slice, city ORDER BY ordinal ROWS {TREND_ROWS - 1} PRECEDING)"
     return (
-        with_lead_in(sliced, ["city"], order, TREND_ROWS - 1)
+        with_lead_in(sliced, TREND_ROWS - 1)
         # One shuffle by range serves both the window and the final order.
-        .repartitionByRange("city", "slice")
+        .repartitionByRange("slice", "city")
         .select("*", *named(rolling_3d_avg_score=rounded_mean("weather_marketing_score", 2, frame)))
-        .where("home_slice = slice")
-        .orderBy("city", "slice", "home_slice", *order)
+        .where("NOT is_lead_in")
+        .orderBy("slice", "city", "ordinal")
         .select(
             *CITY_DAY,
             "temp_mean_c",

@@ -18,8 +18,15 @@ SETTINGS = {
     # Hot join keys and hot dates are split at run time, and small join sides are broadcast.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small load still spans many dates, and their files are best written side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Saves sorting the large side of a join once the other side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state lies on the executors' disks instead of their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -9,9 +9,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
 
+from skylift.clock import local_now
 from skylift.schemas import CAMPAIGN_DAILY, SOURCE, TableSpec
 from skylift.session import ship_with_tasks
-from skylift.sources.fetching import DEFAULT_RETRY, Record, RetryPolicy, call_for_each, local_now
+from skylift.sources.fetching import DEFAULT_RETRY, Record, RetryPolicy, call_for_each
 
 Connector = Callable[[Record, float], Iterable[Record]]
 """Takes a request for one ``brand``, ``channel`` and ``date``, and a timeout in seconds.

@@ -6,9 +6,7 @@ import itertools
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import datetime
 from typing import Any
-from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,16 +17,9 @@ from skylift.session import ship_with_tasks
 
 Record = dict[str, Any]
 
-# The zone of the one local clock that all tables share.
-LOCAL_ZONE = "Asia/Kolkata"
-
 _ROWS_PER_BATCH = 256
 
 
-def local_now() -> datetime:
-    return datetime.now(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None)
-
-
 @dataclass(frozen=True)
 class RetryPolicy:
     """Only a try that gets no answer is repeated, after a pause that grows with each try."""

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import contextlib
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+_STAGE_PREFIX = "stage_"
 
 
 class Folder:
@@ -26,14 +32,32 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The names of the entries that match a glob pattern."""
-        matches = self._files.globStatus((self / pattern)._path) or []
-        return sorted(match.getPath().getName() for match in matches)
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
 
     def touch(self) -> None:
         """Create an empty marker file at this path."""
         self._files.create(self._path).close()
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    @contextlib.contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write rows to a new subfolder and lend them out as read back from there.
+
+        That subfolder is removed again if the block succeeds. After a failure or a crash it stays,
+        and ``abandoned_stages`` finds it.
+        """
+        stage = self / f"{_STAGE_PREFIX}{uuid.uuid4().hex}"
+        rows.write.parquet(str(stage / "rows"))
+        yield self._spark.read.schema(rows.schema).parquet(str(stage / "rows"))
+        # The marker goes first, so that a half-removed stage never passes for a complete one.
+        self._files.delete((stage / "rows/_SUCCESS")._path, False)
+        self._files.delete(stage._path, True)
+
+    def abandoned_stages(self) -> Iterator[DataFrame]:
+        """The rows of complete stages that earlier runs left; each is marked once it's dealt with."""
+        for match in self._files.globStatus((self / f"{_STAGE_PREFIX}*")._path) or []:
+            stage = self / match.getPath().getName()
+            if (stage / "rows/_SUCCESS").exists() and not (stage / "_RECOVERED").exists():
+                yield self._spark.read.parquet(str(stage / "rows"))
+                (stage / "_RECOVERED").touch()

@@ -10,6 +10,7 @@ from skylift.functions.sql import evaluated_once
 from skylift.functions.strict_json import decode_any, decode_object, json_kind
 from skylift.schemas import STAGED_RECORDS, WEATHER_DAILY, TableSpec
 from skylift.sources.tables import read_table, spread
+from skylift.sources.warehouse import Warehouse
 
 RECORD_QUARANTINE = TableSpec(
     "record_quarantine", {**STAGED_RECORDS.fields, "problem": "string not null"}
@@ -73,6 +74,7 @@ def valid_records(conformed: DataFrame) -> DataFrame:
     return conformed.where("problem IS NULL").selectExpr("record_id", *WEATHER_DAILY.columns)
 
 
-def invalid_records(conformed: DataFrame) -> DataFrame:
-    """The records that belong in the quarantine."""
-    return conformed.where("problem IS NOT NULL")
+def quarantine_records(conformed: DataFrame, warehouse: Warehouse) -> None:
+    """Keep each invalid record, with its problem and payload, once."""
+    invalid = conformed.where("problem IS NOT NULL")
+    warehouse.table(RECORD_QUARANTINE).append_unseen(invalid, ["record_id"])

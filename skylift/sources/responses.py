@@ -18,6 +18,7 @@ from skylift.functions.strict_json import decode_any, decode_object
 from skylift.operators.daily import SUMS, day_totals
 from skylift.schemas import HOURLY_VARIABLES, WEATHER_RESPONSES, TableSpec
 from skylift.sources.tables import read_table, spread
+from skylift.sources.warehouse import Warehouse
 
 FIRST_ERROR_STATUS = 400
 
@@ -49,15 +50,16 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """Add a ``verdict``, and leave each response either its decoded ``hourly`` or its ``body``.
 
     The verdict is the first that applies of no_reply, http_error, bad_json, malformed, empty and
-    ok. Only a response that is ok has ``hourly``; the others keep the body for the quarantine.
+    ok. Only a response that is ok has ``hourly`` and, in ``days``, the day of each hour. The
+    others keep their body for the quarantine.
     """
     answer = f"IF(http_status < {FIRST_ERROR_STATUS}, body, NULL)"
-    days = f"array_distinct(transform(hourly.time, time -> {day_text('time')}))"
+    days = f"transform(decoded.hourly.time, time -> {day_text('time')})"
     flaws = [
         _is_explicit_null("hourly"),
         *(_is_explicit_null(f"hourly.{name}") for name in ("time", *HOURLY_VARIABLES)),
         *(f"array_size(hourly.{name}) < array_size(hourly.time)" for name in HOURLY_VARIABLES),
-        f"exists({days}, day -> {iso_date('day')} IS NULL)",
+        f"exists(array_distinct(days), day -> {iso_date('day')} IS NULL)",
     ]
     verdict = f"""CASE
         WHEN http_status IS NULL THEN 'no_reply'
@@ -68,12 +70,16 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         ELSE 'empty' END"""
     return (
         responses.select("*", *named(decoded=evaluated_once(decode_object(answer, BODY_SCHEMA))))
-        .select("*", "decoded.hourly")
+        .select("*", "decoded.hourly", *named(days=days))
         .select("*", *named(verdict=evaluated_once(verdict)))
         .select(
             *(name for name in responses.columns if name != "body"),
             "verdict",
-            *named(hourly="IF(verdict = 'ok', hourly, NULL)", body="IF(verdict = 'ok', NULL, body)"),
+            *named(
+                hourly="IF(verdict = 'ok', hourly, NULL)",
+                days="IF(verdict = 'ok', days, NULL)",
+                body="IF(verdict = 'ok', NULL, body)",
+            ),
         )
     )
 
@@ -102,11 +108,7 @@ def response_days(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     which counts the copies, and dividing by that count restores the sums exactly.
     """
     judged = judge_responses(responses)
-    hours = (
-        judged.select("*", *named(days=f"transform(hourly.time, time -> {day_text('time')})"))
-        .selectExpr("*", "posexplode_outer(days) AS (position, time)")
-        .transform(_with_readings)
-    )
+    hours = _with_readings(judged.selectExpr("*", "posexplode_outer(days) AS (position, time)"))
     day_changes = "NOT (time <=> get(days, position - 1))"
     totals = day_totals(
         hours,
@@ -118,6 +120,7 @@ def response_days(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     return totals.withColumns(per_copy).drop("_copies")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The responses that belong in the quarantine."""
-    return judged.where("verdict <> 'ok'")
+def quarantine_responses(judged: DataFrame, warehouse: Warehouse) -> None:
+    """Keep each response that isn't ok, with its verdict and body, once."""
+    rejected = judged.where("verdict <> 'ok'")
+    warehouse.table(RESPONSE_QUARANTINE).append_unseen(rejected, ["response_id"])

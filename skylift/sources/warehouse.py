@@ -12,6 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylift.clock import local_now
 from skylift.functions import literal
 from skylift.functions.dates import on_dates
 from skylift.operators.joins import lookup
@@ -34,11 +35,13 @@ def _quoted(text: object) -> str:
 class Table:
     """A warehouse table. Get one from ``Warehouse.table``."""
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec, folder: Folder) -> None:
-        self.spark = spark
-        self.name = name
+    def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
+        self.spark = warehouse.spark
         self.spec = spec
-        self.folder = folder
+        self.name = f"{warehouse.database}.{spec.name}"
+        self.folder = Folder(self.spark, table_path(warehouse.location, spec))
+        # Stages and markers lie outside the table, out of reach of an overwrite.
+        self.work = Folder(self.spark, f"{warehouse.location}/_work/{spec.name}")
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The table's rows, or only the partitions of some dates."""
@@ -46,7 +49,13 @@ class Table:
         return rows if dates is None else rows.where(on_dates(dates))
 
     def has_files(self) -> bool:
-        return bool(self.folder.names("[!_.]*"))
+        return self.folder.holds("[!_.]*")
+
+    def unseen(self, rows: DataFrame, key: Sequence[str], among: str = "true") -> DataFrame:
+        """The rows whose key isn't in the table, or not ``among`` its rows that meet a condition."""
+        if not self.has_files():
+            return rows
+        return lookup(rows, self.read().where(among).select(*key), key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all earlier ones, even where a key now repeats."""
@@ -59,28 +68,27 @@ class Table:
             return self.read()
         earlier = set(self.read().inputFiles())
         self.append(rows)
-        added = sorted(set(self.read().inputFiles()) - earlier)
-        names = ", ".join(_quoted(path.rsplit("/", 1)[1]) for path in added) or "NULL"
+        added = {path.rsplit("/", 1)[1] for path in set(self.read().inputFiles()) - earlier}
+        names = ", ".join(map(_quoted, sorted(added))) or "NULL"
         new_rows = self.spark.table(self.name).where(f"_metadata.file_name IN ({names})")
         return new_rows.selectExpr(*self.spec.columns)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key isn't there yet, so that a rerun adds nothing."""
-        if self.has_files():
-            rows = lookup(rows, self.read().select(*key), key, "left_anti")
-        self.append(rows)
+        self.append(self.unseen(rows, key))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the dates that the rows cover, or all of a table that isn't stored by date.
 
         Use it for rows that can be computed again without this table; otherwise use ``rewrite``.
         """
-        self._insert(self._packed(rows) if self.spec.by_date else self._checked(rows), overwrite=True)
+        prepared = self._packed(rows) if self.spec.by_date else self._checked(rows)
+        self._insert(prepared, overwrite=True)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows. A table that was filled before is left as it is."""
-        started, finished = self.folder / "_SEED_STARTED", self.folder / "_SEED_FINISHED"
-        if finished.exists() or (self.has_files() and not started.exists()):
+        started, finished = self.work / "seed_started", self.work / "seed_finished"
+        if self.has_files() and (finished.exists() or not started.exists()):
             return
         started.touch()
         self.overwrite(rows)
@@ -105,21 +113,8 @@ class Table:
         lose rows that exist nowhere else. They are therefore staged in full first, and whoever
         opens the table next finishes an overwrite that was cut short.
         """
-        stage = self.folder / f"_stage_{uuid.uuid4().hex}"
-        self._checked(rows).write.parquet(str(stage / "rows"))
-        self._apply(stage)
-        (stage / "rows" / "_SUCCESS").remove()
-        stage.remove()
-
-    def finish_interrupted_rewrite(self) -> None:
-        for name in self.folder.names("_stage_*"):
-            stage = self.folder / name
-            if (stage / "rows" / "_SUCCESS").exists() and not (stage / "_APPLIED").exists():
-                self._apply(stage)
-                (stage / "_APPLIED").touch()
-
-    def _apply(self, stage: Folder) -> None:
-        self.overwrite(self.spark.read.schema(self.spec.ddl).parquet(str(stage / "rows")))
+        with self.work.staged(self._checked(rows)) as staged:
+            self.overwrite(staged)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """The declared columns and types. A null in a required column fails the whole write."""
@@ -155,6 +150,10 @@ class Warehouse:
         self.database = database
         self.location = str(Folder(spark, location))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.location)}")
+        # Tables are addressed by name, so a namesake elsewhere would silently take the writes.
+        registered = str(Folder(spark, spark.catalog.getDatabase(database).locationUri))
+        if registered != self.location:
+            raise ValueError(f"Database {database} already lies in {registered}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -164,20 +163,20 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it if missing and finishing a rewrite that was cut short."""
-        name = f"{self.database}.{spec.name}"
-        table = Table(self.spark, name, spec, Folder(self.spark, table_path(self.location, spec)))
-        if table.folder.is_file() or (spec.by_date and table.folder.names("*.parquet")):
+        table = Table(self, spec)
+        if table.folder.is_file() or (spec.by_date and table.folder.holds("*.parquet")):
             raise ValueError(f"{table.folder} has another layout; load into a new warehouse")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {table.name} ({spec.ddl}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'dynamic')"
             f" {'PARTITIONED BY (date)' if spec.by_date else ''} LOCATION {_quoted(table.folder)}"
         )
         if table.folder.exists():
             if spec.by_date:
-                self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-            self.spark.catalog.refreshTable(name)
-            table.finish_interrupted_rewrite()
+                self.spark.sql(f"REPAIR TABLE {table.name} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(table.name)
+        for rows in table.work.abandoned_stages():
+            table.overwrite(rows)
         return table
 
     def adopt(self, data_dir: str, spec: TableSpec) -> Table:
@@ -192,26 +191,19 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def publish(self, view: str, rows: DataFrame, refreshed_at: datetime | None = None) -> DataFrame:
-        """Show rows about brands in a named view, with ``refreshed_at``, and return them from it.
+    def publish(self, view: str, rows: DataFrame, now: datetime | None = None) -> DataFrame:
+        """Show rows about brands in a named view, with ``refreshed_at``; return them from there.
 
         Each publication is a new snapshot, and the view moves to it only once it is complete, so
         readers never see a partial result. Snapshots are sorted by brand, which lets a filter on
-        one brand skip the other brands' row groups.
+        one brand skip the other brands' pages.
         """
-        name, snapshot = f"{self.database}.{view}", uuid.uuid4().hex
-        stamp = literal(refreshed_at or datetime.now())
-        (
-            rows.selectExpr("*", f"{stamp} AS refreshed_at", f"'{snapshot}' AS snapshot")
-            .sortWithinPartitions("snapshot", "brand")
-            .write.partitionBy("snapshot")
-            .option("path", f"{self.location}/{view}_snapshots.parquet")
-            .saveAsTable(f"{name}_snapshots", format="parquet", mode="append")
-        )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(rows.columns)}, refreshed_at"
-            f" FROM {name}_snapshots WHERE snapshot = '{snapshot}'"
-        )
+        now = now or local_now()
+        snapshot = f"{self.location}/{view}_snapshots/{now:%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
+        stamped = rows.selectExpr("*", f"{literal(now)} AS refreshed_at")
+        stamped.sortWithinPartitions("brand").write.parquet(snapshot)
+        name, files = f"{self.database}.{view}", snapshot.replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
         return self.spark.table(name).drop("refreshed_at")
 
     def stream_checkpoint(self, stream: str) -> str:

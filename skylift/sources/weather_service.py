@@ -10,9 +10,10 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
+from skylift.clock import local_now
 from skylift.schemas import WEATHER_RESPONSES, TableSpec
 from skylift.session import ship_with_tasks
-from skylift.sources.fetching import DEFAULT_RETRY, Record, RetryPolicy, call_for_each, local_now
+from skylift.sources.fetching import DEFAULT_RETRY, Record, RetryPolicy, call_for_each
 
 # The public endpoint, and the request columns that it takes as query parameters.
 ENDPOINT = "https://api.open-meteo.com/v1/forecast"

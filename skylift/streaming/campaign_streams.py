@@ -24,12 +24,7 @@ from skylift.schemas import (
     TableSpec,
 )
 from skylift.session import materialize, run_together
-from skylift.sources.payloads import (
-    RECORD_QUARANTINE,
-    conform_records,
-    invalid_records,
-    valid_records,
-)
+from skylift.sources.payloads import conform_records, quarantine_records, valid_records
 from skylift.sources.tables import read_feed, read_table
 from skylift.sources.warehouse import Warehouse
 from skylift.streaming.runner import process_landed, remember
@@ -146,11 +141,10 @@ def stream_campaign_weather(
     matched = warehouse.table(CAMPAIGN_WEATHER)
     update_history = warehouse.table(_update_history(CAMPAIGN_WEATHER))
     record_history = warehouse.table(RECORD_HISTORY)
-    quarantine = warehouse.table(RECORD_QUARANTINE)
 
     def take_records(staged: DataFrame) -> list[date]:
         conformed = materialize(conform_records(staged))
-        quarantine.append_unseen(invalid_records(conformed), ["record_id"])
+        quarantine_records(conformed, warehouse)
         records = valid_records(conformed).select(*RECORD_HISTORY.columns)
         return remember(record_history, latest_records(records))
 

@@ -77,16 +77,17 @@ def find_outages(checks: DataFrame) -> DataFrame:
     distinct = checks.selectExpr(
         *SOURCE, *order, "connected", "IF(connected, NULL, detail) AS detail"
     ).distinct()
-    ended = with_next_mark(cut_into_slices(distinct, [*SOURCE, *order]), SOURCE, order, "connected")
+    sliced = cut_into_slices(distinct, [*SOURCE, *order])
     return (
-        ended.where("NOT connected")
+        with_next_mark(sliced, SOURCE, is_mark="connected", value="checked_at")
+        .where("NOT connected")
         .groupBy(*SOURCE, "next_mark")
         .agg(*named(failed_checks="count(*)", first="min(struct(checked_at, status_id, detail))"))
         .selectExpr(
             "first.status_id AS first_status_id",
             *SOURCE,
             "first.checked_at AS started_at",
-            "next_mark.checked_at AS ended_at",
+            "next_mark.value AS ended_at",
             "failed_checks",
             "first.detail",
         )

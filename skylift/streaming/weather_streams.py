@@ -20,7 +20,7 @@ from skylift.schemas import (
     TableSpec,
 )
 from skylift.session import materialize, run_together
-from skylift.sources.responses import RESPONSE_QUARANTINE, rejected, response_days
+from skylift.sources.responses import quarantine_responses, response_days
 from skylift.sources.tables import read_feed, read_table, spread
 from skylift.sources.warehouse import Table, Warehouse, dates_of
 from skylift.streaming.runner import process_landed
@@ -81,7 +81,6 @@ def incremental_weather_refresh(
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.adopt(data_dir, WEATHER_DAILY)
     versions = warehouse.table(MERGED_VERSIONS)
-    quarantine = warehouse.table(RESPONSE_QUARANTINE)
     locations = read_table(spark, data_dir, LOCATIONS)
 
     def merge(responses: DataFrame) -> None:
@@ -92,7 +91,7 @@ def incremental_weather_refresh(
             spark,
             lambda: table.merge(records, CITY_DAY),
             lambda: versions.append(records),
-            lambda: quarantine.append_unseen(rejected(days), ["response_id"]),
+            lambda: quarantine_responses(days, warehouse),
         )
 
     feed = read_feed(spark, data_dir, WEATHER_RESPONSES, files_per_batch)

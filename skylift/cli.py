@@ -47,7 +47,7 @@ def _parameters(function: Job) -> Iterator[tuple[str, type, object]]:
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     flag = "--" + name.replace("_", "-")
     if kind is Warehouse:
-        parser.add_argument(flag, help="folder of the output tables (default: a new scratch folder)")
+        parser.add_argument(flag, help="folder of the output tables (default: a scratch folder)")
         parser.add_argument("--database", default="skylift", help="default: %(default)s")
     elif dataclasses.is_dataclass(kind):
         for field, field_kind in typing.get_type_hints(kind).items():
@@ -65,7 +65,7 @@ def _option(spark: SparkSession, given: argparse.Namespace, name: str, kind: typ
     if kind is Warehouse:
         return Warehouse(spark, given.warehouse, given.database) if given.warehouse else None
     if dataclasses.is_dataclass(kind):
-        return kind(**{field.name: getattr(given, field.name) for field in dataclasses.fields(kind)})
+        return kind(*(getattr(given, field.name) for field in dataclasses.fields(kind)))
     return getattr(given, name)
 
 
@@ -76,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(function).replace("``", "'")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
-        command.add_argument("--output", help="new Parquet folder for the result (default: show it)")
+        command.add_argument("--output", help="new folder for the result (default: show it)")
         for parameter in _parameters(function):
             _add_option(command, *parameter)
     return parser

@@ -23,6 +23,11 @@ def literal(value: datetime | date | float) -> str:
     return f"({Decimal(str(value)):f})"
 
 
+def let(name: str, value: str, result: str) -> str:
+    """The expression ``result``, in which ``name`` stands for ``value`` computed once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
 def evaluated_once(expression: str) -> str:
     """Select a costly expression so that later filters read its result.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from skylift.functions.sql import let
+
 _END_MARK = "__end_of_text__"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -20,34 +22,35 @@ def _framed(text: str) -> str:
     return f"""concat('{{"items":[', {text}, ',{{"{_END_MARK}":true}}]}}')"""
 
 
-def _with(value: str, name: str, result: str) -> str:
-    """``result``, in which ``name`` stands for ``value`` computed once."""
-    return f"transform(array({value}), {name} -> {result})[0]"
-
-
 def decode_object(text: str, fields: Mapping[str, str]) -> str:
     """A struct of the declared fields; null unless the text is an object that fits their types.
 
     Absent and null fields are both null in the struct. Other fields are skipped.
     """
-    members = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    schema = f"items array<struct<{members}, {_END_MARK}: boolean>>, corrupt string"
+    members = "".join(f"{name}: {kind}, " for name, kind in fields.items())
+    schema = f"items array<struct<{members}{_END_MARK}: boolean>>, corrupt string"
     whole = f"frame.corrupt IS NULL AND get(frame.items, 1).{_END_MARK}"
     frame = f"from_json({_framed(text)}, '{schema}', {_STRICT})"
-    return _with(frame, "frame", f"IF({whole}, frame.items[0], NULL)")
+    return let("frame", frame, f"IF({whole}, frame.items[0], NULL)")
 
 
 def decode_any(text: str) -> str:
     """Any JSON value as a variant; null if the text isn't JSON."""
     whole = f"try_variant_get(frame, '$.items[1].{_END_MARK}', 'boolean')"
     frame = f"try_parse_json({_framed(text)})"
-    return _with(frame, "frame", f"IF({whole}, variant_get(frame, '$.items[0]'), NULL)")
+    return let("frame", frame, f"IF({whole}, variant_get(frame, '$.items[0]'), NULL)")
+
+
+def is_json(text: str) -> str:
+    """Whether the text is JSON. An object, the usual case, is only skimmed and never built."""
+    return f"({decode_object(text, {})} IS NOT NULL OR {decode_any(text)} IS NOT NULL)"
 
 
 def json_kind(variant: str, path: str = "$") -> str:
     """What lies at a path: object, array, string, number, boolean, null or absent."""
     spark_type = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
-    return f"""CASE coalesce(left({spark_type}, 4), '')
-        WHEN '' THEN 'absent' WHEN 'VOID' THEN 'null' WHEN 'OBJE' THEN 'object'
-        WHEN 'ARRA' THEN 'array' WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean'
-        ELSE 'number' END"""
+    kind = """CASE
+        WHEN type IS NULL THEN 'absent' WHEN type = 'VOID' THEN 'null'
+        WHEN type LIKE 'OBJECT%' THEN 'object' WHEN type LIKE 'ARRAY%' THEN 'array'
+        WHEN type = 'STRING' THEN 'string' WHEN type = 'BOOLEAN' THEN 'boolean' ELSE 'number' END"""
+    return let("type", spark_type, kind)

@@ -18,8 +18,8 @@ BEST_SCORE = 10
 
 def temperature_category(temp_c: str) -> str:
     """Cold, Mild, Warm or Hot; null without a temperature."""
-    bands = " ".join(f"WHEN {temp_c} < {top} THEN '{name}'" for name, top in CATEGORY_BOUNDS.items())
-    return f"CASE {bands} WHEN {temp_c} IS NOT NULL THEN '{HOTTEST_CATEGORY}' END"
+    bands = [f"WHEN {temp_c} < {bound} THEN '{name}'" for name, bound in CATEGORY_BOUNDS.items()]
+    return f"CASE {' '.join(bands)} WHEN {temp_c} IS NOT NULL THEN '{HOTTEST_CATEGORY}' END"
 
 
 def is_rainy(rain_mm: str) -> str:

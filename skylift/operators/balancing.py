@@ -35,10 +35,10 @@ def _balance_in_memory(cells: pa.Table) -> pa.Table:
         cells[name].combine_chunks().dictionary_encode().indices.to_numpy()
         for name in ("city", "date")
     )
-    clicks, conversions = (cells[name].to_numpy().astype(float) for name in ("clicks", "conversions"))
+    conversions = cells["conversions"].to_numpy()
     city_totals, day_totals = np.bincount(city, conversions), np.bincount(day, conversions)
     allowed = np.maximum(RELATIVE_TOLERANCE * day_totals, ABSOLUTE_TOLERANCE)
-    expected = clicks
+    expected = cells["clicks"].to_numpy().astype(float)
     while True:
         expected = expected * _share(city_totals, np.bincount(city, expected))[city]
         by_day = np.bincount(day, expected)
@@ -57,7 +57,7 @@ def _city_factors(cells: DataFrame) -> DataFrame:
 
 
 def _day_factors(cells: DataFrame) -> DataFrame:
-    """Whether each day's total is ``missed``, and the next factors. A finished brand keeps its own."""
+    """Whether a day's total is ``missed``, and the next factors. Finished brands keep theirs."""
     allowed = f"greatest({RELATIVE_TOLERANCE} * sum(conversions), {ABSOLUTE_TOLERANCE})"
     days = cells.groupBy(*_DAY).agg(
         *named(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from skylift.functions import named
 
@@ -18,9 +18,12 @@ MISPLACED_SHARE = 0.01
 # Squared distances below this are rounding noise.
 _NOISE = 1e-20
 
+Centres = list[list[float] | None]
+"""The coordinates of each segment's centre, or None for a segment without points."""
 
-def _distances(centres: Sequence[Sequence[float] | None], axes: Sequence[str]) -> str:
-    """Expression: the squared distance to each centre; null for a segment that has none."""
+
+def _distances(axes: Sequence[str], centres: Centres) -> str:
+    """Expression: an array of the point's squared distances to the centres."""
     listed = ", ".join(
         f"array({', '.join(f'{value!r}D' for value in centre)})" if centre else "NULL"
         for centre in centres
@@ -29,41 +32,45 @@ def _distances(centres: Sequence[Sequence[float] | None], axes: Sequence[str]) -
     return f"transform(array({listed}), centre -> {squares})"
 
 
+def _nearest(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances}))) - 1"
+
+
+def _segment_means(points: DataFrame, axes: Sequence[str], segment: str, **more: str) -> list[Row]:
+    """One collected row per segment: its ``size``, its ``mean`` and any ``more`` aggregates."""
+    mean = f"array({', '.join(f'avg({axis})' for axis in axes)})"
+    segments = points.groupBy(*named(segment=segment))
+    return segments.agg(*named(size="count(*)", mean=mean, **more)).collect()
+
+
+def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Centres) -> list[float] | None:
+    """The point that lies farthest from all centres; None if every point lies on one."""
+    gaps = points.select(
+        *named(gap=f"array_min({_distances(axes, centres)})", point=f"array({', '.join(axes)})")
+    )
+    return gaps.where(f"gap > {_NOISE}").selectExpr("max_by(point, struct(gap, point))").first()[0]
+
+
 def with_segments(points: DataFrame, axes: Sequence[str], start: str, segments: int) -> DataFrame:
     """Add ``segment``, refined from the expression ``start``, which gives 0 to ``segments - 1``.
 
-    A step is one aggregate over ``points``, which should be materialized, and only its one row per
-    segment is collected. A segment that runs empty starts again at the worst-placed point.
+    A step is one aggregate over ``points``, which should be materialized. A segment that runs
+    empty starts again at the worst-placed point.
     """
-
-    def means_by(rows: DataFrame, segment: str, **more: str) -> list:
-        mean = f"array({', '.join(f'avg({axis})' for axis in axes)})"
-        by_segment = rows.groupBy(*named(segment=segment))
-        return by_segment.agg(*named(size="count(*)", mean=mean, **more)).collect()
-
-    assignment, summary = start, means_by(points, start)
+    assignment = start
+    summary = _segment_means(points, axes, assignment)
     while summary:
         means = {row.segment: row.mean for row in summary}
         centres = [means.get(segment) for segment in range(segments)]
-        restarted = None in centres and _restart_empty(points, axes, centres)
-        distances = _distances(centres, axes)
-        nearest = "int(array_position({0}, array_min({0}))) - 1"
-        summary = means_by(
-            points.select("*", *named(_distances=distances, _before=assignment)),
-            nearest.format("_distances"),
-            misplaced=f"count_if(_distances[_before] > array_min(_distances) + {_NOISE})",
-        )
-        misplaced = sum(row.misplaced for row in summary) / sum(row.size for row in summary)
-        if misplaced <= MISPLACED_SHARE and not restarted:
+        restart = _farthest_point(points, axes, centres) if None in centres else None
+        if restart:
+            centres[centres.index(None)] = restart
+
+        measured = points.select("*", *named(own=assignment, distances=_distances(axes, centres)))
+        misplaced = f"count_if(distances[own] > array_min(distances) + {_NOISE})"
+        summary = _segment_means(measured, axes, _nearest("distances"), misplaced=misplaced)
+        share = sum(row.misplaced for row in summary) / sum(row.size for row in summary)
+        if share <= MISPLACED_SHARE and not restart:
             break
-        assignment = nearest.format(distances)
+        assignment = _nearest(_distances(axes, centres))
     return points.select("*", *named(segment=assignment))
-
-
-def _restart_empty(points: DataFrame, axes: Sequence[str], centres: list) -> bool:
-    """Move the first missing centre to the point farthest from all others, if one is left over."""
-    gap = f"array_min({_distances(centres, axes)})"
-    (farthest,) = points.selectExpr(f"max(struct({gap} AS gap, array({', '.join(axes)}) AS at))").first()
-    if farthest.gap > _NOISE:
-        centres[centres.index(None)] = farthest.at
-    return farthest.gap > _NOISE

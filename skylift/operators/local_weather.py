@@ -18,7 +18,8 @@ HAS_RATE = "clicks > 0 AND conversions IS NOT NULL"
 def with_weather(rows: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
     """Add the current weather of each row's city and date. Names match exactly.
 
-    The weather is reduced to one row per key first, so its repeats never multiply results.
+    The weather is reduced to one row per key first, so its repeats never multiply results. A hot
+    city, and the nationwide rows without one, spread over their dates; a single hot day is split.
     """
     return lookup(rows, current_weather(weather), CITY_DAY, how)
 

@@ -1,88 +1,100 @@
 """Many small linear models at once, one per group.
 
-One aggregate reduces a group of any size to its moments. The normal equations are then solved in
-column expressions, so millions of models cost a single pass and no group is ever collected.
+One aggregate reduces a group of any size to its moments. The normal equations are then solved
+within that row, so millions of models cost a single pass and no group is ever collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from skylift.functions import literal, named
+from skylift.functions import named
+from skylift.functions.sql import evaluated_once
 
+# One step of Gauss-Jordan elimination: clear column k of the matrix m with its row k.
+_ELIMINATE = """(m, k) -> transform(m, (line, i) -> zip_with(line, m[k], (cell, pivot_cell) ->
+    IF(i = k, cell / m[k][k], cell - line[k] * pivot_cell / m[k][k])))"""
 
-def _pairs(features: Sequence[str], target: str) -> dict[str, tuple[str, str]]:
-    variables = [*features, target]
-    return {
-        f"moment_{i}_{j}": (variables[i], variables[j])
-        for i in range(len(features))
-        for j in range(i, len(variables))
-    }
 
+def _moment(a: str, b: str) -> str:
+    return "_by_".join(sorted([a, b]))
 
-def moment_names(features: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The moment columns among the features, and those between a feature and the target."""
-    pairs = _pairs(features, "")
-    return [name for name in pairs if pairs[name][1]], [name for name in pairs if not pairs[name][1]]
 
+@dataclass(frozen=True)
+class LinearModel:
+    """The columns of a regression of ``target`` on ``features``, and the steps that fit it.
 
-def moments(
-    rows: DataFrame,
-    key: Sequence[str],
-    features: Sequence[str],
-    target: str,
-    weight: str = "1D",
-    **more: str,
-) -> DataFrame:
-    """Per key: ``total_weight``, each variable's ``mean_*``, and any ``more`` aggregates.
-
-    The ``moment_*`` columns are weighted sums of products of deviations from those means.
+    A *moment* is a weighted sum of products of two variables' deviations from their group means.
+    Adding up the moments of several groups fits common slopes around each group's own means.
     """
-    pairs = _pairs(features, target)
-    sums = rows.groupBy(*key).agg(
-        *named(
-            total_weight=f"double(sum({weight}))",
-            **{f"mean_{v}": f"sum({weight} * {v}) / sum({weight})" for v in (*features, target)},
-            **{f"varies_{v}": f"min({v}) < max({v})" for v in (*features, target)},
-            **{f"raw_{name}": f"sum({weight} * {a} * {b})" for name, (a, b) in pairs.items()},
-            **more,
-        )
-    )
-    centred = {
-        name: f"IF(varies_{a} AND varies_{b}, raw_{name} - total_weight * mean_{a} * mean_{b}, 0D)"
-        for name, (a, b) in pairs.items()
-    }
-    means = [f"mean_{variable}" for variable in (*features, target)]
-    return sums.select(*key, *more, "total_weight", *means, *named(**centred))
-
 
-def with_slopes(rows: DataFrame, features: Sequence[str], ridge: float, scale: str = "1") -> DataFrame:
-    """Add each feature's ``slope_*``, from the row's moments and a penalty of ``ridge * scale``.
-
-    A positive penalty makes the system positive definite, so elimination needs no pivoting.
-    """
-    size = len(features)
-
-    def start(i: int, j: int) -> str:
-        moment = f"moment_{min(i, j)}_{max(i, j)}"
-        return f"({moment} + {literal(ridge)} * {scale})" if i == j else moment
-
-    system = {(i, j): start(i, j) for i in range(size) for j in range(size + 1)}
-    solved = rows
-    for step in range(size):
-        remaining = {}
-        for j in range(step + 1, size + 1):
-            scaled = f"({system[step, j]} / {system[step, step]})"
-            for i in range(size):
-                remaining[i, j] = scaled if i == step else f"{system[i, j]} - {system[i, step]} * {scaled}"
-        system = {(i, j): f"_step{step}_{i}_{j}" for i, j in remaining}
-        solved = solved.select("*", *named(**{system[at]: remaining[at] for at in system}))
-    slopes = {f"slope_{feature}": system[i, size] for i, feature in enumerate(features)}
-    return solved.select(*rows.columns, *named(**slopes))
-
-
-def shift_from_mean(features: Sequence[str]) -> str:
-    """Expression: how far a row's features move the prediction away from its group's mean."""
-    return "(" + " + ".join(f"slope_{f} * ({f} - mean_{f})" for f in features) + ")"
+    features: Sequence[str]
+    target: str
+
+    @property
+    def means(self) -> list[str]:
+        return [f"mean_{name}" for name in (*self.features, self.target)]
+
+    @property
+    def feature_moments(self) -> list[str]:
+        return [_moment(a, b) for a, b in combinations_with_replacement(self.features, 2)]
+
+    @property
+    def target_moments(self) -> list[str]:
+        return [_moment(feature, self.target) for feature in self.features]
+
+    @property
+    def shift(self) -> str:
+        """Expression: how far a row's features move the prediction from its group's mean."""
+        return self.weighted_by_slopes([f"({name} - mean_{name})" for name in self.features])
+
+    @property
+    def intercept(self) -> str:
+        """Expression: the prediction where all features are 0."""
+        *feature_means, target_mean = self.means
+        return f"{target_mean} - {self.weighted_by_slopes(feature_means)}"
+
+    @staticmethod
+    def weighted_by_slopes(values: Sequence[str]) -> str:
+        return "(" + " + ".join(f"slopes[{i}] * {value}" for i, value in enumerate(values)) + ")"
+
+    def summarize(
+        self, rows: DataFrame, key: Sequence[str], weight: str = "1D", **more: str
+    ) -> DataFrame:
+        """Per key: ``total_weight``, the means, the moments, and any ``more`` aggregates.
+
+        The moments of a constant are set to exactly 0, so that its slope is too.
+        """
+        variables = [*self.features, self.target]
+        pairs = {_moment(a, b): (a, b) for a in self.features for b in variables}
+        sums = rows.groupBy(*key).agg(
+            *named(total_weight=f"double(sum({weight}))", **more),
+            *named(**{f"mean_{v}": f"sum({weight} * {v}) / sum({weight})" for v in variables}),
+            *named(**{f"{v}_varies": f"min({v}) < max({v})" for v in variables}),
+            *named(**{f"raw_{m}": f"sum({weight} * {a} * {b})" for m, (a, b) in pairs.items()}),
+        )
+        moments = {
+            m: f"IF({a}_varies AND {b}_varies, raw_{m} - total_weight * mean_{a} * mean_{b}, 0D)"
+            for m, (a, b) in pairs.items()
+        }
+        return sums.select(*key, *more, "total_weight", *self.means, *named(**moments))
+
+    def with_slopes(self, summaries: DataFrame, penalty: str) -> DataFrame:
+        """Add ``slopes``, an array in the order of the features, under a ridge ``penalty``.
+
+        A positive penalty makes the equations positive definite, so they need no pivoting.
+        """
+
+        def equation(a: str) -> str:
+            left = [_moment(a, b) + (f" + {penalty}" if a == b else "") for b in self.features]
+            return f"array({', '.join(left)}, {_moment(a, self.target)})"
+
+        size = len(self.features)
+        matrix = f"array({', '.join(map(equation, self.features))})"
+        solved = f"aggregate(sequence(0, {size - 1}), {matrix}, {_ELIMINATE})"
+        slopes = f"transform({solved}, line -> line[{size}] + 0D)"
+        return summaries.select("*", *named(slopes=evaluated_once(slopes)))

@@ -41,8 +41,9 @@ def selected_locations(scopes: DataFrame, locations: DataFrame) -> DataFrame:
     dealt = locations.selectExpr("*", f"pmod(hash(city), {_SHARES}) AS _share")
     # The result far outgrows both inputs, so their sizes mustn't decide the number of tasks.
     tasks = scopes.sparkSession.sparkContext.defaultParallelism
-    everywhere = shares.repartition(tasks, "_share").join(dealt.repartition(tasks, "_share"), "_share")
-    return named_locations(scopes, locations).unionByName(everywhere.drop("_share"))
+    shares, dealt = shares.repartition(tasks, "_share"), dealt.repartition(tasks, "_share")
+    everywhere = shares.join(dealt, "_share").drop("_share")
+    return named_locations(scopes, locations).unionByName(everywhere)
 
 
 def unknown_names(scopes: DataFrame, locations: DataFrame) -> DataFrame:

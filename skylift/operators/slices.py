@@ -50,7 +50,7 @@ def with_lead_in(sliced: DataFrame, length: int) -> DataFrame:
 
 
 def with_next_mark(sliced: DataFrame, key: Sequence[str], is_mark: str, value: str) -> DataFrame:
-    """Add ``next_mark``: ``ordinal`` and ``value`` of the key's first marked row from this one on."""
+    """Add ``next_mark``: ``ordinal`` and ``value`` of the key's next marked row, or this one."""
     keys = ", ".join(key)
     mark = f"IF({is_mark}, struct(ordinal, {value} AS value), NULL)"
     first_marks = sliced.groupBy("slice").agg(

@@ -22,35 +22,43 @@ def home_screen(campaigns: DataFrame, checks: DataFrame, as_of: date, now: datet
     """One row per channel that ran this week or is being checked: totals, trend and sync state."""
     active = week_and_prior(campaigns, as_of).where("is_active")
     return with_cost_per_conversion(with_sync_state(active, checks, now)).select(
-        *(*SOURCE, *CAMPAIGN_MEASURES, "cost_per_conversion"),
+        *SOURCE,
+        *CAMPAIGN_MEASURES,
+        "cost_per_conversion",
         *named(
             change_pct=change_pct("conversions", "prior_conversions"),
             trend=trend("conversions", "prior_conversions"),
         ),
-        *("last_synced_at", "status"),
+        "last_synced_at",
+        "status",
     )
 
 
+def _as_fraction(metric: str, amount: str, per: str | None = None) -> str:
+    """A struct that gives a metric as ``amount / per`` in both weeks. A plain sum is per 1."""
+    per_now, per_before = (per, f"prior_{per}") if per else ("1L", "1L")
+    return f"""struct('{metric}' AS metric,
+        CAST({amount} AS DECIMAL(28, 2)) AS amount, {per_now} AS per,
+        CAST(prior_{amount} AS DECIMAL(28, 2)) AS prior_amount, {per_before} AS prior_per)"""
+
+
 def metric_trends(campaigns: DataFrame, as_of: date) -> DataFrame:
     """Five rows per channel: each metric in this week and the prior one, and its trend.
 
-    Each metric is a fraction, over 1 for the plain sums. Bringing both weeks to one denominator
-    lets the flat band be tested without rounding.
+    Bringing both weeks to one denominator lets the flat band be tested without rounding.
     """
-    fractions = [f"'{name}', {name}, 1L, prior_{name}, 1L" for name in CAMPAIGN_MEASURES]
-    fractions.append("'cost_per_conversion', spend, conversions, prior_spend, prior_conversions")
-    shape = "metric: string, top: decimal(28,2), per: bigint, prior_top: decimal(28,2), prior_per: bigint"
-    rows = ", ".join(f"CAST(struct({fraction}) AS struct<{shape}>)" for fraction in fractions)
-    current, prior = "top * nullif(prior_per, 0)", "prior_top * nullif(per, 0)"
+    fractions = [_as_fraction(measure, measure) for measure in CAMPAIGN_MEASURES]
+    fractions.append(_as_fraction("cost_per_conversion", "spend", per="conversions"))
+    current, prior = "amount * nullif(prior_per, 0)", "prior_amount * nullif(per, 0)"
     return (
         week_and_prior(campaigns, as_of)
-        .selectExpr(*SOURCE, f"inline(array({rows}))")
+        .selectExpr(*SOURCE, f"inline(array({', '.join(fractions)}))")
         .select(
             *SOURCE,
             "metric",
             *named(
-                current_value=ratio("top", "per"),
-                prior_value=ratio("prior_top", "prior_per"),
+                current_value=ratio("amount", "per"),
+                prior_value=ratio("prior_amount", "prior_per"),
                 change_pct=change_pct(current, prior),
                 trend=trend(current, prior),
             ),

@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT brand, channel, weeks_ago, (spend * 100)::HUGEINT / nullif(conversions * 100, 0) AS amount
+    SELECT brand, channel, weeks_ago,
+        (spend * 100)::HUGEINT / nullif(conversions * 100, 0) AS amount
     FROM ({{stored_baselines}})
     WHERE weeks_ago <= 5
 ),

@@ -9,13 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skylift.defaults import LAST_STORED_DAY
 from skylift.functions import literal, named
 from skylift.functions.metrics import by_sign, change_pct, trend
-from skylift.functions.numeric import ratio
-from skylift.functions.sql import evaluated_once
 from skylift.operators.channels import (
     BASELINE_WEEKS,
     deviation_from_baseline,
     earlier_weeks,
-    first_channel,
     focus_channels,
     largest_deviation,
     weekly_totals,
@@ -26,78 +23,6 @@ from skylift.schemas import CAMPAIGN_DAILY, CAMPAIGN_MEASURES, SOURCE
 from skylift.sources.tables import read_table
 from skylift.sources.warehouse import Warehouse
 
-HIGH_WEEKS = 6
-
-# Costs and their deviations are equal if they agree to this many decimals; the rest is float noise.
-_TIE_DECIMALS = 12
-
-
-def latest_week_in_context(campaigns: DataFrame, as_of: date) -> DataFrame:
-    """The latest week of each channel, with the five weeks before it in the array ``earlier``."""
-    week = "struct(weeks_ago, spend, conversions)"
-    return (
-        weekly_totals(campaigns, as_of, HIGH_WEEKS)
-        .groupBy(*SOURCE)
-        .agg(*named(weeks=f"sort_array(collect_list({week}))"))
-        .where("weeks[0].weeks_ago = 0")
-        .selectExpr(
-            *SOURCE,
-            "weeks[0].spend AS spend",
-            "weeks[0].conversions AS conversions",
-            f"slice(weeks, 2, {HIGH_WEEKS}) AS earlier",
-        )
-    )
-
-
-_COSTED = "filter(earlier, w -> w.spend IS NOT NULL AND w.conversions > 0)"
-_COST_IS_HIGH = f"NOT exists({_COSTED}, w -> w.spend * conversions > spend * w.conversions)"
-
-
-def _costs(weeks: str) -> str:
-    return f"transform({weeks}, w -> {ratio('w.spend', 'w.conversions')})"
-
-
-def recent_highs(campaigns: DataFrame, as_of: date) -> DataFrame:
-    """Per channel and metric: whether no earlier week of the six exceeds the latest one."""
-    metrics = f"""stack(2,
-        'conversions', double(conversions),
-        CAST(array_compact(earlier.conversions) AS array<double>),
-        coalesce(array_max(earlier.conversions) <= conversions, true),
-        'cost_per_conversion', {ratio("spend", "conversions")},
-        CAST({_costs(_COSTED)} AS array<double>),
-        {_COST_IS_HIGH}
-    ) AS (metric, current_value, compared, is_high)"""
-    return (
-        latest_week_in_context(campaigns, as_of)
-        .selectExpr(*SOURCE, metrics)
-        .where("current_value IS NOT NULL")
-        .select(
-            *(*SOURCE, "metric", "current_value"),
-            *named(weeks_compared="size(compared)", earlier_high="array_max(compared)"),
-            "is_high",
-        )
-    )
-
-
-def cost_focus(campaigns: DataFrame, as_of: date) -> DataFrame:
-    """Per brand, the paid channel whose cost per conversion is furthest from its baseline."""
-    baseline_costs = _costs(f"filter({_COSTED}, w -> w.weeks_ago <= {BASELINE_WEEKS})")
-    channels = (
-        latest_week_in_context(campaigns, as_of)
-        .select("*", *named(costs=evaluated_once(baseline_costs)))
-        .select(
-            *SOURCE,
-            *named(
-                cost_per_conversion=ratio("spend", "conversions"),
-                baseline=ratio("aggregate(costs, 0D, (total, cost) -> total + cost)", "size(costs)"),
-                deviation=ratio("cost_per_conversion - baseline", "baseline"),
-                is_six_week_high=_COST_IS_HIGH,
-            ),
-        )
-    )
-    candidates = channels.where(f"deviation IS NOT NULL AND round(baseline, {_TIE_DECIMALS}) <> 0")
-    return first_channel(candidates, f"-round(abs(deviation), {_TIE_DECIMALS})")
-
 
 def replay_focus(campaigns: DataFrame, as_of: date) -> DataFrame:
     """The callout of every past week, and where that channel stood a week later."""
@@ -109,7 +34,10 @@ def replay_focus(campaigns: DataFrame, as_of: date) -> DataFrame:
         .where("weeks_ago >= 1")
     )
     return largest_deviation(weeks, ["brand", "weeks_ago"]).select(
-        *("brand", "weeks_ago", "channel", "deviation"),
+        "brand",
+        "weeks_ago",
+        "channel",
+        "deviation",
         *named(
             next_deviation=deviation_from_baseline("next_conversions"),
             persisted="sign(deviation) * sign(next_deviation) > 0",
@@ -119,14 +47,14 @@ def replay_focus(campaigns: DataFrame, as_of: date) -> DataFrame:
 
 def focus_funnel(campaigns: DataFrame, as_of: date) -> DataFrame:
     """Each brand's callout, with every measure of that channel held against its own baseline."""
-    against_baseline = {
-        measure: (f"{measure} * count({measure}) {earlier_weeks()}", f"sum({measure}) {earlier_weeks()}")
-        for measure in CAMPAIGN_MEASURES
-    }
-    context = {
-        **{f"{measure}_change_pct": change_pct(*pair) for measure, pair in against_baseline.items()},
-        "spend_trend": trend(*against_baseline["spend"]),
-    }
+
+    def week_and_baseline(measure: str) -> tuple[str, str]:
+        """Both scaled by the number of baseline weeks, which avoids a division."""
+        earlier = earlier_weeks()
+        return f"{measure} * count({measure}) {earlier}", f"sum({measure}) {earlier}"
+
+    context = {f"{m}_change_pct": change_pct(*week_and_baseline(m)) for m in CAMPAIGN_MEASURES}
+    context["spend_trend"] = trend(*week_and_baseline("spend"))
     weekly = weekly_totals(campaigns, as_of, 1 + BASELINE_WEEKS).select("*", *named(**context))
     return largest_deviation(with_baseline(weekly).where("weeks_ago = 0")).select(*SOURCE, *context)
 
@@ -153,28 +81,16 @@ def rolling_baseline(
     """Show every week of every channel beside the mean conversions of the four weeks before."""
     weeks = with_baseline(weekly_totals(read_table(spark, data_dir, CAMPAIGN_DAILY), as_of))
     return weeks.select(
-        *(*SOURCE, "weeks_ago"),
+        *SOURCE,
+        "weeks_ago",
         *named(week_end=f"date_sub({literal(as_of)}, 7 * weeks_ago)"),
-        *("conversions", "baseline_weeks", "baseline", "deviation"),
+        "conversions",
+        "baseline_weeks",
+        "baseline",
+        "deviation",
     )
 
 
-@job
-def six_week_high(
-    spark: SparkSession, data_dir: str, *, as_of: date = LAST_STORED_DAY
-) -> DataFrame:
-    """Tell whether a channel's conversions, and its cost per conversion, top the last six weeks."""
-    return recent_highs(read_table(spark, data_dir, CAMPAIGN_DAILY), as_of)
-
-
-@job
-def cost_focus_signal(
-    spark: SparkSession, data_dir: str, *, as_of: date = LAST_STORED_DAY
-) -> DataFrame:
-    """Pick each brand's channel with the most unusual cost per conversion this week."""
-    return cost_focus(read_table(spark, data_dir, CAMPAIGN_DAILY), as_of)
-
-
 @job
 def focus_signal_backtest(
     spark: SparkSession, data_dir: str, *, as_of: date = LAST_STORED_DAY
@@ -187,5 +103,5 @@ def focus_signal_backtest(
 def focus_funnel_context(
     spark: SparkSession, data_dir: str, *, as_of: date = LAST_STORED_DAY
 ) -> DataFrame:
-    """Tell whether a callout was bought or earned: did spend, reach and clicks move along with it?"""
+    """Tell whether a callout was bought or earned: did spend, reach and clicks move with it?"""
     return focus_funnel(read_table(spark, data_dir, CAMPAIGN_DAILY), as_of)

@@ -104,6 +104,8 @@ def freshness_breaches(
 
 
 @job
-def brand_switcher(spark: SparkSession, data_dir: str, *, now: datetime = NEXT_MORNING) -> DataFrame:
+def brand_switcher(
+    spark: SparkSession, data_dir: str, *, now: datetime = NEXT_MORNING
+) -> DataFrame:
     """List the brands for the dashboard's dropdown, each with its last sync and its warnings."""
     return brand_overview(channel_freshness(spark, data_dir, now=now)).orderBy("brand")

@@ -6,7 +6,9 @@ and no request is ever paired with all days of its brand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,13 +36,21 @@ def _running_totals() -> dict[str, str]:
     }
 
 
-def _period_total(measure: str, growth: str) -> str:
-    """A measure's total from ``growth``, a template for the rise of a running column.
+def _period_total(measure: str, rise: Callable[[str], str]) -> str:
+    """A measure's total, given how to compute the ``rise`` of a running column over the period.
 
     It is null, not 0, if no day of the period had a value.
     """
-    total = f"IF({growth.format(f'{measure}_days')} > 0, {growth.format(measure)}, NULL)"
-    return f"CAST({total} AS {'DECIMAL(28, 2)' if measure == 'spend' else 'BIGINT'})"
+    total = f"IF({rise(f'{measure}_days')} > 0, {rise(measure)}, NULL)"
+    return f"CAST({total} AS DECIMAL(28, 2))" if measure == "spend" else total
+
+
+def _rise_between_edges(column: str) -> str:
+    return f"sum(IF(is_end, {column}, -{column}))"
+
+
+def _rise_over_rows(rows: int, column: str) -> str:
+    return f"{column} - coalesce(lag({column}, {rows}) OVER ({_BY_DATE}), 0)"
 
 
 def with_period(requests: DataFrame) -> DataFrame:
@@ -63,10 +73,12 @@ def period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
     those days. A channel's last total holds for ever and is listed under the end of time. Each of
     a period's two edges looks in both places and finds at most one total per channel.
     """
+    first, last = periods.selectExpr("min(period_start)", "max(period_end)").first()
+    asked_for = f"date BETWEEN {literal(first)} AND {literal(last)}" if first else "false"
     end_of_time = "DATE '+10000-01-01'"
     held_on = f"IF(next_date IS NULL, array({end_of_time}), sequence(date, next_date - 1))"
     running = (
-        daily_totals(campaigns)
+        daily_totals(campaigns.where(asked_for))
         .select(
             *SOURCE,
             "date",
@@ -81,13 +93,12 @@ def period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
     edges = periods.selectExpr(
         "*", "stack(2, period_end, true, period_start - 1, false) AS (edge, is_end)"
     ).selectExpr("*", f"explode(array(edge, {end_of_time})) AS listed_on")
-    growth = "sum(IF(is_end, {0}, -{0}))"
-    totals = {name: _period_total(name, growth) for name in CAMPAIGN_MEASURES}
+    totals = {name: _period_total(name, _rise_between_edges) for name in CAMPAIGN_MEASURES}
     return (
         lookup(edges, running, ["brand", "listed_on"], "inner")
         .where("date <= edge")
         .groupBy("request_id", "channel", "brand", "period_start", "period_end")
-        .agg(*named(**totals, active_days=growth.format("days")))
+        .agg(*named(**totals, active_days=_rise_between_edges("days")))
         .where("active_days > 0")
         .drop("active_days")
         .transform(with_cost_per_conversion)
@@ -115,9 +126,7 @@ def trailing_totals(campaigns: DataFrame, as_of: date) -> DataFrame:
         )
     )
     totals = {
-        f"{name}_{days}d": _period_total(
-            name, f"{{0}} - coalesce(lag({{0}}, {days}) OVER ({_BY_DATE}), 0)"
-        )
+        f"{name}_{days}d": _period_total(name, partial(_rise_over_rows, days))
         for days in (SHORT_TAB_DAYS, LONG_TAB_DAYS)
         for name in CAMPAIGN_MEASURES
     }

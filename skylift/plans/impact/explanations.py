@@ -44,9 +44,13 @@ def market_dips(campaigns: DataFrame, weather: DataFrame, as_of: date) -> DataFr
         )
     )
     return lookup(dips, scores, ["city"]).selectExpr(
-        *("brand", "city", "conversions", "prior_conversions"),
+        "brand",
+        "city",
+        "conversions",
+        "prior_conversions",
         f"{change_pct('conversions', 'prior_conversions')} AS change_pct",
-        *("avg_score", "prior_avg_score"),
+        "avg_score",
+        "prior_avg_score",
         "avg_score < prior_avg_score AS weather_worse",
     )
 
@@ -65,12 +69,13 @@ def focus_with_weather(campaigns: DataFrame, weather: DataFrame, as_of: date) ->
         rainy_rows="count_if(is_rainy_day)",
         matched_rows="count(is_rainy_day)",
     ).drop("spend", "impressions", "clicks")
-    baseline_rows = f"sum(matched_rows) {earlier_weeks()}"
+    earlier = earlier_weeks()
+    baseline_rows = f"sum(matched_rows) {earlier}"
     context = {
         "avg_score": ratio("score_total", "100 * matched_rows"),
         "rainy_share": ratio("rainy_rows", "matched_rows"),
-        "baseline_avg_score": ratio(f"sum(score_total) {earlier_weeks()}", f"100 * {baseline_rows}"),
-        "baseline_rainy_share": ratio(f"sum(rainy_rows) {earlier_weeks()}", baseline_rows),
+        "baseline_avg_score": ratio(f"sum(score_total) {earlier}", f"100 * {baseline_rows}"),
+        "baseline_rainy_share": ratio(f"sum(rainy_rows) {earlier}", baseline_rows),
     }
     latest = with_baseline(weekly.select("*", *named(**context))).where("weeks_ago = 0")
     return largest_deviation(latest).select(*SOURCE, "deviation", *context)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skylift.functions import named
 from skylift.functions.dates import seconds_between
-from skylift.functions.strict_json import decode_any
+from skylift.functions.strict_json import is_json
 from skylift.operators.joins import lookup
 from skylift.operators.selection import named_locations, with_scope, within_scope
 from skylift.registry import job
@@ -75,7 +75,12 @@ def judge_runs(
         with_outcome(scopes, locations, within_scope(days, scopes, locations))
         .join(finished, "run_id", "left")
         .select(
-            *("run_id", "selected", "delivered", "skipped", "outcome", "finished_at"),
+            "run_id",
+            "selected",
+            "delivered",
+            "skipped",
+            "outcome",
+            "finished_at",
             *named(alert=f"delivered = 0 OR coalesce({late}, false)"),
         )
     )
@@ -89,7 +94,7 @@ def judge_fetches(responses: DataFrame, policy: RetryPolicy = DEFAULT_RETRY) ->
     """
     answer = f"""CASE
         WHEN http_status >= {FIRST_ERROR_STATUS} THEN 'http_error'
-        WHEN http_status IS NOT NULL THEN IF({decode_any("body")} IS NULL, 'bad_json', 'fetched') END"""
+        WHEN http_status IS NOT NULL THEN IF({is_json("body")}, 'fetched', 'bad_json') END"""
     tries = responses.select(
         "run_id", "city", "fetched_at", "response_id", "http_status", *named(answer=answer)
     ).distinct()
@@ -104,12 +109,15 @@ def judge_fetches(responses: DataFrame, policy: RetryPolicy = DEFAULT_RETRY) ->
     )
     waits = [sum(map(policy.pause_after, range(1, n))) for n in range(1, policy.tries + 1)]
     return last_tries.select(
-        *("run_id", "city", "attempts"),
+        "run_id",
+        "city",
+        "attempts",
         *named(
             wait_seconds=f"int(element_at(array({', '.join(map(str, waits))}), attempts))",
             outcome=f"coalesce(answer, IF(attempts = {policy.tries}, 'gave_up', 'unfinished'))",
         ),
-        *("response_id", "http_status"),
+        "response_id",
+        "http_status",
     )
 
 

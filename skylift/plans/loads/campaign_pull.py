@@ -36,10 +36,9 @@ def plan_pulls(checks: DataFrame, today: date, days: int = RESTATED_DAYS) -> Dat
 
 def sync_states(pulled: DataFrame, checks: DataFrame) -> DataFrame:
     """One new check per source. It is connected, and synced, only if all its requests succeeded."""
-    outcomes = (
-        pulled.where("succeeded IS NOT NULL")
-        .groupBy(*SOURCE)
-        .agg(*named(checked_at="max(pulled_at)", connected="bool_and(succeeded)", detail="max(detail)"))
+    requests = pulled.where("succeeded IS NOT NULL")
+    outcomes = requests.groupBy(*SOURCE).agg(
+        *named(checked_at="max(pulled_at)", connected="bool_and(succeeded)", detail="max(detail)")
     )
     return outcomes.join(_last_syncs(checks), SOURCE, "left").select(
         *outcomes.columns, *named(last_synced_at="IF(connected, checked_at, last_synced_at)")
@@ -76,7 +75,7 @@ def ad_platform_pull(
     policy: RetryPolicy = DEFAULT_RETRY,
     connections: int | None = None,
 ) -> DataFrame:
-    """Pull recent results for every source in ``sync_status``; a broken one never stops the rest."""
+    """Pull recent results from every known source, and record which ones are broken."""
     warehouse = warehouse or Warehouse.scratch(spark)
     requests = plan_pulls(warehouse.adopt(data_dir, SYNC_STATUS).read(), today, days)
     return land_pulls(requests, warehouse, connector, policy, connections)

@@ -75,10 +75,11 @@ def backfill_from_readings(
     locations = read_table(spark, data_dir, LOCATIONS)
     table = warehouse.table(WEATHER_DAILY)
     records = archive_records(readings, locations, today).select(*WEATHER_DAILY.columns)
+    unusable = unusable_readings(readings, locations)
     dates, _ = run_together(
         spark,
         lambda: table.merge(materialize(records), CITY_DAY),
-        lambda: warehouse.table(READING_QUARANTINE).overwrite(unusable_readings(readings, locations)),
+        lambda: warehouse.table(READING_QUARANTINE).overwrite(unusable),
     )
     return table.read(dates)
 
@@ -87,7 +88,7 @@ def backfill_from_readings(
 def compact_daily_table(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Copy the appended weather table into a new one with one row per city and day, and check it."""
+    """Copy the appended weather table into a new one without repeats, and check its keys."""
     source = read_table(spark, data_dir, WEATHER_DAILY)
     table = (warehouse or Warehouse.scratch(spark)).table(WEATHER_DAILY)
     table.seed(current_weather(source))

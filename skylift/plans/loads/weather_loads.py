@@ -47,7 +47,8 @@ def append_whole_loads(staged: DataFrame, table: Table, warehouse: Warehouse) ->
     )
     refused = loads.where("NOT accepted").select("load_id")
     offenders = conformed.where("problem IS NOT NULL").select("record_id", "problem")
-    held_back = lookup(staged, refused, ["load_id"], "left_semi").join(offenders, "record_id", "left")
+    refused_records = lookup(staged, refused, ["load_id"], "left_semi")
+    held_back = refused_records.join(offenders, "record_id", "left")
     tally = loads.selectExpr("coalesce(sum(IF(accepted, records, 0)), 0)", "count_if(NOT accepted)")
     _, _, (rows_loaded, loads_refused) = run_together(
         warehouse.spark,

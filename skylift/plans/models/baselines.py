@@ -58,7 +58,10 @@ def robust_baselines(campaigns: DataFrame, as_of: date) -> DataFrame:
         channels = channels.select("*", *named(**{name: evaluated_once(step)}))
     root = "below.level + below.pull * (above.level - below.level) / (below.pull - above.pull)"
     return channels.select(
-        *(*SOURCE, "day_count", "mean_daily", "median_daily"),
+        *SOURCE,
+        "day_count",
+        "mean_daily",
+        "median_daily",
         *named(robust_daily=f"IF(clip = 0, median_daily, {root})"),
     )
 

@@ -55,5 +55,5 @@ def segment_climates(profiles: DataFrame, segments: int = 4) -> DataFrame:
 
 @job
 def city_climate_segments(spark: SparkSession, data_dir: str, *, segments: int = 4) -> DataFrame:
-    """Group the cities by temperature, rain, wind and humidity, for planning campaigns by climate."""
+    """Group the cities by temperature, rain, wind and humidity, to plan campaigns by climate."""
     return segment_climates(climate_profiles(read_table(spark, data_dir, WEATHER_DAILY)), segments)

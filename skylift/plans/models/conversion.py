@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylift.functions import named
+from skylift.functions import literal, named
 from skylift.functions.weather import STORED_RULE
 from skylift.operators.joins import lookup
 from skylift.operators.local_weather import HAS_RATE, market_days, with_weather
-from skylift.operators.regression import moment_names, moments, shift_from_mean, with_slopes
+from skylift.operators.regression import LinearModel
 from skylift.plans.models.holdout import IS_HELD_OUT
 from skylift.registry import job
 from skylift.schemas import SOURCE
@@ -19,7 +19,7 @@ PENALTIES = {
     "rain": STORED_RULE.rain_penalty("total_precipitation_mm"),
     "wind": STORED_RULE.wind_penalty("max_windspeed_kmh"),
 }
-FEATURES = list(PENALTIES)
+MODEL = LinearModel(list(PENALTIES), target="rate")
 
 CALIBRATION_RIDGE = 0.01
 
@@ -36,15 +36,14 @@ def _with_penalties(rows: DataFrame, weather: DataFrame) -> DataFrame:
 def calibrate_weights(
     campaigns: DataFrame, weather: DataFrame, ridge: float = CALIBRATION_RIDGE
 ) -> DataFrame:
-    """Per brand: the ridge regression of the conversion rate on the penalties, weighted by clicks."""
+    """Per brand: a ridge regression of the conversion rate on the penalties, weighted by clicks."""
+    if ridge <= 0:
+        raise ValueError("The ridge penalty must be positive")
     observed = _with_penalties(campaigns.where(HAS_RATE), weather)
-    brands = moments(observed, ["brand"], FEATURES, "rate", "clicks", observations="count(*)")
-    at_mean = " + ".join(f"slope_{name} * mean_{name}" for name in FEATURES)
-    return with_slopes(brands, FEATURES, ridge, "total_weight").select(
-        "brand",
-        "observations",
-        *named(intercept=f"mean_rate - ({at_mean})"),
-        *named(**{f"{name}_weight": f"slope_{name} + 0D" for name in FEATURES}),
+    brands = MODEL.summarize(observed, ["brand"], weight="clicks", observations="count(*)")
+    weights = {f"{name}_weight": f"slopes[{place}]" for place, name in enumerate(MODEL.features)}
+    return MODEL.with_slopes(brands, penalty=f"{literal(ridge)} * total_weight").select(
+        "brand", "observations", *named(intercept=MODEL.intercept, **weights)
     )
 
 
@@ -55,16 +54,16 @@ def fit_rate_models(campaigns: DataFrame, weather: DataFrame) -> DataFrame:
     relative slopes and pool their evidence, each in proportion to its conversions.
     """
     observed = _with_penalties(campaigns.where(HAS_RATE), weather)
-    channels = moments(
-        observed, SOURCE, FEATURES, "rate", "clicks", baseline_rate="sum(conversions) / sum(clicks)"
+    channels = MODEL.summarize(
+        observed, SOURCE, weight="clicks", baseline_rate="sum(conversions) / sum(clicks)"
     )
-    among_features, with_target = moment_names(FEATURES)
+    own, brand = [*SOURCE, "baseline_rate", *MODEL.means], "OVER (PARTITION BY brand)"
     pooled = channels.select(
-        *(*SOURCE, "baseline_rate", *(f"mean_{name}" for name in FEATURES)),
-        *named(**{m: f"sum(baseline_rate * {m}) OVER (PARTITION BY brand)" for m in among_features}),
-        *named(**{m: f"sum({m}) OVER (PARTITION BY brand)" for m in with_target}),
+        *own,
+        *named(**{m: f"sum(baseline_rate * {m}) {brand}" for m in MODEL.feature_moments}),
+        *named(**{m: f"sum({m}) {brand}" for m in MODEL.target_moments}),
     )
-    return with_slopes(pooled, FEATURES, RATE_MODEL_RIDGE).drop(*among_features, *with_target)
+    return MODEL.with_slopes(pooled, penalty=literal(RATE_MODEL_RIDGE)).select(*own, "slopes")
 
 
 def predict_rates(days: DataFrame, weather: DataFrame, models: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def predict_rates(days: DataFrame, weather: DataFrame, models: DataFrame) -> Dat
     return lookup(_with_penalties(days, weather), models, SOURCE, "inner").select(
         *days.columns,
         "baseline_rate",
-        *named(predicted_rate=f"baseline_rate * greatest(1 + {shift_from_mean(FEATURES)}, 0)"),
+        *named(predicted_rate=f"baseline_rate * greatest(1 + {MODEL.shift}, 0)"),
     )
 
 

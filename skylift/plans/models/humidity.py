@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from skylift.functions import named
+from skylift.functions import literal, named
 from skylift.operators.channels import mark_derived
 from skylift.operators.joins import lookup
-from skylift.operators.regression import moment_names, moments, shift_from_mean, with_slopes
+from skylift.operators.regression import LinearModel
 from skylift.operators.versions import current_weather
 from skylift.plans.models.holdout import IS_HELD_OUT
 from skylift.registry import job
@@ -20,12 +20,21 @@ INPUTS = {
     "wet": "IF(total_precipitation_mm > 0, 1D, 0D)",
     "rain": "log1p(greatest(total_precipitation_mm, 0))",
 }
-FEATURES = list(INPUTS)
+MODEL = LinearModel(list(INPUTS), target="humidity")
 
 # As strong as a single day: it only keeps the fit defined when an input never varies.
 RIDGE = 1
 
 
+def _overall_fit(cities: DataFrame) -> Column:
+    """A scalar subquery: one struct with the means over all cities and their common slopes."""
+    pooled = cities.agg(
+        *named(**{mean: f"sum(total_weight * {mean}) / sum(total_weight)" for mean in MODEL.means}),
+        *named(**{m: f"sum({m})" for m in (*MODEL.feature_moments, *MODEL.target_moments)}),
+    )
+    return MODEL.with_slopes(pooled, penalty=literal(RIDGE)).selectExpr("struct(*)").scalar()
+
+
 def impute_humidity(weather: DataFrame) -> DataFrame:
     """Estimates for the ``missing`` days and, as a test, for the ``held_out`` ones.
 
@@ -39,25 +48,16 @@ def impute_humidity(weather: DataFrame) -> DataFrame:
             *CITY_DAY, *named(role=role, humidity="mean_humidity_pct", **INPUTS)
         )
     )
-    cities = moments(days.where("role = 'training'"), ["city"], FEATURES, "humidity")
-    means = [f"mean_{name}" for name in (*FEATURES, "humidity")]
-    among_features, with_target = moment_names(FEATURES)
-    pooled = cities.agg(
-        *named(**{mean: f"sum(total_weight * {mean}) / sum(total_weight)" for mean in means}),
-        *named(**{moment: f"sum({moment})" for moment in (*among_features, *with_target)}),
-    )
-    overall = with_slopes(pooled, FEATURES, RIDGE).selectExpr("struct(*)").scalar()
-    estimate = f"least(greatest(mean_humidity + {shift_from_mean(FEATURES)}, 0), 100)"
+    cities = MODEL.summarize(days.where("role = 'training'"), ["city"])
+    means = [f"coalesce({mean}, overall.{mean}) AS {mean}" for mean in MODEL.means]
+    estimate = f"least(greatest(mean_humidity + {MODEL.shift}, 0), 100)"
     estimates = (
-        lookup(days.where("role <> 'training'"), cities.select("city", *means), ["city"])
-        .withColumn("overall", overall)
-        .selectExpr(
-            *days.columns,
-            *(f"coalesce({mean}, overall.{mean}) AS {mean}" for mean in means),
-            *(f"overall.slope_{name}" for name in FEATURES),
-        )
+        lookup(days.where("role <> 'training'"), cities.select("city", *MODEL.means), ["city"])
+        .withColumn("overall", _overall_fit(cities))
+        .selectExpr(*days.columns, *means, "overall.slopes")
         .select(
-            *(*CITY_DAY, "role"),
+            *CITY_DAY,
+            "role",
             *named(
                 mean_humidity_pct="humidity",
                 baseline_pct="mean_humidity",

@@ -33,6 +33,7 @@ def active_markets(campaigns: DataFrame, as_of: date) -> DataFrame:
         .groupBy("brand", *named(week=weeks_ago(as_of)))
         .agg(*named(rows="count(*)", cities=f"{_sketch('city')} FILTER (WHERE city IS NOT NULL)"))
     )
+    earlier_cities = "hll_union_agg(IF(weeks_later > 0, cities, NULL))"
     return (
         weeks.selectExpr("*", f"explode(sequence(0, {BASELINE_WEEKS})) AS weeks_later")
         .groupBy("brand", *named(weeks_ago="week - weeks_later"))
@@ -40,7 +41,7 @@ def active_markets(campaigns: DataFrame, as_of: date) -> DataFrame:
             *named(
                 row_count="sum(rows) FILTER (WHERE weeks_later = 0)",
                 markets="max(IF(weeks_later = 0, hll_sketch_estimate(cities), NULL))",
-                baseline_markets="hll_sketch_estimate(hll_union_agg(IF(weeks_later > 0, cities, NULL)))",
+                baseline_markets=f"hll_sketch_estimate({earlier_cities})",
             )
         )
         .where("row_count IS NOT NULL")

@@ -1,20 +1,17 @@
-"""Checks of the weather data: is it fresh, complete and free of repeats, and does it hold still?"""
+"""Can the weather be trusted? Audits of repeats, revisions, missing hours and wrong signals."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from skylift.defaults import HISTORY_START, LAST_STORED_DAY, NEXT_MORNING
-from skylift.functions import literal, named
+from skylift.functions import named
 from skylift.functions.dates import day_text, iso_date, local_hour
 from skylift.functions.numeric import exact_mean, exact_sum, hundredths
 from skylift.functions.sql import evaluated_once
 from skylift.operators.daily import with_signals
 from skylift.operators.versions import keep_latest, version_struct
 from skylift.registry import job
-from skylift.schemas import CITY_DAY, DAILY_SIGNALS, HOURLY_READINGS, LOCATIONS, WEATHER_DAILY
+from skylift.schemas import CITY_DAY, DAILY_SIGNALS, HOURLY_READINGS, WEATHER_DAILY
 from skylift.sources.tables import read_table
 
 _HOURS_WITH = {
@@ -25,60 +22,6 @@ _HOURS_WITH = {
 }
 
 
-def table_staleness(weather: DataFrame, today: date) -> DataFrame:
-    """One row: the latest run that reached the table, and whether that was before today."""
-    return weather.agg(
-        *named(
-            latest_run_date="max(pipeline_run_date)",
-            days_behind=f"datediff({literal(today)}, max(pipeline_run_date))",
-            is_stale=f"coalesce(max(pipeline_run_date) < {literal(today)}, true)",
-        )
-    )
-
-
-def staleness_by_city(weather: DataFrame, locations: DataFrame, today: date) -> DataFrame:
-    """One row per stored or configured city: retired, never_loaded, stale or fresh."""
-    loaded = weather.groupBy("city").agg(
-        *named(latest_run_date="max(pipeline_run_date)", latest_date="max(date)")
-    )
-    status = f"""CASE
-        WHEN configured IS NULL THEN 'retired' WHEN latest_run_date IS NULL THEN 'never_loaded'
-        WHEN latest_run_date < {literal(today)} THEN 'stale' ELSE 'fresh' END"""
-    return loaded.join(locations.selectExpr("city", "true AS configured"), "city", "full").select(
-        *loaded.columns,
-        *named(days_behind=f"datediff({literal(today)}, latest_run_date)", status=status),
-    )
-
-
-def date_gaps(weather: DataFrame, locations: DataFrame, first: date, last: date) -> DataFrame:
-    """The runs of dates from ``first`` to ``last`` on which a configured city has no row.
-
-    Gaps are read off the dates that are there; no calendar is generated. Each location adds a
-    marker just before ``first``, which opens the first gap and brings the coordinates along.
-    """
-    present = weather.where(f"date BETWEEN {literal(first)} AND {literal(last)}")
-    markers = locations.selectExpr("city", f"{literal(first - timedelta(1))} AS date", "lat", "lon")
-    by_date = "OVER (PARTITION BY city ORDER BY date)"
-    return (
-        markers.unionByName(present.select(*CITY_DAY).distinct(), allowMissingColumns=True)
-        .select(
-            "city",
-            *named(
-                start_date="date + 1",
-                end_date=f"coalesce(lead(date) {by_date} - 1, {literal(last)})",
-                lat=f"first(lat) {by_date}",
-                lon=f"first(lon) {by_date}",
-            ),
-        )
-        .where("start_date <= end_date AND lat IS NOT NULL")
-        .select(
-            *("city", "start_date", "end_date"),
-            *named(missing_days="datediff(end_date, start_date) + 1"),
-            *("lat", "lon"),
-        )
-    )
-
-
 def inflation_by_city(weather: DataFrame) -> DataFrame:
     """Each city's rows, rain and rainy days as stored, beside the same without repeats."""
     compared = ("temp_mean_c", "total_precipitation_mm", "weather_marketing_score")
@@ -159,9 +102,10 @@ def hours_covered(readings: DataFrame) -> DataFrame:
 
 
 def signal_mismatches(weather: DataFrame) -> DataFrame:
-    """Per city: the stored rows whose category, rain flag or score doesn't follow from their measures."""
+    """Per city: the rows whose category, rain flag or score doesn't follow from their measures."""
     stored = weather.withColumnsRenamed({name: f"stored_{name}" for name in DAILY_SIGNALS})
     category, flag, score = (f"{name} <> stored_{name}" for name in DAILY_SIGNALS)
+    any_wrong = f"{category} OR {flag} OR {score}"
     gap = hundredths("abs(weather_marketing_score - stored_weather_marketing_score)")
     return (
         with_signals(stored)
@@ -173,42 +117,12 @@ def signal_mismatches(weather: DataFrame) -> DataFrame:
                 wrong_rain_flags=f"count_if({flag})",
                 wrong_scores=f"count_if({score})",
                 largest_score_gap=f"max({gap}) / 100",
-                last_wrong_run=f"max(pipeline_run_date) FILTER (WHERE {category} OR {flag} OR {score})",
+                last_wrong_run=f"max(IF({any_wrong}, pipeline_run_date, NULL))",
             )
         )
     )
 
 
-@job
-def table_staleness_check(
-    spark: SparkSession, data_dir: str, *, today: date = NEXT_MORNING.date()
-) -> DataFrame:
-    """Check whether a load has reached the weather table today. An empty table is stale."""
-    return table_staleness(read_table(spark, data_dir, WEATHER_DAILY), today)
-
-
-@job
-def city_staleness(
-    spark: SparkSession, data_dir: str, *, today: date = LAST_STORED_DAY
-) -> DataFrame:
-    """Check freshness city by city, since a run succeeds even when it skips most of them."""
-    weather = read_table(spark, data_dir, WEATHER_DAILY)
-    return staleness_by_city(weather, read_table(spark, data_dir, LOCATIONS), today)
-
-
-@job
-def missing_day_ranges(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    since: date = HISTORY_START,
-    as_of: date = LAST_STORED_DAY,
-) -> DataFrame:
-    """List the date ranges that have to be fetched again to close each city's history."""
-    weather = read_table(spark, data_dir, WEATHER_DAILY)
-    return date_gaps(weather, read_table(spark, data_dir, LOCATIONS), since, as_of)
-
-
 @job
 def append_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much overlapping appends overstate each city's days and rain."""

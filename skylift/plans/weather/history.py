@@ -32,7 +32,7 @@ def _current_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_weeks(days: DataFrame, as_of: date) -> DataFrame:
-    """One row per city and week, with its rank among the cities and the move from the week before."""
+    """One row per city and week, with its rank among the cities and how far that has moved."""
     weeks = materialize(
         days.where(f"date <= {literal(as_of)}")
         .groupBy("city", *named(weeks_ago=weeks_ago(as_of)))

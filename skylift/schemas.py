@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Output tables are declared beside the job that writes them."""
+"""Schemas of the input tables. Output tables are declared beside the job that writes them."""
 
 from __future__ import annotations
 

@@ -13,11 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+TUNING = {
     # Hot join keys and hot dates are split at run time, and small join sides are broadcast.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Copies of a row compress so well that a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A small load still spans many dates, and their files are best written side by side.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Saves sorting the large side of a join once the other side is measured to fit in memory.
@@ -27,16 +34,24 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("skylift").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for these jobs. Results are the same in any other session.
+
+    Whatever ``settings`` or ``spark-submit`` say takes precedence over the tuning.
+    """
+    builder = SparkSession.builder.appName("skylift")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in TUNING.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

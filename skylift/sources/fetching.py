@@ -61,7 +61,8 @@ def call_for_each(
     arrow_schema = to_arrow_schema(result_schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (row for batch in batches for request in batch.to_pylist() for row in call(request))
+        pending = (request for batch in batches for request in batch.to_pylist())
+        results = (row for request in pending for row in call(request))
         while rows := list(itertools.islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 

@@ -55,7 +55,7 @@ class Folder:
         self._files.delete(stage._path, True)
 
     def abandoned_stages(self) -> Iterator[DataFrame]:
-        """The rows of complete stages that earlier runs left; each is marked once it's dealt with."""
+        """The rows of complete stages that earlier runs left. Each is marked once dealt with."""
         for match in self._files.globStatus((self / f"{_STAGE_PREFIX}*")._path) or []:
             stage = self / match.getPath().getName()
             if (stage / "rows/_SUCCESS").exists() and not (stage / "_RECOVERED").exists():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylift.functions import named
 from skylift.functions.dates import iso_date
-from skylift.functions.sql import evaluated_once
+from skylift.functions.sql import evaluated_once, let
 from skylift.functions.strict_json import decode_any, decode_object, json_kind
 from skylift.schemas import STAGED_RECORDS, WEATHER_DAILY, TableSpec
 from skylift.sources.tables import read_table, spread
@@ -28,19 +28,31 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_value(name: str, kind: str) -> str:
+    """Expression: a column's value from the struct ``decoded``; null if it has another type."""
     field = f"decoded.{name}"
     if kind == "string":
         return f"IF(schema_of_variant({field}) = 'STRING', CAST({field} AS STRING), NULL)"
     return iso_date(field) if kind == "date" else field
 
 
-def _offends(name: str, kind: str) -> str:
+def _offends(name: str) -> str:
+    """Expression: whether the variant ``suspect`` has a wrong value for a column."""
+    kind = WEATHER_DAILY.types[name]
     if kind == "date":
         return iso_date(f"try_variant_get(suspect, '$.{name}', 'string')") + " IS NULL"
     allowed = [_JSON_KIND[kind], *([] if name in WEATHER_DAILY.required else ["null", "absent"])]
     return f"{json_kind('suspect', f'$.{name}')} NOT IN ({', '.join(map(repr, allowed))})"
 
 
+def _diagnosis() -> str:
+    """Expression: what is wrong with a payload that isn't valid."""
+    cases = [
+        f"WHEN {json_kind('suspect')} <> 'object' THEN 'not_json'",
+        *(f"WHEN {_offends(name)} THEN '{name}'" for name in WEATHER_DAILY.columns),
+    ]
+    return let("suspect", decode_any("payload"), f"CASE {' '.join(cases)} ELSE 'not_json' END")
+
+
 def conform_records(staged: DataFrame) -> DataFrame:
     """Add the typed columns of the weather table, or else a ``problem``.
 
@@ -52,13 +64,10 @@ def conform_records(staged: DataFrame) -> DataFrame:
     decoded = decode_object("payload", {name: _DECODED_AS[kind] for name, kind in types.items()})
     values = ", ".join(f"{_typed_value(name, kind)} AS {name}" for name, kind in types.items())
     valid = " AND ".join(f"record.{name} IS NOT NULL" for name in WEATHER_DAILY.required)
-    offenders = " ".join(f"WHEN {_offends(*field)} THEN '{field[0]}'" for field in types.items())
-    diagnosis = f"""transform(array({decode_any("payload")}), suspect -> CASE
-        WHEN {json_kind("suspect")} <> 'object' THEN 'not_json' {offenders} ELSE 'not_json' END)[0]"""
     return (
         staged.select("*", *named(decoded=evaluated_once(decoded)))
         .select("*", *named(record=evaluated_once(f"struct({values})")))
-        .select("*", *named(problem=evaluated_once(f"IF({valid}, NULL, {diagnosis})")))
+        .select("*", *named(problem=evaluated_once(f"IF({valid}, NULL, {_diagnosis()})")))
         .selectExpr(
             "record_id",
             "load_id",

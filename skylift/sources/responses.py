@@ -85,7 +85,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 
 def _with_readings(hours: DataFrame) -> DataFrame:
-    """Line the variables up with ``time``. Absent arrays read as null; surplus values are unread."""
+    """Line the variables up with ``time``. Absent arrays read as null; a surplus is ignored."""
     return hours.select(
         "*", *named(**{name: f"get(hourly.{name}, position)" for name in HOURLY_VARIABLES})
     )

@@ -52,7 +52,7 @@ class Table:
         return self.folder.holds("[!_.]*")
 
     def unseen(self, rows: DataFrame, key: Sequence[str], among: str = "true") -> DataFrame:
-        """The rows whose key isn't in the table, or not ``among`` its rows that meet a condition."""
+        """The rows whose key isn't in the table, or not ``among`` a chosen part of it."""
         if not self.has_files():
             return rows
         return lookup(rows, self.read().where(among).select(*key), key, "left_anti")
@@ -157,7 +157,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared folder, for a run that must not touch real tables."""
+        """A new, empty warehouse in the shared folder, for a run that touches no real table."""
         database = f"skylift_{uuid.uuid4().hex[:16]}"
         return cls(spark, f"{shared_folder(spark)}/{database}", database)
 
@@ -186,7 +186,7 @@ class Warehouse:
         return table
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a report table with the given rows, in their order, and return it as read back."""
+        """Replace a report table with the given rows and return it as read back."""
         table = self.table(TableSpec(name, dict(rows.dtypes)))
         table.overwrite(rows)
         return table.read()

@@ -135,7 +135,7 @@ def stream_campaign_weather(
     """Keep ``live_campaign_weather`` current: each campaign's latest pull with the latest weather.
 
     Either side may come first or be revised at any time, which a stream-to-stream join can't
-    take back. Both feeds therefore run in one stream, and a date that either touches is joined anew.
+    take back. Both feeds therefore run in one stream, and each touched date is joined anew.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     matched = warehouse.table(CAMPAIGN_WEATHER)

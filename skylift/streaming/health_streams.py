@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylift.functions import literal, named
 from skylift.operators.joins import lookup
@@ -64,8 +65,8 @@ OUTAGES = TableSpec(
 
 def health_windows(tries: DataFrame) -> DataFrame:
     """Counts of the distinct tries in each half hour."""
-    windows = tries.distinct().groupBy("date", *named(period=f"window(fetched_at, '{HEALTH_WINDOW}')"))
-    return windows.agg(*named(**_HEALTH_COUNTS)).selectExpr("period.start AS window_start", "*")
+    windows = tries.distinct().groupBy("date", F.window("fetched_at", HEALTH_WINDOW))
+    return windows.agg(*named(**_HEALTH_COUNTS)).selectExpr("window.start AS window_start", "*")
 
 
 def find_outages(checks: DataFrame) -> DataFrame:
@@ -107,11 +108,13 @@ def revise_outages(known: DataFrame, new_checks: DataFrame, history: Table) -> D
     reopened = judged.where("NOT settled").select(
         *SOURCE, *named(since="struct(started_at AS checked_at, first_status_id AS status_id)")
     )
-    starts = materialize(news.unionByName(reopened).groupBy(*SOURCE).agg(*named(since="min(since)")))
+    candidates = news.unionByName(reopened)
+    starts = materialize(candidates.groupBy(*SOURCE).agg(*named(since="min(since)")))
     (first_day,) = starts.selectExpr("date(min(since.checked_at))").first()
     recent = history.read().where(f"date >= {literal(first_day)}" if first_day else "false")
-    unsettled = lookup(recent, starts, SOURCE, "inner").where("struct(checked_at, status_id) >= since")
-    return find_outages(unsettled).unionByName(judged.where("settled").select(*OUTAGES.columns))
+    affected = lookup(recent, starts, SOURCE, "inner")
+    revised = find_outages(affected.where("struct(checked_at, status_id) >= since"))
+    return revised.unionByName(judged.where("settled").select(*OUTAGES.columns))
 
 
 @job

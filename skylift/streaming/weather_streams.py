@@ -62,7 +62,8 @@ def _not_outdated(records: DataFrame, versions: Table) -> DataFrame:
         return records
     version = f"struct({', '.join(_VERSION)})"
     merged = versions.read(dates_of(records)).groupBy(*CITY_DAY).agg(*named(seen=f"max({version})"))
-    return materialize(lookup(records, merged, CITY_DAY).where(f"seen IS NULL OR {version} >= seen"))
+    compared = lookup(records, merged, CITY_DAY)
+    return materialize(compared.where(f"seen IS NULL OR {version} >= seen"))
 
 
 @job

@@ -18,19 +18,29 @@ CONFIGURED = ["Arden", "arden", "Élan", "Ωmega", "Port, Old", "𝔸ster", "Ｚ
 CITIES = ["Arden", "Arden", *CONFIGURED[:-1], "Retired", "élan ", "ARDEN", ""]
 BRANDS = ["Acme", "Acme", "acme", "Café, Ltd.", "Bolt", "Crux", "Dune"]
 CHANNELS = ["email", "search", "Search", "ｖideo", "𝕧ideo"]
-CITY_LISTS = [None, "", " ", "Arden", "Arden,\tÉlan , arden,Arden,", "Nowhere", "Port, Old,Ωmega"]
+CITY_LISTS = [
+    None,
+    "",
+    " ",
+    "Arden",
+    "Arden,\tÉlan\u00a0, arden,Arden,",
+    "Nowhere",
+    "Port, Old,Ωmega",
+]
 READINGS = {
     "temperature_2m": [None, -0.01, 0.0, 10, 10.25, 14.99, 15, 23.75, 25, 32, 2.67, 2.68, 44.5],
     "precipitation": [None, 0, 0, 0, 0.1, 0.2, 1, 1.01, 2, 7.5],
     "windspeed_10m": [None, None, 0, 20, 20.1, 33.3, 250],
     "relativehumidity_2m": [None, None, 0, 1, 40, 41, 99.99],
 }
+DELAYS, DELAY_ODDS = [0, 1799, 1800, 1801, -7201], [9, 9, 9, 1, 3]
 BROKEN_TEXTS = [None, "", "  ", "[]", "null", "7", "{}", "<html>down</html>", '{"hourly":', "{} x"]
 
 
 def _times(random: Random) -> list[str]:
     days = random.sample([-1, 0, 1, 2, 6, 7, 8], random.randint(1, 3))
-    return [f"{ago(random.choice(days))}T0{random.randint(0, 3)}:00" for _ in range(random.randint(0, 7))]
+    hours = range(random.randint(0, 7))
+    return [f"{ago(random.choice(days))}T0{random.randint(0, 3)}:00" for _ in hours]
 
 
 def _body(random: Random) -> str | None:
@@ -45,7 +55,8 @@ def _body(random: Random) -> str | None:
         name = random.choice(list(hourly))
         extra = random.choice(["1.5", True, [], {}, "2026-02-30T00:00"])
         hourly[name] = random.choice([None, 5, hourly[name][1:], [*hourly[name], extra]])
-    return json.dumps({"note": [{"hourly": None}], "hourly": hourly}, indent=random.choice([None, 1]))
+    document = {"note": [{"hourly": None}], "hourly": hourly}
+    return json.dumps(document, indent=random.choice([None, 1]))
 
 
 def _response(random: Random, response_id: int) -> dict:
@@ -56,7 +67,7 @@ def _response(random: Random, response_id: int) -> dict:
         run_date=ago(random.randint(-1, 1)),
         city=random.choice(CITIES),
         attempt=random.randint(1, 3),
-        fetched_at=NIGHT + timedelta(seconds=random.choices([0, 1799, 1800, 1801, -7201], [9, 9, 9, 1, 3])[0]),
+        fetched_at=NIGHT + timedelta(seconds=random.choices(DELAYS, DELAY_ODDS)[0]),
         failure=None if status else random.choice(["timeout", "connection", None]),
         http_status=status,
         body=_body(random),
@@ -105,6 +116,10 @@ def _staged(random: Random, record_id: int) -> dict:
     return tables.staged(record_id, payload, load_id=random.randint(1, 60))
 
 
+def _brand(random: Random) -> str:
+    return f"Tiny {random.randint(1, 9)}" if random.random() < 0.05 else random.choice(BRANDS)
+
+
 def _campaign(random: Random, days: list[int]) -> dict:
     channel = random.choice(CHANNELS)
     spend = random.choice([None, "0", "0.01", "-20", "20", "99", "100", "101"])
@@ -113,7 +128,7 @@ def _campaign(random: Random, days: list[int]) -> dict:
         "day": ago(random.choice(days)),
         "spend": None if channel == "email" else spend,
         "campaign_id": random.randint(1, 25),
-        "brand": f"Tiny {random.randint(1, 9)}" if random.random() < 0.05 else random.choice(BRANDS),
+        "brand": _brand(random),
         "city": random.choice([None, "Quiet", "Hamlet 1", *CITIES]),
         "impressions": random.choice([None, 0, 99, 100, 101]),
         "clicks": random.choice([None, 0, 2, 4, 100, 100]),
@@ -172,7 +187,9 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         for n in range(200)
     ]
     return {
-        "locations": [tables.location(city, n % 3, lat=n + 0.5) for n, city in enumerate(CONFIGURED)],
+        "locations": [
+            tables.location(city, n % 3, lat=n + 0.5) for n, city in enumerate(CONFIGURED)
+        ],
         "ingest_runs": [_run(random, n) for n in (*range(1, 15), 99)],
         "weather_responses": with_repeats([_response(random, n) for n in range(400)]),
         "hourly_readings": with_repeats([_reading(random) for _ in range(300)]),

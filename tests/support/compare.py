@@ -54,7 +54,8 @@ def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
         return
     assert set(actual[0]) == set(expected[0])
     # Exact columns lead the sort, so that noise in a double rarely decides the order.
-    columns = sorted(expected[0], key=lambda name: any(type(row[name]) is float for row in expected))
+    doubles = {name for row in expected for name, value in row.items() if isinstance(value, float)}
+    columns = sorted(expected[0], key=lambda name: name in doubles)
     for got, wanted in zip(_sorted(actual, columns), _sorted(expected, columns), strict=True):
         wrong = [name for name in columns if not _agree(got[name], wanted[name])]
         assert not wrong, f"{wrong} differ:\n  got    {got}\n  wanted {wanted}"

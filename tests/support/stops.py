@@ -13,7 +13,9 @@ class Stopped(Exception):
 
 
 @contextlib.contextmanager
-def stopping(owner: type, method: str, *, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+def stopping(
+    owner: type, method: str, *, call: int = 1, afterwards: bool = False
+) -> Iterator[None]:
     """Raise ``Stopped`` in place of the given call of a method, or right after it."""
     original, calls = getattr(owner, method), itertools.count(1)
 

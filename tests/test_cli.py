@@ -11,8 +11,9 @@ from skylift.cli import build_parser, main
 from skylift.clock import local_now
 from skylift.registry import all_jobs
 from skylift.schemas import STAGED_RECORDS, WEATHER_DAILY
-from skylift.session import run_together, shared_folder
+from skylift.session import TUNING, build_session, run_together, shared_folder
 from tests.support.compare import values
+from tests.support.plans import settings
 from tests.support.tables import land, staged, weather
 
 
@@ -31,9 +32,10 @@ def test_dates_default_to_the_real_clock():
 
 def test_options_reach_the_job(spark, data_dir, tmp_path):
     land(data_dir, WEATHER_DAILY, [weather(temp_mean_c=30.0)])
-    options = ["--data-dir", data_dir, "--points-per-degree", "2", "--output", str(tmp_path / "out")]
+    output = str(tmp_path / "out")
+    options = ["--data-dir", data_dir, "--points-per-degree", "2", "--output", output]
     assert main(["rescore_what_if", *options]) == 0
-    assert values(spark.read.parquet(str(tmp_path / "out")), "new_score") == [6.0]
+    assert values(spark.read.parquet(output), "new_score") == [6.0]
 
 
 def test_a_report_reads_what_a_load_wrote(data_dir, warehouse, capsys):
@@ -50,8 +52,17 @@ def test_a_run_without_cities_exits_with_an_error(data_dir):
     assert main(["live_weather_ingest", "--data-dir", data_dir, "--cities", "X", "--dry-run"]) == 1
 
 
+def test_tuning_is_applied_but_yields_to_the_users_settings(spark):
+    name = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    assert spark.conf.get(name) == TUNING[name]
+    with settings(spark, {name: "9"}):
+        assert build_session().conf.get(name) == "9"
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = mock.Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": "hdfs:///shared"})
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = "hdfs:///shared"
     assert shared_folder(cluster) == "hdfs:///shared"
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from decimal import Decimal
+from datetime import date
 
 from skylift.operators.channels import focus_channels, weekly_totals, with_baseline
-from skylift.plans.dashboard import channels, focus, freshness, periods
+from skylift.plans.dashboard import channels, focus, freshness, highs, periods
 from skylift.schemas import CAMPAIGN_DAILY, DASHBOARD_REQUESTS, SYNC_STATUS
 from tests.support.compare import values
 from tests.support.tables import DAY, NIGHT, ago, campaign, check, frame, land
@@ -14,7 +13,10 @@ from tests.support.tables import DAY, NIGHT, ago, campaign, check, frame, land
 
 def weeks(channel: str, *conversions: int | None, **given: object) -> list[dict]:
     """One row per week, the latest first."""
-    return [campaign(channel, ago(7 * k), conversions=n, **given) for k, n in enumerate(conversions)]
+    return [
+        campaign(channel, ago(7 * week), conversions=count, **given)
+        for week, count in enumerate(conversions)
+    ]
 
 
 def test_missing_weeks_are_neither_zero_nor_replaced_by_older_ones(spark):
@@ -38,9 +40,12 @@ def test_equal_deviations_go_to_the_first_channel_and_near_ones_do_not(spark):
 
 def test_an_equal_cost_is_a_high_although_doubles_disagree(spark):
     assert 0.3 / 3 < 0.1 / 1
-    rows = [campaign(spend="0.30", conversions=3), campaign(day=ago(35), spend="0.10", conversions=1)]
-    highs = focus.recent_highs(frame(spark, CAMPAIGN_DAILY, rows), DAY)
-    assert values(highs, "weeks_compared", "is_high") == [(1, True), (1, True)]
+    rows = [
+        campaign(spend="0.30", conversions=3),
+        campaign(spend="0.10", conversions=1, day=ago(35)),
+    ]
+    flagged = highs.recent_highs(frame(spark, CAMPAIGN_DAILY, rows), DAY)
+    assert values(flagged, "weeks_compared", "is_high") == [(1, True), (1, True)]
 
 
 def test_a_channel_is_compared_with_the_other_paid_channels(spark):
@@ -66,7 +71,7 @@ def test_exactly_24_hours_is_fresh_and_disconnected_outranks_it(spark):
 
 
 def test_periods_may_span_all_time_or_fall_between_results(spark):
-    bounds = [(date.min, date.max), (ago(9), ago(1)), (ago(10), ago(10)), (DAY + timedelta(1), date.max)]
+    bounds = [(date.min, date.max), (ago(9), ago(1)), (ago(10), ago(10)), (ago(-1), date.max)]
     requests = [
         dict(request_id=n, brand="Acme", range_tab="custom", custom_start=start, custom_end=end)
         for n, (start, end) in enumerate(bounds)
@@ -74,12 +79,12 @@ def test_periods_may_span_all_time_or_fall_between_results(spark):
     campaigns = frame(spark, CAMPAIGN_DAILY, [campaign(day=ago(10), spend=None), campaign()])
     asked = periods.with_period(frame(spark, DASHBOARD_REQUESTS, requests))
     totals = periods.period_totals(asked, campaigns).orderBy("request_id")
-    assert values(totals, "request_id", "spend", "conversions") == [(0, Decimal(100), 20), (2, None, 10)]
+    assert values(totals, "request_id", "spend", "conversions") == [(0, 100, 20), (2, None, 10)]
     assert totals.schema["cost_per_conversion"].metadata["derived"] is True
 
 
 def test_the_home_screen_and_the_callout_are_published_as_views(spark, data_dir, warehouse):
-    land(data_dir, CAMPAIGN_DAILY, [*weeks("search", 1, 12, 10), *weeks("push", 1, 1, brand="Bolt")])
+    land(data_dir, CAMPAIGN_DAILY, weeks("search", 1, 12, 10) + weeks("push", 1, 1, brand="Bolt"))
     channels.dashboard_channel_view(spark, data_dir, as_of=ago(7), now=NIGHT, warehouse=warehouse)
     focus.focus_signal(spark, data_dir, as_of=ago(7), warehouse=warehouse)
     screen = spark.table(f"{warehouse.database}.dashboard_channels").where("brand = 'Acme'")

@@ -16,9 +16,15 @@ TWO_HOURS = [f"{DAY}T00:00", f"{DAY}T01:00"]
 
 def test_each_kind_of_response_gets_its_verdict(spark):
     bodies = {
-        "ok": [body(), body(precipitation=[None, 3]), '{"x": 1, "hourly": {"time": ["2026-06-30"]}}'],
+        "ok": [
+            *(body(), body(precipitation=[None, 3])),
+            '{"x": 1, "hourly": {"time": ["2026-06-30"]}}',
+        ],
         "empty": ["{}", '{"hourly": {}}', body([]), '{"Hourly": 5}'],
-        "bad_json": [None, "", " ", "<html>", body()[:-1], body() + "x", body().replace("23.0", "NaN")],
+        "bad_json": [
+            *(None, "", " ", "<html>"),
+            *(body()[:-1], body() + "x", body().replace("23.0", "NaN")),
+        ],
         "malformed": [
             *("[]", "null", f"[{body()}]", '{"hourly": null}', '{"hourly": {"time": null}}'),
             *('{"hourly": ""}', '{"hourly": {"precipitation": 5}}', body([], precipitation=None)),
@@ -38,7 +44,8 @@ def test_each_kind_of_response_gets_its_verdict(spark):
 def test_arrays_line_up_with_time(spark):
     text = body(TWO_HOURS, temperature_2m=[None, 7], precipitation=[1e-1, 2, 3])
     hours = response_hours(frame(spark, WEATHER_RESPONSES, [response(body=text)] * 2))
-    assert values(hours, "position", "time", "temperature_2m", "precipitation", "windspeed_10m") == [
+    columns = ["position", "time", "temperature_2m", "precipitation", "windspeed_10m"]
+    assert values(hours, *columns) == [
         (0, TWO_HOURS[0], None, 0.1, None),
         (1, TWO_HOURS[1], 7.0, 2.0, None),
     ]
@@ -72,8 +79,9 @@ def test_a_valid_record_keeps_its_values_as_given(spark):
 
 def test_the_first_offending_field_is_named(spark):
     good = json.dumps(weather(), default=str)
+    no_objects = [None, "", "[]", f"[{good}]", good[:-1], good + ",", "null"]
     cases = [
-        *(("not_json", text) for text in (None, "", "[]", f"[{good}]", good[:-1], good + ",", "null")),
+        *(("not_json", text) for text in no_objects),
         ("city", "{}"),
         ("city", weather(7)),
         ("date", weather(date="2026-06-31", lat="north")),

@@ -14,7 +14,7 @@ from skylift.functions import literal, named
 from skylift.functions.dates import iso_date, local_hour, seconds_between
 from skylift.functions.metrics import cost_per_conversion, trend
 from skylift.functions.numeric import correlation, ratio_order, round_binary, round_half_away
-from skylift.functions.strict_json import decode_any, decode_object
+from skylift.functions.strict_json import decode_any, decode_object, is_json
 from skylift.functions.text import split_names
 from skylift.functions.weather import STORED_RULE, ScoreRule, is_rainy, temperature_category
 from tests.support.compare import values
@@ -41,7 +41,8 @@ def test_binary_rounding_is_pythons_on_every_kind_of_tie(evaluate):
     random = Random(1)
     ties = [n / 1000 for n in range(-20_005, 60_000, 10)]
     means = [random.randint(-9000, 90_000) / 100 / random.randint(1, 24) for _ in range(20_000)]
-    assert evaluate(round_binary("x"), "x double", ties + means) == [round(x, 2) for x in ties + means]
+    cases = ties + means
+    assert evaluate(round_binary("x"), "x double", cases) == [round(x, 2) for x in cases]
 
 
 def test_rounding_leaves_no_negative_zero(evaluate):
@@ -72,12 +73,14 @@ def test_correlation_of_a_constant_is_null_however_it_is_partitioned(spark):
 
 
 def test_only_real_iso_dates_are_dates(assert_maps):
-    wrong = ["2026-02-29", "2026-6-01", "2026", "2026-06-01T", "2026-06-01\n", "0000-01-01", "", None]
-    assert_maps(iso_date("x"), "x string", {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(wrong)})
+    wrong = ["2026-02-29", "2026-6-01", "2026", "2026-06-01T", "2026-06-01\n", "0000-01-01", ""]
+    cases = {"2024-02-29": date(2024, 2, 29), None: None, **dict.fromkeys(wrong)}
+    assert_maps(iso_date("x"), "x string", cases)
 
 
 def test_hours_run_from_00_to_23(assert_maps):
-    cases = {"2026-06-01T00:00": 0, "2026-06-01 23": 23, "2026-06-01T24": None, "2026-06-01T7:": None}
+    endings = {"T00:00": 0, " 23": 23, "T24": None, "T7:": None}
+    cases = {f"2026-06-01{ending}": hour for ending, hour in endings.items()}
     assert_maps(local_hour("x"), "x string", cases)
 
 
@@ -87,18 +90,18 @@ def test_a_day_has_24_hours_even_when_the_sessions_clocks_change(evaluate):
 
 
 def test_names_lose_unicode_white_space_but_empty_ones_stay(assert_maps):
-    cases = {"\ta b , c　,": ["a b", "c", ""], " ": [""], "": None, None: None}
+    cases = {"\ta b ,\u00a0c\u3000,": ["a b", "c", ""], " ": [""], "": None, None: None}
     assert_maps(split_names("x"), "x string", cases)
 
 
 def test_strict_json_agrees_with_pythons_parser(evaluate):
-    # Made up for the test: a valid text, each of its prefixes and one-character cuts, and near misses.
+    # Made up for the test: a valid text, its prefixes and one-character cuts, and near misses.
     whole = '{"a": [1.5e3, null, -0.5], "b": {"c": "\\u00e9\\"", "d": [true]}}'
     texts = [whole[:end] for end in range(len(whole) + 1)]
     texts += [whole[:cut] + whole[cut + 1 :] for cut in range(len(whole))]
     texts += [whole + tail for tail in (" \n", " x", "]", "}", ",", ",{}", ",{}]}", whole, "]}")]
     texts += ["{'a': [1]}", '{"a": [NaN]}', '{"b": Infinity}', '{"a": [01]}', '{"a": [1,]}']
-    texts += ['{"b": "\t"}', "﻿{}", "null", "7", '"text"', "[{}]", "/**/{}", "1,2"]
+    texts += ['{"b": "\t"}', "\ufeff{}", "null", "7", '"text"', "[{}]", "/**/{}", "1,2"]
 
     def parsed(text: str) -> list:
         try:
@@ -106,9 +109,10 @@ def test_strict_json_agrees_with_pythons_parser(evaluate):
         except ValueError:
             return []
 
-    is_json = evaluate(f"{decode_any('x')} IS NOT NULL", "x string", texts)
+    decodes = evaluate(f"{decode_any('x')} IS NOT NULL", "x string", texts)
+    assert evaluate(is_json("x"), "x string", texts) == decodes
     fits = evaluate(f"{decode_object('x', {'a': 'array<double>'})} IS NOT NULL", "x string", texts)
-    for text, text_is_json, text_fits in zip(texts, is_json, fits, strict=True):
+    for text, text_is_json, text_fits in zip(texts, decodes, fits, strict=True):
         assert text_is_json == bool(parsed(text)), text
         assert text_fits == any(isinstance(value, dict) for value in parsed(text)), text
 
@@ -121,7 +125,12 @@ def test_categories_and_rain_flag_at_their_bounds(assert_maps):
 
 def test_score_rules(assert_maps):
     inputs = "t double, p double, w double"
-    stored = {(23.0, None, None): 10, (27.0, 1.0, 40.0): 6, (23.0, 80.0, 0.0): 5, (50.0, 9.0, 99.0): 0}
+    stored = {
+        (23.0, None, None): 10,
+        (27.0, 1.0, 40.0): 6,
+        (23.0, 80.0, 0.0): 5,
+        (50.0, 9.0, 99.0): 0,
+    }
     assert_maps(STORED_RULE.score("t", "p", "w"), inputs, stored)
     lenient = ScoreRule(ideal_from_c=18, ideal_to_c=28, points_per_mm=0.5)
     assert_maps(lenient.score("t", "p", "w"), inputs, {(28.0, 2.0, 0.0): 9, (16.0, 0.0, 0.0): 9})

@@ -1,4 +1,4 @@
-"""The weather job's side effects, and fetching through transports that are made up for the tests."""
+"""The weather job's side effects, and fetching through transports made up for the tests."""
 
 from __future__ import annotations
 
@@ -85,7 +85,8 @@ def test_a_dry_run_previews_in_configured_order_and_writes_nothing(spark, landed
 
 def test_options_override_those_of_the_runs(spark, landed):
     preview = weather_ingest_append(spark, landed, cities=" Arden", days=8, dry_run=True)
-    assert sorted(values(preview, "city", "date")) == [("Arden", day) for day in (ago(7), ago(6), DAY)]
+    assert values(preview, "city") == ["Arden"] * 3
+    assert sorted(values(preview, "date")) == [ago(7), ago(6), DAY]
 
 
 def test_validation_quarantines_each_response_once(spark, landed, warehouse):
@@ -134,7 +135,7 @@ def test_the_https_transport_tells_answers_from_silence():
 
 
 def test_a_live_fetch_lands_every_try_of_the_new_runs(spark, landed, warehouse, transport):
-    options = {"warehouse": warehouse, "transport": transport, "policy": NO_PAUSES, "connections": 2}
+    options = dict(warehouse=warehouse, transport=transport, policy=NO_PAUSES, connections=2)
     fetches = judge_fetches(live_weather_fetch(spark, landed, **options)).where("run_id = 1")
     assert sorted(values(fetches, "city", "attempts", "outcome")) == [
         ("Arden", 1, "fetched"),

@@ -22,7 +22,20 @@ from skylift.sources.payloads import RECORD_QUARANTINE
 from skylift.sources.warehouse import Table
 from tests.support.compare import assert_matches_sql, values
 from tests.support.stops import Stopped, stopping
-from tests.support.tables import DAY, NIGHT, check, frame, land, location, reading, staged, update, weather
+from tests.support.tables import (
+    DAY,
+    NIGHT,
+    check,
+    frame,
+    land,
+    location,
+    reading,
+    staged,
+    update,
+    weather,
+)
+
+REPORTS = ["weekly_weather_summary", "best_worst_days", "rainy_day_impact", "rolling_score_trend"]
 
 
 @pytest.mark.parametrize(
@@ -41,7 +54,8 @@ def test_a_restart_after_a_stop_gives_the_same_result(
     spark, awkward_dir, warehouse, name, stop_at_overwrite
 ):
     job = all_jobs()[name]
-    with stopping(Table, "overwrite", call=stop_at_overwrite, afterwards=True), pytest.raises(Stopped):
+    stop = stopping(Table, "overwrite", call=stop_at_overwrite, afterwards=True)
+    with stop, pytest.raises(Stopped):
         job(spark, awkward_dir, warehouse=warehouse)
     assert_matches_sql(job(spark, awkward_dir, warehouse=warehouse), name, awkward_dir)
 
@@ -49,7 +63,11 @@ def test_a_restart_after_a_stop_gives_the_same_result(
 def test_a_load_with_one_bad_record_is_refused_whole(spark, data_dir, warehouse, caplog):
     caplog.set_level("INFO", "skylift")
     land(data_dir, WEATHER_DAILY, [weather()])
-    records = [staged(1, weather()), staged(2, weather("Brook"), 2), staged(3, weather(lat=None), 2)]
+    records = [
+        staged(1, weather()),
+        staged(2, weather("Brook"), load_id=2),
+        staged(3, weather(lat=None), load_id=2),
+    ]
     land(data_dir, STAGED_RECORDS, records)
     for _ in range(2):
         table = weather_loads.validated_append_load(spark, data_dir, warehouse=warehouse)
@@ -76,7 +94,7 @@ def test_reports_are_published_without_repeats_and_replaced(spark, data_dir, war
     for _ in range(2):
         warehouse.table(WEATHER_DAILY).append(frame(spark, WEATHER_DAILY, [weather()] * 2))
         nightly.refresh_and_publish_reports(spark, data_dir, warehouse=warehouse)
-    for report in ("weekly_weather_summary", "best_worst_days", "rainy_day_impact", "rolling_score_trend"):
+    for report in REPORTS:
         cities = values(spark.table(f"{warehouse.database}.{report}"), "city")
         assert sorted(cities) == ["Arden", "Brook"]
     assert values(warehouse.table(RECORD_QUARANTINE).read(), "record_id") == [2]
@@ -91,7 +109,9 @@ def test_backfill_quarantines_what_it_cannot_place(spark, data_dir, warehouse):
     assert sorted(values(quarantine, "problem")) == ["no_date", "unknown_city"]
 
 
-@pytest.mark.parametrize("cities", [["Arden"], ["Arden", "Brook", "Brook"], ["Arden", "Brook", "Cove"]])
+@pytest.mark.parametrize(
+    "cities", [["Arden"], ["Arden", "Brook", "Brook"], ["Arden", "Brook", "Cove"]]
+)
 def test_the_key_check_notices_lost_repeated_and_invented_keys(spark, cities):
     source = frame(spark, WEATHER_DAILY, [weather("Arden"), weather("Arden"), weather("Brook")])
     with pytest.raises(maintenance.KeyCheckFailed):

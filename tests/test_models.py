@@ -38,7 +38,8 @@ def test_robust_baseline_equals_bisection(spark, folder):
         clip, low, high = 2 * np.median(np.abs(xs - median)), xs.min(), xs.max()
         for _ in range(80):
             level = (low + high) / 2
-            low, high = (level, high) if np.clip(xs - level, -clip, clip).sum() > 0 else (low, level)
+            pull = np.clip(xs - level, -clip, clip).sum()
+            low, high = (level, high) if pull > 0 else (low, level)
         row.update(day_count=len(xs), mean_daily=float(xs.mean()), median_daily=median)
         row.update(robust_daily=float(low) if clip else median)
     assert_same_rows(records(baselines.robust_channel_baseline(spark, folder)), expected)
@@ -130,11 +131,12 @@ def test_calibrated_weights_equal_a_direct_solve(spark, folder):
     expected = run_sql(sql, folder)
     for row in expected:
         observed = np.array(row.pop("observed"))
-        shares, rates, inputs = observed[:, 0] / observed[:, 0].sum(), observed[:, 1], observed[:, 2:]
+        clicks, rates, inputs = observed[:, 0], observed[:, 1], observed[:, 2:]
+        shares = clicks / clicks.sum()
         normal = (inputs.T * shares) @ inputs + np.diag([0, 0.01, 0.01, 0.01])
         solved = np.linalg.solve(normal, (inputs.T * shares) @ rates).tolist()
-        row.update(zip(["intercept", "temp_weight", "rain_weight", "wind_weight"], solved, strict=True))
-        row.update(observations=len(observed))
+        names = ["intercept", "temp_weight", "rain_weight", "wind_weight"]
+        row.update(zip(names, solved, strict=True), observations=len(observed))
     assert_same_rows(records(conversion.score_weight_calibration(spark, folder)), expected)
 
 
@@ -195,4 +197,5 @@ def test_estimates_beat_the_city_mean_on_humidity_that_they_never_see(spark, med
 
 def test_without_training_days_there_is_no_estimate(spark):
     rows = frame(spark, WEATHER_DAILY, [weather(), weather(day=ago(1), mean_humidity_pct=0.0)])
-    assert values(humidity.impute_humidity(rows), "baseline_pct", "estimated_pct") == [(None, None)] * 2
+    estimates = humidity.impute_humidity(rows)
+    assert values(estimates, "baseline_pct", "estimated_pct") == [(None, None)] * 2

@@ -32,7 +32,8 @@ def assert_percentiles(row: dict, name: str, observed: list[float | None]) -> No
             assert row[column] is None
             continue
         places = 1 + np.flatnonzero(np.isclose(ordered, row[column], rtol=1e-12, atol=0))
-        assert np.abs(places - int(column[-2:]) / 100 * len(ordered)).min() <= 0.01 * len(ordered) + 1
+        wanted = int(column[-2:]) / 100 * len(ordered)
+        assert np.abs(places - wanted).min() <= 0.01 * len(ordered) + 1
 
 
 def test_weather_percentiles(spark, folder):
@@ -61,7 +62,8 @@ def test_active_markets(spark, folder):
             WHERE date <= DATE '2026-06-30')
         SELECT brand, weeks_ago, count(*) AS row_count, count(DISTINCT city) AS markets,
             (SELECT count(DISTINCT city) FROM dated e
-             WHERE e.brand = w.brand AND e.weeks_ago - w.weeks_ago BETWEEN 1 AND 4) AS baseline_markets
+             WHERE e.brand = w.brand AND e.weeks_ago - w.weeks_ago BETWEEN 1 AND 4
+            ) AS baseline_markets
         FROM dated w GROUP BY brand, weeks_ago"""
     result = distinct_counts.approx_active_markets(spark, folder)
     for row, exact in paired(result, sql, folder, "brand", "weeks_ago"):
@@ -92,7 +94,8 @@ def test_sketches_hold_up_once_they_have_to_compress(spark):
         "double(NULL) AS windspeed_10m",
     )
     latest = distinct_counts.active_markets(rows, DAY).where("weeks_ago = 0").first()
-    assert (latest.markets, latest.baseline_markets) == pytest.approx((0.2 * size, 0.8 * size), rel=0.05)
+    assert latest.markets == pytest.approx(0.2 * size, rel=0.05)
+    assert latest.baseline_markets == pytest.approx(0.8 * size, rel=0.05)
     (one_city,) = records(percentiles.weather_percentiles(rows.withColumn("city", rows.brand)))
     assert_percentiles(one_city, "temp", list(range(size)))
     assert_percentiles(one_city, "wind", [])

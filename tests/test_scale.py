@@ -39,7 +39,9 @@ def test_no_job_pairs_all_rows_or_runs_python_row_by_row(spark, awkward_dir, nam
 
 
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 > 0, 0, id) AS key", "md5(string(id))")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 > 0, 0, id) AS key", "md5(string(id)) AS filler"
+    )
     table = spark.range(1000).groupBy(*named(key="id % 500")).count()
     with settings(spark, SPLIT_EARLY):
         assert "skew=true" not in executed(rows.join(table, "key", "left"))
@@ -80,7 +82,8 @@ def test_date_bounds_reach_every_scan(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "limits"), [("best_worst_days", 2), ("fetch_outcomes", 1), ("weather_ingest_dry_run", 1)]
+    ("name", "limits"),
+    [("best_worst_days", 2), ("fetch_outcomes", 1), ("weather_ingest_dry_run", 1)],
 )
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, name, limits):
     plan = planned(all_jobs()[name](spark, awkward_dir))
@@ -120,7 +123,8 @@ def test_sliced_windows_equal_whole_windows(spark, size):
     recent = "collect_list(n) OVER (PARTITION BY slice, key ORDER BY ordinal ROWS 3 PRECEDING)"
     framed = with_lead_in(sliced, 3).select("*", *named(recent=recent)).where("NOT is_lead_in")
     for row in records(framed):
-        assert row["recent"] == [n for key, n, _ in given if key == row["key"] and n <= row["n"]][-4:]
+        so_far = [n for key, n, _ in given if key == row["key"] and n <= row["n"]]
+        assert row["recent"] == so_far[-4:]
 
     followed = with_next_mark(sliced, ["key"], "marked", "n")
     for row in records(followed.select("key", "n", "next_mark.value")):

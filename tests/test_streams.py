@@ -1,4 +1,4 @@
-"""Streams end with the batch result, whatever the order of arrival and wherever they are stopped."""
+"""Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
 from __future__ import annotations
 

@@ -58,16 +58,18 @@ def test_daily_records(days):
 
 def test_weekly_summary_covers_eight_dates_and_breaks_ties_by_name(days):
     (summary,) = records(reports.week_summary(days, TODAY))
-    assert list(summary.values()) == ["Arden", date(2026, 5, 3), TODAY, 21.4, 45, 20, 3, 3.7, "Cold"]
+    expected = ["Arden", date(2026, 5, 3), TODAY, 21.4, 45, 20, 3, 3.7, "Cold"]
+    assert list(summary.values()) == expected
 
 
 @pytest.mark.parametrize(
-    ("last_day", "best", "worst"), [(10, [1, 9, 4], [5, 6, 8]), (4, [1, 4, 2], [3]), (2, [1, 2], [])]
+    ("last_day", "best", "worst"),
+    [(10, [1, 9, 4], [5, 6, 8]), (4, [1, 4, 2], [3]), (2, [1, 2], [])],
 )
 def test_a_day_is_best_before_it_is_worst(days, last_day, best, worst):
-    extremes = values(reports.extreme_days(days.where(f"day(date) <= {last_day}")), "day_type", "date")
+    extremes = reports.extreme_days(days.where(f"day(date) <= {last_day}"))
     expected = [*(("Best", day) for day in best), *(("Worst", day) for day in worst)]
-    assert [(kind, day.day) for kind, day in extremes] == expected
+    assert [(kind, day.day) for kind, day in values(extremes, "day_type", "date")] == expected
 
 
 def test_rainy_and_dry_days(days):
@@ -88,7 +90,10 @@ def test_rolling_score_reaches_across_the_missing_day(days):
     ("report", "order"),
     [
         (reports.weekly_weather_summary, lambda r: (-r["avg_marketing_score"], r["city"])),
-        (reports.best_worst_days, lambda r: (r["city"], r["day_type"], -r["weather_marketing_score"])),
+        (
+            reports.best_worst_days,
+            lambda r: (r["city"], r["day_type"], -r["weather_marketing_score"]),
+        ),
         (reports.rainy_day_impact, lambda r: (r["city"], r["is_rainy_day"])),
         (reports.rolling_score_trend, lambda r: (r["city"], r["date"])),
     ],

@@ -18,6 +18,8 @@ from skylift.session import materialize, run_together
 from skylift.sources.tables import read_table
 from skylift.sources.warehouse import Table, Warehouse, dates_of
 
+_DELIVERY = ["city", "received_at"]
+
 READING_QUARANTINE = TableSpec(
     "reading_quarantine", {**HOURLY_READINGS.fields, "problem": "string not null"}
 )
@@ -29,7 +31,7 @@ class KeyCheckFailed(RuntimeError):
 
 def archive_records(readings: DataFrame, locations: DataFrame, today: date) -> DataFrame:
     """One scored record per configured city and day, from that day's latest delivery alone."""
-    deliveries = day_totals(readings, ["city", "received_at"])
+    deliveries = day_totals(readings, _DELIVERY)
     days = scored_days(keep_latest(deliveries, CITY_DAY, ["received_at"]))
     return lookup(days, locations, ["city"], "inner").select(
         "*", *named(pipeline_run_date=literal(today))
@@ -79,7 +81,7 @@ def backfill_from_readings(
     dates, _ = run_together(
         spark,
         lambda: table.merge(materialize(records), CITY_DAY),
-        lambda: warehouse.table(READING_QUARANTINE).overwrite(unusable),
+        lambda: warehouse.table(READING_QUARANTINE).append_unseen(unusable, _DELIVERY),
     )
     return table.read(dates)
 

@@ -33,7 +33,8 @@ def read_feed(
         # The stream source takes a single file only in the form of a glob pattern.
         parent, name = path.rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(table.ddl)
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

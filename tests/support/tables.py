@@ -46,11 +46,13 @@ def frame(spark: SparkSession, table: TableSpec, rows: Sequence[dict]) -> DataFr
     return spark.createDataFrame(_arrow(table, rows), table.ddl)
 
 
-def land(data_dir: str | Path, table: TableSpec, rows: Sequence[dict]) -> None:
-    """Add one file to a table's folder."""
+def land(data_dir: str | Path, table: TableSpec, rows: Sequence[dict]) -> Path:
+    """Add one file to a table's folder and return its path."""
     folder = Path(data_dir) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    path = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(_arrow(table, rows), path)
+    return path
 
 
 def location(city: str = "Arden", order: int = 0, **given: object) -> dict:

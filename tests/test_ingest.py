@@ -1,4 +1,4 @@
-"""The weather job's side effects, and fetching through transports made up for the tests."""
+"""The weather job's effects, and fetching. Transports and bodies are made up for the tests."""
 
 from __future__ import annotations
 

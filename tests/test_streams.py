@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from skylift import schemas
 from skylift.registry import all_jobs
 from skylift.sources.responses import RESPONSE_QUARANTINE
 from skylift.sources.warehouse import Table
-from skylift.streaming.health_streams import stream_connection_outages
+from skylift.streaming.health_streams import stream_connection_outages, stream_fetch_health
 from skylift.streaming.weather_streams import incremental_weather_refresh
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_matches_sql, values
@@ -77,3 +78,11 @@ def test_late_checks_split_extend_and_close_outages(spark, data_dir, warehouse):
     assert outages_after(check(4, 36)) == [(1, 1, split_at), (2, 2, None)]
     assert outages_after(check(5, 96)) == [(1, 1, split_at), (2, 2, closed_at)]
     assert outages_after(check(6, 0, False), check(4, 36)) == [(2, 2, closed_at), (6, 2, split_at)]
+
+
+def test_a_file_counts_however_long_ago_it_was_written(spark, data_dir, warehouse):
+    recent = land(data_dir, schemas.WEATHER_RESPONSES, [response(1)]).stat().st_mtime
+    stream_fetch_health(spark, data_dir, warehouse=warehouse)
+    long_ago = recent - timedelta(days=400).total_seconds()
+    os.utime(land(data_dir, schemas.WEATHER_RESPONSES, [response(2)]), (long_ago, long_ago))
+    assert values(stream_fetch_health(spark, data_dir, warehouse=warehouse), "tries") == [2]

@@ -21,7 +21,7 @@ from skylift.clock import local_now
 from skylift.plans.ingest.weather_job import RunFailed
 from skylift.registry import Job, all_jobs
 from skylift.session import build_session
-from skylift.sources.warehouse import Warehouse
+from skylift.sources.warehouse import DEFAULT_DATABASE, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +31,20 @@ _PARSERS = {
     Callable: pkgutil.resolve_name,
 }
 
+_MEANINGS = {
+    "as_of": "last day that counts",
+    "cities": "comma-separated names of configured cities",
+    "connections": "most requests under way at once; unset, one per core",
+    "connector": "calls the marketing tools; given as package.module:function",
+    "days": "number of days",
+    "dry_run": "preview the records and write nothing",
+    "files_per_batch": "most landed files per batch; unset, all",
+    "now": "current local time",
+    "today": "day of the run",
+    "transport": "replaces the HTTPS call; given as package.module:function",
+    "warehouse": "folder of the output tables; unset, a new scratch folder",
+}
+
 
 def _parameters(function: Job) -> Iterator[tuple[str, type, object]]:
     """Name, type and default of each option. Dates and times default to the real clock."""
@@ -45,20 +59,23 @@ def _parameters(function: Job) -> Iterator[tuple[str, type, object]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    flag = "--" + name.replace("_", "-")
+    flag, meaning = "--" + name.replace("_", "-"), _MEANINGS.get(name, "")
     if kind is Warehouse:
-        parser.add_argument(flag, help="folder of the output tables (default: a scratch folder)")
-        parser.add_argument("--database", default="skylift", help="default: %(default)s")
+        parser.add_argument(flag, help=meaning)
+        _add_option(parser, "database", str, DEFAULT_DATABASE)
     elif dataclasses.is_dataclass(kind):
         for field, field_kind in typing.get_type_hints(kind).items():
             _add_option(parser, field, field_kind, getattr(default, field))
     elif kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=meaning)
     else:
-        required = default is inspect.Parameter.empty
-        note = "as package.module:function" if kind is Callable else "default: %(default)s"
-        convert = _PARSERS.get(kind, kind)
-        parser.add_argument(flag, type=convert, default=default, required=required, help=note)
+        parser.add_argument(
+            flag,
+            type=_PARSERS.get(kind, kind),
+            default=default,
+            required=default is inspect.Parameter.empty,
+            help=meaning if default is None or kind is Callable else f"{meaning} [{default}]",
+        )
 
 
 def _option(spark: SparkSession, given: argparse.Namespace, name: str, kind: type) -> object:

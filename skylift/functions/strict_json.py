@@ -3,6 +3,8 @@
 Spark's decoders stop after the first value and ignore the rest, so ``{} <html>`` would pass. The
 text is therefore decoded as the first element of an array whose second element is an end mark:
 the mark turns up in second place only if the text was exactly one value.
+
+Objects are assumed not to repeat a key, for which the standard defines no meaning.
 """
 
 from __future__ import annotations
@@ -34,23 +36,28 @@ def decode_object(text: str, fields: Mapping[str, str]) -> str:
     return let("frame", frame, f"IF({whole}, frame.items[0], NULL)")
 
 
-def decode_any(text: str) -> str:
-    """Any JSON value as a variant; null if the text isn't JSON."""
-    whole = f"try_variant_get(frame, '$.items[1].{_END_MARK}', 'boolean')"
-    frame = f"try_parse_json({_framed(text)})"
-    return let("frame", frame, f"IF({whole}, variant_get(frame, '$.items[0]'), NULL)")
+def is_json_object(text: str) -> str:
+    """Whether the text is a JSON object. Its content is only skimmed."""
+    return f"({decode_object(text, {})} IS NOT NULL)"
 
 
 def is_json(text: str) -> str:
-    """Whether the text is JSON. An object, the usual case, is only skimmed and never built."""
-    return f"({decode_object(text, {})} IS NOT NULL OR {decode_any(text)} IS NOT NULL)"
-
-
-def json_kind(variant: str, path: str = "$") -> str:
-    """What lies at a path: object, array, string, number, boolean, null or absent."""
-    spark_type = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
-    kind = """CASE
-        WHEN type IS NULL THEN 'absent' WHEN type = 'VOID' THEN 'null'
-        WHEN type LIKE 'OBJECT%' THEN 'object' WHEN type LIKE 'ARRAY%' THEN 'array'
-        WHEN type = 'STRING' THEN 'string' WHEN type = 'BOOLEAN' THEN 'boolean' ELSE 'number' END"""
-    return let("type", spark_type, kind)
+    """Whether the text is any JSON value. Only what isn't an object has to be parsed in full."""
+    mark = f"try_variant_get(try_parse_json({_framed(text)}), '$.items[1].{_END_MARK}', 'boolean')"
+    return f"({is_json_object(text)} OR {mark} IS NOT NULL)"
+
+
+def json_kind(variant: str, path: str) -> str:
+    """What lies at a path of a variant: object, array, string, number, boolean, null or absent.
+
+    Use variants only to ask this. Spark reads their text and keys in the JVM's default charset, so
+    on executors that don't run in UTF-8, taking out a string garbles it and an object may fail.
+    """
+    scalar = f"try_variant_get({variant}, '{path}')"
+    return f"""CASE
+        WHEN try_variant_get({variant}, '{path}', 'struct<any: int>') IS NOT NULL THEN 'object'
+        WHEN try_variant_get({variant}, '{path}', 'array<int>') IS NOT NULL THEN 'array'
+        ELSE CASE coalesce(schema_of_variant({scalar}), 'NONE')
+            WHEN 'NONE' THEN 'absent' WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END
+        END"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skylift.functions import named
 from skylift.functions.dates import iso_date
 from skylift.functions.sql import evaluated_once, let
-from skylift.functions.strict_json import decode_any, decode_object, json_kind
+from skylift.functions.strict_json import decode_object, is_json_object, json_kind
 from skylift.schemas import STAGED_RECORDS, WEATHER_DAILY, TableSpec
 from skylift.sources.tables import read_table, spread
 from skylift.sources.warehouse import Warehouse
@@ -16,9 +16,11 @@ RECORD_QUARANTINE = TableSpec(
     "record_quarantine", {**STAGED_RECORDS.fields, "problem": "string not null"}
 )
 
-# Spark decodes numbers and flags strictly, but would take any value for a string and many
-# spellings for a date. Those two are decoded as a wider type and checked afterwards.
-_DECODED_AS = {"string": "variant", "date": "string", "double": "double", "boolean": "boolean"}
+# Spark would take many spellings for a date, so dates are decoded as text and checked afterwards.
+PAYLOAD_SCHEMA = {
+    name: "string" if kind == "date" else kind for name, kind in WEATHER_DAILY.types.items()
+}
+
 _JSON_KIND = {"string": "string", "double": "number", "boolean": "boolean"}
 
 
@@ -31,7 +33,10 @@ def _typed_value(name: str, kind: str) -> str:
     """Expression: a column's value from the struct ``decoded``; null if it has another type."""
     field = f"decoded.{name}"
     if kind == "string":
-        return f"IF(schema_of_variant({field}) = 'STRING', CAST({field} AS STRING), NULL)"
+        # Spark decodes any value as text, so one that isn't plainly a word gets a second look.
+        is_word = rf"{field} RLIKE r'^\p{{L}}' AND {field} NOT IN ('true', 'false')"
+        was_quoted = f"{json_kind('try_parse_json(payload)', f'$.{name}')} = 'string'"
+        return f"IF({is_word} OR {was_quoted}, {field}, NULL)"
     return iso_date(field) if kind == "date" else field
 
 
@@ -47,10 +52,11 @@ def _offends(name: str) -> str:
 def _diagnosis() -> str:
     """Expression: what is wrong with a payload that isn't valid."""
     cases = [
-        f"WHEN {json_kind('suspect')} <> 'object' THEN 'not_json'",
+        f"WHEN NOT {is_json_object('payload')} THEN 'not_json'",
         *(f"WHEN {_offends(name)} THEN '{name}'" for name in WEATHER_DAILY.columns),
+        "ELSE 'not_json'",
     ]
-    return let("suspect", decode_any("payload"), f"CASE {' '.join(cases)} ELSE 'not_json' END")
+    return let("suspect", "try_parse_json(payload)", f"CASE {' '.join(cases)} END")
 
 
 def conform_records(staged: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def conform_records(staged: DataFrame) -> DataFrame:
     find the field, and only they keep their ``payload``.
     """
     types = WEATHER_DAILY.types
-    decoded = decode_object("payload", {name: _DECODED_AS[kind] for name, kind in types.items()})
+    decoded = decode_object("payload", PAYLOAD_SCHEMA)
     values = ", ".join(f"{_typed_value(name, kind)} AS {name}" for name, kind in types.items())
     valid = " AND ".join(f"record.{name} IS NOT NULL" for name in WEATHER_DAILY.required)
     return (

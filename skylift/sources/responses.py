@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skylift.functions import named
 from skylift.functions.dates import day_text, iso_date
 from skylift.functions.sql import evaluated_once
-from skylift.functions.strict_json import decode_any, decode_object
+from skylift.functions.strict_json import decode_object, is_json
 from skylift.operators.daily import SUMS, day_totals
 from skylift.schemas import HOURLY_VARIABLES, WEATHER_RESPONSES, TableSpec
 from skylift.sources.tables import read_table, spread
@@ -64,7 +64,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     verdict = f"""CASE
         WHEN http_status IS NULL THEN 'no_reply'
         WHEN http_status >= {FIRST_ERROR_STATUS} THEN 'http_error'
-        WHEN decoded IS NULL THEN IF({decode_any("body")} IS NULL, 'bad_json', 'malformed')
+        WHEN decoded IS NULL THEN IF({is_json("body")}, 'malformed', 'bad_json')
         WHEN {" OR ".join(flaws)} THEN 'malformed'
         WHEN array_size(hourly.time) > 0 THEN 'ok'
         ELSE 'empty' END"""

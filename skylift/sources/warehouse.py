@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from skylift.session import shared_folder
 from skylift.sources.folders import Folder
 from skylift.sources.tables import read_table, table_path
 
+DEFAULT_DATABASE = "skylift"
+
 
 def dates_of(rows: DataFrame) -> list[date]:
     """The distinct dates of some rows: a list that the calendar bounds, not the data."""
@@ -143,7 +146,9 @@ class Warehouse:
     The folder is laid out like a data folder, so reports can read what the loads have written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str = "skylift") -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE
+    ) -> None:
         if not re.fullmatch(r"[A-Za-z_]\w*", database, re.ASCII):
             raise ValueError(f"Not a database name: {database!r}")
         self.spark = spark
@@ -151,7 +156,7 @@ class Warehouse:
         self.location = str(Folder(spark, location))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.location)}")
         # Tables are addressed by name, so a namesake elsewhere would silently take the writes.
-        registered = str(Folder(spark, spark.catalog.getDatabase(database).locationUri))
+        registered = str(Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri)))
         if registered != self.location:
             raise ValueError(f"Database {database} already lies in {registered}")
 

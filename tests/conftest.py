@@ -23,11 +23,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # A zone whose clocks change: no result may depend on it.
+            # No result may depend on a zone whose clocks change, or on the JVM's default charset.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC",
             # These only cut the overhead of many tiny jobs.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
@@ -48,7 +48,7 @@ def like_large_data(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+    return Warehouse(spark, str(tmp_path / "the team's tables"), f"test_{uuid.uuid4().hex}")
 
 
 @pytest.fixture

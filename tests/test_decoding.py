@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
+from datetime import date
+from random import Random
+from types import NoneType
 
 from skylift.operators.daily import scored_days
-from skylift.schemas import STAGED_RECORDS, WEATHER_DAILY, WEATHER_RESPONSES
+from skylift.schemas import HOURLY_VARIABLES, STAGED_RECORDS, WEATHER_DAILY, WEATHER_RESPONSES
 from skylift.sources.payloads import conform_records
 from skylift.sources.responses import judge_responses, response_days, response_hours
 from tests.support.compare import records, values
@@ -77,13 +81,22 @@ def test_a_valid_record_keeps_its_values_as_given(spark):
     assert str(row["temp_min_c"]) == "-0.0"
 
 
+def test_text_that_looks_like_another_type_is_still_text(spark):
+    cities = ["7", "true", "null", "[1]", "{}", "", "Месокалиск"]
+    rows = [staged(n, weather(city)) for n, city in enumerate(cities)]
+    conformed = conform_records(frame(spark, STAGED_RECORDS, rows)).orderBy("record_id")
+    assert values(conformed, "city") == cities
+
+
 def test_the_first_offending_field_is_named(spark):
     good = json.dumps(weather(), default=str)
     no_objects = [None, "", "[]", f"[{good}]", good[:-1], good + ",", "null"]
     cases = [
         *(("not_json", text) for text in no_objects),
         ("city", "{}"),
-        ("city", weather(7)),
+        *(("city", weather(city)) for city in (7, -1.5, True, False, ["Arden"], {"é": 1, "ü": 2})),
+        ("city", good.replace('"Arden"', "1e999")),
+        ("lat", weather(lat=None, é=1, ü=2)),
         ("date", weather(date="2026-06-31", lat="north")),
         ("date", weather(date="2026-06-30T00:00")),
         ("lat", weather(lat="10.0")),
@@ -98,3 +111,74 @@ def test_the_first_offending_field_is_named(spark):
     conformed = records(conform_records(frame(spark, STAGED_RECORDS, rows)).orderBy("record_id"))
     assert [row["problem"] for row in conformed] == [problem for problem, _ in cases]
     assert all(row[name] is None for row in conformed for name in WEATHER_DAILY.columns)
+
+
+def mutations(text: str, count: int) -> list[str]:
+    """The text with characters or values swapped for distinct pieces, so that no key repeats."""
+    random = Random(count)
+    pieces = ['"7"', "7", "1e2", "null", "true", "[]", "[7]", '{"é":1,"ü":[]}', '""', "", *",]}"]
+    tokens = re.findall(r'"[^"]*"|\[[^][]*\]|[\w.-]+|\S', text)
+
+    def mutated() -> str:
+        changed = list(random.choice([tokens, tokens, text]))
+        for piece in random.sample(pieces, random.randint(1, 2)):
+            changed[random.randrange(len(changed))] = piece
+        return "".join(changed)
+
+    return [mutated() for _ in range(count)]
+
+
+def is_date(value: object) -> bool:
+    try:
+        return date.fromisoformat(value).isoformat() == value
+    except (TypeError, ValueError):
+        return False
+
+
+def verdict_in_python(text: str) -> str:
+    try:
+        document = json.loads(text)
+    except ValueError:
+        return "bad_json"
+    hourly = document.get("hourly", {}) if isinstance(document, dict) else None
+    times = hourly.get("time", []) if isinstance(hourly, dict) else None
+    if not isinstance(times, list) or not all(type(t) is str and is_date(t[:10]) for t in times):
+        return "malformed"
+    for array in (hourly[name] for name in HOURLY_VARIABLES if name in hourly):
+        if not isinstance(array, list) or len(array) < len(times):
+            return "malformed"
+        if any(type(value) not in (int, float, NoneType) for value in array):
+            return "malformed"
+    return "ok" if times else "empty"
+
+
+def problem_in_python(text: str) -> str | None:
+    try:
+        record = {**json.loads(text)}
+    except (TypeError, ValueError):
+        return "not_json"
+    python_types = {"string": [str], "double": [int, float], "boolean": [bool]}
+    for name, kind in WEATHER_DAILY.types.items():
+        value = record.get(name)
+        fits = is_date(value) if kind == "date" else type(value) in python_types[kind]
+        if not fits and (value is not None or name in WEATHER_DAILY.required):
+            return name
+    return None
+
+
+def test_verdicts_on_damaged_bodies_agree_with_plain_python(spark):
+    texts = mutations(body(TWO_HOURS, precipitation=[None, 0.5], other={"time": 1}), 5000)
+    rows = [response(n, body=text) for n, text in enumerate(texts)]
+    verdicts = values(judge_responses(frame(spark, WEATHER_RESPONSES, rows)), "verdict")
+    assert set(verdicts) == {"ok", "empty", "malformed", "bad_json"}
+    for text, verdict in zip(texts, verdicts, strict=True):
+        assert verdict == verdict_in_python(text), text
+
+
+def test_problems_of_damaged_records_agree_with_plain_python(spark):
+    texts = mutations(json.dumps(weather(), default=str), 5000)
+    rows = [staged(n, text) for n, text in enumerate(texts)]
+    problems = values(conform_records(frame(spark, STAGED_RECORDS, rows)), "problem")
+    assert set(problems) == {None, "not_json", *WEATHER_DAILY.columns}
+    for text, problem in zip(texts, problems, strict=True):
+        assert problem == problem_in_python(text), text

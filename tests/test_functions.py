@@ -14,7 +14,7 @@ from skylift.functions import literal, named
 from skylift.functions.dates import iso_date, local_hour, seconds_between
 from skylift.functions.metrics import cost_per_conversion, trend
 from skylift.functions.numeric import correlation, ratio_order, round_binary, round_half_away
-from skylift.functions.strict_json import decode_any, decode_object, is_json
+from skylift.functions.strict_json import decode_object, is_json
 from skylift.functions.text import split_names
 from skylift.functions.weather import STORED_RULE, ScoreRule, is_rainy, temperature_category
 from tests.support.compare import values
@@ -109,8 +109,7 @@ def test_strict_json_agrees_with_pythons_parser(evaluate):
         except ValueError:
             return []
 
-    decodes = evaluate(f"{decode_any('x')} IS NOT NULL", "x string", texts)
-    assert evaluate(is_json("x"), "x string", texts) == decodes
+    decodes = evaluate(is_json("x"), "x string", texts)
     fits = evaluate(f"{decode_object('x', {'a': 'array<double>'})} IS NOT NULL", "x string", texts)
     for text, text_is_json, text_fits in zip(texts, decodes, fits, strict=True):
         assert text_is_json == bool(parsed(text)), text

@@ -26,6 +26,10 @@ LONG_TAB_DAYS = 30
 # Daily totals have one row per source and date, so the calendar bounds this window.
 _BY_DATE = "PARTITION BY brand, channel ORDER BY date"
 
+# Every request of a brand looks here, so the place is salted: it spans this many made-up days.
+_END_OF_TIME = "DATE '+10000-01-01'"
+_SALTS = 16
+
 
 def _running_totals() -> dict[str, str]:
     """Each measure's total so far, and as ``*_days`` the number of days that had a value for it."""
@@ -75,8 +79,9 @@ def period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
     """
     first, last = periods.selectExpr("min(period_start)", "max(period_end)").first()
     asked_for = f"date BETWEEN {literal(first)} AND {literal(last)}" if first else "false"
-    end_of_time = "DATE '+10000-01-01'"
-    held_on = f"IF(next_date IS NULL, array({end_of_time}), sequence(date, next_date - 1))"
+    after_all_dates = f"sequence({_END_OF_TIME}, {_END_OF_TIME} + {_SALTS - 1})"
+    held_on = f"IF(next_date IS NULL, {after_all_dates}, sequence(date, next_date - 1))"
+    looked_up_on = f"array(edge, {_END_OF_TIME} + pmod(hash(request_id), {_SALTS}))"
     running = (
         daily_totals(campaigns.where(asked_for))
         .select(
@@ -92,7 +97,7 @@ def period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
     edges = periods.selectExpr(
         "*", "stack(2, period_end, true, period_start - 1, false) AS (edge, is_end)"
-    ).selectExpr("*", f"explode(array(edge, {end_of_time})) AS listed_on")
+    ).selectExpr("*", f"explode({looked_up_on}) AS listed_on")
     totals = {name: _period_total(name, _rise_between_edges) for name in CAMPAIGN_MEASURES}
     return (
         lookup(edges, running, ["brand", "listed_on"], "inner")

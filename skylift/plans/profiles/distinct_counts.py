@@ -23,6 +23,11 @@ def _sketch(*values: str) -> str:
     return f"hll_sketch_agg(xxhash64({', '.join(values)}), {SKETCH_BITS})"
 
 
+def _estimate(sketch: str) -> str:
+    """A sketch that was never merged would estimate from the order in which its values came."""
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
+
 def active_markets(campaigns: DataFrame, as_of: date) -> DataFrame:
     """Per brand and week: its number of cities, and that of its baseline weeks taken together.
 
@@ -40,8 +45,8 @@ def active_markets(campaigns: DataFrame, as_of: date) -> DataFrame:
         .agg(
             *named(
                 row_count="sum(rows) FILTER (WHERE weeks_later = 0)",
-                markets="max(IF(weeks_later = 0, hll_sketch_estimate(cities), NULL))",
-                baseline_markets=f"hll_sketch_estimate({earlier_cities})",
+                markets=f"max(IF(weeks_later = 0, {_estimate('cities')}, NULL))",
+                baseline_markets=_estimate(earlier_cities),
             )
         )
         .where("row_count IS NOT NULL")
@@ -53,8 +58,8 @@ def duplicate_rate(weather: DataFrame) -> DataFrame:
     months = weather.groupBy(*named(month_start="trunc(date, 'month')")).agg(
         *named(
             stored_rows="count(*)",
-            cities=f"hll_sketch_estimate({_sketch('city')})",
-            city_days=f"hll_sketch_estimate({_sketch('city', 'date')})",
+            cities=_estimate(_sketch("city")),
+            city_days=_estimate(_sketch("city", "date")),
         )
     )
     return months.select("*", *named(copies_per_day="stored_rows / city_days"))

@@ -25,6 +25,8 @@ from skylift.sources.tables import read_table, table_path
 
 DEFAULT_DATABASE = "skylift"
 
+_TABLE_COMMENT = "Maintained by skylift"
+
 
 def dates_of(rows: DataFrame) -> list[date]:
     """The distinct dates of some rows: a list that the calendar bounds, not the data."""
@@ -46,6 +48,30 @@ class Table:
         # Stages and markers lie outside the table, out of reach of an overwrite.
         self.work = Folder(self.spark, f"{warehouse.location}/_work/{spec.name}")
 
+    def register(self) -> None:
+        """Put the table in the catalog, or make sure that the one found there is safe to load."""
+        if self.folder.is_file() or (self.spec.by_date and self.folder.holds("*.parquet")):
+            raise ValueError(f"{self.folder} has another layout; load into a new warehouse")
+        if not self.spark.catalog.tableExists(self.name):
+            partitioning = "PARTITIONED BY (date)" if self.spec.by_date else ""
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({self.spec.ddl}) USING parquet {partitioning}"
+                " OPTIONS (partitionOverwriteMode 'dynamic')"
+                f" LOCATION {_quoted(self.folder)} COMMENT '{_TABLE_COMMENT}'"
+            )
+        elif self.spark.catalog.getTable(self.name).description != _TABLE_COMMENT:
+            # Without the option above, overwriting one date would drop all others.
+            raise ValueError(f"{self.name} wasn't created by this library; choose another database")
+
+    def recover(self) -> None:
+        """Catch up with what other sessions wrote, and finish a rewrite that was cut short."""
+        if self.folder.exists():
+            if self.spec.by_date:
+                self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(self.name)
+        for rows in self.work.abandoned_stages():
+            self.overwrite(rows)
+
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The table's rows, or only the partitions of some dates."""
         rows = self.spark.table(self.name).selectExpr(*self.spec.columns)
@@ -167,21 +193,10 @@ class Warehouse:
         return cls(spark, f"{shared_folder(spark)}/{database}", database)
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table, creating it if missing and finishing a rewrite that was cut short."""
+        """Open a table, creating it if missing."""
         table = Table(self, spec)
-        if table.folder.is_file() or (spec.by_date and table.folder.holds("*.parquet")):
-            raise ValueError(f"{table.folder} has another layout; load into a new warehouse")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.name} ({spec.ddl}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" {'PARTITIONED BY (date)' if spec.by_date else ''} LOCATION {_quoted(table.folder)}"
-        )
-        if table.folder.exists():
-            if spec.by_date:
-                self.spark.sql(f"REPAIR TABLE {table.name} SYNC PARTITIONS")
-            self.spark.catalog.refreshTable(table.name)
-        for rows in table.work.abandoned_stages():
-            table.overwrite(rows)
+        table.register()
+        table.recover()
         return table
 
     def adopt(self, data_dir: str, spec: TableSpec) -> Table:

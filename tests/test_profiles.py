@@ -99,3 +99,15 @@ def test_sketches_hold_up_once_they_have_to_compress(spark):
     (one_city,) = records(percentiles.weather_percentiles(rows.withColumn("city", rows.brand)))
     assert_percentiles(one_city, "temp", list(range(size)))
     assert_percentiles(one_city, "wind", [])
+
+
+def test_distinct_counts_depend_on_neither_order_nor_repeats(spark):
+    rows = spark.range(50_000, numPartitions=1).selectExpr(
+        "'Acme' AS brand", "string(id) AS city", "DATE '2026-06-30' - int(id % 14) AS date"
+    )
+    shuffled = rows.union(rows).repartition(5)
+    for estimates in (
+        lambda given: distinct_counts.duplicate_rate(given).select("cities", "city_days"),
+        lambda given: distinct_counts.active_markets(given, DAY).drop("row_count"),
+    ):
+        assert sorted(estimates(rows).collect()) == sorted(estimates(shuffled).collect())

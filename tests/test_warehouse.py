@@ -97,6 +97,13 @@ def test_an_unpartitioned_folder_is_not_written_into(spark, data_dir, warehouse)
         Warehouse(spark, data_dir, f"{warehouse.database}_raw").table(WEATHER_DAILY)
 
 
+def test_a_foreign_table_of_the_same_name_is_not_taken_over(warehouse, rows, tmp_path):
+    foreign = rows(*STORED).write.partitionBy("date").option("path", str(tmp_path / "foreign"))
+    foreign.saveAsTable(f"{warehouse.database}.weather_daily")
+    with pytest.raises(ValueError, match="wasn't created by this library"):
+        warehouse.table(WEATHER_DAILY)
+
+
 def test_a_database_name_stands_for_one_folder(spark, warehouse, table, tmp_path):
     with pytest.raises(ValueError, match="already lies in"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)

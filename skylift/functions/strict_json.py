@@ -37,14 +37,14 @@ def decode_object(text: str, fields: Mapping[str, str]) -> str:
 
 
 def is_json_object(text: str) -> str:
-    """Whether the text is a JSON object. Its content is only skimmed."""
+    """Whether the text is a JSON object. This only skims, so it's faster than ``is_json``."""
     return f"({decode_object(text, {})} IS NOT NULL)"
 
 
 def is_json(text: str) -> str:
-    """Whether the text is any JSON value. Only what isn't an object has to be parsed in full."""
+    """Whether the text is a JSON value of any kind."""
     mark = f"try_variant_get(try_parse_json({_framed(text)}), '$.items[1].{_END_MARK}', 'boolean')"
-    return f"({is_json_object(text)} OR {mark} IS NOT NULL)"
+    return f"({mark} IS NOT NULL)"
 
 
 def json_kind(variant: str, path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skylift.functions import named
 from skylift.functions.text import split_names
@@ -27,14 +28,33 @@ def with_scope(runs: DataFrame) -> DataFrame:
     )
 
 
-def named_locations(scopes: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per run and configured city on its list. Names match exactly; repeats collapse."""
-    asked = scopes.selectExpr("*", "explode(array_distinct(names)) AS city")
-    return lookup(asked, locations, ["city"], "inner")
+def _listed_cities(scopes: DataFrame) -> DataFrame:
+    """One row per run and name on its list. Repeats collapse."""
+    return scopes.selectExpr("*", "explode(array_distinct(names)) AS city")
+
+
+def with_selection(scopes: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the number of locations ``selected``, and the ``unknown_cities`` on the run's list.
+
+    A run's names all come from one text value, which bounds that array.
+    """
+    known = locations.selectExpr("city", "true AS known")
+    lists = (
+        lookup(_listed_cities(scopes), known, ["city"])
+        .groupBy("run_id")
+        .agg(
+            *named(
+                _known="count(known)",
+                unknown_cities="sort_array(collect_list(city) FILTER (WHERE known IS NULL))",
+            )
+        )
+    )
+    selected = F.coalesce("_known", locations.selectExpr("count(*)").scalar())
+    return scopes.join(lists, "run_id", "left").withColumn("selected", selected).drop("_known")
 
 
 def selected_locations(scopes: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per run and location that it selects, by name or by having no list."""
+    """One row per run and location that it selects, by exact name or by having no list."""
     shares = scopes.where("names IS NULL").selectExpr(
         "*", f"explode(sequence(0, {_SHARES - 1})) AS _share"
     )
@@ -43,7 +63,7 @@ def selected_locations(scopes: DataFrame, locations: DataFrame) -> DataFrame:
     tasks = scopes.sparkSession.sparkContext.defaultParallelism
     shares, dealt = shares.repartition(tasks, "_share"), dealt.repartition(tasks, "_share")
     everywhere = shares.join(dealt, "_share").drop("_share")
-    return named_locations(scopes, locations).unionByName(everywhere)
+    return lookup(_listed_cities(scopes), locations, ["city"], "inner").unionByName(everywhere)
 
 
 def unknown_names(scopes: DataFrame, locations: DataFrame) -> DataFrame:

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylift.clock import LOCAL_ZONE
 from skylift.functions import named
-from skylift.operators.selection import selected_locations, unknown_names, with_scope
-from skylift.plans.ingest.outcomes import report_failed_runs, with_selected_count
+from skylift.operators.selection import (
+    selected_locations,
+    unknown_names,
+    with_scope,
+    with_selection,
+)
+from skylift.plans.ingest.outcomes import report_failed_runs
 from skylift.registry import job
 from skylift.schemas import HOURLY_VARIABLES, INGEST_RUNS, LOCATIONS, WEATHER_RESPONSES
 from skylift.session import materialize
@@ -55,7 +60,7 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = read_table(spark, data_dir, INGEST_RUNS)
     locations = read_table(spark, data_dir, LOCATIONS)
-    counted = with_selected_count(with_scope(runs), locations)
+    counted = with_selection(with_scope(runs), locations)
     report_failed_runs(counted.where("selected = 0").selectExpr("run_id", "'no_cities' AS outcome"))
     return plan_requests(runs, locations).drop("run_date")
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skylift.functions import named
 from skylift.functions.dates import seconds_between
-from skylift.functions.strict_json import is_json
+from skylift.functions.strict_json import is_json, is_json_object
 from skylift.operators.joins import lookup
-from skylift.operators.selection import named_locations, with_scope, within_scope
+from skylift.operators.selection import with_scope, with_selection, within_scope
 from skylift.registry import job
 from skylift.schemas import INGEST_RUNS, LOCATIONS
 from skylift.session import materialize, run_together
@@ -26,14 +25,6 @@ RUN_LIMIT_MINUTES = 30
 FAILED = "outcome IN ('no_cities', 'no_records')"
 
 
-def with_selected_count(scopes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``selected``, the number of locations that each run selects, without listing them."""
-    by_name = named_locations(scopes, locations).groupBy("run_id").agg(*named(_named="count(*)"))
-    configured = locations.selectExpr("count(*)").scalar()
-    selected = F.when(F.expr("names IS NULL"), configured).otherwise(F.expr("coalesce(_named, 0)"))
-    return scopes.join(by_name, "run_id", "left").withColumn("selected", selected).drop("_named")
-
-
 def with_outcome(scopes: DataFrame, locations: DataFrame, records: DataFrame) -> DataFrame:
     """Add each run's counts of cities and of ``records``, and its ``outcome``.
 
@@ -46,7 +37,7 @@ def with_outcome(scopes: DataFrame, locations: DataFrame, records: DataFrame) ->
         WHEN selected = 0 THEN 'no_cities' WHEN delivered = 0 THEN 'no_records'
         WHEN dry_run THEN 'dry_run' ELSE 'success' END"""
     return (
-        with_selected_count(scopes, locations)
+        with_selection(scopes, locations)
         .join(brought, "run_id", "left")
         .fillna(0, ["delivered", "records"])
         .select("*", *named(skipped="selected - delivered", outcome=outcome))
@@ -92,9 +83,10 @@ def judge_fetches(responses: DataFrame, policy: RetryPolicy = DEFAULT_RETRY) ->
     Bodies are judged where they are read. Spark then applies the limit on tries within each task,
     so a city that was hammered with requests sends on only a few rows.
     """
+    readable = f"{is_json_object('body')} OR {is_json('body')}"
     answer = f"""CASE
         WHEN http_status >= {FIRST_ERROR_STATUS} THEN 'http_error'
-        WHEN http_status IS NOT NULL THEN IF({is_json("body")}, 'fetched', 'bad_json') END"""
+        WHEN http_status IS NOT NULL THEN IF({readable}, 'fetched', 'bad_json') END"""
     tries = responses.select(
         "run_id", "city", "fetched_at", "response_id", "http_status", *named(answer=answer)
     ).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,11 +14,18 @@ from skylift.clock import local_now
 from skylift.functions import named
 from skylift.operators.daily import scored_days
 from skylift.operators.joins import lookup
-from skylift.operators.selection import unknown_names, with_scope, within_scope
+from skylift.operators.selection import with_scope, within_scope
 from skylift.plans.ingest.fetch import land_responses, plan_requests
 from skylift.plans.ingest.outcomes import FAILED, with_outcome
 from skylift.registry import job
-from skylift.schemas import INGEST_RUNS, LOCATIONS, WEATHER_DAILY, TableSpec
+from skylift.schemas import (
+    CITY_DAY,
+    DAILY_SIGNALS,
+    INGEST_RUNS,
+    LOCATIONS,
+    WEATHER_DAILY,
+    TableSpec,
+)
 from skylift.session import materialize, run_together
 from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy
 from skylift.sources.responses import quarantine_responses, read_responses, response_days
@@ -28,14 +36,7 @@ from skylift.sources.weather_service import Transport, fetch_weather, https_get
 logger = logging.getLogger(__name__)
 
 PREVIEW_RECORDS = 3
-PREVIEW_COLUMNS = [
-    "city",
-    "date",
-    "temp_mean_c",
-    "feels_like_category",
-    "is_rainy_day",
-    "weather_marketing_score",
-]
+PREVIEW_COLUMNS = [*CITY_DAY, "temp_mean_c", *DAILY_SIGNALS]
 
 RUN_REPORT = TableSpec(
     "ingest_run_report",
@@ -56,10 +57,14 @@ class RunFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Ingest:
-    """What some runs make of their responses, before anything is written."""
+    """What some runs make of their responses, before anything is written.
+
+    ``days`` is all that the responses hold, rejects included. ``records`` is the scored part that
+    the runs asked for, and ``report`` has one row per run.
+    """
 
-    records: DataFrame
     days: DataFrame
+    records: DataFrame
     report: DataFrame
 
 
@@ -70,14 +75,8 @@ def prepare_ingest(runs: DataFrame, locations: DataFrame, responses: DataFrame)
     own = lookup(responses, runs.select("run_id"), ["run_id"], "left_semi")
     days = materialize(response_days(own, keep=["run_id", "city", "fetched_at", "body"]))
     records = within_scope(scored_days(days), scopes, locations)
-    # A run's unknown names all come from one text value, which bounds the list.
-    unknown = (
-        unknown_names(scopes, locations)
-        .groupBy("run_id")
-        .agg(*named(unknown_cities="sort_array(collect_set(name))"))
-    )
-    report = with_outcome(scopes, locations, records).join(unknown, "run_id", "left")
-    return Ingest(records, days, report.select(*RUN_REPORT.columns))
+    report = with_outcome(scopes, locations, records)
+    return Ingest(days, records, report.select(*RUN_REPORT.columns))
 
 
 def logged_report(ingest: Ingest) -> DataFrame:
@@ -181,9 +180,8 @@ def live_weather_ingest(
 
     Only ``locations`` is read from ``data_dir``. Raises ``RunFailed`` if nothing came of the run.
     """
-    started = local_now()
-    run = (int(started.strftime("%Y%m%d%H%M%S%f")[:-3]), today, started, cities, days, dry_run)
-    runs = spark.createDataFrame([run], INGEST_RUNS.ddl)
+    run_id, started = time.time_ns() // 1000, local_now()
+    runs = spark.createDataFrame([(run_id, today, started, cities, days, dry_run)], INGEST_RUNS.ddl)
     locations = read_table(spark, data_dir, LOCATIONS)
     requests = plan_requests(runs, locations)
     if dry_run:

@@ -5,6 +5,7 @@ Parquet has no transactions, so a table must have one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ from skylift.session import shared_folder
 from skylift.sources.folders import Folder
 from skylift.sources.tables import read_table, table_path
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DATABASE = "skylift"
 
 _TABLE_COMMENT = "Maintained by skylift"
@@ -70,6 +73,7 @@ class Table:
                 self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(self.name)
         for rows in self.work.abandoned_stages():
+            logger.warning("%s: finishing a rewrite that was cut short", self.name)
             self.overwrite(rows)
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
@@ -133,6 +137,7 @@ class Table:
             self.rewrite(replace_keys(self.read(dates), batch, key))
         elif dates:
             self.overwrite(batch)
+        logger.info("%s: merged a batch into %d dates", self.name, len(dates))
         return dates
 
     def rewrite(self, rows: DataFrame) -> None:

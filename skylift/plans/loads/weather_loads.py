@@ -60,7 +60,7 @@ def append_whole_loads(staged: DataFrame, table: Table, warehouse: Warehouse) ->
     logger.info("%s: %d rows loaded, %d loads refused", table.name, rows_loaded, loads_refused)
 
 
-def _table_and_batch(data_dir: str, warehouse: Warehouse) -> list:
+def _table_and_batch(data_dir: str, warehouse: Warehouse) -> tuple[Table, DataFrame]:
     """The stored weather table and the batch to load into it, prepared side by side."""
     return run_together(
         warehouse.spark,

@@ -39,7 +39,7 @@ def sql_files() -> dict[str, Path]:
 
 
 def plain_sql(name: str) -> str:
-    """DuckDB SQL that computes the same rows as a job, written for clarity rather than scale.
+    """DuckDB SQL that restates a job or a part of one, written for clarity rather than scale.
 
     ``{{other}}`` in a file stands for the statement in ``other.sql``.
     """

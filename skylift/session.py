@@ -74,14 +74,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Run independent actions as concurrent Spark jobs and return their results in order.
 
     Every step runs to its end before the first failure is raised, so nothing is left writing.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+    return tuple(step.result() for step in running)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -17,9 +17,6 @@ from skylift.sources.tables import read_campaigns_and_weather, read_table
 from tests.support.compare import assert_same_rows, records, run_sql, values
 from tests.support.tables import ago, campaign, frame, weather
 
-CURRENT = f"({plain_sql('current_weather')})"
-RATED = "(SELECT * FROM campaign_daily WHERE clicks > 0 AND conversions IS NOT NULL)"
-
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "data_dir"])
 def folder(request):
@@ -27,10 +24,7 @@ def folder(request):
 
 
 def test_robust_baseline_equals_bisection(spark, folder):
-    sql = """SELECT brand, channel, list(x::DOUBLE) AS xs FROM (
-            SELECT brand, channel, date, sum(conversions) AS x FROM campaign_daily
-            WHERE date BETWEEN DATE '2026-05-27' AND DATE '2026-06-23' GROUP BY ALL)
-        WHERE x IS NOT NULL GROUP BY ALL"""
+    sql = plain_sql("baseline_day_conversions")
     expected = run_sql(sql, folder)
     for row in expected:
         xs = np.array(row.pop("xs"))
@@ -59,9 +53,7 @@ def assert_balanced(cells: pd.DataFrame) -> None:
 
 
 def test_market_baseline_meets_both_kinds_of_total(spark, folder):
-    sql = f"""SELECT brand, city, date, sum(clicks)::BIGINT AS clicks,
-            sum(conversions)::BIGINT AS conversions, is_rainy_day
-        FROM {RATED} LEFT JOIN {CURRENT} USING (city, date) WHERE city IS NOT NULL GROUP BY ALL"""
+    sql = plain_sql("observed_market_days")
     result = baselines.market_day_baseline(spark, folder).toArrow()
     assert_same_rows(result.drop_columns("expected_conversions").to_pylist(), run_sql(sql, folder))
     assert_balanced(result.to_pandas())
@@ -104,10 +96,7 @@ def assert_good_segments(cities: pd.DataFrame) -> None:
 
 
 def test_climate_segments(spark, folder):
-    sql = f"""SELECT city, avg(temp_mean_c) AS avg_temp_c, avg(is_rainy_day::INT) AS rainy_share,
-            avg(nullif(max_windspeed_kmh, 0)) AS avg_wind_kmh,
-            avg(nullif(mean_humidity_pct, 0)) AS avg_humidity_pct
-        FROM {CURRENT} GROUP BY city HAVING avg_wind_kmh + avg_humidity_pct IS NOT NULL"""
+    sql = plain_sql("climate_profiles")
     result = climate.city_climate_segments(spark, folder).toArrow()
     assert_same_rows(result.drop_columns("segment").to_pylist(), run_sql(sql, folder))
     assert_good_segments(result.to_pandas())
@@ -124,10 +113,7 @@ def test_climate_segments_of_degenerate_cities(spark, temperatures):
 
 
 def test_calibrated_weights_equal_a_direct_solve(spark, folder):
-    sql = f"""SELECT brand, list([clicks, conversions / clicks, 1,
-            least(10, abs(temp_mean_c - 23) * 0.5), least(5, total_precipitation_mm),
-            greatest(0, (coalesce(max_windspeed_kmh, 0) - 20) * 0.05)]) AS observed
-        FROM {RATED} JOIN {CURRENT} USING (city, date) GROUP BY brand"""
+    sql = plain_sql("rates_and_penalties")
     expected = run_sql(sql, folder)
     for row in expected:
         observed = np.array(row.pop("observed"))
@@ -141,14 +127,7 @@ def test_calibrated_weights_equal_a_direct_solve(spark, folder):
 
 
 def test_rate_predictions_cover_the_held_out_days(spark, folder):
-    sql = f"""WITH days AS (
-            SELECT brand, channel, city, date, sum(clicks)::BIGINT AS clicks,
-                sum(conversions)::BIGINT AS conversions
-            FROM {RATED} JOIN {CURRENT} USING (city, date) GROUP BY ALL)
-        SELECT * FROM days JOIN (
-            SELECT brand, channel, sum(conversions) / sum(clicks) AS baseline_rate
-            FROM days WHERE day(date) % 5 > 0 GROUP BY ALL) USING (brand, channel)
-        WHERE day(date) % 5 = 0"""
+    sql = plain_sql("held_out_market_days")
     rows = records(conversion.conversion_rate_model(spark, folder))
     assert all(0 <= row.pop("predicted_rate") < np.inf for row in rows)
     assert_same_rows(rows, run_sql(sql, folder))
@@ -168,12 +147,7 @@ def test_weather_improves_held_out_rates_that_the_model_never_sees(spark, medium
 
 
 def test_humidity_is_estimated_for_missing_and_held_out_days(spark, folder):
-    sql = f"""SELECT city, date, mean_humidity_pct, role, coalesce(
-            avg(mean_humidity_pct) FILTER (role IS NULL) OVER (PARTITION BY city),
-            avg(mean_humidity_pct) FILTER (role IS NULL) OVER ()) AS baseline_pct
-        FROM (SELECT *, CASE WHEN coalesce(mean_humidity_pct, 0) = 0 THEN 'missing'
-            WHEN day(date) % 5 = 0 THEN 'held_out' END AS role FROM {CURRENT})
-        QUALIFY role IS NOT NULL"""
+    sql = plain_sql("days_to_impute")
     result = humidity.humidity_imputation(spark, folder)
     rows = records(result)
     assert all(0 <= row.pop("estimated_pct") <= 100 for row in rows)

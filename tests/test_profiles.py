@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from skylift.plans.profiles import distinct_counts, percentiles
+from skylift.registry import plain_sql
 from tests.support.compare import records, run_sql
 from tests.support.tables import DAY
 
@@ -37,9 +38,7 @@ def assert_percentiles(row: dict, name: str, observed: list[float | None]) -> No
 
 
 def test_weather_percentiles(spark, folder):
-    sql = """SELECT city, list(temperature_2m) AS temp, count(temperature_2m) AS temp_readings,
-        list(windspeed_10m) AS wind, count(windspeed_10m) AS wind_readings
-        FROM hourly_readings GROUP BY city"""
+    sql = plain_sql("readings_by_city")
     result = percentiles.approx_weather_percentiles(spark, folder)
     for row, exact in paired(result, sql, folder, "city"):
         for name in ("temp", "wind"):
@@ -48,8 +47,7 @@ def test_weather_percentiles(spark, folder):
 
 
 def test_cost_percentiles(spark, folder):
-    sql = """SELECT brand, channel, list(spend::DOUBLE / conversions) AS costs FROM campaign_daily
-        WHERE spend IS NOT NULL AND conversions > 0 GROUP BY ALL"""
+    sql = plain_sql("costs_by_channel")
     result = percentiles.approx_cost_percentiles(spark, folder)
     for row, exact in paired(result, sql, folder, "brand", "channel"):
         assert row["observations"] == len(exact["costs"])
@@ -57,14 +55,7 @@ def test_cost_percentiles(spark, folder):
 
 
 def test_active_markets(spark, folder):
-    sql = """WITH dated AS (
-            SELECT *, (DATE '2026-06-30' - date) // 7 AS weeks_ago FROM campaign_daily
-            WHERE date <= DATE '2026-06-30')
-        SELECT brand, weeks_ago, count(*) AS row_count, count(DISTINCT city) AS markets,
-            (SELECT count(DISTINCT city) FROM dated e
-             WHERE e.brand = w.brand AND e.weeks_ago - w.weeks_ago BETWEEN 1 AND 4
-            ) AS baseline_markets
-        FROM dated w GROUP BY brand, weeks_ago"""
+    sql = plain_sql("exact_active_markets")
     result = distinct_counts.approx_active_markets(spark, folder)
     for row, exact in paired(result, sql, folder, "brand", "weeks_ago"):
         assert row["row_count"] == exact["row_count"]
@@ -73,9 +64,7 @@ def test_active_markets(spark, folder):
 
 
 def test_duplicate_rate(spark, folder):
-    sql = """SELECT date_trunc('month', date)::DATE AS month_start, count(*) AS stored_rows,
-        count(DISTINCT city) AS cities, count(DISTINCT (city, date)) AS city_days
-        FROM weather_daily GROUP BY ALL"""
+    sql = plain_sql("exact_duplicate_rate")
     result = distinct_counts.approx_duplicate_rate(spark, folder)
     for row, exact in paired(result, sql, folder, "month_start"):
         assert row["stored_rows"] == exact["stored_rows"]

@@ -15,6 +15,12 @@ from tests.support.plans import LIKE_LARGE_DATA, settings
 from tests.support.tables import INPUT_TABLES, land
 
 
+def _with_empty_tables(folder: Path) -> str:
+    for table in INPUT_TABLES:
+        land(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -53,10 +59,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def data_dir(tmp_path: Path) -> str:
-    """A folder in which every input table exists and has no rows yet."""
-    for table in INPUT_TABLES:
-        land(tmp_path / "data", table, [])
-    return str(tmp_path / "data")
+    """A folder of empty input tables, for the test to land rows in."""
+    return _with_empty_tables(tmp_path / "data")
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return _with_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from skylift.registry import all_jobs, sql_files
-from tests.support.compare import assert_matches_sql
+from skylift.registry import all_jobs, plain_sql, sql_files
+from tests.support.compare import assert_same_rows, records, run_sql
+from tests.support.plans import LIKE_LARGE_DATA, settings
+
+JOBS = {name: job for name, job in all_jobs().items() if name in sql_files()}
 
-every_job = pytest.mark.parametrize("name", [name for name in all_jobs() if name in sql_files()])
+# The fixture of each data folder, and the settings under which the jobs run on it.
+FOLDERS = {"small_dir": {}, "awkward_dir": LIKE_LARGE_DATA, "empty_dir": {}}
 
 
-@every_job
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(all_jobs()[name](spark, small_dir), name, small_dir)
+@pytest.fixture(scope="module", params=FOLDERS)
+def finished_jobs(request, spark) -> tuple[str, dict[str, Future]]:
+    """A folder and each selected job's rows on it. Tiny jobs use one core, so they run together."""
+    folder = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in tests})
 
+    def run(name: str) -> list[dict]:
+        return records(JOBS[name](spark, folder))
 
-@every_job
-@pytest.mark.usefixtures("like_large_data")
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(all_jobs()[name](spark, awkward_dir), name, awkward_dir)
+    with settings(spark, FOLDERS[request.param]), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
 
 
-@every_job
-def test_on_empty_tables(spark, data_dir, name):
-    assert_matches_sql(all_jobs()[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(finished_jobs, name):
+    folder, rows = finished_jobs
+    assert_same_rows(rows[name].result(), run_sql(plain_sql(name), folder))

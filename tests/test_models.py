@@ -18,7 +18,7 @@ from tests.support.compare import assert_same_rows, records, run_sql, values
 from tests.support.tables import ago, campaign, frame, weather
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "data_dir"])
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

@@ -11,7 +11,7 @@ from tests.support.compare import records, run_sql
 from tests.support.tables import DAY
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "data_dir"])
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _STAGE_PREFIX = "stage_"
 
+# Marker files of a stage. Spark's own _SUCCESS won't do, as some clusters switch it off.
+_COMPLETE = "complete"
+_RECOVERED = "recovered"
+
 
 class Folder:
     """A path on the session's Hadoop file system. ``folder / "name"`` is a path inside it."""
@@ -49,15 +53,16 @@ class Folder:
         """
         stage = self / f"{_STAGE_PREFIX}{uuid.uuid4().hex}"
         rows.write.parquet(str(stage / "rows"))
+        (stage / _COMPLETE).touch()
         yield self._spark.read.schema(rows.schema).parquet(str(stage / "rows"))
         # The marker goes first, so that a half-removed stage never passes for a complete one.
-        self._files.delete((stage / "rows/_SUCCESS")._path, False)
+        self._files.delete((stage / _COMPLETE)._path, False)
         self._files.delete(stage._path, True)
 
     def abandoned_stages(self) -> Iterator[DataFrame]:
         """The rows of complete stages that earlier runs left. Each is marked once dealt with."""
         for match in self._files.globStatus((self / f"{_STAGE_PREFIX}*")._path) or []:
             stage = self / match.getPath().getName()
-            if (stage / "rows/_SUCCESS").exists() and not (stage / "_RECOVERED").exists():
+            if (stage / _COMPLETE).exists() and not (stage / _RECOVERED).exists():
                 yield self._spark.read.parquet(str(stage / "rows"))
-                (stage / "_RECOVERED").touch()
+                (stage / _RECOVERED).touch()

@@ -41,7 +41,7 @@ def _quoted(text: object) -> str:
 
 
 class Table:
-    """A warehouse table. Get one from ``Warehouse.table``."""
+    """A warehouse table. Get one from ``Warehouse.table``, and a new one after a failed write."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spark = warehouse.spark
@@ -72,9 +72,7 @@ class Table:
             if self.spec.by_date:
                 self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(self.name)
-        for rows in self.work.abandoned_stages():
-            logger.warning("%s: finishing a rewrite that was cut short", self.name)
-            self.overwrite(rows)
+        self._finish_rewrites()
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The table's rows, or only the partitions of some dates."""
@@ -132,6 +130,7 @@ class Table:
 
         The key includes ``date``. The batch is read several times, so materialize it first.
         """
+        self._finish_rewrites()
         dates = dates_of(batch)
         if dates and self.has_files():
             self.rewrite(replace_keys(self.read(dates), batch, key))
@@ -150,6 +149,11 @@ class Table:
         with self.work.staged(self._checked(rows)) as staged:
             self.overwrite(staged)
 
+    def _finish_rewrites(self) -> None:
+        for rows in self.work.abandoned_stages():
+            logger.warning("%s: finishing a rewrite that was cut short", self.name)
+            self.overwrite(rows)
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         """The declared columns and types. A null in a required column fails the whole write."""
 

@@ -12,6 +12,7 @@ from skylift.sources.folders import Folder
 from skylift.sources.tables import read_table
 from skylift.sources.warehouse import Table, Warehouse
 from tests.support.compare import values
+from tests.support.plans import settings
 from tests.support.stops import Stopped, stopping
 from tests.support.tables import DAY, NIGHT, ago, campaign, frame, weather
 
@@ -68,7 +69,8 @@ def test_merge_keeps_other_keys_and_leaves_other_dates_files_alone(table, rows):
 
 
 def test_a_merge_that_stopped_after_dropping_a_date_loses_nothing(warehouse, table, rows, tmp_path):
-    with stopping(Table, "overwrite"), pytest.raises(Stopped):
+    unmarked = settings(table.spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    with unmarked, stopping(Table, "overwrite"), pytest.raises(Stopped):
         table.merge(rows(weather("Arden", DAY, 9)), CITY_DAY)
     (local_path(table.folder) / f"date={DAY}").rename(tmp_path / "lost")
 
@@ -77,6 +79,13 @@ def test_a_merge_that_stopped_after_dropping_a_date_loses_nothing(warehouse, tab
     assert scores(warehouse.table(WEATHER_DAILY)) == [1, 3, 3, 7]
 
 
+def test_a_stopped_merge_never_undoes_a_later_one(warehouse, table, rows):
+    with stopping(Table, "overwrite"), pytest.raises(Stopped):
+        table.merge(rows(weather("Arden", DAY, 9)), CITY_DAY)
+    table.merge(rows(weather("Brook", DAY, 7)), CITY_DAY)
+    assert scores(warehouse.table(WEATHER_DAILY)) == [1, 7, 9]
+
+
 def test_a_table_is_seeded_once_unless_that_was_cut_short(warehouse, rows):
     table = warehouse.table(WEATHER_DAILY)
     with stopping(Table, "overwrite", afterwards=True), pytest.raises(Stopped):

@@ -62,9 +62,9 @@ def known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return usable.join(docs.select("doc_id"), "doc_id", "left_semi")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``bound`` of the documents in ``labels``."""
-    chosen = broadcast_if_few(bounded_sample(labels, bound, "doc_id"), bound)
+def sample_texts(docs: DataFrame, ids: DataFrame, bound: int) -> DataFrame:
+    """Draw at most ``bound`` rows of ``ids``, which has one per ``doc_id``, and add their texts."""
+    chosen = broadcast_if_few(bounded_sample(ids, bound, "doc_id"), bound)
     return docs.select("doc_id", "text").join(chosen, "doc_id")
 
 

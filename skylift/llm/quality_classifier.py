@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylift.llm.corpus import (
     known_labels,
-    labelled_sample,
     read_documents,
     read_training_labels,
+    sample_texts,
     verdicts,
 )
 from skylift.llm.learning import Adam, fit_temperature, mini_batches, sigmoid
@@ -163,7 +163,7 @@ def fit_quality_model(
     labelled documents are used, and a fifth of them only to fit the temperature.
     """
     vectors = fit_word_vectors(docs)
-    sample = labelled_sample(docs, known_labels(docs, labels), most_examples)
+    sample = sample_texts(docs, known_labels(docs, labels), most_examples)
     pooled = annotate(sample, "features array<float>", lambda texts: [vectors.pool(texts).tolist()])
     examples = pooled.selectExpr("xxhash64(text) AS draw", "label", "features").distinct().toArrow()
     examples = examples.sort_by([("draw", "ascending"), ("label", "ascending")])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylift.llm.corpus import read_benchmark, read_documents
-from skylift.llm.tasks import annotate
+from skylift.llm.tasks import annotate, unused_name
 from skylift.llm.texts import ALPHANUMERIC, Texts, code_point_positions
 from skylift.session import materialize
 
@@ -66,7 +66,8 @@ class Matcher:
         words = _words(text)
         normal = _normal_form(words)
         windows, runs, read, end_word = {}, [], 1, 0
-        for last, (number, width, item_ids) in self.automaton.iter(normal) if self.automaton else ():
+        occurrences = self.automaton.iter(normal) if self.automaton else ()
+        for last, (number, width, item_ids) in occurrences:
             end_word += normal.count(" ", read, last + 1)
             read, windows[number] = last + 1, item_ids
             first_word = end_word - width
@@ -104,13 +105,17 @@ def _matchers(
         yield Matcher([tuple(row) for row in rows], window)
 
 
-def _merge_hits(hits: DataFrame, more: DataFrame) -> DataFrame:
-    """Add the findings of a further automaton, joining spans that touch or overlap."""
-    more = more.where("size(spans) > 0").dropDuplicates(["doc_id", "digest"])
-    more = more.selectExpr("doc_id AS id", "digest AS same", "item_ids AS ids", "spans AS others")
-    joined = hits.join(more, F.expr("doc_id <=> id AND digest <=> same"), "left")
+def _with_further_hits(hits: DataFrame, further: DataFrame) -> DataFrame:
+    """Add what further automata found in the same texts, joining spans that touch or overlap."""
+    found = further.groupBy("digest").agg(
+        F.flatten(F.collect_set("item_ids")).alias("item_ids"),
+        F.flatten(F.collect_set("spans")).alias("spans"),
+    )
+    more = unused_name()
+    found = found.select(F.struct("*").alias(more))
+    joined = hits.join(found, F.md5("text") == F.col(more)["digest"], "left")
     spans = f"""aggregate(
-        array_sort(concat(spans, coalesce(others, array()))),
+        array_sort(concat(spans, coalesce({more}.spans, array()))),
         CAST(array() AS {_SPANS}),
         (done, next) -> IF(
             try_element_at(done, -1).end_word >= next.first_word,
@@ -120,9 +125,8 @@ def _merge_hits(hits: DataFrame, more: DataFrame) -> DataFrame:
                 'start', element_at(done, -1).start,
                 'end', greatest(element_at(done, -1).end, next.end))),
             array_append(done, next)))"""
-    item_ids = "array_sort(array_union(item_ids, coalesce(ids, array())))"
-    merged = joined.withColumns({"spans": F.expr(spans), "item_ids": F.expr(item_ids)})
-    return merged.select(*hits.columns)
+    item_ids = f"array_sort(array_union(item_ids, coalesce({more}.item_ids, array())))"
+    return joined.withColumns({"spans": F.expr(spans), "item_ids": F.expr(item_ids)}).drop(more)
 
 
 def find_contamination(
@@ -141,22 +145,20 @@ def find_contamination(
     item without an id count, but it isn't listed. A benchmark whose windows exceed
     ``automaton_bytes`` is matched in several passes, with the same result.
 
-    Returns one row per row of ``docs``, repeated or not, and none of its other columns:
-    ``doc_id``, ``n_words``, the sorted ``item_ids`` as strings, ``spans`` (maximal runs of hit
-    words, with their code points in the original text, ends exclusive), ``n_hit``, and
-    ``contaminated`` if at least ``least_percent`` of the words are hit. A null or empty text has
-    no words and is clean.
+    Every row stays and gets these columns, which replace any of the same names: ``n_words``, the
+    sorted ``item_ids`` as strings, ``spans`` (maximal runs of hit words, with their code points in
+    the original text, ends exclusive), ``n_hit``, and ``contaminated`` if at least
+    ``least_percent`` of the words are hit. A null or empty text has no words and is clean.
     """
-    texts = docs.selectExpr("doc_id", "text", "xxhash64(text) AS digest")
-    passes = (
-        annotate(texts, _FIELDS, matcher.describe).drop("text")
-        for matcher in _matchers(benchmark, text_columns, window, automaton_bytes)
-    )
-    hits = next(passes)
-    for more in passes:
-        hits = materialize(_merge_hits(hits, more))
+    matchers = _matchers(benchmark, text_columns, window, automaton_bytes)
+    hits = annotate(docs, _FIELDS, next(matchers).describe)
+    passes = (annotate(docs.select("text"), _FIELDS, matcher.describe) for matcher in matchers)
+    digested = "md5(text) AS digest", "item_ids", "spans"
+    further = [materialize(one.where("size(spans) > 0").selectExpr(*digested)) for one in passes]
+    if further:
+        hits = _with_further_hits(hits, reduce(DataFrame.union, further))
     n_hit = "aggregate(spans, 0L, (total, span) -> total + span.end_word - span.first_word)"
-    counted = hits.drop("digest").withColumn("n_hit", F.expr(n_hit))
+    counted = hits.withColumn("n_hit", F.expr(n_hit))
     return counted.withColumn(
         "contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {least_percent} * n_words")
     )

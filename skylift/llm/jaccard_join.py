@@ -181,6 +181,20 @@ def near_duplicate_groups(
     )
 
 
+def keep_first_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that lead their group in ``near_duplicate_groups``, with all columns.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
+    by_id = groups.dropna().groupBy("doc_id")
+    counted = by_id.agg(F.expr("min(component_id) = doc_id AS leads"), F.expr("count(*) AS rows"))
+    affected = materialize(counted.where("NOT leads OR rows > 1"))
+    ids = broadcast_if_few(affected, affected.count())
+    repeated = docs.join(ids.where("leads").select("doc_id"), "doc_id", "left_semi")
+    untouched = docs.join(ids.select("doc_id"), "doc_id", "left_anti")
+    return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
     docs = read_table(spark, data_dir, DOCUMENTS)

@@ -20,6 +20,11 @@ _BLOCK_CELLS = 2048
 _BLOCK_SCHEMA = "block long, cells binary"
 
 
+def unused_name() -> str:
+    """A name for a working column that can't clash with a caller's own."""
+    return f"working_{uuid.uuid4().hex}"
+
+
 def annotate(docs: DataFrame, fields: str, describe: Callable[[pa.Array], Sequence]) -> DataFrame:
     """Add the columns ``fields`` to every row, replacing any of the same names.
 
@@ -38,7 +43,7 @@ def annotate(docs: DataFrame, fields: str, describe: Callable[[pa.Array], Sequen
 
     # Marked so that Spark doesn't run it a second time for a filter on one of its fields.
     describe_once = F.arrow_udf(describe_all, struct).asNondeterministic()
-    holder = f"described_{uuid.uuid4().hex}"
+    holder = unused_name()
     described = docs.withColumn(holder, describe_once(F.col("text").cast("string")))
     return described.withColumns({name: F.col(holder)[name] for name in struct.names}).drop(holder)
 

@@ -122,7 +122,7 @@ class TwoLayerNetwork:
     def _train(self, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> None:
         optimiser = Adam([self.first, self.first_bias, self.second, self.second_bias], rate=0.005)
         decay = 1 / max(len(labels), 100)
-        for rows in mini_batches(len(labels), size=128, steps=2000, random=random):
+        for rows in mini_batches(len(labels), size=96, steps=2500, random=random):
             batch = inputs[rows]
             hidden, logits = self._forward(batch)
             errors = (sigmoid(logits) - labels[rows]) / len(rows)

@@ -70,11 +70,11 @@ class Presence:
     @cached_property
     def length_features(self) -> np.ndarray:
         """These let a model discount the stray terms that long texts collect."""
-        return np.column_stack([np.ones(len(self.lengths)), np.log1p(self.lengths / 100)])
+        return np.stack([np.ones(len(self.lengths)), np.log1p(self.lengths / 100)])
 
     def logits(self, weights: np.ndarray, length_weights: np.ndarray) -> np.ndarray:
         evidence = np.bincount(self.texts, weights[self.terms], len(self.lengths))
-        return evidence + self.length_features @ length_weights
+        return evidence + np.sum(length_weights[:, None] * self.length_features, axis=0)
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,8 @@ def non_negative_risk(
     toxic_weights = confirmed * (prior / confirmed.sum())
     clean_weights = ~confirmed / (~confirmed).sum() - toxic_weights
     as_clean, scores = np.logaddexp(0, logits), sigmoid(logits)
-    toxic_risk, clean_risk = toxic_weights @ (as_clean - logits), clean_weights @ as_clean
+    toxic_risk = np.sum(toxic_weights * (as_clean - logits))
+    clean_risk = np.sum(clean_weights * as_clean)
     if clean_risk < 0:
         return toxic_risk, -clean_weights * scores
     return toxic_risk + clean_risk, toxic_weights * (scores - 1) + clean_weights * scores
@@ -139,7 +140,7 @@ def minimise_risk(
     for _ in range(steps if 0 < confirmed.sum() < len(confirmed) else 0):
         _, slopes = non_negative_risk(examples.logits(weights, length_weights), confirmed, prior)
         by_term = np.bincount(examples.terms, slopes[examples.texts], len(weights))
-        optimiser.step([by_term + penalty, slopes @ examples.length_features])
+        optimiser.step([by_term + penalty, np.sum(slopes * examples.length_features, axis=1)])
         np.maximum(weights, 0, out=weights)
     return weights, length_weights
 

@@ -13,17 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylift.functions.sql import let
 from skylift.llm.corpus import DOCUMENTS, bounded_sample
 from skylift.sources.tables import read_table
 
 Rules = Mapping[str, str]
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that computes ``value`` once, however often ``body`` or a loop inside it uses it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _characters(character_class: str) -> str:
     return f"(length(text) - length(regexp_replace(text, r'{character_class}+', '')))"
 
@@ -31,20 +27,22 @@ def _characters(character_class: str) -> str:
 def _repeated_words(width: int) -> str:
     """SQL that counts the words inside any window of ``width`` words that occurs twice or more.
 
-    Most texts have no such window, which a hash set shows. The others sort their windows, so that
-    equal ones become neighbours; each covers the words up to the next one, ``width`` at most.
+    Windows are compared by 64-bit hashes. Most texts repeat none, which a hash set shows. The
+    others sort their windows, so that equal ones become neighbours; each of those covers the words
+    up to the next one, ``width`` at most.
     """
-    windows = f"""transform(
-        sequence(1, size(words) - {width - 1}), at -> concat_ws(' ', slice(words, at, {width})))"""
-    in_order = "sort_array(transform(windows, (phrase, at) -> struct(phrase, at)))"
-    starts = """sort_array(filter(in_order, (this, k) ->
-        this.phrase = get(in_order, k - 1).phrase OR this.phrase = get(in_order, k + 1).phrase).at)"""
+    following = "".join(f", get(words, at + {step})" for step in range(1, width))
+    hashes = f"transform(words, (word, at) -> xxhash64(word{following}))"
+    windows = f"slice({hashes}, 1, size(words) - {width - 1})"
+    ranked = "sort_array(transform(windows, (hash, at) -> struct(hash, at)))"
+    starts = """sort_array(filter(ranked, (this, k) ->
+        this.hash = get(ranked, k - 1).hash OR this.hash = get(ranked, k + 1).hash).at)"""
     covered = f"""aggregate(
         transform(starts, (at, k) -> least(get(starts, k + 1) - at, {width})),
         0L, (total, part) -> total + part)"""
-    counted = _let("in_order", in_order, _let("starts", starts, covered))
+    counted = let("ranked", ranked, let("starts", starts, covered))
     if_any = f"IF(size(array_distinct(windows)) = size(windows), 0L, {counted})"
-    return f"IF(size(words) <= {width}, 0L, {_let('windows', windows, if_any)})"
+    return f"IF(size(words) <= {width}, 0L, {let('windows', windows, if_any)})"
 
 
 # In Java's patterns, white space is exactly U+0020 and U+0009 to U+000D.
@@ -57,7 +55,7 @@ MEASURES = {
     "n_words": "size(words)",
     "word_chars": _WORD_CHARS,
     "n_symbols": _SYMBOLS,
-    "n_dup_lines": _let("lines", _LINES, "size(lines) - size(array_distinct(lines))"),
+    "n_dup_lines": let("lines", _LINES, "size(lines) - size(array_distinct(lines))"),
     "n_repeat_words": _repeated_words(5),
 }
 

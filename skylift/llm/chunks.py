@@ -53,7 +53,7 @@ class Chunks:
         return cls(texts.withColumn("target", chunk).repartitionById(count, "target"), count)
 
     def map(self, function: ChunkFunction, schema: str, mail: DataFrame | None = None) -> DataFrame:
-        """Call ``function`` with each chunk's number, its documents in order of id, and its mail."""
+        """Call ``function`` with each chunk's number, its documents sorted by id, and its mail."""
 
         def with_mail(key: tuple, docs: pa.Table, letters: pa.Table) -> pa.Table:
             in_order = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -48,7 +48,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links = dealt(links, "node", "root")
     while True:
         stars = materialize(links.mapInArrow(_contract, "node long, root long"))
-        above = stars.groupBy("node").agg(F.min("root").alias("higher"), F.count("*").alias("roots"))
+        by_node = stars.groupBy("node")
+        above = by_node.agg(F.min("root").alias("higher"), F.count("*").alias("roots"))
         chained = lookup(stars, above.selectExpr("node AS root", "higher"), ["root"])
         unfinished = chained.where("higher IS NOT NULL").select("node")
         if not unfinished.union(above.where("roots > 1").select("node")).count():

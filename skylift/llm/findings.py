@@ -72,7 +72,8 @@ def findings_report(scanned: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
     """Per document: the rules' findings counted by kind and as a digest, and all spans as text."""
 
     def joined(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
 
     counts = (
         f"CAST(size(filter(findings, f -> f.by_rule AND f.kind = '{kind}')) AS BIGINT) AS n_{kind}"

@@ -167,7 +167,9 @@ def build_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def packing_layout(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
+def packing_layout(
+    spark: SparkSession, data_dir: str, *, tokenizer: str | None = None
+) -> DataFrame:
     """Report where each piece of each document lies in the packed sequences."""
     pieces = cut_pieces(read_documents(spark, data_dir), Encoder.from_file(tokenizer))
     return assign_slots(pieces.drop("ids"))

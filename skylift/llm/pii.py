@@ -40,7 +40,9 @@ LONGEST_EXAMPLE = 200
 _EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 # Words with a digit or an "@", with up to three other words between them and on either side.
-_PASSAGE = regex.compile(r"(?<!\S)(?:[^\s\d@]++ ){0,3}(?:[^\s\d@]*+[\d@]\S*+(?: [^\s\d@]++(?!\S)){0,3} ?)+")
+_PASSAGE = regex.compile(
+    r"(?<!\S)(?:[^\s\d@]++ ){0,3}(?:[^\s\d@]*+[\d@]\S*+(?: [^\s\d@]++(?!\S)){0,3} ?)+"
+)
 
 
 def _digits(match: bytes) -> str:
@@ -65,7 +67,10 @@ RULES = {
     ),
     "ip": (regex.compile(rb"[0-9]++(*SKIP)(?:\.[0-9]++){3}"), _is_ip),
     "card": (regex.compile(rb"[0-9](?:[ -]?[0-9]++)++"), _is_card),
-    "phone": (regex.compile(rb"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 9 <= len(_digits(match)) <= 15),
+    "phone": (
+        regex.compile(rb"\+[0-9][ ().0-9-]+[0-9]"),
+        lambda match: 9 <= len(_digits(match)) <= 15,
+    ),
 }
 
 
@@ -181,7 +186,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``findings`` and ``redacted`` to every row, replacing columns of those names.
 
     The findings are spans of code points, sorted by kind as in ``KINDS`` and then by start; rules
-    of different kinds may overlap. ``redacted`` has marks such as ``[EMAIL]`` in their place. A text
+    of different kinds may overlap. ``redacted`` has marks like ``[EMAIL]`` in their place. A text
     without findings, such as a null or empty one, has an empty list and a null ``redacted``.
     """
     return annotate(

@@ -17,7 +17,7 @@ _PHONE_FORMS = (
     "+# (###) ###-####", "+#-###-###-####", "+## ## #### ####", "+## # ## ## ## ##",
     "+###########", "(###) ###-####", "###-###-####", "###.###.####", "0## #### ####",
 )
-_CARD_FORMS = ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####")
+_CARD_FORMS = ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####")
 _HARMLESS_FORMS = (
     "#", "##", "###", "19##", "20##", "#.#", "#.#.#", "#.##.#", "##.##", "##%", "$#,###.##",
     "#,###,###", "20##-0#-1#", "##/##/20##", "1#:##:##", "19##-20##", "(20##)", "pp. ###-###",

@@ -1,4 +1,4 @@
-"""Generated secrets and harmless look-alikes, to start a scanner before anyone has reviewed findings.
+"""Generated secrets and harmless look-alikes, to start a scanner before any finding is reviewed.
 
 Every value is random: the formats are public, and none of these is a real credential.
 """
@@ -41,7 +41,8 @@ def _secrets(prose: Prose) -> dict[str, str]:
 
 def _password(prose: Prose) -> str:
     """A value that only the name of its setting gives away."""
-    memorable = f"{prose.word().title()}{prose.word()}{prose.digits('####')}{prose.pick('!', '#', '')}"
+    words = prose.word().title() + prose.word()
+    memorable = words + prose.digits("####") + prose.pick("!", "#", "")
     lower_case = prose.noise(string.ascii_lowercase + string.digits, 12, 30)
     return prose.pick(memorable, lower_case, prose.noise(_ALPHANUMERIC + "!#$%^&*", 8, 20))
 
@@ -104,5 +105,6 @@ def generated_findings(prose: Prose, rounds: int) -> Iterator[tuple[str, str, st
             yield row(family, value, choose(places), 0)
         name = prose.pick(*_SECRET_NAMES)
         masked = prose.pick("x", "X", "*") * prose.random.randint(8, 32)
-        stand_in = prose.pick(f"your_{name}_here", f"${{MY_{name.upper()}}}", f"config.{name}", masked)
+        variable = f"${{MY_{name.upper()}}}"
+        stand_in = prose.pick(f"your_{name}_here", variable, f"config.{name}", masked)
         yield row("placeholder", stand_in, named(name), 0)

@@ -145,7 +145,7 @@ def _even_sample(labelled: DataFrame, bound: int) -> pa.Table:
 
 
 def _recall_threshold(model: SecretModel, secrets: DataFrame, recall: float) -> float:
-    """The highest threshold, up to one half, that keeps ``recall`` of the secrets of each family."""
+    """The highest threshold, up to one half, that keeps ``recall`` of each family's secrets."""
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
@@ -171,7 +171,11 @@ def fit_secret_model(
     """
     usable = labelled.where("value IS NOT NULL AND label IN (0, 1)").fillna("")
     framed = usable.selectExpr(
-        "family", f"right(before, {BEFORE}) AS before", "value", f"left(after, {AFTER}) AS after", "label"
+        "family",
+        f"right(before, {BEFORE}) AS before",
+        "value",
+        f"left(after, {AFTER}) AS after",
+        "label",
     )
     findings = materialize(
         framed.distinct().selectExpr(

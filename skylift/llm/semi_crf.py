@@ -49,7 +49,7 @@ class SemiCrf:
         return sum(self.weights.take(column, axis=0) for column in segments.features.T)
 
     def promising(self, segments: Segments) -> list[ScoredEntity]:
-        """Start, end, label and score of the entities that beat ``OUTSIDE`` between some neighbours.
+        """Start, end, label and score of the entities that beat ``OUTSIDE`` in some surroundings.
 
         No other entity can be part of a best segmentation.
         """
@@ -62,7 +62,7 @@ class SemiCrf:
         return list(zip(*(column.tolist() for column in columns)))
 
     def best_segmentation(self, entities: Iterable[ScoredEntity]) -> list[Entity]:
-        """Choose boundaries and labels jointly, by Viterbi's recursion over entities sorted by start.
+        """Choose boundaries and labels jointly, by Viterbi's recursion. Entities come by start.
 
         A path is a linked list of entities. ``outside`` is the best one that has left its last
         entity before the current token, and ``under_way`` holds those that haven't.
@@ -83,7 +83,8 @@ class SemiCrf:
             for last_end, _, score, last_label, path in under_way:
                 if last_end == start and score + steps[last_label][label] > best:
                     best, before = score + steps[last_label][label], path
-            heapq.heappush(under_way, (end, number, best + own, label, ((start, end, label), before)))
+            longer = (start, end, label), before
+            heapq.heappush(under_way, (end, number, best + own, label, longer))
 
         chosen, path = [], advance(np.inf)[1]
         while path:
@@ -117,10 +118,13 @@ class SemiCrf:
 
         ends = segments.starts + segments.lengths
         marginals = entering[segments.starts, texts, 1:] * own * backward[ends, texts, 1:]
-        return marginals, steps * (forward[:size].reshape(-1, labels).T @ leaving.reshape(-1, labels))
+        crossings = forward[:size].reshape(-1, labels).T @ leaving.reshape(-1, labels)
+        return marginals, steps * crossings
 
 
-def _transition_counts(texts: np.ndarray, gold: Segments, labels: np.ndarray, size: int) -> np.ndarray:
+def _transition_counts(
+    texts: np.ndarray, gold: Segments, labels: np.ndarray, size: int
+) -> np.ndarray:
     """How often each label follows each other one around the true entities."""
     touches = (texts[1:] == texts[:-1]) & (gold.starts[1:] == (gold.starts + gold.lengths)[:-1])
     previous, followed = np.zeros_like(labels), np.zeros(len(labels), bool)

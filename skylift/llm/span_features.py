@@ -66,7 +66,8 @@ class Tokens:
         self.shapes = self._shapes_of(texts.hashes(words))
 
         at_signs = np.searchsorted(self.ends, np.flatnonzero(data == ord("@")), "right")
-        bracketed = np.isin(data[self.starts - 1], list(b"[(")) & np.isin(data[self.ends], list(b"])"))
+        opened, closed = data[self.starts - 1], data[self.ends]
+        bracketed = np.isin(opened, list(b"[(")) & np.isin(closed, list(b"])"))
         self.is_at = (self.shapes == _AT) & bracketed & ~self.spaced[:-1] & ~self.spaced[1:]
         self.is_at[at_signs] = True
         self.digits = data[(data >= ord("0")) & (data <= ord("9"))] - ord("0")

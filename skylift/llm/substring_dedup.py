@@ -47,7 +47,9 @@ _HASHED_AT_ONCE = 1 << 15
 _TRANSFORM_SYMBOLS = 1 << 16
 _LAST_ID = np.iinfo(np.int64).max
 _LABEL = np.dtype([("route", "<u4"), ("windows", "u1"), ("doc_id", "<i8")])
-_RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT_SCHEMA = (
+    "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+)
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,8 @@ class _Steps:
         return self.window + self.most_windows - 1
 
     def count_anchors(self, chunk: int, docs: pa.Table, _: None) -> pa.Table:
-        return post_counts(chunk, self.buckets, self._fragments(docs, Texts.of(docs["text"])).routes)
+        fragments = self._fragments(docs, Texts.of(docs["text"]))
+        return post_counts(chunk, self.buckets, fragments.routes)
 
     def send_fragments(self, chunk: int, docs: pa.Table, mail: pa.Table) -> pa.Table:
         texts = Texts.of(docs["text"])

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from skylift.llm.arrays import segment_numbers, sorted_distinct
 from skylift.llm.corpus import (
-    bounded_sample,
     held_out,
     known_labels,
     read_documents,

@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+"""From raw documents to packed sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
 Junk goes first, so that the costly join sees less text. Secrets are redacted after the comparisons,
 which should see the texts as they were. Every stage is written as Parquet and read again by the

@@ -2,8 +2,8 @@
 
 With all shingles ordered from rare to common, two similar sets share one of their first few. If
 each prefix is made ``m - 1`` shingles longer, they share at least ``m`` (Wang, Li and Feng, "Can we
-beat the prefix filtering?", 2012). Every document picks its own ``m`` by estimated cost, and a pair
-is verified only if it shares the smaller of the two.
+beat the prefix filtering?", 2012). Every document picks its own ``m`` by the estimated cost of its
+candidates, and a pair is verified only if its prefixes share the smaller of the two.
 
 Large groups never turn into all their pairs. Equal sets are collapsed first. Where many documents
 share a prefix shingle, each is tried against one central document. After that, only documents that
@@ -34,6 +34,7 @@ class _Join:
     """The steps from prefixes to verified links, which have the columns ``doc`` and ``other``."""
 
     texts: DataFrame
+    sets: DataFrame
     width: int
     percent: int
 
@@ -41,13 +42,20 @@ class _Join:
         """SQL: whether two sets whose sizes add up to ``sizes`` are similar with this overlap."""
         return f"{100 + self.percent}L * ({overlap}) >= {self.percent}L * ({sizes})"
 
+    def entries(self, sets: DataFrame, *carried: str) -> DataFrame:
+        """One row per shingle that could be a first match; ``rest`` counts it and all after it."""
+        exploded = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        rest = "size - unique - place AS rest"
+        entries = exploded.selectExpr("shingle", "doc", "size", rest, *carried)
+        return entries.where(f"100 * rest >= {self.percent} * size")
+
     def hub_candidates(self, entries: DataFrame, crowded: int) -> DataFrame:
         """Pair each document of a crowded list with the one that leads most of its lists."""
-        central = "max(struct(rest / size AS share, doc, size, rest, matches))"
+        central = "max(struct(rest / size AS share, doc, size, rest))"
         lists = entries.groupBy("shingle").agg(F.expr(f"{central} AS y"), F.expr("count(*) AS n"))
         met = lookup(entries, lists.where(f"n >= {crowded}"), ["shingle"], "inner")
-        candidates = self._with_enough_matches(met.where("doc != y.doc"))
-        return candidates.groupBy("doc").agg(F.expr("max(struct(shared, other)).other AS other"))
+        votes = self._first_matches(met.where("doc != y.doc")).groupBy("doc", "other").count()
+        return votes.groupBy("doc").agg(F.expr("max(struct(count, other)).other AS other"))
 
     def open_candidates(self, entries: DataFrame, tile: int) -> DataFrame:
         """All candidate pairs whose documents lie in different components so far.
@@ -65,7 +73,7 @@ class _Join:
             F.expr(f"ceil(sum(n) / {tile}) AS tiles_across"),
         )
         listed = lookup(entries, lists.where("tiles_down > 0"), ["shingle"], "inner")
-        listed = materialize(listed.where(self.suffices("rest + matches - 1", "size + smallest")))
+        listed = materialize(listed.where(self.suffices("rest", "size + smallest")))
         outsiders = listed.where("component != largest").selectExpr(
             *entries.columns,
             "largest",
@@ -74,39 +82,34 @@ class _Join:
         )
         everyone = listed.selectExpr(
             "shingle",
-            "struct(doc, size, rest, matches, component) AS y",
+            "struct(doc, size, rest, component) AS y",
             "explode(sequence(0, tiles_down - 1)) AS down",
             "pmod(hash(doc), tiles_across) AS across",
         )
         met = outsiders.join(everyone, ["shingle", "down", "across"]).where(
             "component != y.component AND (y.component = largest OR doc > y.doc)"
         )
-        return self._with_enough_matches(met).select("doc", "other")
+        ordered = "greatest(doc, other) AS doc", "least(doc, other) AS other"
+        return self._first_matches(met).selectExpr(*ordered).distinct()
 
-    def _with_enough_matches(self, met: DataFrame) -> DataFrame:
-        """Reduce the meetings of an entry with another, ``y``, to the pairs worth verifying.
+    def _first_matches(self, met: DataFrame) -> DataFrame:
+        """The meetings of an entry with another, ``y``, after which enough shingles remain."""
+        early = met.where(self.suffices("least(rest, y.rest)", "size + y.size"))
+        return early.selectExpr("doc", "y.doc AS other")
 
-        From its ``k``-th shared shingle on, a pair can add no more than the shorter ``rest`` to the
-        ``k - 1`` that it has. Meetings too late to be among the required ones are left out.
-        """
-        meetings = met.where(self.suffices("least(size, y.size)", "size + y.size")).selectExpr(
-            "doc",
-            "y.doc AS other",
-            "least(matches, y.matches) AS required",
-            "least(rest, y.rest) AS rest",
-            "size + y.size AS sizes",
-        )
-        pairs = meetings.where(self.suffices("rest + required - 1", "sizes")).groupBy("doc", "other")
-        counted = pairs.agg(
-            F.expr("count(*) AS shared"),
-            F.expr("min(required) AS required"),
-            F.expr(f"bool_or({self.suffices('rest', 'sizes')}) AS early"),
-        )
-        return counted.where("early AND shared >= required")
+    def _with_enough_matches(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose lengthened prefixes share as many shingles as the shorter one demands."""
+        for side in ("doc", "other"):
+            columns = f"doc AS {side}", f"struct(prefix, matches) AS of_{side}"
+            prefixes = self.sets.selectExpr(*columns)
+            pairs = lookup(pairs, prefixes, [side], "inner")
+        shared = "size(array_intersect(of_doc.prefix, of_other.prefix))"
+        enough = pairs.where(f"{shared} >= least(of_doc.matches, of_other.matches)")
+        return enough.select("doc", "other")
 
     def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose whole sets are similar enough. Only their texts are shingled."""
-        pairs = candidates = materialize(candidates)
+        """The candidates that are similar. Only those with enough matches are shingled again."""
+        pairs = candidates = materialize(self._with_enough_matches(candidates))
         count, width = candidates.count(), self.width
 
         def describe(texts: pa.Array) -> list[pa.Array]:
@@ -125,13 +128,6 @@ class _Join:
         return similar.select("doc", "other")
 
 
-def _entries(sets: DataFrame, *carried: str) -> DataFrame:
-    """One row per prefix shingle; ``rest`` counts it and those after it in the document's order."""
-    exploded = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    rest = "size - unique - place AS rest"
-    return exploded.selectExpr("shingle", "doc", "size", "matches", rest, *carried)
-
-
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     labelled = lookup(rows, stars.selectExpr("node AS doc", "root"), ["doc"])
     return labelled.withColumn("component", F.coalesce("root", "doc")).drop("root")
@@ -168,9 +164,9 @@ def near_duplicate_groups(
     alike = [F.first(name).alias(name) for name in ("size", "matches", "unique", "prefix")]
     sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc"), *alike))
 
-    join = _Join(docs.select("doc_id", "text"), shingle_words, percent)
-    seeds = connected_components(join.verified(join.hub_candidates(_entries(sets), crowded)))
-    entries = _entries(_with_component(sets, seeds), "component")
+    join = _Join(docs.select("doc_id", "text"), sets, shingle_words, percent)
+    seeds = connected_components(join.verified(join.hub_candidates(join.entries(sets), crowded)))
+    entries = join.entries(_with_component(sets, seeds), "component")
     stars = connected_components(seeds.union(join.verified(join.open_candidates(entries, tile))))
 
     components = _with_component(sets.select("digest", "doc"), stars).select("digest", "component")

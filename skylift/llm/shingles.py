@@ -12,11 +12,13 @@ from skylift.llm.arrays import GOLDEN, mix, offsets_of, ranges, starts_run
 from skylift.llm.chunks import COUNTS, answers, post_counts
 from skylift.llm.texts import NON_SPACE, Texts, row_slices
 
-PROFILE_SCHEMA = "doc_id long, size long, digest binary, matches int, unique int, prefix array<long>"
+PROFILE_SCHEMA = (
+    "doc_id long, size long, digest binary, matches int, unique int, prefix array<long>"
+)
 
-MOST_MATCHES = 8
-# Verifying a pair costs about this much per shingle, in units of one joined prefix entry.
-_VERIFY_COST = 0.25
+MOST_MATCHES = 16
+# Verifying a pair costs about this much per shingle, in units of comparing one prefix shingle.
+_VERIFY_COST = 4
 # The share of the candidates that is assumed to survive each further required match.
 _SURVIVAL = 0.5
 
@@ -51,15 +53,17 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def choose_matches(frequencies: np.ndarray, basic_length: int) -> int:
     """How many prefix shingles a document should demand of its candidates.
 
-    ``frequencies`` are those of its shingles, rarest first. Each further match adds one shingle to
-    the prefix, and with it one joined row for each other document that has it. In return, fewer
-    candidates are left to verify. The number with the lowest estimate of the two costs wins.
+    ``frequencies`` are those of its shingles, rarest first, and bound its number of candidates.
+    Each further match adds one shingle to the prefix, which has to be compared for all of them. In
+    return fewer are left to verify, unless the shingle is so common that any candidate may have it.
+    The number with the lowest estimate of the two costs wins.
     """
     matches = np.arange(1, min(MOST_MATCHES, len(frequencies) - basic_length + 1) + 1)
-    others = frequencies[: basic_length + len(matches) - 1].astype(np.int64) - 1
-    joined = np.cumsum(others)[basic_length - 1 :]
-    candidates = joined / matches * _SURVIVAL ** (matches - 1)
-    return int(matches[np.argmin(joined + candidates * _VERIFY_COST * len(frequencies))])
+    lengths = basic_length + matches - 1
+    meetings = np.cumsum(frequencies[: lengths[-1]].astype(np.int64) - 1)[lengths - 1]
+    survivors = np.minimum(meetings[0], meetings / matches * _SURVIVAL ** (matches - 1))
+    costs = meetings[0] * lengths + survivors * _VERIFY_COST * len(frequencies)
+    return int(matches[np.argmin(costs)])
 
 
 @dataclass(frozen=True)

@@ -1,109 +1,182 @@
-"""Iterative proportional fitting of a brand's conversions to its city totals and its day totals.
+"""Fitting a brand's conversions to its city totals and its day totals.
 
-The fit is ``clicks * city factor * day factor`` (Deming and Stephan, 1940). The observed table has
-the wanted totals itself, so the iteration always converges.
+The fit is ``clicks * city factor * day factor``. Given the day factors, each city's factor follows
+from its own total, which leaves a convex problem in one short vector per brand: the logarithms of
+its day factors. Newton's method solves that in a handful of rounds, where alternately scaling
+cities and days can take hundreds.
+
+Every brand takes the same path. Its cities lie in blocks of bounded size; a round reduces each
+block to the loss, slope and curvature at the brand's vector, and adds these up by brand. The
+calendar bounds everything that belongs to a brand as a whole.
 """
 
 from __future__ import annotations
 
+import functools
+import logging
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skylift.functions import named
-from skylift.operators.joins import broadcast_if_few, lookup
-from skylift.session import materialize, ship_with_tasks
+from skylift.operators.joins import lookup
+from skylift.session import materialize, run_together, ship_with_tasks
+
+logger = logging.getLogger(__name__)
 
 # City totals are met exactly. A day's total is met within either of these bounds.
 RELATIVE_TOLERANCE = 0.005
 ABSOLUTE_TOLERANCE = 0.25
 
-# The most cells of one brand that a single task may hold: some 20 MB.
-MOST_CELLS_PER_TASK = 250_000
-
-_MARKET = ["brand", "city"]
-_DAY = ["brand", "date"]
-_EXPECTED = "clicks * city_factor * day_factor"
-
+CELLS_PER_BLOCK = 100_000
+MOST_ROUNDS = 100
 
-def _share(totals: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-    return np.divide(totals, exposure, out=np.zeros_like(exposure), where=exposure > 0)
+# No step changes the logarithm of a day factor by more than this.
+_LONGEST_STEP = 10.0
+# Only the ratios of day factors matter, which this small addition to the curvature makes up for.
+_RIDGE = 1e-9
 
+# A brand tries the vector ``accepted + step``; ``least_loss`` is the loss at ``accepted``.
+_STATE = (
+    "brand string, days array<int>, totals array<double>, accepted array<double>,"
+    " step array<double>, least_loss double, done boolean"
+)
+_TERMS = "loss double, expected array<double>, coupling array<double>"
 
-def _balance_in_memory(cells: pa.Table) -> pa.Table:
-    city, day = (
-        cells[name].combine_chunks().dictionary_encode().indices.to_numpy()
-        for name in ("city", "date")
-    )
-    conversions = cells["conversions"].to_numpy()
-    city_totals, day_totals = np.bincount(city, conversions), np.bincount(day, conversions)
-    allowed = np.maximum(RELATIVE_TOLERANCE * day_totals, ABSOLUTE_TOLERANCE)
-    expected = cells["clicks"].to_numpy().astype(float)
-    while True:
-        expected = expected * _share(city_totals, np.bincount(city, expected))[city]
-        by_day = np.bincount(day, expected)
-        if np.all(np.abs(by_day - day_totals) <= allowed):
-            return cells.append_column("expected_conversions", pa.array(expected))
-        expected = expected * _share(day_totals, by_day)[day]
 
+class FitStalled(RuntimeError):
+    """Some brands' totals still aren't met after the greatest number of rounds."""
 
-def _factor(other_factor: str) -> str:
-    """Aggregate: the factor with which a group meets its total, given the other kind of factor."""
-    return f"coalesce(try_divide(sum(conversions), sum(clicks * {other_factor})), 0D)"
 
+def _vector(row: pa.RecordBatch, name: str) -> np.ndarray:
+    return row[name].flatten().to_numpy()
 
-def _city_factors(cells: DataFrame) -> DataFrame:
-    return materialize(cells.groupBy(*_MARKET).agg(*named(city_factor=_factor("day_factor"))))
 
+def _block_terms(block: pa.RecordBatch) -> dict[str, list]:
+    """A block's share of the loss, of each day's expected total, and of the curvature.
 
-def _day_factors(cells: DataFrame) -> DataFrame:
-    """Whether a day's total is ``missed``, and the next factors. Finished brands keep theirs."""
-    allowed = f"greatest({RELATIVE_TOLERANCE} * sum(conversions), {ABSOLUTE_TOLERANCE})"
-    days = cells.groupBy(*_DAY).agg(
+    The curvature is the diagonal of expected totals less ``coupling``'s product with itself. That
+    matrix never has more rows than the block has cities, or than the brand has days.
+    """
+    cells, days = block["cells"].flatten(), _vector(block, "days")
+    city = cells.field("city").dictionary_encode().indices.to_numpy()
+    converted = np.bincount(city, cells.field("conversions").to_numpy())
+    counts = np.isin(cells.field("day"), days) & (converted[city] > 0)
+    cities, city = np.unique(city[counts], return_inverse=True)
+    day, converted = np.searchsorted(days, cells.field("day").to_numpy()[counts]), converted[cities]
+
+    logs = np.full((len(cities), len(days)), -np.inf)
+    logs[city, day] = np.log(cells.field("clicks").to_numpy()[counts])
+    logs += _vector(block, "accepted") + _vector(block, "step")
+    log_sums = np.logaddexp.reduce(logs, axis=1)
+    shares = np.exp(logs - log_sums[:, None])
+    coupling = np.linalg.qr(np.sqrt(converted)[:, None] * shares, mode="r")
+    return {
+        "loss": [float(converted @ log_sums)],
+        "expected": [converted @ shares],
+        "coupling": [coupling.ravel()],
+    }
+
+
+def _reduce_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        state = {name: block[name] for name in block.schema.names if name != "cells"}
+        yield pa.record_batch({**state, **_block_terms(block)})
+
+
+def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a brand's blocks. Then finish, take a Newton step, or retry a bad step shorter."""
+    loss = expected = coupled = 0.0
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        totals = _vector(block, "totals")
+        coupling = _vector(block, "coupling").reshape(-1, len(totals))
+        loss, expected = loss + block["loss"][0].as_py(), expected + _vector(block, "expected")
+        coupled = coupled + coupling.T @ coupling
+
+    accepted, step = _vector(block, "accepted"), _vector(block, "step")
+    loss, least_loss = loss - totals @ (accepted + step), block["least_loss"][0].as_py()
+    allowed = np.maximum(RELATIVE_TOLERANCE * totals, ABSOLUTE_TOLERANCE)
+    done = bool(np.all(np.abs(expected - totals) <= allowed))
+    if not done and loss > least_loss:
+        step = step / 4
+    elif not done:
+        accepted, least_loss = accepted + step, loss
+        step = np.linalg.solve(np.diag(expected + _RIDGE * totals) - coupled, totals - expected)
+        step *= min(1, _LONGEST_STEP / np.abs(step).max())
+    kept = {name: block[name] for name in ("brand", "days", "totals")}
+    moved = {"accepted": [accepted], "step": [step], "least_loss": [least_loss], "done": [done]}
+    yield pa.record_batch({**kept, **moved})
+
+
+def _blocks(cells: DataFrame, cells_per_block: int) -> DataFrame:
+    """Each brand's cells in rows of about ``cells_per_block``, with every city whole in one."""
+    sizes = cells.groupBy("brand").agg(*named(blocks=f"ceil(count(*) / {cells_per_block})"))
+    block = named(block="pmod(hash(city), blocks)")
+    dealt = lookup(cells, sizes, ["brand"]).groupBy("brand", *block)
+    cell = "struct(city, unix_date(date) AS day, clicks, conversions)"
+    return dealt.agg(*named(cells=f"collect_list({cell})")).drop("block")
+
+
+def _first_states(cells: DataFrame) -> DataFrame:
+    """Start from each day's own rate. A day without conversions has factor 0 and is left out."""
+    days = cells.groupBy("brand", *named(day="unix_date(date)")).agg(
+        *named(total="double(sum(conversions))", start="ln(sum(conversions) / sum(clicks))")
+    )
+    brands = days.where("total > 0").groupBy("brand")
+    return brands.agg(*named(all="sort_array(collect_list(struct(day, total, start)))")).select(
+        "brand",
         *named(
-            missed=f"abs(sum({_EXPECTED}) - sum(conversions)) > {allowed}",
-            used="max(day_factor)",
-            improved=_factor("city_factor"),
-        )
+            days="all.day",
+            totals="all.total",
+            accepted="all.start",
+            step="array_repeat(0D, size(all))",
+            least_loss="double('inf')",
+            done="false",
+        ),
     )
-    next_factor = "IF(bool_or(missed) OVER (PARTITION BY brand), improved, used)"
-    return materialize(days.select(*_DAY, "missed", *named(day_factor=next_factor)))
 
 
-def _balance_across_tasks(cells: DataFrame) -> DataFrame:
-    """The same iteration as joins and aggregates. Only the small factor tables are rewritten."""
-    by_day = cells.select("*", *named(day_factor="1D"))
-    cities = _city_factors(by_day)
-    city_count = cities.count()
-    while True:
-        fitted = lookup(by_day, broadcast_if_few(cities, city_count), _MARKET)
-        days = _day_factors(fitted)
-        day_count, days_missed = days.selectExpr("count(*)", "count_if(missed)").first()
-        if not days_missed:
-            return fitted.select(*cells.columns, *named(expected_conversions=_EXPECTED))
-        by_day = lookup(cells, broadcast_if_few(days.drop("missed"), day_count), _DAY)
-        cities = _city_factors(by_day)
+def _day_logs(cells: DataFrame, cells_per_block: int, most_rounds: int) -> DataFrame:
+    """The logarithm of each day factor that isn't 0. A finished brand takes no further round."""
+    blocks, active = run_together(
+        cells.sparkSession,
+        lambda: materialize(_blocks(cells, cells_per_block)),
+        lambda: materialize(_first_states(cells)),
+    )
+    finished = []
+    for _ in range(most_rounds):
+        joined = lookup(blocks, active, ["brand"], "inner").select(*active.columns, "cells")
+        terms = joined.mapInArrow(_reduce_blocks, f"{_STATE}, {_TERMS}")
+        states = materialize(terms.groupBy("brand").applyInArrow(_advance, _STATE))
+        finished.append(states.where("done"))
+        active = states.where("NOT done")
+        if not active.count():
+            logger.info("All brands were fitted in %d rounds", len(finished))
+            fitted = functools.reduce(DataFrame.union, finished)
+            days = fitted.selectExpr("brand", "inline(arrays_zip(days, accepted, step))")
+            return days.selectExpr(
+                "brand", "date_from_unix_date(days) AS date", "accepted + step AS log"
+            )
+    raise FitStalled(f"The fit of {active.first().brand!r} stalled after {most_rounds} rounds")
 
 
 def with_expected_conversions(
-    cells: DataFrame, most_cells_per_task: int = MOST_CELLS_PER_TASK
+    cells: DataFrame, cells_per_block: int = CELLS_PER_BLOCK, most_rounds: int = MOST_ROUNDS
 ) -> DataFrame:
     """Add ``expected_conversions`` to one row per brand, city and date with clicks and conversions.
 
-    Brands are counted first. Those that are proven small are each fitted within a task, all in
-    one pass however many iterations they need. Larger ones are iterated across the cluster.
+    Raises ``FitStalled`` rather than return a fit that misses its totals.
     """
     cells = materialize(cells)
-    counts = cells.groupBy("brand").count()
-    large_brands = materialize(counts.where(f"count > {most_cells_per_task}").select("brand"))
-    schema = f"{cells.schema.toDDL()}, expected_conversions double"
-    if not (large_count := large_brands.count()):
-        return cells.groupBy("brand").applyInArrow(_balance_in_memory, schema)
-    large_brands = broadcast_if_few(large_brands, large_count)
-    small = lookup(cells, large_brands, ["brand"], "left_anti")
-    large = materialize(lookup(cells, large_brands, ["brand"], "left_semi"))
-    fitted_small = small.groupBy("brand").applyInArrow(_balance_in_memory, schema)
-    return fitted_small.unionByName(_balance_across_tasks(large))
+    market = "OVER (PARTITION BY brand, city)"
+    expected = f"sum(conversions) {market} * try_divide(weight, sum(weight) {market})"
+    return (
+        lookup(cells, _day_logs(cells, cells_per_block, most_rounds), ["brand", "date"])
+        .select("*", *named(weight=f"clicks * exp(log - max(log) {market})"))
+        .select(*cells.columns, *named(expected_conversions=f"coalesce({expected}, 0D)"))
+    )
 
 
 ship_with_tasks(__name__)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skylift.operators.balancing import with_expected_conversions
+from skylift.operators.balancing import FitStalled, with_expected_conversions
 from skylift.operators.local_weather import market_days
 from skylift.plans.models import baselines, climate, conversion, humidity
 from skylift.plans.models.holdout import IS_HELD_OUT
@@ -39,13 +39,17 @@ def test_robust_baseline_equals_bisection(spark, folder):
     assert_same_rows(records(baselines.robust_channel_baseline(spark, folder)), expected)
 
 
-def assert_balanced(cells: pd.DataFrame) -> None:
-    """Totals are met by city and by day, and the fitted rates are products of two factors."""
+def assert_totals_are_met(cells: pd.DataFrame) -> None:
     for key in (["brand", "city"], ["brand", "date"]):
         totals = cells.groupby(key)[["conversions", "expected_conversions"]].sum()
         missed_by = (totals.expected_conversions - totals.conversions).abs()
         assert (missed_by <= np.maximum(0.01 * totals.conversions, 0.5)).all()
     assert (cells.expected_conversions >= 0).all()
+
+
+def assert_balanced(cells: pd.DataFrame) -> None:
+    """Totals are met by city and by day, and the fitted rates are products of two factors."""
+    assert_totals_are_met(cells)
     for _, brand in cells[cells.expected_conversions > 0].groupby("brand"):
         design = pd.get_dummies(brand[["city", "date"]].astype(str)).to_numpy(float)
         log_rates = np.log(brand.expected_conversions / brand.clicks)
@@ -59,22 +63,43 @@ def test_market_baseline_meets_both_kinds_of_total(spark, folder):
     assert_balanced(result.to_pandas())
 
 
-def test_brands_too_large_for_a_task_get_the_same_fit(spark, small_dir):
+def test_the_size_of_the_blocks_does_not_change_the_fit(spark, small_dir):
     cells = market_days(read_table(spark, small_dir, CAMPAIGN_DAILY), ["brand"])
-    sizes = sorted(values(cells.groupBy("brand").count(), "count"))
-    assert sizes[0] < sizes[-1]
-    split = with_expected_conversions(cells, most_cells_per_task=sizes[0])
-    assert_same_rows(records(split), records(with_expected_conversions(cells)))
-
-
-def test_markets_that_barely_overlap_still_converge(spark):
+    whole, split = (
+        values(fitted.orderBy("brand", "city", "date"), "expected_conversions")
+        for fitted in (with_expected_conversions(cells), with_expected_conversions(cells, 100))
+    )
+    assert split == pytest.approx(whole)
+
+
+def test_a_brand_of_many_blocks_meets_its_totals(spark):
+    cells = spark.range(260_000).selectExpr(
+        "'Acme' AS brand",
+        "string(id div 100) AS city",
+        "date_add(DATE '2026-03-01', int(id % 100 + id div 5000)) AS date",
+        "bigint(1 + pmod(hash(id), 500)) AS clicks",
+        "pmod(hash(id, 1), 3 + id % 7 + id div 9000) AS conversions",
+    )
+    assert_totals_are_met(with_expected_conversions(cells).toArrow().to_pandas())
+
+
+@pytest.fixture
+def chain_of_markets(spark):
     chain = [
         campaign(city=f"City {n}", day=ago(n + later), clicks=1000, conversions=900 * later)
         for n in range(8)
         for later in (0, 1)
     ]
-    cells = market_days(frame(spark, CAMPAIGN_DAILY, chain), ["brand"])
-    assert_balanced(with_expected_conversions(cells).toPandas())
+    return market_days(frame(spark, CAMPAIGN_DAILY, chain), ["brand"])
+
+
+def test_markets_that_barely_overlap_converge_in_a_few_rounds(chain_of_markets):
+    assert_balanced(with_expected_conversions(chain_of_markets, most_rounds=15).toPandas())
+
+
+def test_an_unfinished_fit_is_never_returned(chain_of_markets):
+    with pytest.raises(FitStalled, match="Acme"):
+        with_expected_conversions(chain_of_markets, most_rounds=2)
 
 
 def assert_good_segments(cities: pd.DataFrame) -> None:

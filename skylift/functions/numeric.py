@@ -1,6 +1,7 @@
 """Arithmetic whose result doesn't depend on row order or partitioning.
 
-Weather measures have at most two decimals, so they are added up as whole hundredths.
+Weather measures have at most two decimals, so they are added up as whole hundredths. These are
+held in doubles: their sums are exact up to 2^53, and an absurd value can't overflow and stop a job.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ _EIGHTEEN_DIGITS = f"{10**18}BD"
 
 
 def hundredths(value: str) -> str:
-    """A measure with two decimals as an exact integer."""
-    return f"CAST(rint(({value}) * 100) AS BIGINT)"
+    """A measure with two decimals as a whole number."""
+    return f"(rint(({value}) * 100) + 0D)"
 
 
 def exact_sum(value: str) -> str:
@@ -26,8 +27,8 @@ def exact_mean(value: str) -> str:
 def round_half_away(total: str, count: str = "1", *, places: int) -> str:
     """``total`` hundredths shared by ``count``, rounded exactly to at most two places."""
     divisor = f"({count}) * {10 ** (2 - places)}"
-    units = f"(2 * abs({total}) + {divisor}) div (2 * nullif({divisor}, 0))"
-    return f"(IF({total} < 0, -1, 1) * ({units}) / {10**places})"
+    raised, unit = f"(2 * abs({total}) + {divisor})", f"(2 * nullif({divisor}, 0))"
+    return f"(sign({total}) * (({raised} - {raised} % {unit}) / {unit}) / {10**places} + 0D)"
 
 
 def rounded_mean(value: str, places: int, over: str = "") -> str:

@@ -2,18 +2,20 @@
 
 Spark's decoders stop after the first value and ignore the rest, so ``{} <html>`` would pass. The
 text is therefore decoded as the first element of an array whose second element is an end mark:
-the mark turns up in second place only if the text was exactly one value.
+the mark turns up in second place only if the text was exactly one value. It is drawn anew by each
+process, so that no text can bring it along.
 
 Objects are assumed not to repeat a key, for which the standard defines no meaning.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from skylift.functions.sql import let
 
-_END_MARK = "__end_of_text__"
+_END_MARK = f"end_{secrets.token_hex(8)}"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"

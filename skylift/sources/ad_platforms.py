@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skylift.clock import local_now
@@ -18,8 +19,8 @@ Connector = Callable[[Record, float], Iterable[Record]]
 """Takes a request for one ``brand``, ``channel`` and ``date``, and a timeout in seconds.
 
 Yields one record per campaign: ``campaign_id``, ``city`` and the four measures. It raises
-``TimeoutError`` or ``ConnectionError`` where another try may help, and any other ``OSError``,
-such as ``PermissionError``, where it won't.
+``TimeoutError`` or ``ConnectionError`` where another try may help. Any other error, like a record
+of the wrong shape, is taken as that source's failure and never stops the others.
 """
 
 _PULLED = TableSpec(
@@ -32,6 +33,24 @@ _PULLED = TableSpec(
     },
 )
 
+_RESULT_TYPES = {
+    "campaign_id": pa.int64(),
+    "city": pa.string(),
+    "spend": pa.decimal128(18, 2),
+    "impressions": pa.int64(),
+    "clicks": pa.int64(),
+    "conversions": pa.int64(),
+}
+
+
+def _checked(result: Record) -> Record:
+    """A result's known fields. Raises unless each can be stored just as it is."""
+    fields = {name: result.get(name) for name in _RESULT_TYPES}
+    stored = pa.scalar(fields, pa.struct(_RESULT_TYPES)).as_py()
+    if stored != fields or fields["campaign_id"] is None:
+        raise ValueError(f"Not a campaign's result: {fields}")
+    return stored
+
 
 def pull_request(request: Record, connector: Connector, policy: RetryPolicy) -> Iterator[Record]:
     """The results for one request, then one record in which ``succeeded`` tells how it ended.
@@ -44,9 +63,9 @@ def pull_request(request: Record, connector: Connector, policy: RetryPolicy) ->
         try:
             pulled_at = local_now()
             for result in connector(request, policy.timeout_seconds):
-                yield {**result, **subject, "pulled_at": pulled_at}
+                yield {**_checked(result), **subject, "pulled_at": pulled_at}
             problem = None
-        except OSError as error:
+        except Exception as error:
             problem = error
         if not isinstance(problem, TimeoutError | ConnectionError):
             break

@@ -45,6 +45,16 @@ def test_each_kind_of_response_gets_its_verdict(spark):
     assert list(zip(values(judged, "verdict"), (given for _, given in cases), strict=True)) == cases
 
 
+def test_a_text_cannot_bring_its_own_end_mark(spark):
+    forged = body() + ',{"__end_of_text__":true}]} <html>'
+    harmless = body().replace("{", '{"__end_of_text__": "no", ', 1)
+    rows = [response(1, body=forged), response(2, body=harmless)]
+    judged = judge_responses(frame(spark, WEATHER_RESPONSES, rows)).orderBy("response_id")
+    assert values(judged, "verdict") == ["bad_json", "ok"]
+    record = staged(1, {**weather(), "__end_of_text__": "no"})
+    assert values(conform_records(frame(spark, STAGED_RECORDS, [record])), "problem") == [None]
+
+
 def test_arrays_line_up_with_time(spark):
     text = body(TWO_HOURS, temperature_2m=[None, 7], precipitation=[1e-1, 2, 3])
     hours = response_hours(frame(spark, WEATHER_RESPONSES, [response(body=text)] * 2))

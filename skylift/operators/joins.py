@@ -12,16 +12,28 @@ from skylift.functions import named
 MOST_BROADCAST_ROWS = 200_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    null_salt: str | None = None,
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution cuts a hot key's
     rows into several tasks, but only when both sides come straight from a shuffle. A table that
     was just grouped by the same key would be joined in place, and the hot key would stay whole.
     Joining on the key's hash as well changes no result and rules that shortcut out.
+
+    Rows with a null in their key match nothing. The column ``null_salt`` spreads them evenly.
     """
-    (key_hash,) = named(_key_hash=f"hash({', '.join(key)})")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*key, "_key_hash"], how)
+    table_hash = row_hash = f"hash({', '.join(key)})"
+    if null_salt:
+        has_null = " OR ".join(f"{name} IS NULL" for name in key)
+        row_hash = f"IF({has_null}, hash({null_salt}), {row_hash})"
+    hashed = table.select("*", *named(_key_hash=table_hash))
+    joined = rows.select("*", *named(_key_hash=row_hash)).join(hashed, [*key, "_key_hash"], how)
     return joined.drop("_key_hash")
 
 

@@ -19,9 +19,11 @@ def with_weather(rows: DataFrame, weather: DataFrame, how: str = "left") -> Data
     """Add the current weather of each row's city and date. Names match exactly.
 
     The weather is reduced to one row per key first, so its repeats never multiply results. A hot
-    city, and the nationwide rows without one, spread over their dates; a single hot day is split.
+    city spreads over its dates, a single hot day is split, and the nationwide rows, which have no
+    city, are spread by campaign.
     """
-    return lookup(rows, current_weather(weather), CITY_DAY, how)
+    null_salt = "campaign_id" if "campaign_id" in rows.columns and how != "inner" else None
+    return lookup(rows, current_weather(weather), CITY_DAY, how, null_salt)
 
 
 def market_days(campaigns: DataFrame, key: Sequence[str]) -> DataFrame:

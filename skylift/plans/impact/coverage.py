@@ -22,7 +22,7 @@ def match_coverage(campaigns: DataFrame, weather: DataFrame, locations: DataFram
     """
     stored_days = weather.selectExpr(*CITY_DAY, "true AS matched").distinct()
     markets = (
-        lookup(campaigns, stored_days, CITY_DAY)
+        lookup(campaigns, stored_days, CITY_DAY, null_salt="campaign_id")
         .groupBy("brand", "city", "matched")
         .agg(*named(row_count="count(*)", **_SUMS, spelling=folded("city")))
     )

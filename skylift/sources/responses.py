@@ -93,7 +93,10 @@ def _with_readings(hours: DataFrame) -> DataFrame:
 
 def response_hours(responses: DataFrame) -> DataFrame:
     """One row per hour of every distinct usable response, with its ``position`` in the arrays."""
-    judged = judge_responses(responses.dropDuplicates(["response_id"]))
+    answers = responses.where(f"http_status < {FIRST_ERROR_STATUS}")
+    # Rows with the same id are equal. Unlike dropping them by id, this sorts no bodies.
+    distinct = answers.select("response_id", "city", "http_status", "body").distinct()
+    judged = judge_responses(distinct)
     hours = _with_readings(judged.selectExpr("*", "posexplode(hourly.time) AS (position, time)"))
     return hours.select("response_id", "position", "city", "time", *HOURLY_VARIABLES)
 
@@ -123,4 +126,4 @@ def response_days(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
 def quarantine_responses(judged: DataFrame, warehouse: Warehouse) -> None:
     """Keep each response that isn't ok, with its verdict and body, once."""
     rejected = judged.where("verdict <> 'ok'")
-    warehouse.table(RESPONSE_QUARANTINE).append_unseen(rejected, ["response_id"])
+    warehouse.table(RESPONSE_QUARANTINE).append_unseen(rejected, ["run_id", "response_id"])

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
+from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
 
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 LIKE_LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -41,3 +45,22 @@ def executed(rows: DataFrame) -> str:
     """The plan that adaptive execution ends up with."""
     rows.collect()
     return planned(rows)
+
+
+@contextlib.contextmanager
+def only_scalable_writes(spark: SparkSession) -> Iterator[None]:
+    """Fail any write or checkpoint whose plan pairs all rows or runs Python row by row."""
+    frame_class = type(spark.range(0))
+
+    def checking(action: Callable) -> Callable:
+        def checked(rows: DataFrame) -> object:
+            assert not UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return checked
+
+    with (
+        mock.patch.object(frame_class, "checkpoint", checking(frame_class.checkpoint)),
+        mock.patch.object(frame_class, "write", property(checking(frame_class.write.fget))),
+    ):
+        yield

@@ -1,4 +1,4 @@
-"""Every job that has plain SQL gives the same rows as that SQL does in DuckDB."""
+"""Every job that has plain SQL gives the same rows as that SQL does, by plans that scale."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from skylift.registry import all_jobs, plain_sql, sql_files
 from tests.support.compare import assert_same_rows, records, run_sql
-from tests.support.plans import LIKE_LARGE_DATA, settings
+from tests.support.plans import LIKE_LARGE_DATA, only_scalable_writes, settings
 
 JOBS = {name: job for name, job in all_jobs().items() if name in sql_files()}
 
@@ -26,7 +26,8 @@ def finished_jobs(request, spark) -> tuple[str, dict[str, Future]]:
     def run(name: str) -> list[dict]:
         return records(JOBS[name](spark, folder))
 
-    with settings(spark, FOLDERS[request.param]), ThreadPoolExecutor(6) as pool:
+    chosen = settings(spark, FOLDERS[request.param])
+    with chosen, only_scalable_writes(spark), ThreadPoolExecutor(6) as pool:
         return folder, {name: pool.submit(run, name) for name in names}
 
 

@@ -10,14 +10,16 @@ import pytest
 
 from skylift.functions import named
 from skylift.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, lookup
+from skylift.operators.local_weather import with_weather
 from skylift.operators.slices import cut_into_slices, with_lead_in, with_next_mark, with_position
 from skylift.plans.weather.reports import week_summary
 from skylift.registry import all_jobs
 from skylift.schemas import WEATHER_DAILY, WEATHER_RESPONSES
+from skylift.session import materialize
 from skylift.sources.responses import response_days
 from skylift.sources.tables import read_table, spread
 from tests.support.compare import records, values
-from tests.support.plans import executed, planned, settings
+from tests.support.plans import UNSCALABLE, executed, planned, settings
 from tests.support.tables import DAY, frame, weather
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
@@ -35,7 +37,7 @@ SPLIT_EARLY = {
 @pytest.mark.parametrize("name", READING_JOBS)
 def test_no_job_pairs_all_rows_or_runs_python_row_by_row(spark, awkward_dir, name):
     plan = planned(all_jobs()[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not UNSCALABLE.search(plan)
 
 
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark):
@@ -97,6 +99,22 @@ def test_bodies_are_decoded_once_and_never_shuffled(spark, awkward_dir):
     assert plan.index("Exchange") < plan.index("from_json")
 
 
+def test_flattening_filters_at_the_scan_and_sorts_no_bodies(spark, awkward_dir):
+    plan = planned(all_jobs()["flatten_hourly"](spark, awkward_dir))
+    assert "LessThan(http_status,400)" in plan
+    assert "Sort" not in plan
+    assert plan.count("Exchange") == 1
+
+
+def test_nationwide_rows_of_one_day_are_spread_in_the_weather_join(spark):
+    columns = "id AS campaign_id", "string(NULL) AS city", f"DATE '{DAY}' AS date"
+    rows = spark.range(800).selectExpr(*columns)
+    joined = with_weather(materialize(rows), frame(spark, WEATHER_DAILY, [weather()]))
+    sizes = values(joined.groupBy(*named(task="spark_partition_id()")).count(), "count")
+    assert sum(sizes) == 800
+    assert max(sizes) < 200
+
+
 def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in planned(spread(spark.range(99, numPartitions=cores), "id"))

@@ -73,14 +73,15 @@ def unknown_names(scopes: DataFrame, locations: DataFrame) -> DataFrame:
     return unknown.selectExpr("run_id", "index + 1 AS position", "city AS name")
 
 
-def within_scope(days: DataFrame, scopes: DataFrame, locations: DataFrame) -> DataFrame:
-    """The days that their run asked for, with the run's date and the location's columns.
+def with_request(days: DataFrame, scopes: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the run's date, the location's columns, and whether the run asked for the day.
 
-    Each day is checked against its own run, so runs and locations are never multiplied out.
+    Each day is checked against its own run, so runs and locations are never multiplied out. Days
+    of other runs are dropped.
     """
     asked = scopes.selectExpr("run_id", "names", "start_date", "end_date AS pipeline_run_date")
-    wanted = lookup(days, asked, ["run_id"], "inner").where(
-        "date BETWEEN start_date AND pipeline_run_date"
-        " AND (names IS NULL OR array_contains(names, city))"
-    )
-    return lookup(wanted.drop("names", "start_date"), locations, ["city"], "inner")
+    is_wanted = """coalesce(
+        date BETWEEN start_date AND pipeline_run_date AND location_order IS NOT NULL
+        AND (names IS NULL OR array_contains(names, city)), false)"""
+    matched = lookup(lookup(days, locations, ["city"]), asked, ["run_id"], "inner")
+    return matched.select("*", *named(is_wanted=is_wanted)).drop("names", "start_date")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skylift.clock import LOCAL_ZONE
@@ -16,11 +19,21 @@ from skylift.plans.ingest.outcomes import report_failed_runs
 from skylift.registry import job
 from skylift.schemas import HOURLY_VARIABLES, INGEST_RUNS, LOCATIONS, WEATHER_RESPONSES
 from skylift.session import materialize
-from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy, with_new_ids
+from skylift.sources.fetching import (
+    DEFAULT_RETRY,
+    REQUESTS_PER_WAVE,
+    RetryPolicy,
+    highest_id,
+    in_waves,
+    with_new_ids,
+)
 from skylift.sources.tables import read_table
 from skylift.sources.warehouse import Warehouse
 from skylift.sources.weather_service import PARAMETERS, Transport, fetch_weather, https_get
 
+Service = Callable[[DataFrame], DataFrame]
+"""Turns planned requests into their tries, as ``fetch_weather`` does."""
+
 
 def plan_requests(runs: DataFrame, locations: DataFrame) -> DataFrame:
     """One request per run and selected location."""
@@ -37,19 +50,21 @@ def plan_requests(runs: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def land_responses(
-    requests: DataFrame,
-    warehouse: Warehouse,
-    transport: Transport = https_get,
-    policy: RetryPolicy = DEFAULT_RETRY,
-    connections: int | None = None,
+    requests: DataFrame, warehouse: Warehouse, service: Service, per_wave: int = REQUESTS_PER_WAVE
 ) -> DataFrame:
     """Send the requests, add every try to ``weather_responses`` and return the new rows.
 
-    Answers can't be computed again, so they are made durable before anything shuffles them.
+    Answers can't be computed again, so they are made durable before anything shuffles them. They
+    land in waves of about ``per_wave`` requests, and a lost task or a stop repeats only a part of
+    one wave.
     """
     landing = warehouse.table(WEATHER_RESPONSES)
-    tries = materialize(fetch_weather(requests, transport, policy, connections))
-    return landing.append_and_read(with_new_ids(tries, "response_id", landing.read()))
+    highest, load_ids = highest_id(landing.read(), "response_id"), []
+    for wave in in_waves(requests, ["run_id", "city"], per_wave):
+        tries = with_new_ids(materialize(service(wave)), "response_id", highest)
+        load_ids.append(landing.append(tries))
+        highest = max(highest, highest_id(landing.read_loads(load_ids[-1]), "response_id"))
+    return landing.read_loads(*load_ids)
 
 
 @job
@@ -82,9 +97,10 @@ def live_weather_fetch(
     policy: RetryPolicy = DEFAULT_RETRY,
     connections: int | None = None,
 ) -> DataFrame:
-    """Call the weather service for every run that hasn't landed responses yet, and land them."""
+    """Call the weather service for every run and city that has no response yet, and land them."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    landed = warehouse.table(WEATHER_RESPONSES).read().select("run_id").distinct()
-    runs = read_table(spark, data_dir, INGEST_RUNS).join(landed, "run_id", "left_anti")
+    runs = read_table(spark, data_dir, INGEST_RUNS)
     requests = plan_requests(runs, read_table(spark, data_dir, LOCATIONS))
-    return land_responses(requests, warehouse, transport, policy, connections)
+    pending = warehouse.table(WEATHER_RESPONSES).unseen(requests, ["run_id", "city"])
+    service = partial(fetch_weather, transport=transport, policy=policy, connections=connections)
+    return land_responses(pending, warehouse, service)

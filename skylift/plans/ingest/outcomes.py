@@ -10,7 +10,7 @@ from skylift.functions import named
 from skylift.functions.dates import seconds_between
 from skylift.functions.strict_json import is_json, is_json_object
 from skylift.operators.joins import lookup
-from skylift.operators.selection import with_scope, with_selection, within_scope
+from skylift.operators.selection import selected_locations, with_request, with_scope, with_selection
 from skylift.registry import job
 from skylift.schemas import INGEST_RUNS, LOCATIONS
 from skylift.session import materialize, run_together
@@ -23,16 +23,17 @@ logger = logging.getLogger(__name__)
 
 RUN_LIMIT_MINUTES = 30
 FAILED = "outcome IN ('no_cities', 'no_records')"
+IS_RECORD = "is_wanted AND temp_max_c IS NOT NULL"
 
 
-def with_outcome(scopes: DataFrame, locations: DataFrame, records: DataFrame) -> DataFrame:
+def with_outcome(scopes: DataFrame, locations: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add each run's counts of cities and of ``records``, and its ``outcome``.
 
-    One city with one record is enough for a run to succeed; the other cities count as skipped.
+    ``deliveries`` gives numbers of ``records`` by run and city. One city with one record is enough
+    for a run to succeed; the other cities count as skipped.
     """
-    brought = records.groupBy("run_id").agg(
-        *named(delivered="count(DISTINCT city)", records="count(*)")
-    )
+    brought = deliveries.where("records > 0").groupBy("run_id")
+    brought = brought.agg(*named(delivered="count(DISTINCT city)", records="sum(records)"))
     outcome = """CASE
         WHEN selected = 0 THEN 'no_cities' WHEN delivered = 0 THEN 'no_records'
         WHEN dry_run THEN 'dry_run' ELSE 'success' END"""
@@ -59,11 +60,12 @@ def judge_runs(
 ) -> DataFrame:
     """One row per run: its outcome, and an alert if it brought nothing or took too long."""
     scopes = with_scope(runs)
-    days = response_days(responses, keep=["run_id", "city"]).where("temp_max_c IS NOT NULL")
+    days = with_request(response_days(responses, keep=["run_id", "city"]), scopes, locations)
+    deliveries = days.where(IS_RECORD).selectExpr("run_id", "city", "1 AS records")
     finished = responses.groupBy("run_id").agg(*named(finished_at="max(fetched_at)"))
     late = f"{seconds_between('scheduled_at', 'finished_at')} > {60 * limit_minutes}"
     return (
-        with_outcome(scopes, locations, within_scope(days, scopes, locations))
+        with_outcome(scopes, locations, deliveries)
         .join(finished, "run_id", "left")
         .select(
             "run_id",
@@ -77,6 +79,41 @@ def judge_runs(
     )
 
 
+def skipped_cities(scopes: DataFrame, locations: DataFrame, days: DataFrame) -> DataFrame:
+    """The selected cities of each run that got no record, with the last response's reason.
+
+    ``days`` are the responses' days as ``with_request`` has judged them.
+    """
+    response = ["run_id", "city", "fetched_at", "response_id", "http_status", "verdict"]
+    responses = days.groupBy(*response)
+    reason = f"""CASE
+        WHEN verdict <> 'ok' THEN verdict WHEN NOT bool_or(is_wanted) THEN 'out_of_range'
+        WHEN NOT bool_or({IS_RECORD}) THEN 'no_temperature' END"""
+    fetches = (
+        responses.agg(*named(reason=reason))
+        .groupBy("run_id", "city")
+        .agg(
+            *named(
+                tries="count(*)",
+                delivered="count(reason) < count(*)",
+                last="max(struct(fetched_at, response_id, reason, http_status))",
+            )
+        )
+    )
+    selected = selected_locations(scopes, locations).select("run_id", "city")
+    return (
+        selected.join(fetches, ["run_id", "city"], "left")
+        .where("delivered IS NOT TRUE")
+        .select(
+            "run_id",
+            "city",
+            *named(reason="coalesce(last.reason, 'no_response')", tries="coalesce(tries, 0)"),
+            "last.response_id",
+            "last.http_status",
+        )
+    )
+
+
 def judge_fetches(responses: DataFrame, policy: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
     """One row per run and city: the try at which the retry rule ends the fetch.
 
@@ -140,6 +177,16 @@ def run_outcomes(
     )
 
 
+@job
+def run_skipped_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every city that a run selected but got no record for, and say why."""
+    scopes = with_scope(read_table(spark, data_dir, INGEST_RUNS))
+    locations = read_table(spark, data_dir, LOCATIONS)
+    keep = ["run_id", "city", "fetched_at", "http_status"]
+    days = with_request(response_days(read_responses(spark, data_dir), keep), scopes, locations)
+    return skipped_cities(scopes, locations, days)
+
+
 @job
 def fetch_outcomes(
     spark: SparkSession, data_dir: str, *, policy: RetryPolicy = DEFAULT_RETRY

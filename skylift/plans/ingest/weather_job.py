@@ -6,17 +6,19 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylift.clock import local_now
 from skylift.functions import named
+from skylift.functions.dates import on_dates
 from skylift.operators.daily import scored_days
 from skylift.operators.joins import lookup
-from skylift.operators.selection import with_scope, within_scope
-from skylift.plans.ingest.fetch import land_responses, plan_requests
-from skylift.plans.ingest.outcomes import FAILED, with_outcome
+from skylift.operators.selection import unknown_names, with_request, with_scope
+from skylift.plans.ingest.fetch import Service, land_responses, plan_requests
+from skylift.plans.ingest.outcomes import FAILED, IS_RECORD, skipped_cities, with_outcome
 from skylift.registry import job
 from skylift.schemas import (
     CITY_DAY,
@@ -24,19 +26,25 @@ from skylift.schemas import (
     INGEST_RUNS,
     LOCATIONS,
     WEATHER_DAILY,
+    WEATHER_RESPONSES,
     TableSpec,
 )
 from skylift.session import materialize, run_together
 from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy
 from skylift.sources.responses import quarantine_responses, read_responses, response_days
 from skylift.sources.tables import read_table
-from skylift.sources.warehouse import Warehouse
+from skylift.sources.warehouse import Table, Warehouse, dates_of
 from skylift.sources.weather_service import Transport, fetch_weather, https_get
 
 logger = logging.getLogger(__name__)
 
 PREVIEW_RECORDS = 3
 PREVIEW_COLUMNS = [*CITY_DAY, "temp_mean_c", *DAILY_SIGNALS]
+LOGGED_CITIES = 20
+
+# The run is part of the key because a warehouse numbers the responses that it fetches itself.
+_RESPONSE = ["run_id", "response_id"]
+_PREVIEW_ORDER = ["location_order", "city", "date", "response_id"]
 
 RUN_REPORT = TableSpec(
     "ingest_run_report",
@@ -50,6 +58,12 @@ RUN_REPORT = TableSpec(
     },
 )
 
+# The responses that are dealt with for good, and how many records each of them gave.
+INGESTED = TableSpec(
+    "ingested_responses",
+    {**WEATHER_RESPONSES.pick("response_id", "run_id", "city"), "records": "bigint not null"},
+)
+
 
 class RunFailed(RuntimeError):
     """A run selected no city or brought no record."""
@@ -59,29 +73,44 @@ class RunFailed(RuntimeError):
 class Ingest:
     """What some runs make of their responses, before anything is written.
 
-    ``days`` is all that the responses hold, rejects included. ``records`` is the scored part that
-    the runs asked for, and ``report`` has one row per run.
+    ``days`` is all that the responses hold, rejects included, decoded and matched to its run once.
     """
 
+    scopes: DataFrame
+    locations: DataFrame
     days: DataFrame
-    records: DataFrame
-    report: DataFrame
 
+    @classmethod
+    def of(cls, runs: DataFrame, locations: DataFrame, responses: DataFrame) -> Ingest:
+        scopes = with_scope(runs)
+        # Picking out the runs' own responses costs far less than decoding those of other runs.
+        own = lookup(responses, runs.select("run_id"), ["run_id"], "left_semi")
+        days = response_days(own, keep=["run_id", "city", "fetched_at", "http_status", "body"])
+        return cls(scopes, locations, materialize(with_request(days, scopes, locations)))
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """The scored days that the runs asked for."""
+        return scored_days(self.days.where("is_wanted"))
 
-def prepare_ingest(runs: DataFrame, locations: DataFrame, responses: DataFrame) -> Ingest:
-    """Decode the responses once, and derive the runs' records and report from that."""
-    scopes = with_scope(runs)
-    # Picking out the runs' own responses costs far less than decoding those of other runs.
-    own = lookup(responses, runs.select("run_id"), ["run_id"], "left_semi")
-    days = materialize(response_days(own, keep=["run_id", "city", "fetched_at", "body"]))
-    records = within_scope(scored_days(days), scopes, locations)
-    report = with_outcome(scopes, locations, records)
-    return Ingest(days, records, report.select(*RUN_REPORT.columns))
+    @cached_property
+    def settled(self) -> DataFrame:
+        """The responses that gave records or were rejected.
 
+        Any other stays pending, as other options or a newly configured city may still want it.
+        """
+        responses = self.days.groupBy("response_id", "run_id", "city", "verdict")
+        counted = responses.agg(*named(records=f"count_if({IS_RECORD})"))
+        return counted.where("records > 0 OR verdict <> 'ok'").drop("verdict")
 
-def logged_report(ingest: Ingest) -> DataFrame:
-    """Compute the report and log one line per outcome; those of failed runs are errors."""
-    report = materialize(ingest.report)
+    def report(self, earlier: DataFrame | None = None) -> DataFrame:
+        """One row per run, counting these responses and those that were settled ``earlier``."""
+        settled = self.settled if earlier is None else self.settled.unionByName(earlier)
+        return with_outcome(self.scopes, self.locations, settled).select(*RUN_REPORT.columns)
+
+
+def log_outcomes(report: DataFrame) -> None:
+    """Log one line per outcome; those of failed runs are errors."""
     summary = report.groupBy("outcome").agg(
         *named(
             failed=FAILED,
@@ -98,32 +127,111 @@ def logged_report(ingest: Ingest) -> DataFrame:
             " %(skipped)d cities skipped, %(unknown)d unknown names",
             line.asDict(),
         )
-    return report
+
+
+def log_sample(ingest: Ingest) -> None:
+    """Log the first records, so that a load shows what it is about to write."""
+    first = ingest.records.orderBy("run_id", *_PREVIEW_ORDER).select(*PREVIEW_COLUMNS)
+    for record in first.take(PREVIEW_RECORDS) if logger.isEnabledFor(logging.INFO) else ():
+        logger.info("Sample record: %s", record.asDict())
+
+
+def log_missing_cities(ingest: Ingest) -> None:
+    """Name the first unknown and skipped cities. Two jobs of their own list all of them."""
+    unknown = unknown_names(ingest.scopes, ingest.locations).orderBy("run_id", "position")
+    for row in unknown.take(LOGGED_CITIES):
+        logger.warning("Run %d asked for %r, which isn't configured", row.run_id, row.name)
+    skipped = skipped_cities(ingest.scopes, ingest.locations, ingest.days)
+    for row in skipped.orderBy("run_id", "city").take(LOGGED_CITIES):
+        logger.warning("Run %d skipped %r: %s", row.run_id, row.city, row.reason)
 
 
 def preview(ingest: Ingest) -> DataFrame:
     """Each run's first records in the configured order of cities, and how many it has in all."""
-    in_order = "PARTITION BY run_id ORDER BY location_order, city, date, response_id"
+    in_order = f"PARTITION BY run_id ORDER BY {', '.join(_PREVIEW_ORDER)}"
     # Spark keeps each task's first few per run before it shuffles, so a nightly run is no hot key.
     first = ingest.records.select("*", *named(position=f"row_number() OVER ({in_order})")).where(
         f"position <= {PREVIEW_RECORDS}"
     )
-    totals = logged_report(ingest).selectExpr("run_id", "records AS total_records")
+    totals = ingest.records.groupBy("run_id").agg(*named(total_records="count(*)"))
     return first.join(totals, "run_id").select(
         "run_id", "position", *PREVIEW_COLUMNS, "total_records"
     )
 
 
 def load(ingest: Ingest, warehouse: Warehouse) -> DataFrame:
-    """Append the records and quarantine the rejects; then file the report. Returns the new rows."""
-    loaded, report, _ = run_together(
+    """Report and quarantine, then append the records and return them as read back.
+
+    The records are committed together with the list of their responses, so none is loaded twice.
+    A run's report is revised whenever more of its responses have landed.
+    """
+    weather, ingested, reports = map(warehouse.table, (WEATHER_DAILY, INGESTED, RUN_REPORT))
+
+    def revised_reports() -> DataFrame:
+        if reports.has_files() or ingested.has_files():
+            revised = materialize(ingest.report(ingested.read()).exceptAll(reports.read()))
+        else:
+            revised = materialize(ingest.report())
+        log_outcomes(revised)
+        return revised
+
+    revised, *_ = run_together(
         warehouse.spark,
-        lambda: warehouse.table(WEATHER_DAILY).append_and_read(ingest.records),
-        lambda: logged_report(ingest),
+        revised_reports,
+        lambda: log_sample(ingest),
         lambda: quarantine_responses(ingest.days, warehouse),
     )
-    warehouse.table(RUN_REPORT).append(report)
-    return loaded
+    load_id = warehouse.commit({weather: ingest.records, ingested: ingest.settled})
+    reports.merge(revised, ["run_id"])
+    return weather.read_loads(load_id)
+
+
+def _with_options(runs: DataFrame, cities: str | None, days: int | None) -> DataFrame:
+    given = {"cities": cities, "lookback_days": days}
+    return runs.withColumns({name: F.lit(v) for name, v in given.items() if v is not None})
+
+
+def _landed(
+    runs: DataFrame, data_dir: str, warehouse: Warehouse | None
+) -> tuple[Ingest, DataFrame | None]:
+    """The runs' pending responses, and those that a warehouse has settled. Nothing is written."""
+    spark = runs.sparkSession
+    responses, settled = read_responses(spark, data_dir), None
+    if warehouse and (ingested := Table(warehouse, INGESTED)).was_written():
+        ingested.open()
+        responses, settled = ingested.unseen_few(responses, *_RESPONSE), ingested.read()
+    return Ingest.of(runs, read_table(spark, data_dir, LOCATIONS), responses), settled
+
+
+def fetch_and_ingest(
+    runs: DataFrame,
+    locations: DataFrame,
+    service: Service,
+    *,
+    cities: str | None = None,
+    days: int | None = None,
+    dry_run: bool = False,
+    warehouse: Warehouse | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Ask the service for all that some runs select, then load it or, if dry, only preview it.
+
+    ``cities`` and ``days`` override the runs' own options. A city without a usable answer is
+    skipped. Returns the new rows or the preview, and the report of the runs.
+    """
+    runs = _with_options(runs, cities, days).withColumn("dry_run", F.lit(dry_run))
+    requests = plan_requests(runs, locations)
+    if dry_run:
+        tries = materialize(service(requests))
+        responses = tries.withColumn("response_id", F.monotonically_increasing_id())
+    else:
+        warehouse = warehouse or Warehouse.scratch(runs.sparkSession)
+        warehouse.table(INGEST_RUNS).append_unseen(runs, ["run_id"])
+        responses = land_responses(requests, warehouse, service)
+    ingest = Ingest.of(runs, locations, responses)
+    log_missing_cities(ingest)
+    if dry_run:
+        log_outcomes(ingest.report())
+    return preview(ingest) if dry_run else load(ingest, warehouse), ingest.report()
 
 
 @job
@@ -138,20 +246,18 @@ def weather_ingest_append(
 ) -> DataFrame:
     """Run the weather job over landed responses and append the scored days to ``weather_daily``.
 
-    It takes every run that the warehouse hasn't loaded yet, and returns the new rows. ``cities``
-    and ``days`` override the options recorded with each run. With ``dry_run`` it takes the runs
-    that were started as dry runs instead, writes nothing and returns their preview.
+    It takes every response that the warehouse hasn't loaded yet, however late it has landed, and
+    returns the new rows. ``cities`` and ``days`` override the options recorded with each run. With
+    ``dry_run`` it takes the runs that were started as dry runs instead, writes nothing and returns
+    their preview; ``pending_load_preview`` does that for the real ones.
     """
     runs = read_table(spark, data_dir, INGEST_RUNS).where("dry_run" if dry_run else "NOT dry_run")
-    for option, value in {"cities": cities, "lookback_days": days}.items():
-        if value is not None:
-            runs = runs.withColumn(option, F.lit(value))
+    runs = _with_options(runs, cities, days)
+    ingest, _ = _landed(runs, data_dir, None if dry_run else warehouse)
     if not dry_run:
-        warehouse = warehouse or Warehouse.scratch(spark)
-        runs = warehouse.table(RUN_REPORT).unseen(runs, ["run_id"], among="outcome = 'success'")
-    locations = read_table(spark, data_dir, LOCATIONS)
-    ingest = prepare_ingest(runs, locations, read_responses(spark, data_dir))
-    return preview(ingest) if dry_run else load(ingest, warehouse)
+        return load(ingest, warehouse or Warehouse.scratch(spark))
+    log_outcomes(ingest.report())
+    return preview(ingest)
 
 
 @job
@@ -162,6 +268,35 @@ def weather_ingest_dry_run(
     return weather_ingest_append(spark, data_dir, cities=cities, days=days, dry_run=True)
 
 
+@job
+def pending_load_preview(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cities: str | None = None,
+    days: int | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Preview what each real run is about to append, and how much of it is stored already.
+
+    With a warehouse, its loaded responses are left out and its rows count as stored, just as the
+    load would find them. No table is created, and the load stays pending.
+    """
+    real_runs = read_table(spark, data_dir, INGEST_RUNS).where("NOT dry_run")
+    runs = _with_options(real_runs, cities, days)
+    ingest, settled = _landed(runs, data_dir, warehouse)
+    _, dates = run_together(
+        spark, lambda: log_outcomes(ingest.report(settled)), lambda: dates_of(ingest.records)
+    )
+    stored = read_table(spark, data_dir, WEATHER_DAILY)
+    if warehouse and Table(warehouse, WEATHER_DAILY).was_written():
+        stored = stored.union(warehouse.table(WEATHER_DAILY).read())
+    stored_days = stored.where(on_dates(dates)).select(*CITY_DAY).distinct()
+    repeats = lookup(ingest.records, stored_days, CITY_DAY, "left_semi")
+    counts = repeats.groupBy("run_id").agg(*named(already_stored="count(*)"))
+    return preview(ingest).join(counts, "run_id", "left").fillna(0, ["already_stored"])
+
+
 @job
 def live_weather_ingest(
     spark: SparkSession,
@@ -180,22 +315,14 @@ def live_weather_ingest(
 
     Only ``locations`` is read from ``data_dir``. Raises ``RunFailed`` if nothing came of the run.
     """
-    run_id, started = time.time_ns() // 1000, local_now()
-    runs = spark.createDataFrame([(run_id, today, started, cities, days, dry_run)], INGEST_RUNS.ddl)
-    locations = read_table(spark, data_dir, LOCATIONS)
-    requests = plan_requests(runs, locations)
-    if dry_run:
-        tries = materialize(fetch_weather(requests, transport, policy, connections))
-        responses = tries.withColumn("response_id", F.monotonically_increasing_id())
-    else:
-        warehouse = warehouse or Warehouse.scratch(spark)
-        warehouse.table(INGEST_RUNS).append(runs)
-        responses = land_responses(requests, warehouse, transport, policy, connections)
-    ingest = prepare_ingest(runs, locations, responses)
-    result = preview(ingest) if dry_run else load(ingest, warehouse)
-    report = ingest.report.selectExpr("*", f"{FAILED} AS failed").first()
-    if report.unknown_cities:
-        logger.warning("Not configured, so not fetched: %s", report.unknown_cities)
-    if report.failed:
-        raise RunFailed(f"Run {report.run_id} ended with {report.outcome}")
+    started = (time.time_ns() // 1000, today, local_now(), cities, days, dry_run)
+    result, report = fetch_and_ingest(
+        spark.createDataFrame([started], INGEST_RUNS.ddl),
+        read_table(spark, data_dir, LOCATIONS),
+        partial(fetch_weather, transport=transport, policy=policy, connections=connections),
+        dry_run=dry_run,
+        warehouse=warehouse,
+    )
+    if failure := report.where(FAILED).first():
+        raise RunFailed(f"Run {failure.run_id} ended with {failure.outcome}")
     return result

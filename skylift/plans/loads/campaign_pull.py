@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,14 @@ from skylift.registry import job
 from skylift.schemas import CAMPAIGN_UPDATES, SOURCE, SYNC_STATUS
 from skylift.session import materialize
 from skylift.sources.ad_platforms import Connector, pull_results
-from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy, with_new_ids
+from skylift.sources.fetching import (
+    DEFAULT_RETRY,
+    REQUESTS_PER_WAVE,
+    RetryPolicy,
+    highest_id,
+    in_waves,
+    with_new_ids,
+)
 from skylift.sources.warehouse import Warehouse
 
 # The tools restate a day's figures for up to four weeks.
@@ -54,13 +62,18 @@ def land_pulls(
 ) -> DataFrame:
     """Add the results to ``campaign_updates`` and the checks to ``sync_status``; return the checks.
 
-    The checks go last, so a source never looks synced while its results are missing.
+    The results land in waves. The checks go last, so a source never looks synced while any of its
+    results are missing.
     """
     updates, checks = warehouse.table(CAMPAIGN_UPDATES), warehouse.table(SYNC_STATUS)
-    pulled = materialize(pull_results(requests, connector, policy, connections))
-    updates.append(with_new_ids(pulled.where("succeeded IS NULL"), "update_id", updates.read()))
-    states = materialize(sync_states(pulled, checks.read()))
-    return checks.append_and_read(with_new_ids(states, "status_id", checks.read()))
+    highest, waves = highest_id(updates.read(), "update_id"), []
+    for wave in in_waves(requests, [*SOURCE, "date"], REQUESTS_PER_WAVE):
+        waves.append(materialize(pull_results(wave, connector, policy, connections)))
+        results = with_new_ids(waves[-1].where("succeeded IS NULL"), "update_id", highest)
+        highest = max(highest, highest_id(updates.read_loads(updates.append(results)), "update_id"))
+    states = materialize(sync_states(reduce(DataFrame.union, waves), checks.read()))
+    numbered = with_new_ids(states, "status_id", highest_id(checks.read(), "status_id"))
+    return checks.read_loads(checks.append(numbered))
 
 
 @job

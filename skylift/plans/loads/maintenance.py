@@ -24,6 +24,8 @@ READING_QUARANTINE = TableSpec(
     "reading_quarantine", {**HOURLY_READINGS.fields, "problem": "string not null"}
 )
 
+COMPACTED_WEATHER = TableSpec("weather_daily_compacted", WEATHER_DAILY.fields, by_date=True)
+
 
 class KeyCheckFailed(RuntimeError):
     """A compacted table doesn't hold each key of its source exactly once."""
@@ -71,28 +73,33 @@ def backfill_from_readings(
     today: date = NEXT_MORNING.date(),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Merge the hourly archive into the weather table as scored days; return the dates written."""
+    """Merge the hourly archive into the weather table as scored days; return the rows written."""
     warehouse = warehouse or Warehouse.scratch(spark)
     readings = read_table(spark, data_dir, HOURLY_READINGS)
     locations = read_table(spark, data_dir, LOCATIONS)
-    table = warehouse.table(WEATHER_DAILY)
-    records = archive_records(readings, locations, today).select(*WEATHER_DAILY.columns)
-    unusable = unusable_readings(readings, locations)
-    dates, _ = run_together(
-        spark,
-        lambda: table.merge(materialize(records), CITY_DAY),
-        lambda: warehouse.table(READING_QUARANTINE).append_unseen(unusable, _DELIVERY),
+    table, quarantine = warehouse.table(WEATHER_DAILY), warehouse.table(READING_QUARANTINE)
+    unusable = unusable_readings(readings, locations).select(*READING_QUARANTINE.columns)
+
+    def merge() -> DataFrame:
+        records = archive_records(readings, locations, today).select(*WEATHER_DAILY.columns)
+        records = materialize(records)
+        stored = table.read(table.merge(records, CITY_DAY))
+        return lookup(stored, records.select(*CITY_DAY), CITY_DAY, "left_semi")
+
+    # Readings have no key, so whole rows are compared, and a repeated one counts each time.
+    written, _ = run_together(
+        spark, merge, lambda: quarantine.append(unusable.exceptAll(quarantine.read()))
     )
-    return table.read(dates)
+    return written
 
 
 @job
 def compact_daily_table(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Copy the appended weather table into a new one without repeats, and check its keys."""
+    """Write the weather table without repeats to ``weather_daily_compacted``; check its keys."""
     source = read_table(spark, data_dir, WEATHER_DAILY)
-    table = (warehouse or Warehouse.scratch(spark)).table(WEATHER_DAILY)
-    table.seed(current_weather(source))
+    table = (warehouse or Warehouse.scratch(spark)).table(COMPACTED_WEATHER)
+    table.replace(current_weather(source))
     verify_keys(source, table.read())
     return table.read()

@@ -12,16 +12,13 @@ from skylift.functions.dates import in_last_days
 from skylift.functions.numeric import exact_mean
 from skylift.operators.channels import MEASURE_SUMS, with_cost_per_conversion
 from skylift.operators.local_weather import with_weather
-from skylift.operators.versions import current_weather
 from skylift.plans.loads.campaign_loads import campaign_nightly_merge
 from skylift.plans.loads.maintenance import drop_repeats
-from skylift.plans.loads.weather_loads import screened_batch, upsert_daily_weather
+from skylift.plans.loads.weather_loads import upsert_daily_weather
 from skylift.plans.weather.reports import extreme_days, rain_contrast, score_trend, week_summary
 from skylift.registry import job
-from skylift.schemas import CAMPAIGN_MEASURES, CITY_DAY, SOURCE, WEATHER_DAILY
+from skylift.schemas import CAMPAIGN_MEASURES, SOURCE, WEATHER_DAILY
 from skylift.session import run_together
-from skylift.sources.payloads import read_staged
-from skylift.sources.tables import read_table
 from skylift.sources.warehouse import Warehouse
 
 
@@ -77,13 +74,8 @@ def refresh_and_publish_reports(
     Returns the weekly summary.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
+    upsert_daily_weather(spark, data_dir, warehouse=warehouse)
     table = warehouse.table(WEATHER_DAILY)
-    _, batch = run_together(
-        spark,
-        lambda: table.seed(current_weather(read_table(spark, data_dir, WEATHER_DAILY))),
-        lambda: screened_batch(read_staged(spark, data_dir), warehouse),
-    )
-    table.merge(batch, CITY_DAY)
     drop_repeats(table)
     weather = table.read()
     summary, *_ = run_together(

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skylift.functions import named
-from skylift.operators.joins import lookup
+from skylift.operators.joins import broadcast_if_few, lookup
 from skylift.operators.versions import latest_records
 from skylift.registry import job
 from skylift.schemas import CITY_DAY, STAGED_RECORDS, WEATHER_DAILY, TableSpec
@@ -17,14 +17,20 @@ from skylift.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# All records of the loads that were refused; ``problem`` is set on the offending ones.
-REFUSED_LOADS = TableSpec("refused_loads", {**STAGED_RECORDS.fields, "problem": "string"})
+# All records that were refused. ``problem`` is set on the offending ones. ``reason`` is
+# invalid_record if the record came with one of those, and refused_earlier if its load did before.
+REFUSED_LOADS = TableSpec(
+    "refused_loads", {**STAGED_RECORDS.fields, "problem": "string", "reason": "string not null"}
+)
 
+# One row for each start that found new records of a load.
 LOAD_REPORT = TableSpec(
     "load_report",
     {"load_id": "bigint not null", "records": "bigint not null", "accepted": "boolean not null"},
 )
 
+JUDGED_RECORDS = TableSpec("judged_records", STAGED_RECORDS.pick("record_id"))
+
 
 def screened_batch(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine the invalid records and return the latest valid one per city and day."""
@@ -37,27 +43,37 @@ def screened_batch(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return batch
 
 
-def append_whole_loads(staged: DataFrame, table: Table, warehouse: Warehouse) -> None:
-    """Append every new load whose records are all valid, and quarantine the other loads whole."""
-    report = warehouse.table(LOAD_REPORT)
-    staged = report.unseen(staged, ["load_id"])
+def judge_loads(staged: DataFrame, warehouse: Warehouse) -> dict[TableSpec, DataFrame]:
+    """What the records that the warehouse hasn't judged yet add to each of its tables.
+
+    The new records of a load are accepted together if all are valid and the load was never refused.
+    A late invalid record refuses those that come with it or after it, not the ones loaded before.
+    """
+    staged = warehouse.table(JUDGED_RECORDS).unseen_few(staged, "record_id")
     conformed = materialize(conform_records(staged).drop("payload"))
-    loads = materialize(
-        conformed.groupBy("load_id").agg(*named(records="count(*)", accepted="count(problem) = 0"))
-    )
-    refused = loads.where("NOT accepted").select("load_id")
-    offenders = conformed.where("problem IS NOT NULL").select("record_id", "problem")
-    refused_records = lookup(staged, refused, ["load_id"], "left_semi")
-    held_back = refused_records.join(offenders, "record_id", "left")
+    report = warehouse.table(LOAD_REPORT)
+    verdicts = conformed.selectExpr("load_id", "problem", "true AS is_new")
+    if report.has_files():
+        refusals = report.read().where("NOT accepted").selectExpr("load_id", "NULL", "false")
+        verdicts = verdicts.union(refusals)
+    reason = """CASE
+        WHEN count(problem) > 0 THEN 'invalid_record'
+        WHEN NOT bool_and(is_new) THEN 'refused_earlier' END"""
+    loads = verdicts.groupBy("load_id").agg(*named(records="count_if(is_new)", reason=reason))
+    loads = materialize(loads.where("records > 0").selectExpr("*", "reason IS NULL AS accepted"))
+
     tally = loads.selectExpr("coalesce(sum(IF(accepted, records, 0)), 0)", "count_if(NOT accepted)")
-    _, _, (rows_loaded, loads_refused) = run_together(
-        warehouse.spark,
-        lambda: table.append(lookup(conformed, refused, ["load_id"], "left_anti")),
-        lambda: warehouse.table(REFUSED_LOADS).append_unseen(held_back, ["record_id"]),
-        lambda: tally.first(),
-    )
-    report.append(loads)
-    logger.info("%s: %d rows loaded, %d loads refused", table.name, rows_loaded, loads_refused)
+    rows_loaded, loads_refused = tally.first()
+    logger.info("%d rows loaded, %d loads refused", rows_loaded, loads_refused)
+    additions = {WEATHER_DAILY: conformed, JUDGED_RECORDS: conformed, LOAD_REPORT: loads}
+    if loads_refused:
+        refused = loads.where("NOT accepted").select("load_id", "reason")
+        refused = broadcast_if_few(refused, loads_refused)
+        offenders = conformed.where("problem IS NOT NULL").select("record_id", "problem")
+        held_back = lookup(staged, refused, ["load_id"], "inner")
+        additions[REFUSED_LOADS] = held_back.join(offenders, "record_id", "left")
+        additions[WEATHER_DAILY] = lookup(conformed, refused, ["load_id"], "left_anti")
+    return additions
 
 
 def _table_and_batch(data_dir: str, warehouse: Warehouse) -> tuple[Table, DataFrame]:
@@ -79,10 +95,19 @@ def conform_daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_append_load(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Append the handed-over loads to the weather table, each all or nothing; return the table."""
+    """Append the handed-over loads to the weather table, each all or nothing; return the table.
+
+    Every record is judged once, however late it lands. Rows, refusals and the list of judged
+    records are committed together, so a stop neither loses nor doubles anything.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.adopt(data_dir, WEATHER_DAILY)
-    append_whole_loads(read_staged(spark, data_dir), table, warehouse)
+    table, additions = run_together(
+        spark,
+        lambda: warehouse.adopt(data_dir, WEATHER_DAILY),
+        lambda: judge_loads(read_staged(spark, data_dir), warehouse),
+    )
+    accepted = {table: additions.pop(WEATHER_DAILY)}
+    warehouse.commit(accepted | {warehouse.table(spec): rows for spec, rows in additions.items()})
     return table.read()
 
 

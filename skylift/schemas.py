@@ -8,7 +8,7 @@ from dataclasses import dataclass
 _REQUIRED = " not null"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table's name, its columns with their SQL types, and whether it is stored by ``date``."""
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skylift.session import ship_with_tasks
+from skylift.session import materialize, ship_with_tasks
 
 Record = dict[str, Any]
 
+REQUESTS_PER_WAVE = 200_000
+
 _ROWS_PER_BATCH = 256
 
 
@@ -69,9 +71,20 @@ def call_for_each(
     return requests.repartition(tasks, *key).mapInArrow(run, result_schema)
 
 
-def with_new_ids(rows: DataFrame, name: str, landed: DataFrame) -> DataFrame:
-    """Number rows above every id in ``landed``. Ids rise in the order that a task made its rows."""
-    (highest,) = landed.selectExpr(f"coalesce(max({name}), 0)").first()
+def in_waves(requests: DataFrame, key: list[str], per_wave: int) -> list[DataFrame]:
+    """Cut the requests into at least one wave, each of about ``per_wave`` or fewer."""
+    requests = materialize(requests)
+    waves = max(-(-requests.count() // per_wave), 1)
+    wave_of = f"pmod(xxhash64({', '.join(key)}), {waves})"
+    return [requests.where(f"{wave_of} = {wave}") for wave in range(waves)]
+
+
+def highest_id(landed: DataFrame, name: str) -> int:
+    return landed.selectExpr(f"coalesce(max({name}), 0)").first()[0]
+
+
+def with_new_ids(rows: DataFrame, name: str, highest: int) -> DataFrame:
+    """Number rows above ``highest``. Ids rise in the order that a task made its rows."""
     return rows.selectExpr("*", f"{highest + 1} + monotonically_increasing_id() AS {name}")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import copy
 import uuid
 from collections.abc import Iterator
 
@@ -20,12 +21,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        unqualified = self._new_path(path)
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unqualified)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self}/{name}")
+        inside = copy.copy(self)
+        inside._path = self._new_path(self._path, name)
+        return inside
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -40,29 +44,58 @@ class Folder:
         """Whether any entry matches a glob pattern."""
         return bool(self._files.globStatus((self / pattern)._path))
 
+    def entries(self, pattern: str) -> Iterator[str]:
+        """The entries that match a glob pattern, as paths relative to this folder."""
+        for match in self._files.globStatus((self / pattern)._path) or []:
+            yield "/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :])
+
     def touch(self) -> None:
         """Create an empty marker file at this path."""
         self._files.create(self._path).close()
 
+    def move_into(self, target: Folder, pattern: str, prefix: str) -> set[str]:
+        """Move the matching files to the same places under ``target``, prefixing their names.
+
+        Returns the subfolders that got files. After a stop, calling it again moves the rest.
+        """
+        subfolders = set()
+        for entry in self.entries(pattern):
+            subfolder, _, name = f"./{entry}".rpartition("/")
+            if subfolder not in subfolders:
+                self._files.mkdirs((target / subfolder)._path)
+                subfolders.add(subfolder)
+            moved = target / f"{subfolder}/{prefix}{name}"
+            if not self._files.rename((self / entry)._path, moved._path):
+                raise OSError(f"Couldn't move {self / entry} to {moved}")
+        return {subfolder.removeprefix("./") for subfolder in subfolders}
+
+    @contextlib.contextmanager
+    def temporary(self, name: str) -> Iterator[Folder]:
+        """Make a new subfolder, and remove it if the block succeeds. After a failure it stays."""
+        folder = self / name
+        if folder.exists():
+            raise FileExistsError(str(folder))
+        self._files.mkdirs(folder._path)
+        yield folder
+        # The marker goes first, so that a half-removed stage never passes for a complete one.
+        self._files.delete((folder / _COMPLETE)._path, False)
+        self._files.delete(folder._path, True)
+
     @contextlib.contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Write rows to a new subfolder and lend them out as read back from there.
+        """Write rows to a temporary subfolder and lend them out as read back from there.
 
-        That subfolder is removed again if the block succeeds. After a failure or a crash it stays,
-        and ``abandoned_stages`` finds it.
+        After a failure or a crash, ``abandoned_stages`` finds them.
         """
-        stage = self / f"{_STAGE_PREFIX}{uuid.uuid4().hex}"
-        rows.write.parquet(str(stage / "rows"))
-        (stage / _COMPLETE).touch()
-        yield self._spark.read.schema(rows.schema).parquet(str(stage / "rows"))
-        # The marker goes first, so that a half-removed stage never passes for a complete one.
-        self._files.delete((stage / _COMPLETE)._path, False)
-        self._files.delete(stage._path, True)
+        with self.temporary(f"{_STAGE_PREFIX}{uuid.uuid4().hex}") as stage:
+            rows.write.parquet(str(stage / "rows"))
+            (stage / _COMPLETE).touch()
+            yield self._spark.read.schema(rows.schema).parquet(str(stage / "rows"))
 
     def abandoned_stages(self) -> Iterator[DataFrame]:
         """The rows of complete stages that earlier runs left. Each is marked once dealt with."""
-        for match in self._files.globStatus((self / f"{_STAGE_PREFIX}*")._path) or []:
-            stage = self / match.getPath().getName()
+        for name in self.entries(f"{_STAGE_PREFIX}*"):
+            stage = self / name
             if (stage / _COMPLETE).exists() and not (stage / _RECOVERED).exists():
                 yield self._spark.read.parquet(str(stage / "rows"))
                 (stage / _RECOVERED).touch()

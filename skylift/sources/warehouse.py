@@ -5,11 +5,13 @@ Parquet has no transactions, so a table must have one writer at a time.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skylift.clock import local_now
 from skylift.functions import literal
 from skylift.functions.dates import on_dates
-from skylift.operators.joins import lookup
+from skylift.operators.joins import broadcast_if_few, lookup
 from skylift.operators.versions import replace_keys
 from skylift.schemas import TableSpec
-from skylift.session import shared_folder
+from skylift.session import materialize, run_together, shared_folder
 from skylift.sources.folders import Folder
 from skylift.sources.tables import read_table, table_path
 
@@ -29,6 +31,8 @@ logger = logging.getLogger(__name__)
 DEFAULT_DATABASE = "skylift"
 
 _TABLE_COMMENT = "Maintained by skylift"
+_LOAD_PREFIX = "load_"
+_UNNAMED = "unnamed"
 
 
 def dates_of(rows: DataFrame) -> list[date]:
@@ -44,6 +48,7 @@ class Table:
     """A warehouse table. Get one from ``Warehouse.table``, and a new one after a failed write."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
+        self.warehouse = warehouse
         self.spark = warehouse.spark
         self.spec = spec
         self.name = f"{warehouse.database}.{spec.name}"
@@ -51,7 +56,17 @@ class Table:
         # Stages and markers lie outside the table, out of reach of an overwrite.
         self.work = Folder(self.spark, f"{warehouse.location}/_work/{spec.name}")
 
-    def register(self) -> None:
+    def was_written(self) -> bool:
+        """Whether any job has written to the table. Asking this creates nothing."""
+        return self.has_files() or self.work.exists()
+
+    def open(self) -> Table:
+        """Create the table if it is missing, and bring it up to date."""
+        self._register()
+        self._recover()
+        return self
+
+    def _register(self) -> None:
         """Put the table in the catalog, or make sure that the one found there is safe to load."""
         if self.folder.is_file() or (self.spec.by_date and self.folder.holds("*.parquet")):
             raise ValueError(f"{self.folder} has another layout; load into a new warehouse")
@@ -66,8 +81,11 @@ class Table:
             # Without the option above, overwriting one date would drop all others.
             raise ValueError(f"{self.name} wasn't created by this library; choose another database")
 
-    def recover(self) -> None:
-        """Catch up with what other sessions wrote, and finish a rewrite that was cut short."""
+    def _recover(self) -> None:
+        """Catch up with what other sessions wrote, and finish a load that was cut short."""
+        for load_id in self.work.entries(f"{_LOAD_PREFIX}*"):
+            if self.warehouse.is_committed(load_id):
+                self.take_in(load_id)
         if self.folder.exists():
             if self.spec.by_date:
                 self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
@@ -79,30 +97,46 @@ class Table:
         rows = self.spark.table(self.name).selectExpr(*self.spec.columns)
         return rows if dates is None else rows.where(on_dates(dates))
 
+    def read_loads(self, *load_ids: str) -> DataFrame:
+        """The rows that some loads added, until their dates are rewritten. Reads no other file."""
+        rows = self.spark.table(self.name)
+        load_of_file = "substring_index(_metadata.file_name, '-', 1)"
+        chosen = rows.where(f"{load_of_file} IN ({', '.join(map(_quoted, load_ids))})")
+        return chosen.selectExpr(*self.spec.columns)
+
     def has_files(self) -> bool:
         return self.folder.holds("[!_.]*")
 
-    def unseen(self, rows: DataFrame, key: Sequence[str], among: str = "true") -> DataFrame:
-        """The rows whose key isn't in the table, or not ``among`` a chosen part of it."""
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key isn't in the table."""
         if not self.has_files():
             return rows
-        return lookup(rows, self.read().where(among).select(*key), key, "left_anti")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows and keep all earlier ones, even where a key now repeats."""
-        self._insert(self._packed(rows), overwrite=False)
+        return lookup(rows, self.read().select(*key), key, "left_anti")
 
-    def append_and_read(self, rows: DataFrame) -> DataFrame:
-        """Append, and return the added rows as read back from the files that hold them."""
+    def unseen_few(self, rows: DataFrame, *key: str) -> DataFrame:
+        """``unseen`` for wide rows of which few are new: only keys are shuffled to find them."""
         if not self.has_files():
-            self.append(rows)
-            return self.read()
-        earlier = set(self.read().inputFiles())
-        self.append(rows)
-        added = {path.rsplit("/", 1)[1] for path in set(self.read().inputFiles()) - earlier}
-        names = ", ".join(map(_quoted, sorted(added))) or "NULL"
-        new_rows = self.spark.table(self.name).where(f"_metadata.file_name IN ({names})")
-        return new_rows.selectExpr(*self.spec.columns)
+            return rows
+        keys = materialize(self.unseen(rows.select(*key).distinct(), key))
+        return lookup(rows, broadcast_if_few(keys, keys.count()), key, "left_semi")
+
+    def append(self, rows: DataFrame) -> str:
+        """Add all the rows or none, and keep all earlier ones. Returns the load's id."""
+        return self.warehouse.commit({self: rows})
+
+    def stage(self, rows: DataFrame, stage: Folder) -> None:
+        """Write a load's rows in the table's layout, but not yet into the table."""
+        by_date = ["date"] if self.spec.by_date else []
+        self._packed(rows).write.partitionBy(*by_date).parquet(str(stage / "rows"))
+
+    def take_in(self, load_id: str) -> None:
+        """Move the staged files of a committed load into the table. Their names tell the load."""
+        files = "date=*/*.parquet" if self.spec.by_date else "*.parquet"
+        folders = (self.work / load_id / "rows").move_into(self.folder, files, f"{load_id}-")
+        if folders and self.spec.by_date:
+            dates = (f"PARTITION (date = '{name.removeprefix('date=')}')" for name in folders)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(dates)}")
+        self.spark.catalog.refreshTable(self.name)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key isn't there yet, so that a rerun adds nothing."""
@@ -116,29 +150,42 @@ class Table:
         prepared = self._packed(rows) if self.spec.by_date else self._checked(rows)
         self._insert(prepared, overwrite=True)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table, also the dates that the rows don't cover."""
+        by_date = ["date"] if self.spec.by_date else []
+        writer = self._packed(rows).write.option("partitionOverwriteMode", "static")
+        writer.parquet(str(self.folder), "overwrite", by_date)
+        self._recover()
+
     def seed(self, rows: DataFrame) -> None:
-        """Give a new table its first rows. A table that was filled before is left as it is."""
-        started, finished = self.work / "seed_started", self.work / "seed_finished"
-        if self.has_files() and (finished.exists() or not started.exists()):
-            return
-        started.touch()
-        self.overwrite(rows)
-        finished.touch()
-
-    def merge(self, batch: DataFrame, key: Sequence[str]) -> list[date]:
-        """Replace the stored rows of the batch's keys, and return the only dates that this touches.
-
-        The key includes ``date``. The batch is read several times, so materialize it first.
+        """Add the table's history, once ever. Rows that other jobs have loaded before all stay."""
+        self.warehouse.commit_once(f"history_of_{self.spec.name}", {self: rows})
+
+    def merge(self, batch: DataFrame, key: Sequence[str]) -> list[date] | None:
+        """Replace the stored rows of the batch's keys.
+
+        In a table stored by date the key includes ``date``, and only the batch's dates are touched
+        and returned. The batch is read several times, so materialize it first.
         """
         self._finish_rewrites()
-        dates = dates_of(batch)
-        if dates and self.has_files():
+        dates = dates_of(batch) if self.spec.by_date else None
+        if dates == []:
+            return dates
+        if self.has_files():
             self.rewrite(replace_keys(self.read(dates), batch, key))
-        elif dates:
+        else:
             self.overwrite(batch)
-        logger.info("%s: merged a batch into %d dates", self.name, len(dates))
+        logger.info("%s: merged a batch into %s dates", self.name, len(dates) if dates else "all")
         return dates
 
+    def clear(self, dates: Sequence[date]) -> None:
+        """Empty some dates, which an overwrite can't do, as it sees only dates that have rows."""
+        nothing = ", ".join(["NULL"] * (len(self.spec.columns) - 1))
+        for day in dates:
+            partition = f"{self.name} PARTITION (date = '{day.isoformat()}')"
+            self.spark.sql(f"INSERT OVERWRITE {partition} SELECT {nothing} WHERE false")
+        self.spark.catalog.refreshTable(self.name)
+
     def rewrite(self, rows: DataFrame) -> None:
         """Overwrite with rows that are computed from this table itself.
 
@@ -189,6 +236,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = str(Folder(spark, location))
+        self._load_log = Folder(spark, f"{self.location}/_work/committed_loads")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.location)}")
         # Tables are addressed by name, so a namesake elsewhere would silently take the writes.
         registered = str(Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri)))
@@ -203,17 +251,47 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it if missing."""
-        table = Table(self, spec)
-        table.register()
-        table.recover()
-        return table
+        return Table(self, spec).open()
 
     def adopt(self, data_dir: str, spec: TableSpec) -> Table:
         """Open a table that starts out as a copy of its namesake in ``data_dir``."""
         table = self.table(spec)
-        table.seed(read_table(self.spark, data_dir, spec))
+        if str(Folder(self.spark, data_dir)) != self.location:
+            table.seed(read_table(self.spark, data_dir, spec))
         return table
 
+    def commit(self, appends: Mapping[Table, DataFrame]) -> str:
+        """Append to several tables, all or nothing, and return the load's id.
+
+        The rows are written beside their tables, one marker file commits the load, and its files
+        are moved in. If that is cut short, whoever opens one of the tables next moves the rest.
+        """
+        return self._commit(appends, _UNNAMED)
+
+    def commit_once(self, name: str, appends: Mapping[Table, DataFrame]) -> None:
+        """Commit a load unless one of this name, which must suit a file, was ever committed."""
+        if not self._load_log.holds(f"{name}/*"):
+            self._commit(appends, name)
+
+    def is_committed(self, load_id: str) -> bool:
+        return self._marker(load_id).exists()
+
+    def _marker(self, load_id: str) -> Folder:
+        return self._load_log / "/".join(load_id.removeprefix(_LOAD_PREFIX).rsplit("_", 1))
+
+    def _commit(self, appends: Mapping[Table, DataFrame], name: str) -> str:
+        load_id = f"{_LOAD_PREFIX}{name}_{uuid.uuid4().hex}"
+        with contextlib.ExitStack() as stages:
+            writes = [
+                partial(table.stage, rows, stages.enter_context(table.work.temporary(load_id)))
+                for table, rows in appends.items()
+            ]
+            run_together(self.spark, *writes)
+            self._marker(load_id).touch()
+            for table in appends:
+                table.take_in(load_id)
+        return load_id
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report table with the given rows and return it as read back."""
         table = self.table(TableSpec(name, dict(rows.dtypes)))

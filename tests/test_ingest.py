@@ -8,21 +8,22 @@ from unittest import mock
 
 import pytest
 
-from skylift.plans.ingest.fetch import live_weather_fetch, request_plan
+from skylift.plans.ingest.fetch import land_responses, live_weather_fetch, request_plan
 from skylift.plans.ingest.hourly import response_validation
-from skylift.plans.ingest.outcomes import judge_fetches, load_audit
+from skylift.plans.ingest.outcomes import judge_fetches, load_audit, run_skipped_cities
 from skylift.plans.ingest.weather_job import (
     RUN_REPORT,
     RunFailed,
     live_weather_ingest,
+    pending_load_preview,
     weather_ingest_append,
 )
 from skylift.schemas import INGEST_RUNS, LOCATIONS, WEATHER_DAILY, WEATHER_RESPONSES
 from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy
 from skylift.sources.responses import RESPONSE_QUARANTINE
-from skylift.sources.weather_service import PARAMETERS, https_get, try_request
+from skylift.sources.weather_service import PARAMETERS, fetch_weather, https_get, try_request
 from tests.support.compare import values
-from tests.support.tables import DAY, ago, body, land, location, response, run
+from tests.support.tables import DAY, ago, body, land, location, response, run, weather
 
 NO_PAUSES = RetryPolicy(backoff_seconds=0)
 REQUEST = {"run_id": 1, "run_date": DAY, "city": "Arden", **dict.fromkeys(PARAMETERS, "a,b")}
@@ -73,6 +74,52 @@ def test_a_load_quarantines_reports_and_takes_each_run_once(spark, landed, wareh
     assert warehouse.table(WEATHER_DAILY).read().count() == 3
 
 
+def test_late_responses_are_loaded_and_revise_the_report(spark, data_dir, warehouse):
+    land(data_dir, LOCATIONS, [location("Arden"), location("Brook", 1)])
+    land(data_dir, INGEST_RUNS, [run(1)])
+    late = [response(1), response(2, city="Brook"), response(3, city="Brook", body="{")]
+    for landing, new_cities in (([response(1)], ["Arden"]), (late, ["Brook"]), ([], [])):
+        land(data_dir, WEATHER_RESPONSES, landing)
+        loaded = weather_ingest_append(spark, data_dir, warehouse=warehouse)
+        assert values(loaded, "city") == new_cities
+    assert values(warehouse.table(RESPONSE_QUARANTINE).read(), "response_id") == [3]
+    assert values(warehouse.table(RUN_REPORT).read(), "skipped", "records") == [(0, 2)]
+
+
+def test_a_preview_shows_just_what_is_pending_and_leaves_it_so(spark, landed, warehouse):
+    def pending():
+        preview = pending_load_preview(spark, landed, warehouse=warehouse).orderBy("position")
+        return values(preview, "date", "total_records", "already_stored")
+
+    land(landed, WEATHER_DAILY, [weather("Arden", ago(6))] * 2 + [weather("arden")])
+    assert pending() == [(ago(6), 2, 1), (DAY, 2, 1)]
+    assert not [table for table in spark.catalog.listTables(warehouse.database) if table.namespace]
+    assert weather_ingest_append(spark, landed, warehouse=warehouse).count() == 2
+    land(landed, WEATHER_RESPONSES, [response(9)])
+    assert pending() == [(DAY, 1, 1)]
+
+
+def test_skipped_cities_get_the_reason_of_their_last_response(spark, data_dir):
+    land(data_dir, LOCATIONS, [location(city) for city in "ABCDE"])
+    land(data_dir, INGEST_RUNS, [run(1, cities="A,A,B,C,D,E,Nowhere")])
+    responses = [
+        response(1, city="A"),
+        response(2, city="A", http_status=503),
+        response(3, city="B", http_status=None),
+        response(4, city="B", http_status=429),
+        response(5, city="C", body=body([f"{ago(7)}T23:00"])),
+        response(6, city="D", body=body(temperature_2m=[None])),
+    ]
+    land(data_dir, WEATHER_RESPONSES, responses * 2)
+    skipped = run_skipped_cities(spark, data_dir).orderBy("city")
+    assert values(skipped, "city", "reason", "tries", "response_id", "http_status") == [
+        ("B", "http_error", 2, 4, 429),
+        ("C", "out_of_range", 1, 5, 200),
+        ("D", "no_temperature", 1, 6, 200),
+        ("E", "no_response", 0, None, None),
+    ]
+
+
 def test_a_dry_run_previews_in_configured_order_and_writes_nothing(spark, landed, warehouse):
     preview = weather_ingest_append(spark, landed, dry_run=True, warehouse=warehouse)
     assert values(preview.orderBy("position"), "city", "date", "total_records") == [
@@ -146,6 +193,21 @@ def test_a_live_fetch_lands_every_try_of_the_new_runs(spark, landed, warehouse,
     assert len(set(values(warehouse.table(WEATHER_RESPONSES).read(), "response_id"))) == 9
 
 
+def test_responses_land_in_waves_with_ids_of_their_own(spark, landed, warehouse, transport):
+    requests = request_plan(spark, landed).selectExpr("*", "end_date AS run_date")
+    service = mock.Mock(side_effect=lambda wave: fetch_weather(wave, transport, NO_PAUSES, 2))
+    ids = values(land_responses(requests, warehouse, service, per_wave=3), "response_id")
+    assert (service.call_count, len(ids), len(set(ids))) == (2, 8, 8)
+
+
+def test_a_live_run_names_missing_cities_and_shows_a_sample(spark, landed, transport, caplog):
+    caplog.set_level("INFO", "skylift")
+    options = {"today": DAY, "transport": transport, "policy": NO_PAUSES, "connections": 2}
+    live_weather_ingest(spark, landed, cities="Arden,Brook,Nowhere", **options)
+    for line in ("asked for 'Nowhere'", "skipped 'Brook': no_reply", "1 records", "Sample record"):
+        assert line in caplog.text
+
+
 @pytest.mark.parametrize("dry_run", [False, True])
 def test_a_live_run_succeeds_with_one_city_and_fails_with_none(spark, landed, transport, dry_run):
     options = {"today": DAY, "dry_run": dry_run, "transport": transport, "policy": NO_PAUSES}

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
+from skylift.plans.ingest.weather_job import RUN_REPORT
 from skylift.plans.loads import campaign_pull, maintenance, nightly, weather_loads
 from skylift.registry import all_jobs
 from skylift.schemas import (
     CAMPAIGN_UPDATES,
     HOURLY_READINGS,
+    INGEST_RUNS,
     LOCATIONS,
     STAGED_RECORDS,
     SYNC_STATUS,
     WEATHER_DAILY,
+    WEATHER_RESPONSES,
 )
+from skylift.sources.ad_platforms import pull_request
 from skylift.sources.fetching import RetryPolicy
 from skylift.sources.payloads import RECORD_QUARANTINE
 from skylift.sources.warehouse import Table
@@ -25,11 +30,14 @@ from tests.support.stops import Stopped, stopping
 from tests.support.tables import (
     DAY,
     NIGHT,
+    ago,
     check,
     frame,
     land,
     location,
     reading,
+    response,
+    run,
     staged,
     update,
     weather,
@@ -39,27 +47,98 @@ REPORTS = ["weekly_weather_summary", "best_worst_days", "rainy_day_impact", "rol
 
 
 @pytest.mark.parametrize(
-    ("name", "stop_at_overwrite"),
+    ("name", "step", "call"),
     [
-        ("overwrite_date_range", 2),
-        ("upsert_daily_weather", 2),
-        ("campaign_nightly_merge", 2),
-        ("backfill_from_readings", 1),
-        ("compact_daily_table", 1),
-        ("nightly_dashboard_refresh", 4),
-        ("refresh_and_publish_reports", 4),
+        ("overwrite_date_range", "overwrite", 1),
+        ("upsert_daily_weather", "overwrite", 1),
+        ("campaign_nightly_merge", "overwrite", 1),
+        ("backfill_from_readings", "overwrite", 1),
+        ("compact_daily_table", "replace", 1),
+        ("nightly_dashboard_refresh", "overwrite", 2),
+        ("refresh_and_publish_reports", "overwrite", 4),
+        ("validated_append_load", "stage", 3),
+        ("validated_append_load", "take_in", 2),
     ],
 )
 def test_a_restart_after_a_stop_gives_the_same_result(
-    spark, awkward_dir, warehouse, name, stop_at_overwrite
+    spark, awkward_dir, warehouse, name, step, call
 ):
     job = all_jobs()[name]
-    stop = stopping(Table, "overwrite", call=stop_at_overwrite, afterwards=True)
-    with stop, pytest.raises(Stopped):
+    with stopping(Table, step, call=call, afterwards=True), pytest.raises(Stopped):
         job(spark, awkward_dir, warehouse=warehouse)
     assert_matches_sql(job(spark, awkward_dir, warehouse=warehouse), name, awkward_dir)
 
 
+@pytest.mark.parametrize(("step", "call"), [("stage", 2), ("take_in", 2)])
+def test_a_restarted_ingest_stores_each_record_once(spark, awkward_dir, warehouse, step, call):
+    job = all_jobs()["weather_ingest_append"]
+    with stopping(Table, step, call=call, afterwards=True), pytest.raises(Stopped):
+        job(spark, awkward_dir, warehouse=warehouse)
+    job(spark, awkward_dir, warehouse=warehouse)
+    stored = warehouse.table(WEATHER_DAILY).read()
+    assert_matches_sql(stored, "weather_ingest_append", awkward_dir)
+    assert sum(values(warehouse.table(RUN_REPORT).read(), "records")) == stored.count()
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_no_order_of_the_jobs_loses_a_stored_key(spark, data_dir, warehouse, step):
+    land(data_dir, LOCATIONS, [location("Arden"), location("Brook", 1)])
+    land(data_dir, WEATHER_DAILY, [weather("Old"), weather("Old", ago(5))])
+    land(data_dir, INGEST_RUNS, [run()])
+    land(data_dir, WEATHER_RESPONSES, [response()])
+    land(data_dir, HOURLY_READINGS, [reading(city="Brook")])
+    land(data_dir, STAGED_RECORDS, [staged(1, weather("Cove"))])
+    names = [
+        "weather_ingest_append",
+        "backfill_from_readings",
+        "upsert_daily_weather",
+        "nightly_dashboard_refresh",
+    ]
+    for name in names[::step]:
+        result = all_jobs()[name](spark, data_dir, warehouse=warehouse)
+        if name == "backfill_from_readings":
+            assert values(result, "city") == ["Brook"]
+    cities = values(warehouse.table(WEATHER_DAILY).read(), "city")
+    assert sorted(cities) == ["Arden", "Brook", "Cove", "Old", "Old"]
+
+
+def test_late_records_of_a_load_are_appended_or_refused_with_a_reason(spark, data_dir, warehouse):
+    deliveries = [
+        [staged(1, weather("Arden")), staged(2, None, load_id=2)],
+        [staged(3, weather("Brook")), staged(4, weather("Cove"), load_id=2)],
+        [staged(5, weather("Dale")), staged(6, weather(lat="north"))],
+    ]
+    for records in deliveries:
+        land(data_dir, STAGED_RECORDS, records)
+        table = weather_loads.validated_append_load(spark, data_dir, warehouse=warehouse)
+    assert sorted(values(table, "city")) == ["Arden", "Brook"]
+    refused = warehouse.table(weather_loads.REFUSED_LOADS).read().orderBy("record_id")
+    assert values(refused, "record_id", "problem", "reason") == [
+        (2, "not_json", "invalid_record"),
+        (4, None, "refused_earlier"),
+        (5, None, "invalid_record"),
+        (6, "lat", "invalid_record"),
+    ]
+
+
+def test_compaction_starts_from_its_source_on_a_used_warehouse(spark, data_dir, warehouse):
+    appended = warehouse.table(WEATHER_DAILY)
+    appended.append(frame(spark, WEATHER_DAILY, [weather("Brook")] * 2))
+    for score, loaded_on in ((1.0, ago(1)), (9.0, DAY)):
+        land(data_dir, WEATHER_DAILY, [weather(score=score, pipeline_run_date=loaded_on)])
+        compacted = maintenance.compact_daily_table(spark, data_dir, warehouse=warehouse)
+        assert values(compacted, "weather_marketing_score") == [score]
+    assert appended.read().count() == 2
+
+
+def test_an_absurd_record_does_not_block_the_reports(spark, data_dir, warehouse):
+    absurd = weather("Brook", temp_mean_c=1e20, temp_max_c=1e300)
+    land(data_dir, STAGED_RECORDS, [staged(1, weather()), staged(2, absurd)])
+    summary = nightly.refresh_and_publish_reports(spark, data_dir, warehouse=warehouse)
+    means = dict(values(summary, "city", "avg_temp_c"))
+    assert means == {"Arden": 23, "Brook": pytest.approx(1e20)}
+
+
 def test_a_load_with_one_bad_record_is_refused_whole(spark, data_dir, warehouse, caplog):
     caplog.set_level("INFO", "skylift")
     land(data_dir, WEATHER_DAILY, [weather()])
@@ -102,11 +181,11 @@ def test_reports_are_published_without_repeats_and_replaced(spark, data_dir, war
 
 def test_backfill_quarantines_what_it_cannot_place(spark, data_dir, warehouse):
     land(data_dir, LOCATIONS, [location()])
-    land(data_dir, HOURLY_READINGS, [reading(), reading(None), reading(city="arden")])
-    for _ in range(2):
+    for late in ([reading(), reading(None), reading(city="arden")], [reading("soon")], []):
+        land(data_dir, HOURLY_READINGS, late)
         assert maintenance.backfill_from_readings(spark, data_dir, warehouse=warehouse).count() == 1
     quarantine = warehouse.table(maintenance.READING_QUARANTINE).read()
-    assert sorted(values(quarantine, "problem")) == ["no_date", "unknown_city"]
+    assert sorted(values(quarantine, "problem")) == ["no_date", "no_date", "unknown_city"]
 
 
 @pytest.mark.parametrize(
@@ -153,3 +232,22 @@ def test_a_broken_source_is_recorded_and_does_not_stop_the_others(spark, data_di
     assert len({1, 2, email.status_id, search.status_id}) == 4
     updates = warehouse.table(CAMPAIGN_UPDATES).read()
     assert values(updates, "campaign_id", "date", "spend") == [(7, DAY, Decimal("1.50"))]
+
+
+# Answers made up for the test: a web page in place of JSON, and records of the wrong shape.
+@pytest.mark.parametrize(
+    "answer",
+    [
+        "<html>",
+        "[7]",
+        '[{"clicks": 3}]',
+        '[{"campaign_id": 7, "clicks": "many"}]',
+        '[{"campaign_id": 7, "clicks": 1.5}]',
+        '[{"campaign_id": 100000000000000000000}]',
+    ],
+)
+def test_an_unusable_answer_is_that_sources_failure(answer):
+    request = {"brand": "Acme", "channel": "search", "date": DAY}
+    (outcome,) = pull_request(request, lambda *_: json.loads(answer), RetryPolicy())
+    assert outcome["succeeded"] is False
+    assert outcome["detail"]

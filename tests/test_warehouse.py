@@ -40,10 +40,10 @@ def local_path(folder: Folder) -> Path:
 
 
 def test_append_keeps_earlier_rows_and_reads_back_only_the_new(table, rows):
-    added = table.append_and_read(rows(STORED[1], weather("Cove", ago(9), 4)))
+    added = table.read_loads(table.append(rows(STORED[1], weather("Cove", ago(9), 4))))
     assert sorted(values(added, "weather_marketing_score")) == [2, 4]
     assert scores(table) == [1, 2, 2, 3, 3, 4]
-    assert table.append_and_read(rows()).isEmpty()
+    assert table.read_loads(table.append(rows())).isEmpty()
 
 
 def test_a_null_in_a_required_column_refuses_the_whole_write(table, rows):
@@ -88,13 +88,45 @@ def test_a_stopped_merge_never_undoes_a_later_one(warehouse, table, rows):
 
 def test_a_table_is_seeded_once_unless_that_was_cut_short(warehouse, rows):
     table = warehouse.table(WEATHER_DAILY)
-    with stopping(Table, "overwrite", afterwards=True), pytest.raises(Stopped):
+    with stopping(Table, "stage", afterwards=True), pytest.raises(Stopped):
         table.seed(rows(STORED[1]))
     table.seed(rows(*STORED))
     table.seed(rows(weather("Cove")))
     assert scores(table) == [1, 2, 3, 3]
 
 
+def test_history_joins_rows_that_were_loaded_before_it(warehouse, rows):
+    table = warehouse.table(WEATHER_DAILY)
+    table.append(rows(weather("Cove", DAY, 4)))
+    table.seed(rows(*STORED))
+    assert scores(table) == [1, 2, 3, 3, 4]
+
+
+def test_a_warehouse_never_adopts_its_own_rows(warehouse, rows):
+    warehouse.table(WEATHER_DAILY).append(rows(*STORED))
+    assert scores(warehouse.adopt(warehouse.location, WEATHER_DAILY)) == [1, 2, 3, 3]
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "call", "loaded"),
+    [(Folder, "touch", 1, False), (Table, "take_in", 1, True), (Table, "take_in", 2, True)],
+)
+def test_a_commit_reaches_all_its_tables_or_none(spark, warehouse, rows, owner, step, call, loaded):
+    campaigns = frame(spark, CAMPAIGN_DAILY, [campaign()])
+    specs = {WEATHER_DAILY: rows(weather()), CAMPAIGN_DAILY: campaigns}
+    appends = {warehouse.table(spec): added for spec, added in specs.items()}
+    with stopping(owner, step, call=call), pytest.raises(Stopped):
+        warehouse.commit(appends)
+    assert [warehouse.table(spec).read().count() for spec in [*specs] * 2] == [loaded] * 4
+
+
+def test_dates_can_be_emptied_and_a_table_replaced_whole(table, rows):
+    table.clear([DAY])
+    assert scores(table) == [1]
+    table.replace(rows(weather("Cove", ago(9), 4)))
+    assert scores(table) == [4]
+
+
 def test_a_warehouse_folder_serves_a_new_catalog_and_as_a_data_folder(spark, warehouse, table):
     reopened = Warehouse(spark, warehouse.location, f"{warehouse.database}_again")
     assert scores(reopened.table(WEATHER_DAILY)) == [1, 2, 3, 3]

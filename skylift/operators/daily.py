@@ -45,6 +45,12 @@ def day_totals(readings: DataFrame, key: Sequence[str], **more: str) -> DataFram
     return totals.select("*", *named(date=evaluated_once(iso_date("_day")))).drop("_day")
 
 
+def combined_totals(totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Day totals from several partial ones, exactly as if all their readings had come together."""
+    combine = {name: EXTREMES.get(name, "sum").partition("(")[0] for name in (*EXTREMES, *SUMS)}
+    return totals.groupBy(*key).agg(*named(**{n: f"{how}({n})" for n, how in combine.items()}))
+
+
 def with_measures(totals: DataFrame) -> DataFrame:
     """The totals that have a date, with rounded means and rain. Only rain is 0 when unmeasured."""
     return totals.where("date IS NOT NULL").select(

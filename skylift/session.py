@@ -29,11 +29,6 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Saves sorting the large side of a join once the other side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streaming state lies on the executors' disks instead of their heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylift.defaults import LAST_FEED_DAY
 from skylift.functions import named
-from skylift.operators.channels import MEASURE_SUMS, focus_channels
+from skylift.functions.dates import on_dates
+from skylift.operators.channels import MEASURE_SUMS, daily_totals, focus_channels
 from skylift.operators.joins import lookup
 from skylift.operators.versions import latest_records, latest_updates, replace_keys
 from skylift.registry import job
@@ -47,6 +48,13 @@ FOCUS_CALLOUTS = TableSpec(
     {**CAMPAIGN_DAILY.pick(*SOURCE, "conversions"), "baseline": "double", "deviation": "double"},
 )
 
+# Each channel's daily sums with the pulls laid over the stored table.
+FOCUS_TOTALS = TableSpec(
+    "live_focus_signal_totals",
+    CHANNEL_TOTALS.pick(*SOURCE, "date", *CAMPAIGN_MEASURES),
+    by_date=True,
+)
+
 CAMPAIGN_WEATHER = TableSpec(
     "live_campaign_weather",
     {**CAMPAIGN_DAILY.fields, **{name: WEATHER_DAILY.types[name] for name in _MATCHED_WEATHER}},
@@ -81,7 +89,7 @@ def stream_channel_totals(
     totals = warehouse.table(CHANNEL_TOTALS)
     history = warehouse.table(_update_history(CHANNEL_TOTALS))
 
-    def revise(updates: DataFrame) -> None:
+    def revise(updates: DataFrame, _: str) -> None:
         winners = latest_updates(history.read(remember(history, latest_updates(updates))))
         by_day = winners.groupBy(*SOURCE, "date")
         totals.overwrite(by_day.agg(*named(campaigns="count(*)", **MEASURE_SUMS)))
@@ -102,19 +110,23 @@ def stream_focus_signal(
 ) -> DataFrame:
     """Keep ``live_focus_signal`` current: each brand's callout, with the pulls laid over the table.
 
-    Only the five weeks that a callout looks at are read, however long the history is.
+    The stored table is summed by channel and day at the first start. A batch sums only its own
+    dates anew, and the callouts are drawn from five weeks of these sums, not from campaign rows.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    callouts = warehouse.table(FOCUS_CALLOUTS)
+    callouts, totals = warehouse.table(FOCUS_CALLOUTS), warehouse.table(FOCUS_TOTALS)
     history = warehouse.table(_update_history(FOCUS_CALLOUTS))
     stored = read_table(spark, data_dir, CAMPAIGN_DAILY)
+    totals.seed(daily_totals(stored))
 
     def refresh() -> None:
-        campaigns = replace_keys(stored, latest_updates(history.read()), CAMPAIGN_DAY)
-        callouts.overwrite(focus_channels(campaigns, as_of))
+        callouts.overwrite(focus_channels(totals.read(), as_of))
 
-    def revise(updates: DataFrame) -> None:
-        history.append(latest_updates(updates))
+    def revise(updates: DataFrame, _: str) -> None:
+        dates = remember(history, latest_updates(updates))
+        winners = latest_updates(history.read(dates))
+        campaigns = replace_keys(stored.where(on_dates(dates)), winners, CAMPAIGN_DAY)
+        totals.overwrite(daily_totals(campaigns))
         refresh()
 
     feed = read_feed(spark, data_dir, CAMPAIGN_UPDATES, files_per_batch)
@@ -148,7 +160,7 @@ def stream_campaign_weather(
         records = valid_records(conformed).select(*RECORD_HISTORY.columns)
         return remember(record_history, latest_records(records))
 
-    def revise(batch: DataFrame) -> None:
+    def revise(batch: DataFrame, _: str) -> None:
         updates = batch.where("update_id IS NOT NULL").select(*CAMPAIGN_UPDATES.columns)
         staged = batch.where("record_id IS NOT NULL").select(*STAGED_RECORDS.columns)
         update_dates, record_dates = run_together(

@@ -13,7 +13,7 @@ from skylift.schemas import SOURCE, SYNC_STATUS, WEATHER_RESPONSES, TableSpec
 from skylift.session import materialize
 from skylift.sources.responses import FIRST_ERROR_STATUS
 from skylift.sources.tables import read_feed
-from skylift.sources.warehouse import Table, Warehouse
+from skylift.sources.warehouse import Table, Warehouse, dates_of
 from skylift.streaming.runner import process_landed, remember
 
 HEALTH_WINDOW = "30 minutes"
@@ -50,6 +50,7 @@ CHECK_HISTORY = TableSpec(
     "connection_outages_checks", {**SYNC_STATUS.fields, "date": "date not null"}, by_date=True
 )
 
+# Stored by the date on which an outage started.
 OUTAGES = TableSpec(
     "connection_outages",
     {
@@ -59,7 +60,9 @@ OUTAGES = TableSpec(
         "ended_at": "timestamp_ntz",
         "failed_checks": "bigint not null",
         "detail": "string",
+        "date": "date not null",
     },
+    by_date=True,
 )
 
 
@@ -91,21 +94,22 @@ def find_outages(checks: DataFrame) -> DataFrame:
             "next_mark.value AS ended_at",
             "failed_checks",
             "first.detail",
+            "date(first.checked_at) AS date",
         )
     )
 
 
-def revise_outages(known: DataFrame, new_checks: DataFrame, history: Table) -> DataFrame:
-    """The ``known`` outages, brought up to date with checks that are already in the history.
+def revise_outages(outages: Table, new_checks: DataFrame, history: Table) -> None:
+    """Bring the outages up to date with checks that are already in the history.
 
     An outage that ended before its source's earliest new check is settled. The source's checks are
-    looked at again only from that new check on, or from the start of an unsettled outage.
+    looked at again only from that new check on, or from the start of an unsettled outage. Only
+    the dates on which such an outage started, or now starts, are written.
     """
     news = new_checks.groupBy(*SOURCE).agg(*named(since="min(struct(checked_at, status_id))"))
-    judged = lookup(known, news, SOURCE).select(
-        "*", *named(settled="since IS NULL OR coalesce(ended_at < since.checked_at, false)")
-    )
-    reopened = judged.where("NOT settled").select(
+    touched = lookup(outages.read(), news, SOURCE, "inner")
+    unsettled = materialize(touched.where("coalesce(ended_at >= since.checked_at, true)"))
+    reopened = unsettled.select(
         *SOURCE, *named(since="struct(started_at AS checked_at, first_status_id AS status_id)")
     )
     candidates = news.unionByName(reopened)
@@ -113,8 +117,13 @@ def revise_outages(known: DataFrame, new_checks: DataFrame, history: Table) -> D
     (first_day,) = starts.selectExpr("date(min(since.checked_at))").first()
     recent = history.read().where(f"date >= {literal(first_day)}" if first_day else "false")
     affected = lookup(recent, starts, SOURCE, "inner")
-    revised = find_outages(affected.where("struct(checked_at, status_id) >= since"))
-    return revised.unionByName(judged.where("settled").select(*OUTAGES.columns))
+    revised = materialize(find_outages(affected.where("struct(checked_at, status_id) >= since")))
+
+    dates = dates_of(revised.select("date").union(unsettled.select("date")))
+    settled = outages.read(dates).join(unsettled, "first_status_id", "left_anti")
+    rows = materialize(revised.unionByName(settled))
+    outages.rewrite(rows)
+    outages.clear(sorted(set(dates) - set(dates_of(rows))))
 
 
 @job
@@ -129,7 +138,7 @@ def stream_fetch_health(
     warehouse = warehouse or Warehouse.scratch(spark)
     health, history = warehouse.table(FETCH_HEALTH), warehouse.table(TRY_HISTORY)
 
-    def revise(tries: DataFrame) -> None:
+    def revise(tries: DataFrame, _: str) -> None:
         health.overwrite(health_windows(history.read(remember(history, tries.distinct()))))
 
     responses = read_feed(spark, data_dir, WEATHER_RESPONSES, files_per_batch)
@@ -154,14 +163,14 @@ def stream_connection_outages(
     warehouse = warehouse or Warehouse.scratch(spark)
     outages, history = warehouse.table(OUTAGES), warehouse.table(CHECK_HISTORY)
 
-    def revise(checks: DataFrame) -> None:
+    def revise(checks: DataFrame, _: str) -> None:
         is_first_batch = not history.has_files()
         history.append(checks.selectExpr("*", "date(checked_at) AS date"))
         if is_first_batch:
             outages.overwrite(find_outages(checks))
         else:
-            outages.rewrite(revise_outages(outages.read(), checks, history))
+            revise_outages(outages, checks, history)
 
     feed = read_feed(spark, data_dir, SYNC_STATUS, files_per_batch)
     process_landed(feed, warehouse, "stream_connection_outages", revise)
-    return outages.read()
+    return outages.read().drop("date")

@@ -13,13 +13,13 @@ from skylift.sources.warehouse import Table, Warehouse, dates_of
 
 
 def process_landed(
-    feed: DataFrame, warehouse: Warehouse, name: str, process: Callable[[DataFrame], object]
+    feed: DataFrame, warehouse: Warehouse, name: str, process: Callable[[DataFrame, str], object]
 ) -> int:
     """Pass every batch that the stream ``name`` hasn't finished yet to ``process``; count them.
 
-    A batch that was cut short comes again, so ``process`` must be safe to repeat. It gets the
-    batch in the warehouse's session, whose view of the tables is current and in which adaptive
-    execution is on, rather than in the stream's private copy of that session.
+    A batch that was cut short comes again under the same name, so ``process`` must be safe to
+    repeat. It gets the rows in the warehouse's session, whose view of the tables is current and in
+    which adaptive execution is on, rather than in the stream's private copy of that session.
     """
     spark, view = warehouse.spark, f"{name}_{uuid.uuid4().hex}"
     finished = []
@@ -27,7 +27,7 @@ def process_landed(
     def hand_over(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceGlobalTempView(view)
         try:
-            process(spark.table(f"global_temp.{view}"))
+            process(spark.table(f"global_temp.{view}"), f"{name}_{batch_id}")
         finally:
             spark.catalog.dropGlobalTempView(view)
         finished.append(batch_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylift.functions import named
-from skylift.operators.daily import day_totals, scored_days
+from skylift.operators.daily import EXTREMES, SUMS, combined_totals, day_totals, scored_days
 from skylift.operators.joins import lookup
 from skylift.operators.versions import keep_latest
 from skylift.registry import job
@@ -47,6 +47,13 @@ LIVE_WEATHER = TableSpec(
     by_date=True,
 )
 
+# Each batch's own totals for each city and day that it has readings for.
+PARTIAL_TOTALS = TableSpec(
+    "live_daily_weather_totals",
+    {**WEATHER_DAILY.pick(*CITY_DAY), **dict.fromkeys([*EXTREMES, *SUMS], "double")},
+    by_date=True,
+)
+
 
 def newest_records(days: DataFrame, locations: DataFrame) -> DataFrame:
     """One scored record per configured city and day, from the newest response that has it."""
@@ -84,7 +91,7 @@ def incremental_weather_refresh(
     versions = warehouse.table(MERGED_VERSIONS)
     locations = read_table(spark, data_dir, LOCATIONS)
 
-    def merge(responses: DataFrame) -> None:
+    def merge(responses: DataFrame, _: str) -> None:
         keep = ["run_id", "run_date", "city", "fetched_at", "body"]
         days = materialize(response_days(spread(responses, "response_id"), keep))
         records = _not_outdated(materialize(newest_records(days, locations)), versions)
@@ -110,15 +117,19 @@ def stream_daily_weather(
 ) -> DataFrame:
     """Keep ``live_daily_weather`` current from hourly readings; a late reading revises its day.
 
-    Here a repeated row must count again, so the day totals live in the stream's own state, which
-    Spark updates exactly once. It holds one small row per city and day.
+    A repeated row must count again here, so each batch's totals are committed exactly once, under
+    the batch's name. Only the dates that it touches are summed anew. The stream itself keeps no
+    state, and no reading is ever too late.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table(LIVE_WEATHER)
+    table, partial_totals = warehouse.table(LIVE_WEATHER), warehouse.table(PARTIAL_TOTALS)
 
-    def merge(changed_days: DataFrame) -> None:
-        table.merge(materialize(scored_days(changed_days).select(*LIVE_WEATHER.columns)), CITY_DAY)
+    def revise(readings: DataFrame, batch_name: str) -> None:
+        totals = materialize(day_totals(readings, ["city"]).where("date IS NOT NULL"))
+        warehouse.commit_once(batch_name, {partial_totals: totals})
+        touched = partial_totals.read(dates_of(totals))
+        table.overwrite(scored_days(combined_totals(touched, CITY_DAY)))
 
-    totals = day_totals(read_feed(spark, data_dir, HOURLY_READINGS, files_per_batch), ["city"])
-    process_landed(totals, warehouse, "stream_daily_weather", merge)
+    feed = read_feed(spark, data_dir, HOURLY_READINGS, files_per_batch)
+    process_landed(feed, warehouse, "stream_daily_weather", revise)
     return table.read()

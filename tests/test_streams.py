@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,12 +13,26 @@ from skylift import schemas
 from skylift.registry import all_jobs
 from skylift.sources.responses import RESPONSE_QUARANTINE
 from skylift.sources.warehouse import Table
+from skylift.streaming.campaign_streams import stream_focus_signal
 from skylift.streaming.health_streams import stream_connection_outages, stream_fetch_health
 from skylift.streaming.weather_streams import incremental_weather_refresh
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_matches_sql, values
 from tests.support.stops import stopping
-from tests.support.tables import INPUT_TABLES, NIGHT, body, check, land, location, response
+from tests.support.tables import (
+    DAY,
+    INPUT_TABLES,
+    NIGHT,
+    ago,
+    body,
+    campaign,
+    check,
+    land,
+    location,
+    reading,
+    response,
+    update,
+)
 
 FEEDS = {
     "incremental_weather_refresh": [schemas.WEATHER_RESPONSES],
@@ -86,3 +101,39 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, data_dir, warehous
     long_ago = recent - timedelta(days=400).total_seconds()
     os.utime(land(data_dir, schemas.WEATHER_RESPONSES, [response(2)]), (long_ago, long_ago))
     assert values(stream_fetch_health(spark, data_dir, warehouse=warehouse), "tries") == [2]
+
+
+@pytest.mark.parametrize(
+    ("name", "early", "late"),
+    [
+        ("stream_daily_weather", [reading(f"{ago(9)}T12:00"), reading()], reading()),
+        ("stream_focus_signal", [update(1, day=ago(9)), update(2)], update(3, 1)),
+        (
+            "stream_connection_outages",
+            [check(1, -240, False), check(2, -230), check(3, -24, False)],
+            check(4, -23, False),
+        ),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_date(spark, data_dir, warehouse, name, early, late):
+    def files_after(rows) -> set[Path]:
+        land(data_dir, FEEDS[name][0], rows)
+        all_jobs()[name](spark, data_dir, warehouse=warehouse)
+        return set(folder.glob("*.parquet/date=*/*.parquet"))
+
+    folder = Path(warehouse.location.removeprefix("file:"))
+    changed = files_after(early) ^ files_after([late])
+    assert {path.parent.name for path in changed} == {f"date={DAY}"}
+    assert not list(folder.glob("_checkpoints/*/state"))
+
+
+def test_callouts_are_revised_from_daily_sums_and_not_from_old_rows(spark, data_dir, warehouse):
+    def deviations():
+        callouts = stream_focus_signal(spark, data_dir, as_of=DAY, warehouse=warehouse)
+        return values(callouts, "deviation")
+
+    old_rows = land(data_dir, schemas.CAMPAIGN_DAILY, [campaign(day=ago(7), conversions=10)])
+    assert deviations() == []
+    old_rows.write_bytes(land(data_dir, schemas.CAMPAIGN_DAILY, []).read_bytes())
+    land(data_dir, schemas.CAMPAIGN_UPDATES, [update(1, conversions=15)])
+    assert deviations() == [0.5]

@@ -1,15 +1,7 @@
-WITH periods AS (
-    SELECT request_id, brand,
-        CASE range_tab
-            WHEN 'custom' THEN custom_start WHEN '30d' THEN viewed_on - 29 ELSE viewed_on - 6
-        END AS period_start,
-        CASE range_tab WHEN 'custom' THEN custom_end ELSE viewed_on END AS period_end
-    FROM dashboard_requests
-)
 SELECT *, {{cost_per_conversion}} AS cost_per_conversion
 FROM (
     SELECT request_id, channel, brand, period_start, period_end, {{measure_sums}}
-    FROM periods JOIN campaign_daily USING (brand)
+    FROM ({{requested_periods}}) JOIN campaign_daily USING (brand)
     WHERE date BETWEEN period_start AND period_end
     GROUP BY ALL
 )

@@ -16,22 +16,57 @@ from skylift.sources.tables import read_table
 FRESH_FOR = timedelta(hours=24)
 STATUSES = ["fresh", "stale", "disconnected", "unknown"]
 
+# A request has only its day. It is taken to be made at this hour.
+VIEWING_HOUR = NEXT_MORNING.hour
+
+_CHECK_SUMMARY = {
+    "last_synced_at": "max(last_synced_at)",
+    "latest": "max(struct(checked_at, status_id, connected))",
+}
+
+
+def _status(now: str) -> str:
+    """Expression: a source's status at a time, from the summary of its checks until then."""
+    fresh_since = f"{now} - INTERVAL {FRESH_FOR.total_seconds():.0f} SECONDS"
+    return f"""CASE
+        WHEN latest IS NULL THEN 'unknown' WHEN NOT latest.connected THEN 'disconnected'
+        WHEN last_synced_at >= {fresh_since} THEN 'fresh' ELSE 'stale' END"""
+
 
 def with_sync_state(sources: DataFrame, checks: DataFrame, now: datetime) -> DataFrame:
     """Add ``last_synced_at`` and a ``status``: unknown, disconnected, stale or fresh.
 
     Sources that have checks but no row gain one, so that a silent source stays visible.
     """
-    states = checks.groupBy(*SOURCE).agg(
-        *named(
-            last_synced_at="max(last_synced_at)",
-            connected="max(struct(checked_at, status_id, connected)).connected",
+    states = checks.groupBy(*SOURCE).agg(*named(**_CHECK_SUMMARY))
+    joined = sources.join(states, SOURCE, "full")
+    return joined.select("*", *named(status=_status(literal(now)))).drop("latest")
+
+
+def states_when_viewed(views: DataFrame, checks: DataFrame) -> DataFrame:
+    """Each source's ``last_synced_at`` and ``status`` on every day its brand was ``viewed_on``.
+
+    Only the checks made by then count, and a source without any has no row. Checks and views are
+    reduced to one timeline per source, with a row per day, along which the checks accumulate.
+    """
+    hour = f"INTERVAL {VIEWING_HOUR} HOURS"
+    first_seen = f"date(checked_at - {hour} - INTERVAL 1 MICROSECOND) + 1"
+    checked = checks.groupBy(*SOURCE, *named(viewed_on=first_seen)).agg(*named(**_CHECK_SUMMARY))
+    days = views.selectExpr("brand", "viewed_on", "true AS is_view").distinct()
+    viewed = days.join(checks.select(*SOURCE).distinct(), "brand")
+    so_far = "OVER (PARTITION BY brand, channel ORDER BY viewed_on)"
+    summary = {name: f"max({name}) {so_far}" for name in _CHECK_SUMMARY}
+    return (
+        checked.unionByName(viewed, allowMissingColumns=True)
+        .select(*viewed.columns, *named(**summary))
+        .where("is_view AND latest IS NOT NULL")
+        .select(
+            *SOURCE,
+            "viewed_on",
+            "last_synced_at",
+            *named(status=_status(f"CAST(viewed_on AS TIMESTAMP_NTZ) + {hour}")),
         )
     )
-    status = f"""CASE
-        WHEN connected IS NULL THEN 'unknown' WHEN NOT connected THEN 'disconnected'
-        WHEN last_synced_at >= {literal(now - FRESH_FOR)} THEN 'fresh' ELSE 'stale' END"""
-    return sources.join(states, SOURCE, "full").select("*", *named(status=status)).drop("connected")
 
 
 def source_freshness(campaigns: DataFrame, checks: DataFrame, now: datetime) -> DataFrame:

@@ -23,10 +23,12 @@ from skylift.sources.tables import read_table
 SHORT_TAB_DAYS = 7
 LONG_TAB_DAYS = 30
 
+PERIOD = ["brand", "period_start", "period_end"]
+
 # Daily totals have one row per source and date, so the calendar bounds this window.
 _BY_DATE = "PARTITION BY brand, channel ORDER BY date"
 
-# Every request of a brand looks here, so the place is salted: it spans this many made-up days.
+# Every period of a brand looks here, so the place is salted: it spans this many made-up days.
 _END_OF_TIME = "DATE '+10000-01-01'"
 _SALTS = 16
 
@@ -63,6 +65,7 @@ def with_period(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id",
         "brand",
+        "viewed_on",
         *named(
             period_start=f"IF(range_tab = 'custom', custom_start, viewed_on - {tab_days} + 1)",
             period_end="IF(range_tab = 'custom', custom_end, viewed_on)",
@@ -70,8 +73,8 @@ def with_period(requests: DataFrame) -> DataFrame:
     ).where("period_start <= period_end")
 
 
-def period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One row per request and channel that has results in the request's period.
+def distinct_period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """One row per distinct brand and period, and channel that has results in that period.
 
     A running total holds from its date until the channel's next one and is listed under each of
     those days. A channel's last total holds for ever and is listed under the end of time. Each of
@@ -79,11 +82,13 @@ def period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
     """
     first, last = periods.selectExpr("min(period_start)", "max(period_end)").first()
     asked_for = f"date BETWEEN {literal(first)} AND {literal(last)}" if first else "false"
+    periods = periods.select(*PERIOD).distinct()
+    brands = periods.select("brand").distinct()
     after_all_dates = f"sequence({_END_OF_TIME}, {_END_OF_TIME} + {_SALTS - 1})"
     held_on = f"IF(next_date IS NULL, {after_all_dates}, sequence(date, next_date - 1))"
-    looked_up_on = f"array(edge, {_END_OF_TIME} + pmod(hash(request_id), {_SALTS}))"
+    looked_up_on = f"array(edge, {_END_OF_TIME} + pmod(hash(period_start, period_end), {_SALTS}))"
     running = (
-        daily_totals(campaigns.where(asked_for))
+        lookup(daily_totals(campaigns.where(asked_for)), brands, ["brand"], "left_semi")
         .select(
             *SOURCE,
             "date",
@@ -102,14 +107,20 @@ def period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
     return (
         lookup(edges, running, ["brand", "listed_on"], "inner")
         .where("date <= edge")
-        .groupBy("request_id", "channel", "brand", "period_start", "period_end")
+        .groupBy(*PERIOD, "channel")
         .agg(*named(**totals, active_days=_rise_between_edges("days")))
         .where("active_days > 0")
         .drop("active_days")
-        .transform(with_cost_per_conversion)
     )
 
 
+def period_totals(periods: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """One row per request and channel with results in its period. Equal requests share the work."""
+    answers = lookup(periods, distinct_period_totals(periods, campaigns), PERIOD, "inner")
+    totals = answers.select("request_id", "channel", *PERIOD, *CAMPAIGN_MEASURES)
+    return with_cost_per_conversion(totals)
+
+
 def trailing_totals(campaigns: DataFrame, as_of: date) -> DataFrame:
     """The totals of both tabs for every end date whose last 30 days hold any of a channel's rows.
 

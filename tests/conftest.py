@@ -2,15 +2,17 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from skylift.registry import all_jobs
 from skylift.session import build_session
 from skylift.sources.warehouse import Warehouse
 from tests.support.awkward import write_awkward_tables
+from tests.support.compare import sorted_values
 from tests.support.plans import LIKE_LARGE_DATA, settings
 from tests.support.tables import INPUT_TABLES, land
 
@@ -21,6 +23,12 @@ def _with_empty_tables(folder: Path) -> str:
     return str(folder)
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -63,6 +71,19 @@ def data_dir(tmp_path: Path) -> str:
     return _with_empty_tables(tmp_path / "data")
 
 
+@pytest.fixture
+def worked(spark: SparkSession, data_dir: str) -> Callable[..., list[tuple]]:
+    """Runs a job on the given rows of each table, and returns some or all columns of its result."""
+
+    def run(job: str, columns: str = "*", **tables: list[dict]) -> list[tuple]:
+        specs = {table.name: table for table in INPUT_TABLES}
+        for name, rows in tables.items():
+            land(data_dir, specs[name], rows)
+        return sorted_values(all_jobs()[job](spark, data_dir).select(*columns.split()))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return _with_empty_tables(tmp_path_factory.mktemp("empty"))
@@ -70,12 +91,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -34,6 +34,15 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
+def sorted_values(rows: DataFrame) -> list[tuple]:
+    """All rows as tuples in ascending order, nulls last, with doubles rounded to nine places."""
+    rounded = [
+        tuple(round(value, 9) if isinstance(value, float) else value for value in row.values())
+        for row in records(rows)
+    ]
+    return sorted(rounded, key=lambda row: [(value is None, value) for value in row])
+
+
 def _sorted(rows: Iterable[dict], columns: Sequence[str]) -> list[dict]:
     def place(value: object) -> tuple:
         return value is None, round(value, 7) if isinstance(value, float) else value

@@ -92,3 +92,105 @@ def test_the_home_screen_and_the_callout_are_published_as_views(spark, data_dir,
     assert screen.schema["cost_per_conversion"].metadata["derived"] is True
     callouts = spark.table(f"{warehouse.database}.focus_signal")
     assert values(callouts, "brand", "direction") == [("Acme", "over")]
+
+
+def request(request_id: int, day: date = DAY, tab: str | None = None, **given: object) -> dict:
+    return {"request_id": request_id, "brand": "Acme", "viewed_on": day, "range_tab": tab, **given}
+
+
+def test_a_change_of_exactly_one_percent_is_flat(worked):
+    rows = [
+        campaign(day=ago(6), spend="101", impressions=1011, clicks=5, conversions=None),
+        campaign(day=ago(7), clicks=0),
+        campaign(day=ago(14)),
+    ]
+    assert worked("week_over_week_trend", "metric change_pct trend", campaign_daily=rows) == [
+        ("clicks", None, None),
+        ("conversions", None, None),
+        ("cost_per_conversion", None, None),
+        ("impressions", 1.1, "up"),
+        ("spend", 1, "flat"),
+    ]
+
+
+def test_the_backtest_measures_the_next_week_against_the_same_baseline(worked):
+    rows = [*weeks("search", 15, 20, 20, 10), *weeks("search", None, 5, 10, brand="Bolt")]
+    columns = "brand weeks_ago deviation next_deviation persisted"
+    assert worked("focus_signal_backtest", columns, campaign_daily=rows) == [
+        ("Acme", 1, round(1 / 3, 9), 0, False),
+        ("Acme", 2, 1, 1, True),
+        ("Bolt", 1, -0.5, None, None),
+    ]
+
+
+def test_the_cost_callout_averages_weekly_costs_and_ignores_unpaid_channels(worked):
+    rows = [*weeks("search", 5, 10, 0, 20, None, 5, 1), *weeks("social", 5, 10, 20)]
+    rows += weeks("email", 1, 1000, spend=None)
+    assert worked("cost_focus_signal", campaign_daily=rows) == [
+        ("Acme", "search", 20, 7.5, round(5 / 3, 9), True)
+    ]
+
+
+def test_trailing_totals_turn_null_and_then_end(worked):
+    rows = [campaign(day=ago(40), conversions=1), campaign(day=ago(34), conversions=2)]
+    columns = "as_of conversions_7d conversions_30d"
+    totals = worked("trailing_period_totals", columns, campaign_daily=rows)
+    assert len(totals) == 36
+    assert [totals[40 - n] for n in (40, 34, 33, 27, 11, 10, 5)] == [
+        (ago(40), 1, 1),
+        (ago(34), 3, 3),
+        (ago(33), 2, 3),
+        (ago(27), None, 3),
+        (ago(11), None, 3),
+        (ago(10), None, 2),
+        (ago(5), None, 2),
+    ]
+
+
+def test_the_brand_list_counts_channels_by_status(worked):
+    checks = [check(1, -17), check(2, -17.01, channel="social")]
+    checks += [check(3, 0, False, channel="email"), check(4, brand="Bolt")]
+    tables = {"sync_status": checks, "campaign_daily": [campaign("video")]}
+    counts = (f"{status}_channels" for status in ("fresh", "stale", "disconnected", "unknown"))
+    columns = " ".join(["brand", *counts, "needs_warning"])
+    assert worked("brand_switcher", columns, **tables) == [
+        ("Acme", 1, 1, 1, 1, True),
+        ("Bolt", 1, 0, 0, 0, False),
+    ]
+
+
+def test_the_funnel_shows_that_a_callout_came_with_flat_spend(worked):
+    rows = [campaign(spend="99", clicks=None, conversions=30), *weeks("search", None, 10, 20)[1:]]
+    columns = "spend_change_pct spend_trend clicks_change_pct conversions_change_pct"
+    assert worked("focus_funnel_context", columns, campaign_daily=rows) == [(-1, "flat", None, 100)]
+
+
+def test_a_screen_keeps_broken_channels_and_knows_only_the_checks_made_by_then(worked):
+    tables = {
+        "dashboard_requests": [
+            request(1, ago(-1), "30d"),
+            request(2, DAY, "custom", custom_start=ago(1), custom_end=ago(1)),
+            request(3, DAY, "custom", custom_start=DAY, custom_end=ago(1)),
+        ],
+        "campaign_daily": [campaign(day=ago(1), conversions=15), campaign(day=ago(8))],
+        "sync_status": [check(1, -900, False, channel="email"), check(2, 7), check(3, 7.01, False)],
+    }
+    columns = "request_id channel conversions change_pct status"
+    assert worked("dashboard_period_view", columns, **tables) == [
+        (1, "email", None, None, "disconnected"),
+        (1, "search", 25, 50, "fresh"),
+        (2, "email", None, None, "disconnected"),
+        (2, "search", 15, 50, "unknown"),
+    ]
+
+
+def test_each_view_counts_under_its_worst_warning(worked):
+    asked = [(7, None), (5, "30d"), (4, "custom"), (4, "30D"), (0, "7d"), (-1, "7d")]
+    tables = {
+        "dashboard_requests": [request(n, ago(days), tab) for n, (days, tab) in enumerate(asked)],
+        "sync_status": [*[check(1, -6 * 24)] * 2, check(2, -24, False, channel="email")],
+    }
+    assert worked("dashboard_usage_report", **tables) == [
+        ("Acme", 0, 4, 3, 2, 1, 1, 0, 1, 2),
+        ("Acme", 1, 1, 1, 1, 0, 0, 1, 0, 0),
+    ]

@@ -31,16 +31,22 @@ COUNTS = "counts"
 _MAIL_SCHEMA = "target int, sender int, topic string, items int, keys binary, values binary"
 _ROW_BYTES = 100
 _SMALLEST_CHUNK_BYTES = 1 << 20
+_MOST_CHUNKS_PER_TASK = 32
+_TASKS_PER_CORE = 6
 
 ChunkFunction = Callable[[int, pa.Table, pa.Table | None], pa.Table]
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Documents dealt evenly into ``count`` chunks. There are as many buckets as chunks."""
+    """Documents dealt evenly into ``count`` chunks. There are as many buckets as chunks.
+
+    Each of the ``tasks`` works through its chunks, or its buckets, one at a time.
+    """
 
     rows: DataFrame
     count: int
+    tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Chunks:
@@ -50,7 +56,8 @@ class Chunks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(size // chunk_bytes + 1, min(size // _SMALLEST_CHUNK_BYTES, cores))
         chunk = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
-        return cls(texts.withColumn("target", chunk).repartitionById(count, "target"), count)
+        tasks = min(count, max(count // _MOST_CHUNKS_PER_TASK + 1, _TASKS_PER_CORE * cores))
+        return cls(texts.withColumn("target", chunk).repartitionById(tasks, "target"), count, tasks)
 
     def map(self, function: ChunkFunction, schema: str, mail: DataFrame | None = None) -> DataFrame:
         """Call ``function`` with each chunk's number, its documents sorted by id, and its mail."""
@@ -65,7 +72,7 @@ class Chunks:
         chunks = self.rows.groupBy("target")
         if mail is None:
             return chunks.applyInArrow(without_mail, schema)
-        delivered = mail.repartitionById(self.count, "target").groupBy("target")
+        delivered = mail.repartitionById(self.tasks, "target").groupBy("target")
         return chunks.cogroup(delivered).applyInArrow(with_mail, schema)
 
     def exchange(
@@ -89,7 +96,7 @@ class Chunks:
                 }
             )
 
-        questions = self.map(ask, _MAIL_SCHEMA, mail).repartitionById(self.count, "target")
+        questions = self.map(ask, _MAIL_SCHEMA, mail).repartitionById(self.tasks, "target")
         return questions.groupBy("target").applyInArrow(reply, _MAIL_SCHEMA)
 
 

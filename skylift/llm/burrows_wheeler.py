@@ -15,7 +15,7 @@ from skylift.llm.arrays import ranges, run_offsets, starts_run
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of the suffixes in sorted order. The last symbol must occur nowhere else.
 
-    This is prefix doubling, except that a round packs as many ranks into one key as fit.
+    This is prefix doubling, except that a pass packs as many ranks into one key as fit.
     """
     size, ranks, depth = len(symbols), symbols.astype(np.uint64), 1
     while True:

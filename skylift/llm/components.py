@@ -34,10 +34,10 @@ def _contract(batches: Batches) -> Batches:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for each node that isn't a root.
 
-    ``links`` has two columns of non-null ids. Rounds alternate two steps, after Kiveris et al.,
+    ``links`` has two columns of non-null ids. Two steps alternate, after Kiveris et al.,
     "Connected components in MapReduce and beyond" (2014): tasks contract their links to stars, and
-    every node moves on to its root's root. Links are dealt out by their lower end in the star, of
-    which each task yields one per node, so the centre of a large star never makes a task large.
+    every node moves on to its root's root. Links are dealt out by their leaf, which has one link
+    per task at most, so the centre of a large star never makes a task large.
     """
     links = materialize(links.toDF("node", "root"))
     tasks = links.count() // links_per_task + 1

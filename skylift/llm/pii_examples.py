@@ -70,8 +70,8 @@ def _entities(prose: Prose) -> dict[str, str]:
     }
 
 
-def generated_examples(prose: Prose, rounds: int) -> Iterator[Annotated]:
-    """Short texts with their spans; per round, one of each kind and some with harmless numbers."""
+def generated_examples(prose: Prose, each: int) -> Iterator[Annotated]:
+    """Short texts with their spans: ``each`` of every kind, and more with harmless numbers."""
 
     def around(*leads: str) -> tuple[str, str]:
         before = " ".join(filter(None, [prose.phrase(4), prose.pick("", prose.pick(*leads))]))
@@ -79,7 +79,7 @@ def generated_examples(prose: Prose, rounds: int) -> Iterator[Annotated]:
         after = f"{closing}{prose.pick('', '', '.', ',')} {prose.phrase(3)}"
         return f"{before} {opening}".lstrip(), after
 
-    for _ in range(rounds):
+    for _ in range(each):
         entities = _entities(prose)
         for kind, value in entities.items():
             before, after = around(*_LEADS[kind])

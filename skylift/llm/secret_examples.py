@@ -81,8 +81,8 @@ def _in_address(prose: Prose) -> tuple[str, str]:
     return prose.random.choice(sides)
 
 
-def generated_findings(prose: Prose, rounds: int) -> Iterator[tuple[str, str, str, str, int]]:
-    """Rows of family, text before, value, text after and label; every family once per round."""
+def generated_findings(prose: Prose, each: int) -> Iterator[tuple[str, str, str, str, int]]:
+    """Rows of family, text before, value, text after and label; ``each`` of every family."""
     choose = prose.random.choice
 
     def row(family: str, value: str, sides: tuple[str, str], label: int) -> tuple:
@@ -91,7 +91,7 @@ def generated_findings(prose: Prose, rounds: int) -> Iterator[tuple[str, str, st
     def named(*names: str) -> tuple[str, str]:
         return _in_setting(prose, prose.pick(*names))
 
-    for _ in range(rounds):
+    for _ in range(each):
         for family, value in _secrets(prose).items():
             header = "Authorization: Bearer ", "\n"
             places = [named(*_SECRET_NAMES), named(prose.word()), _in_prose(prose), header]

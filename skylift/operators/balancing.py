@@ -2,10 +2,10 @@
 
 The fit is ``clicks * city factor * day factor``. Given the day factors, each city's factor follows
 from its own total, which leaves a convex problem in one short vector per brand: the logarithms of
-its day factors. Newton's method solves that in a handful of rounds, where alternately scaling
+its day factors. Newton's method solves that in a handful of passes, where alternately scaling
 cities and days can take hundreds.
 
-Every brand takes the same path. Its cities lie in blocks of bounded size; a round reduces each
+Every brand takes the same path. Its cities lie in blocks of bounded size; a pass reduces each
 block to the loss, slope and curvature at the brand's vector, and adds these up by brand. The
 calendar bounds everything that belongs to a brand as a whole.
 """
@@ -31,7 +31,7 @@ RELATIVE_TOLERANCE = 0.005
 ABSOLUTE_TOLERANCE = 0.25
 
 CELLS_PER_BLOCK = 100_000
-MOST_ROUNDS = 100
+MOST_PASSES = 100
 
 # No step changes the logarithm of a day factor by more than this.
 _LONGEST_STEP = 10.0
@@ -47,7 +47,7 @@ _TERMS = "loss double, expected array<double>, coupling array<double>"
 
 
 class FitStalled(RuntimeError):
-    """Some brands' totals still aren't met after the greatest number of rounds."""
+    """Some brands' totals still aren't met after the greatest number of passes."""
 
 
 def _vector(row: pa.RecordBatch, name: str) -> np.ndarray:
@@ -138,32 +138,32 @@ def _first_states(cells: DataFrame) -> DataFrame:
     )
 
 
-def _day_logs(cells: DataFrame, cells_per_block: int, most_rounds: int) -> DataFrame:
-    """The logarithm of each day factor that isn't 0. A finished brand takes no further round."""
+def _day_logs(cells: DataFrame, cells_per_block: int, most_passes: int) -> DataFrame:
+    """The logarithm of each day factor that isn't 0. A finished brand takes no further pass."""
     blocks, active = run_together(
         cells.sparkSession,
         lambda: materialize(_blocks(cells, cells_per_block)),
         lambda: materialize(_first_states(cells)),
     )
     finished = []
-    for _ in range(most_rounds):
+    for _ in range(most_passes):
         joined = lookup(blocks, active, ["brand"], "inner").select(*active.columns, "cells")
         terms = joined.mapInArrow(_reduce_blocks, f"{_STATE}, {_TERMS}")
         states = materialize(terms.groupBy("brand").applyInArrow(_advance, _STATE))
         finished.append(states.where("done"))
         active = states.where("NOT done")
         if not active.count():
-            logger.info("All brands were fitted in %d rounds", len(finished))
+            logger.info("All brands were fitted in %d passes", len(finished))
             fitted = functools.reduce(DataFrame.union, finished)
             days = fitted.selectExpr("brand", "inline(arrays_zip(days, accepted, step))")
             return days.selectExpr(
                 "brand", "date_from_unix_date(days) AS date", "accepted + step AS log"
             )
-    raise FitStalled(f"The fit of {active.first().brand!r} stalled after {most_rounds} rounds")
+    raise FitStalled(f"The fit of {active.first().brand!r} stalled after {most_passes} passes")
 
 
 def with_expected_conversions(
-    cells: DataFrame, cells_per_block: int = CELLS_PER_BLOCK, most_rounds: int = MOST_ROUNDS
+    cells: DataFrame, cells_per_block: int = CELLS_PER_BLOCK, most_passes: int = MOST_PASSES
 ) -> DataFrame:
     """Add ``expected_conversions`` to one row per brand, city and date with clicks and conversions.
 
@@ -173,7 +173,7 @@ def with_expected_conversions(
     market = "OVER (PARTITION BY brand, city)"
     expected = f"sum(conversions) {market} * try_divide(weight, sum(weight) {market})"
     return (
-        lookup(cells, _day_logs(cells, cells_per_block, most_rounds), ["brand", "date"])
+        lookup(cells, _day_logs(cells, cells_per_block, most_passes), ["brand", "date"])
         .select("*", *named(weight=f"clicks * exp(log - max(log) {market})"))
         .select(*cells.columns, *named(expected_conversions=f"coalesce({expected}, 0D)"))
     )

@@ -93,13 +93,13 @@ def chain_of_markets(spark):
     return market_days(frame(spark, CAMPAIGN_DAILY, chain), ["brand"])
 
 
-def test_markets_that_barely_overlap_converge_in_a_few_rounds(chain_of_markets):
-    assert_balanced(with_expected_conversions(chain_of_markets, most_rounds=15).toPandas())
+def test_markets_that_barely_overlap_converge_in_a_few_passes(chain_of_markets):
+    assert_balanced(with_expected_conversions(chain_of_markets, most_passes=15).toPandas())
 
 
 def test_an_unfinished_fit_is_never_returned(chain_of_markets):
     with pytest.raises(FitStalled, match="Acme"):
-        with_expected_conversions(chain_of_markets, most_rounds=2)
+        with_expected_conversions(chain_of_markets, most_passes=2)
 
 
 def assert_good_segments(cities: pd.DataFrame) -> None:

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylift.functions import named
 from skylift.session import materialize
 
+_SAMPLED_PER_SLICE = 40
+
 
 def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``slice`` and ``ordinal``, which rises along ``order``, in steps of 1 within a slice.
@@ -32,6 +34,30 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Add ``slice`` and an ``ordinal`` that sorts as ``order`` does, without moving any row.
+
+    The cuts are drawn from a sample once and become a constant, in which each row finds its slice
+    by binary search. The block of the input file breaks ties, so even a flood of equal rows spans
+    several slices, and every scan of the table cuts it in the same places.
+    """
+    origin = "hash(input_file_name(), input_file_block_start()) AS origin"
+    placed = rows.select("*", *named(ordinal=f"struct({', '.join(order)}, {origin})"))
+    share = min(1.0, _SAMPLED_PER_SLICE * slices / max(rows.count(), 1))
+    drawn = placed.sample(share, seed=0).agg(*named(drawn="sort_array(collect_list(ordinal))"))
+    cut = f"get(drawn, int(n * size(drawn) div {slices}))"
+    evenly = f"transform(sequence(1L, {slices}), n -> {cut})"
+    (as_json,) = drawn.selectExpr(f"to_json(array_compact({evenly}))").first()
+    cuts = F.from_json(F.lit(as_json), drawn.schema["drawn"].dataType)
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(cuts, passed + step - 1) <= F.col("ordinal")
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(slices.bit_length()))])
+    return placed.withColumn("slice", F.aggregate(steps, F.lit(0), advance))
+
+
 def with_lead_in(sliced: DataFrame, length: int) -> DataFrame:
     """Give each slice a copy of the ``length`` rows before it, marked by ``is_lead_in``.
 

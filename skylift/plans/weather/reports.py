@@ -11,7 +11,7 @@ from skylift.defaults import LAST_STORED_DAY
 from skylift.functions import literal, named
 from skylift.functions.numeric import hundredths, round_half_away, rounded_mean, rounded_sum
 from skylift.operators.ranking import EXTREME_DAYS
-from skylift.operators.slices import cut_into_slices, with_lead_in
+from skylift.operators.slices import with_lead_in, with_slice
 from skylift.registry import job
 from skylift.schemas import CITY_DAY, DAILY_SIGNALS, WEATHER_DAILY
 from skylift.sources.tables import read_table
@@ -106,15 +106,18 @@ def score_trend(weather: DataFrame) -> DataFrame:
         "temp_mean_c",
         "feels_like_category",
     ]
-    sliced = cut_into_slices(weather.select("city", *order), ["city", *order])
-    frame = f"OVER (PARTITION BY slice, city ORDER BY ordinal ROWS {TREND_ROWS - 1} PRECEDING)"
+    slices = int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = with_slice(weather.select("city", *order), ["city", *order], slices)
+    in_order = f"PARTITION BY slice, city ORDER BY {', '.join(order)}, origin"
+    frame = f"OVER ({in_order} ROWS {TREND_ROWS - 1} PRECEDING)"
     return (
-        with_lead_in(sliced, TREND_ROWS - 1)
-        # One shuffle by range serves both the window and the final order.
-        .repartitionByRange("slice", "city")
+        with_lead_in(sliced.select("slice", "ordinal"), TREND_ROWS - 1)
+        .select("slice", "ordinal.*", "is_lead_in")
+        # Slices become partitions in their order, so one shuffle serves the window and the result.
+        .repartitionById(slices, "slice")
         .select("*", *named(rolling_3d_avg_score=rounded_mean("weather_marketing_score", 2, frame)))
         .where("NOT is_lead_in")
-        .orderBy("slice", "city", "ordinal")
+        .sortWithinPartitions("slice", "city", *order)
         .select(
             *CITY_DAY,
             "temp_mean_c",

@@ -11,7 +11,13 @@ import pytest
 from skylift.functions import named
 from skylift.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, lookup
 from skylift.operators.local_weather import with_weather
-from skylift.operators.slices import cut_into_slices, with_lead_in, with_next_mark, with_position
+from skylift.operators.slices import (
+    cut_into_slices,
+    with_lead_in,
+    with_next_mark,
+    with_position,
+    with_slice,
+)
 from skylift.plans.weather.reports import week_summary
 from skylift.registry import all_jobs
 from skylift.schemas import WEATHER_DAILY, WEATHER_RESPONSES
@@ -128,6 +134,23 @@ def test_a_flood_of_equal_rows_is_shared_among_slices(spark):
     assert max(sizes) < 24_000 / 4
 
 
+def test_slices_found_in_place_are_ordered_and_share_a_flood(spark, tmp_path):
+    rows = spark.range(24_000, numPartitions=16).selectExpr("IF(id % 3 > 0, 12000, id) AS key")
+    rows.write.parquet(str(tmp_path / "rows"))
+    sliced = with_slice(spark.read.parquet(str(tmp_path / "rows")), ["key"], slices=8)
+    slices, keys = zip(*sorted(values(sliced, "slice", "key")))
+    assert list(keys) == sorted(keys)
+    assert max(map(slices.count, range(8))) < 24_000 / 4
+
+
+def test_the_rolling_trend_shuffles_the_table_once_and_stores_no_copy(spark, awkward_dir):
+    plan = planned(all_jobs()["rolling_score_trend"](spark, awkward_dir))
+    whole_table, _, last_rows_of_slices = plan.partition("Generate")
+    assert whole_table.count("Exchange") == 1
+    assert re.search(r"WindowGroupLimit .*, Partial", last_rows_of_slices)
+    assert "ExistingRDD" not in plan
+
+
 @pytest.mark.parametrize("size", [1, 12, 200])
 def test_sliced_windows_equal_whole_windows(spark, size):
     random = Random(size)

@@ -18,7 +18,7 @@ from skylift.functions.strict_json import decode_object, is_json
 from skylift.operators.daily import SUMS, day_totals
 from skylift.schemas import HOURLY_VARIABLES, WEATHER_RESPONSES, TableSpec
 from skylift.sources.tables import read_table, spread
-from skylift.sources.warehouse import Warehouse
+from skylift.sources.warehouse import Warehouse, dates_of
 
 FIRST_ERROR_STATUS = 400
 
@@ -31,7 +31,9 @@ RESPONSE_QUARANTINE = TableSpec(
         **WEATHER_RESPONSES.pick("response_id", "run_id", "city", "fetched_at"),
         "verdict": "string not null",
         "body": "string",
+        "date": "date not null",
     },
+    by_date=True,
 )
 
 
@@ -124,6 +126,10 @@ def response_days(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def quarantine_responses(judged: DataFrame, warehouse: Warehouse) -> None:
-    """Keep each response that isn't ok, with its verdict and body, once."""
-    rejected = judged.where("verdict <> 'ok'")
-    warehouse.table(RESPONSE_QUARANTINE).append_unseen(rejected, ["run_id", "response_id"])
+    """Keep each response that isn't ok, with its verdict and body, once, by its day of fetch."""
+    quarantine = warehouse.table(RESPONSE_QUARANTINE)
+    rejected = judged.where("verdict <> 'ok'").withColumn("date", F.to_date("fetched_at"))
+    if quarantine.has_files():
+        known = quarantine.read(dates_of(rejected))
+        rejected = rejected.join(known, ["run_id", "response_id"], "left_anti")
+    quarantine.append(rejected)

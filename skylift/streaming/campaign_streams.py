@@ -90,7 +90,7 @@ def stream_channel_totals(
     history = warehouse.table(_update_history(CHANNEL_TOTALS))
 
     def revise(updates: DataFrame, _: str) -> None:
-        winners = latest_updates(history.read(remember(history, latest_updates(updates))))
+        winners = history.read(remember(history, updates, latest_updates))
         by_day = winners.groupBy(*SOURCE, "date")
         totals.overwrite(by_day.agg(*named(campaigns="count(*)", **MEASURE_SUMS)))
 
@@ -123,8 +123,8 @@ def stream_focus_signal(
         callouts.overwrite(focus_channels(totals.read(), as_of))
 
     def revise(updates: DataFrame, _: str) -> None:
-        dates = remember(history, latest_updates(updates))
-        winners = latest_updates(history.read(dates))
+        dates = remember(history, updates, latest_updates)
+        winners = history.read(dates)
         campaigns = replace_keys(stored.where(on_dates(dates)), winners, CAMPAIGN_DAY)
         totals.overwrite(daily_totals(campaigns))
         refresh()
@@ -158,19 +158,18 @@ def stream_campaign_weather(
         conformed = materialize(conform_records(staged))
         quarantine_records(conformed, warehouse)
         records = valid_records(conformed).select(*RECORD_HISTORY.columns)
-        return remember(record_history, latest_records(records))
+        return remember(record_history, records, latest_records)
 
     def revise(batch: DataFrame, _: str) -> None:
         updates = batch.where("update_id IS NOT NULL").select(*CAMPAIGN_UPDATES.columns)
         staged = batch.where("record_id IS NOT NULL").select(*STAGED_RECORDS.columns)
         update_dates, record_dates = run_together(
             spark,
-            lambda: remember(update_history, latest_updates(updates)),
+            lambda: remember(update_history, updates, latest_updates),
             lambda: take_records(staged),
         )
         dates = sorted({*update_dates, *record_dates})
-        weather = latest_records(record_history.read(dates))
-        matched.overwrite(lookup(latest_updates(update_history.read(dates)), weather, CITY_DAY))
+        matched.overwrite(lookup(update_history.read(dates), record_history.read(dates), CITY_DAY))
 
     feeds = read_feed(spark, data_dir, CAMPAIGN_UPDATES, files_per_batch).unionByName(
         read_feed(spark, data_dir, STAGED_RECORDS, files_per_batch), allowMissingColumns=True

@@ -139,7 +139,8 @@ def stream_fetch_health(
     health, history = warehouse.table(FETCH_HEALTH), warehouse.table(TRY_HISTORY)
 
     def revise(tries: DataFrame, _: str) -> None:
-        health.overwrite(health_windows(history.read(remember(history, tries.distinct()))))
+        dates = remember(history, tries, DataFrame.distinct)
+        health.overwrite(health_windows(history.read(dates)))
 
     responses = read_feed(spark, data_dir, WEATHER_RESPONSES, files_per_batch)
     # Choosing the columns ahead of the sink keeps the scan off the bodies.

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from skylift.session import materialize, run_together
+from skylift.session import materialize
 from skylift.sources.warehouse import Table, Warehouse, dates_of
 
 
@@ -46,8 +46,17 @@ def process_landed(
     return len(finished)
 
 
-def remember(history: Table, rows: DataFrame) -> list[date]:
-    """Append a batch to a history table and return the dates that it touches."""
-    rows = materialize(rows)
-    _, dates = run_together(history.spark, lambda: history.append(rows), lambda: dates_of(rows))
+def remember(
+    history: Table, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
+) -> list[date]:
+    """Fold a batch into a history table and return the dates that it touches.
+
+    ``compact`` drops the rows that no longer count, so the history holds nothing twice.
+    """
+    rows = materialize(compact(rows))
+    dates = dates_of(rows)
+    if history.has_files():
+        history.rewrite(compact(history.read(dates).unionByName(rows)))
+    else:
+        history.append(rows)
     return dates

@@ -27,7 +27,7 @@ from skylift.streaming.runner import process_landed
 
 _VERSION = ["pipeline_run_date", "fetched_at", "response_id"]
 
-# Which responses have been merged for each city and day. The weather table itself doesn't say.
+# Which response was merged last for each city and day. The weather table itself doesn't say.
 MERGED_VERSIONS = TableSpec(
     "weather_merged_versions",
     {
@@ -68,7 +68,7 @@ def _not_outdated(records: DataFrame, versions: Table) -> DataFrame:
     if not versions.has_files():
         return records
     version = f"struct({', '.join(_VERSION)})"
-    merged = versions.read(dates_of(records)).groupBy(*CITY_DAY).agg(*named(seen=f"max({version})"))
+    merged = versions.read(dates_of(records)).select(*CITY_DAY, *named(seen=version))
     compared = lookup(records, merged, CITY_DAY)
     return materialize(compared.where(f"seen IS NULL OR {version} >= seen"))
 
@@ -98,7 +98,7 @@ def incremental_weather_refresh(
         run_together(
             spark,
             lambda: table.merge(records, CITY_DAY),
-            lambda: versions.append(records),
+            lambda: versions.merge(records, CITY_DAY),
             lambda: quarantine_responses(days, warehouse),
         )
 

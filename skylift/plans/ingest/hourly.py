@@ -10,7 +10,6 @@ from skylift.registry import job
 from skylift.schemas import CITY_DAY, DAILY_MEASURES, HOURLY_READINGS
 from skylift.session import materialize
 from skylift.sources.responses import (
-    RESPONSE_QUARANTINE,
     judge_responses,
     quarantine_responses,
     read_responses,
@@ -25,9 +24,10 @@ def response_validation(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give every landed response a verdict, and quarantine the unusable ones with their bodies."""
+    kept = ["response_id", "run_id", "city", "fetched_at", "verdict", "body"]
     verdicts = materialize(
         judge_responses(read_responses(spark, data_dir))
-        .select(*RESPONSE_QUARANTINE.columns, *named(hours="coalesce(array_size(hourly.time), 0)"))
+        .select(*kept, *named(hours="coalesce(array_size(hourly.time), 0)"))
         .distinct()
     )
     quarantine_responses(verdicts, warehouse or Warehouse.scratch(spark))

@@ -164,7 +164,11 @@ def near_duplicate_groups(
     alike = [F.first(name).alias(name) for name in ("size", "matches", "unique", "prefix")]
     sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc"), *alike))
 
-    join = _Join(docs.select("doc_id", "text"), sets, shingle_words, percent)
+    # Only these texts can ever be verified, and picking them out is the last pass over the corpus.
+    ids = broadcast_if_few(sets.selectExpr("doc AS doc_id"), sets.count())
+    texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
+
+    join = _Join(texts, sets, shingle_words, percent)
     seeds = connected_components(join.verified(join.hub_candidates(join.entries(sets), crowded)))
     entries = join.entries(_with_component(sets, seeds), "component")
     stars = connected_components(seeds.union(join.verified(join.open_candidates(entries, tile))))

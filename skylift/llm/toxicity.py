@@ -38,7 +38,7 @@ TOXIC_THRESHOLD = 0.5
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _MOST_CANDIDATES = 1 << 19
-_MOST_TERMS = 4096
+_MOST_TERMS = 30_000
 _LEAST_EVIDENCE = 3.0
 # A term keeps its weight only while it explains this share of one confirmed document.
 _PENALTY = 0.1

@@ -7,6 +7,7 @@ whose bit is set most often, once the hits expected from false positives are tak
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,6 +29,7 @@ MOST_LANGUAGES = 512
 
 _ORDERS = (3, 5)
 _CELLS_PER_GRAM = 8
+_MOST_COUNTS_HELD = 4_000_000
 _PROBE_MULTIPLIERS = mix(np.arange(1, 4, dtype=np.uint64) * GOLDEN) | np.uint64(1)
 _LETTERS = byte_classes(rb"[a-z\x80-\xFF]")
 _LETTERS_ONLY = bytes(byte if _LETTERS[byte] else ord(" ") for byte in range(256))
@@ -93,20 +95,29 @@ class LanguageFilters:
 
 
 def _count_grams(batches: Batches) -> Batches:
-    """Count the n-grams of each language within each batch, ahead of the shuffle."""
-    for batch in batches:
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            parts = [
-                pa.table(list(np.unique(grams.view(np.int64), return_counts=True)), ["gram", "n"])
-                for rows in row_slices(texts)
-                for grams, _ in _grams(texts[rows])
-            ]
+    """Count a task's n-grams by language ahead of the shuffle, holding a bounded number at once."""
+    held, rows_held = defaultdict(list), 0
+
+    def summed() -> Batches:
+        while held:
+            language, parts = held.popitem()
             grouped = pa.concat_tables(parts).group_by("gram", use_threads=False)
             counts = grouped.aggregate([("n", "sum")])
             columns = [pa.repeat(language, len(counts)), counts["gram"], counts["n_sum"]]
             yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
 
+    for batch in batches:
+        for language in batch["lang"].unique().to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for grams, _ in (order for rows in row_slices(texts) for order in _grams(texts[rows])):
+                distinct, counts = np.unique(grams.view(np.int64), return_counts=True)
+                held[language].append(pa.table({"gram": distinct, "n": counts}))
+                rows_held += len(distinct)
+        if rows_held > _MOST_COUNTS_HELD:
+            yield from summed()
+            rows_held = 0
+    yield from summed()
+
 
 def fit_language_filters(
     docs: DataFrame, *, least_rate: float = 2e-6, least_share: float = 0.25

@@ -28,16 +28,48 @@ from skylift.operators.joins import broadcast_if_few, lookup
 from skylift.session import materialize
 from skylift.sources.tables import read_table
 
+TILE = 2048
+
 
 @dataclass(frozen=True)
 class _Join:
-    """The steps from prefixes to verified links, which have the columns ``doc`` and ``other``."""
+    """The steps from prefixes to verified links, which have the columns ``doc`` and ``other``.
 
-    texts: DataFrame
+    ``profiles`` has a row for each document. ``sets`` has one for each distinct set that may have a
+    partner, whose first document represents it, and ``texts`` has those documents' texts.
+    """
+
+    profiles: DataFrame
     sets: DataFrame
+    texts: DataFrame
     width: int
     percent: int
 
+    @classmethod
+    def of(cls, docs: DataFrame, width: int, percent: int, chunk_bytes: int) -> _Join:
+        """Count all shingles, choose every document's prefix, and collapse equal sets."""
+        if width < 1 or not 0 < percent <= 100:
+            raise ValueError("shingle_words must be positive, and percent between 1 and 100")
+        chunks = Chunks.of(docs, chunk_bytes)
+        steps = PrefixSteps(width, percent, chunks.count)
+        frequencies = chunks.exchange(steps.count_shingles, total_counts)
+        profiles = materialize(chunks.map(steps.profile, PROFILE_SCHEMA, frequencies))
+
+        linkable = profiles.where("size(prefix) > 0 AND doc_id IS NOT NULL")
+        alike = [F.first(name).alias(name) for name in ("size", "matches", "unique", "prefix")]
+        sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc"), *alike))
+        ids = broadcast_if_few(sets.selectExpr("doc AS doc_id"), sets.count())
+        texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
+        return cls(profiles.select("doc_id", "size", "digest"), sets, texts, width, percent)
+
+    def members(self, classes: DataFrame, name: str) -> DataFrame:
+        """Give each document the class ``name`` of its set, or its own id if the set has none."""
+        return lookup(self.profiles, classes.select("digest", name), ["digest"]).selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            f"IF(doc_id IS NULL, NULL, coalesce({name}, doc_id)) AS {name}",
+        )
+
     def suffices(self, overlap: str, sizes: str) -> str:
         """SQL: whether two sets whose sizes add up to ``sizes`` are similar with this overlap."""
         return f"{100 + self.percent}L * ({overlap}) >= {self.percent}L * ({sizes})"
@@ -139,7 +171,7 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     percent: int = 80,
     crowded: int = 8,
-    tile: int = 2048,
+    tile: int = TILE,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Connect documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
@@ -153,32 +185,28 @@ def near_duplicate_groups(
     and ``component_id``, the least id that links lead to. A null or wordless text links with
     nothing, nor does a row whose id is null. Rows that share an id share a component.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingle_words must be positive, and percent between 1 and 100")
-    chunks = Chunks.of(docs, chunk_bytes)
-    steps = PrefixSteps(shingle_words, percent, chunks.count)
-    frequencies = chunks.exchange(steps.count_shingles, total_counts)
-    profiles = materialize(chunks.map(steps.profile, PROFILE_SCHEMA, frequencies))
-
-    linkable = profiles.where("size(prefix) > 0 AND doc_id IS NOT NULL")
-    alike = [F.first(name).alias(name) for name in ("size", "matches", "unique", "prefix")]
-    sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc"), *alike))
-
-    # Only these texts can ever be verified, and picking them out is the last pass over the corpus.
-    ids = broadcast_if_few(sets.selectExpr("doc AS doc_id"), sets.count())
-    texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
-
-    join = _Join(texts, sets, shingle_words, percent)
-    seeds = connected_components(join.verified(join.hub_candidates(join.entries(sets), crowded)))
-    entries = join.entries(_with_component(sets, seeds), "component")
+    join = _Join.of(docs, shingle_words, percent, chunk_bytes)
+    to_hubs = join.hub_candidates(join.entries(join.sets), crowded)
+    seeds = connected_components(join.verified(to_hubs))
+    entries = join.entries(_with_component(join.sets, seeds), "component")
     stars = connected_components(seeds.union(join.verified(join.open_candidates(entries, tile))))
+    members = join.members(_with_component(join.sets.select("digest", "doc"), stars), "component")
+    return members.withColumnRenamed("component", "component_id")
+
 
-    components = _with_component(sets.select("digest", "doc"), stars).select("digest", "component")
-    return lookup(profiles.select("doc_id", "size", "digest"), components, ["digest"]).selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "IF(doc_id IS NULL, NULL, coalesce(component, doc_id)) AS component_id",
-    )
+def near_duplicate_links(
+    docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, chunk_bytes: int = CHUNK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets, and which documents have each set.
+
+    The links join two representatives, ``doc`` and the lower ``other``. The membership has
+    ``doc_id``, ``n_shingles`` and ``representative``. Odd rows are treated as by
+    ``near_duplicate_groups``, which costs far less on large groups, as it needn't list their links.
+    """
+    join = _Join.of(docs, shingle_words, percent, chunk_bytes)
+    apart = join.sets.selectExpr("*", "doc AS component", "doc AS representative")
+    links = join.verified(join.open_candidates(join.entries(apart, "component"), TILE))
+    return links, join.members(apart, "representative")
 
 
 def keep_first_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -77,6 +77,14 @@ def test_odd_rows_the_threshold_itself_and_who_stays(spark):
     assert values(kept, "doc_id") == [None, None, 1, 3, 4, 6, *range(901, 908)]
 
 
+def test_links_join_representatives_and_copies_are_members(spark):
+    words = prose(1, 104).split()
+    rows = [(n, " ".join(words[cut:])) for n, cut in enumerate((0, 0, 10, 20, 21, 90))]
+    links, members = jaccard_join.near_duplicate_links(documents(spark, rows))
+    assert sorted(values(links, "other", "doc")) == [(0, 2), (0, 3), (2, 3), (2, 4), (3, 4)]
+    assert values(members.orderBy("doc_id"), "representative") == [0, 0, 2, 3, 4, 5]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

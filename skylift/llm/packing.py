@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skylift.llm.arrays import offsets_of, ranges
 from skylift.llm.corpus import read_documents
-from skylift.llm.tasks import Batches
+from skylift.llm.tasks import Batches, use_small_batches
 from skylift.llm.texts import Texts, row_slices
 from skylift.llm.tokens import ID_TYPE, Encoder
 from skylift.operators.joins import broadcast_if_few
@@ -114,6 +114,7 @@ def cut_pieces(
             for rows in row_slices(batch["text"]):
                 yield cut(batch["doc_id"][rows], batch["text"][rows])
 
+    use_small_batches(docs.sparkSession)
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
     return texts.mapInArrow(cut_all, _PIECE_SCHEMA).withColumn("ids_crc32", F.crc32("ids"))
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,10 +16,20 @@ from skylift.llm.texts import Texts, row_slices
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 _BLOCK_CELLS = 2048
 _BLOCK_SCHEMA = "block long, cells binary"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand texts to Python a few megabytes at a time.
+
+    Batches lie outside the heap and exist on both sides, and the operators slice them anyway.
+    """
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def unused_name() -> str:
     """A name for a working column that can't clash with a caller's own."""
     return f"working_{uuid.uuid4().hex}"
@@ -31,6 +41,7 @@ def annotate(docs: DataFrame, fields: str, describe: Callable[[pa.Array], Sequen
     ``describe`` gets a slice of the texts, null as empty, and returns one sequence per field.
     Only the text travels to Python, and nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(struct))
 
@@ -67,6 +78,7 @@ def accumulate(
     Each task lets ``update`` fill an array of zeros from its rows. The arrays are shuffled in small
     blocks and combined there, so exactly one copy is collected however many tasks there are.
     """
+    use_small_batches(rows.sparkSession)
     size = int(np.prod(shape))
 
     def zeros() -> np.ndarray:

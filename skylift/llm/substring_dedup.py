@@ -16,10 +16,12 @@ Hashes only route; every match is decided on the bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
@@ -138,10 +140,14 @@ class _Steps:
         texts = Texts.of(docs["text"])
         asked = self._questions(docs, texts, mail).asked
         labels = np.rec.fromarrays([asked.routes, asked.windows, asked.doc_ids], _LABEL)
-        return post(_REPEATS, chunk, self.buckets, asked.routes, self._bytes(texts, asked), labels)
+        contents = self._bytes(texts, asked)
+        letters = post(_REPEATS, chunk, self.buckets, asked.routes, contents, labels)
+        # Short scraps of text have few repeats, and Spark's default codec packs nothing but those.
+        return _recoded(letters, zstandard.ZstdCompressor().compress)
 
     def find_repeats(self, letters: pa.Table) -> np.ndarray:
         """For each fragment of a bucket, the mask of its windows that an earlier document holds."""
+        letters = _recoded(letters, zstandard.ZstdDecompressor().decompress)
         labels = unpacked(letters, "values", _LABEL)
         by_document = np.argsort(labels["doc_id"])
         contents = unpacked(letters, "keys", np.uint8).reshape(-1, self.width)[by_document]
@@ -254,6 +260,11 @@ class _Steps:
         return _Fragments(starts, windows, parts.doc_ids, parts.routes), counts
 
 
+def _recoded(letters: pa.Table, recode: Callable[[bytes], bytes]) -> pa.Table:
+    keys = pa.array(map(recode, letters["keys"].to_pylist()), pa.binary())
+    return letters.set_column(letters.column_names.index("keys"), "keys", keys)
+
+
 def _cut_out(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """Merge ascending byte ranges into each text's maximal spans; return these and what is left."""
     owners = np.searchsorted(texts.offsets, starts, "right") - 1

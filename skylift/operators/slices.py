@@ -34,39 +34,46 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+def with_slice(rows: DataFrame, order: Sequence[str], slices: int, last: int = 1) -> DataFrame:
     """Add ``slice`` and an ``ordinal`` that sorts as ``order`` does, without moving any row.
 
     The cuts are drawn from a sample once and become a constant, in which each row finds its slice
     by binary search. The block of the input file breaks ties, so even a flood of equal rows spans
-    several slices, and every scan of the table cuts it in the same places.
+    several slices, and every scan of the table cuts it in the same places. ``near_end`` is false
+    where the sample proves that a row isn't among the ``last`` of its slice.
     """
     origin = "hash(input_file_name(), input_file_block_start()) AS origin"
     placed = rows.select("*", *named(ordinal=f"struct({', '.join(order)}, {origin})"))
     share = min(1.0, _SAMPLED_PER_SLICE * slices / max(rows.count(), 1))
     drawn = placed.sample(share, seed=0).agg(*named(drawn="sort_array(collect_list(ordinal))"))
-    cut = f"get(drawn, int(n * size(drawn) div {slices}))"
-    evenly = f"transform(sequence(1L, {slices}), n -> {cut})"
-    (as_json,) = drawn.selectExpr(f"to_json(array_compact({evenly}))").first()
-    cuts = F.from_json(F.lit(as_json), drawn.schema["drawn"].dataType)
+    places = f"transform(sequence(1L, {slices}), n -> int(n * size(drawn) div {slices}))"
+    before_cut = f"IF(get(drawn, at - 1) <=> get(drawn, at), NULL, get(drawn, at - {last}))"
+    picks = (f"to_json(transform({places}, at -> {p}))" for p in ("get(drawn, at)", before_cut))
+    kind = drawn.schema["drawn"].dataType
+    cuts, tails = (F.from_json(F.lit(text), kind) for text in drawn.selectExpr(*picks).first())
 
     def advance(passed: Column, step: Column) -> Column:
         is_beyond = F.get(cuts, passed + step - 1) <= F.col("ordinal")
         return F.when(is_beyond, passed + step).otherwise(passed)
 
     steps = F.lit([1 << bit for bit in reversed(range(slices.bit_length()))])
-    return placed.withColumn("slice", F.aggregate(steps, F.lit(0), advance))
+    # A generator keeps later filters from repeating the search.
+    sliced = placed.withColumn("slice", F.explode(F.array(F.aggregate(steps, F.lit(0), advance))))
+    near_end = F.coalesce(F.col("ordinal") >= F.get(tails, F.col("slice")), F.lit(True))
+    return sliced.withColumn("near_end", near_end)
 
 
-def with_lead_in(sliced: DataFrame, length: int) -> DataFrame:
+def with_lead_in(sliced: DataFrame, length: int, among: str = "true") -> DataFrame:
     """Give each slice a copy of the ``length`` rows before it, marked by ``is_lead_in``.
 
-    Evaluate a frame that looks back that many rows at most, then drop the marked rows.
+    Evaluate a frame that looks back that many rows at most, then drop the marked rows. ``among``
+    may narrow the search for the slices' last rows.
     """
     from_end = "row_number() OVER (PARTITION BY slice ORDER BY ordinal DESC)"
     readers = f"collect_set(slice) OVER (ORDER BY ordinal DESC ROWS {length} PRECEDING)"
     copies = (
-        sliced.select("*", *named(_from_end=from_end))
+        sliced.where(among)
+        .select("*", *named(_from_end=from_end))
         .where(f"_from_end <= {length}")
         .select("*", *named(_readers=f"array_remove({readers}, slice)"))
         .withColumn("slice", F.explode("_readers"))

@@ -107,11 +107,11 @@ def score_trend(weather: DataFrame) -> DataFrame:
         "feels_like_category",
     ]
     slices = int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = with_slice(weather.select("city", *order), ["city", *order], slices)
+    sliced = with_slice(weather.select("city", *order), ["city", *order], slices, TREND_ROWS - 1)
     in_order = f"PARTITION BY slice, city ORDER BY {', '.join(order)}, origin"
     frame = f"OVER ({in_order} ROWS {TREND_ROWS - 1} PRECEDING)"
     return (
-        with_lead_in(sliced.select("slice", "ordinal"), TREND_ROWS - 1)
+        with_lead_in(sliced, TREND_ROWS - 1, among="near_end")
         .select("slice", "ordinal.*", "is_lead_in")
         # Slices become partitions in their order, so one shuffle serves the window and the result.
         .repartitionById(slices, "slice")

@@ -31,7 +31,12 @@ from skylift.schemas import (
 )
 from skylift.session import materialize, run_together
 from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy
-from skylift.sources.responses import quarantine_responses, read_responses, response_days
+from skylift.sources.responses import (
+    RESPONSE_QUARANTINE,
+    new_rejects,
+    read_responses,
+    response_days,
+)
 from skylift.sources.tables import read_table
 from skylift.sources.warehouse import Table, Warehouse, dates_of
 from skylift.sources.weather_service import Transport, fetch_weather, https_get
@@ -104,8 +109,8 @@ class Ingest:
         return counted.where("records > 0 OR verdict <> 'ok'").drop("verdict")
 
     def report(self, earlier: DataFrame | None = None) -> DataFrame:
-        """One row per run, counting these responses and those that were settled ``earlier``."""
-        settled = self.settled if earlier is None else self.settled.unionByName(earlier)
+        """One row per run, counting these responses and those settled ``earlier``, each once."""
+        settled = self.settled if earlier is None else self.settled.unionByName(earlier).distinct()
         return with_outcome(self.scopes, self.locations, settled).select(*RUN_REPORT.columns)
 
 
@@ -159,31 +164,26 @@ def preview(ingest: Ingest) -> DataFrame:
     )
 
 
-def load(ingest: Ingest, warehouse: Warehouse) -> DataFrame:
-    """Report and quarantine, then append the records and return them as read back.
+def load(ingest: Ingest, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Append the records; return them as read back, and the run reports that are new or revised.
 
-    The records are committed together with the list of their responses, so none is loaded twice.
-    A run's report is revised whenever more of its responses have landed.
+    Records, rejects and the list of their responses are committed together, so nothing is lost or
+    loaded twice. A run's report is revised whenever more of its responses have landed.
     """
-    weather, ingested, reports = map(warehouse.table, (WEATHER_DAILY, INGESTED, RUN_REPORT))
-
-    def revised_reports() -> DataFrame:
-        if reports.has_files() or ingested.has_files():
-            revised = materialize(ingest.report(ingested.read()).exceptAll(reports.read()))
-        else:
-            revised = materialize(ingest.report())
-        log_outcomes(revised)
-        return revised
-
-    revised, *_ = run_together(
-        warehouse.spark,
-        revised_reports,
-        lambda: log_sample(ingest),
-        lambda: quarantine_responses(ingest.days, warehouse),
+    specs = (WEATHER_DAILY, RESPONSE_QUARANTINE, INGESTED, RUN_REPORT)
+    weather, quarantine, ingested, reports = map(warehouse.table, specs)
+    appends = {
+        weather: ingest.records,
+        quarantine: new_rejects(ingest.days, quarantine),
+        ingested: ingest.settled,
+    }
+    report = ingest.report(ingested.read() if ingested.has_files() else None)
+    changed = report.exceptAll(reports.read()) if reports.has_files() else report
+    load_id, revised = run_together(
+        warehouse.spark, lambda: warehouse.commit(appends), lambda: materialize(changed)
     )
-    load_id = warehouse.commit({weather: ingest.records, ingested: ingest.settled})
     reports.merge(revised, ["run_id"])
-    return weather.read_loads(load_id)
+    return weather.read_loads(load_id), revised
 
 
 def _with_options(runs: DataFrame, cities: str | None, days: int | None) -> DataFrame:
@@ -229,9 +229,10 @@ def fetch_and_ingest(
         responses = land_responses(requests, warehouse, service)
     ingest = Ingest.of(runs, locations, responses)
     log_missing_cities(ingest)
-    if dry_run:
-        log_outcomes(ingest.report())
-    return preview(ingest) if dry_run else load(ingest, warehouse), ingest.report()
+    report = materialize(ingest.report())
+    log_outcomes(report)
+    log_sample(ingest)
+    return preview(ingest) if dry_run else load(ingest, warehouse)[0], report
 
 
 @job
@@ -254,10 +255,13 @@ def weather_ingest_append(
     runs = read_table(spark, data_dir, INGEST_RUNS).where("dry_run" if dry_run else "NOT dry_run")
     runs = _with_options(runs, cities, days)
     ingest, _ = _landed(runs, data_dir, None if dry_run else warehouse)
-    if not dry_run:
-        return load(ingest, warehouse or Warehouse.scratch(spark))
-    log_outcomes(ingest.report())
-    return preview(ingest)
+    if dry_run:
+        rows, report = preview(ingest), ingest.report()
+    else:
+        log_sample(ingest)
+        rows, report = load(ingest, warehouse or Warehouse.scratch(spark))
+    log_outcomes(report)
+    return rows
 
 
 @job

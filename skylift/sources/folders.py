@@ -53,11 +53,14 @@ class Folder:
         """Create an empty marker file at this path."""
         self._files.create(self._path).close()
 
-    def move_into(self, target: Folder, pattern: str, prefix: str) -> set[str]:
+    def move_into(self, target: Folder, pattern: str, prefix: str) -> set[str] | None:
         """Move the matching files to the same places under ``target``, prefixing their names.
 
-        Returns the subfolders that got files. After a stop, calling it again moves the rest.
+        Returns the subfolders that got files, or None if the folder could be moved as a whole.
+        After a stop, calling it again moves the rest.
         """
+        if not prefix and not target.exists() and self._files.rename(self._path, target._path):
+            return None
         subfolders = set()
         for entry in self.entries(pattern):
             subfolder, _, name = f"./{entry}".rpartition("/")

@@ -18,7 +18,7 @@ from skylift.functions.strict_json import decode_object, is_json
 from skylift.operators.daily import SUMS, day_totals
 from skylift.schemas import HOURLY_VARIABLES, WEATHER_RESPONSES, TableSpec
 from skylift.sources.tables import read_table, spread
-from skylift.sources.warehouse import Warehouse, dates_of
+from skylift.sources.warehouse import Table, Warehouse, dates_of
 
 FIRST_ERROR_STATUS = 400
 
@@ -125,11 +125,16 @@ def response_days(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     return totals.withColumns(per_copy).drop("_copies")
 
 
+def new_rejects(judged: DataFrame, quarantine: Table) -> DataFrame:
+    """The responses that aren't ok and aren't quarantined yet. Only their own days are searched."""
+    rejected = judged.where("verdict <> 'ok'").withColumn("date", F.to_date("fetched_at"))
+    if not quarantine.has_files():
+        return rejected
+    known = quarantine.read(dates_of(rejected))
+    return rejected.join(known, ["run_id", "response_id"], "left_anti")
+
+
 def quarantine_responses(judged: DataFrame, warehouse: Warehouse) -> None:
     """Keep each response that isn't ok, with its verdict and body, once, by its day of fetch."""
     quarantine = warehouse.table(RESPONSE_QUARANTINE)
-    rejected = judged.where("verdict <> 'ok'").withColumn("date", F.to_date("fetched_at"))
-    if quarantine.has_files():
-        known = quarantine.read(dates_of(rejected))
-        rejected = rejected.join(known, ["run_id", "response_id"], "left_anti")
-    quarantine.append(rejected)
+    quarantine.append(new_rejects(judged, quarantine))

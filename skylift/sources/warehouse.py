@@ -130,10 +130,14 @@ class Table:
         self._packed(rows).write.partitionBy(*by_date).parquet(str(stage / "rows"))
 
     def take_in(self, load_id: str) -> None:
-        """Move the staged files of a committed load into the table. Their names tell the load."""
+        """Move a committed load's files in; an unnamed load's are marked with its id."""
         files = "date=*/*.parquet" if self.spec.by_date else "*.parquet"
-        folders = (self.work / load_id / "rows").move_into(self.folder, files, f"{load_id}-")
-        if folders and self.spec.by_date:
+        prefix = f"{load_id}-" if load_id.startswith(_LOAD_PREFIX + _UNNAMED) else ""
+        staged = self.work / load_id / "rows"
+        folders = staged.move_into(self.folder, files, prefix) if staged.exists() else set()
+        if self.spec.by_date and folders is None:
+            self.spark.sql(f"REPAIR TABLE {self.name}")
+        elif self.spec.by_date and folders:
             dates = (f"PARTITION (date = '{name.removeprefix('date=')}')" for name in folders)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(dates)}")
         self.spark.catalog.refreshTable(self.name)

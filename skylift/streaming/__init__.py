@@ -3,7 +3,7 @@
 Each start handles the files that are new since the last one and then ends, so a scheduler can run
 it as often as it likes. No watermark is used, because a row must count however late it comes.
 
-Most jobs keep their memory in a history table stored by date, not in executor state. A batch is
-appended to the history, and the dates that it touches are computed again from there. Repeats in
-the history change nothing, so replaying a batch after a stop is harmless.
+The jobs keep their memory in history tables stored by date, not in executor state. A batch is
+folded into the history, and the dates that it touches are computed again from there. Folding a
+batch in twice changes nothing, so replaying it after a stop is harmless.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from skylift.llm.__main__ import main
@@ -17,7 +17,6 @@ from skylift.llm.texts import NON_SPACE, Texts
 from tests.support.compare import values
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("ab\0é \n", max_size=40)))
 def test_words_are_split_as_python_does_and_hashed_by_content(given_texts):
     texts = Texts.of(pa.array(given_texts, pa.string()))

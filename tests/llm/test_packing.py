@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -38,7 +38,6 @@ def plain_ids(encoder):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text(max_size=9) | st.sampled_from(AWKWARD_PARTS)))
 def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encoder, plain_ids, parts):
     assert encoder.encode("".join(parts)).tolist() == plain_ids("".join(parts))
@@ -50,7 +49,6 @@ def test_another_kind_of_tokenizer_is_run_as_it_is():
     assert Encoder.from_file(path).encode("Two  Words").tolist() == expected
 
 
-@settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_the_plan_fills_sequences_as_best_fit_does_item_by_item(histogram):
     expected = []

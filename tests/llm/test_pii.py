@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from skylift.llm.corpus import read_documents
@@ -57,7 +57,6 @@ def model(spark):
     return fit_pii_model(bootstrap_examples(docs))
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(PARTS), max_size=40).map("".join))
 def test_the_rules_match_the_plain_patterns(text):
     assert [finding[:3] for finding in rule_findings(one_byte_each(text))] == brute_force(text)

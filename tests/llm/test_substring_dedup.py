@@ -10,7 +10,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from skylift.llm.burrows_wheeler import bounded_common_prefixes, suffix_array
@@ -48,7 +48,6 @@ def removed(spark, rows: list[Row], **options: int) -> list[tuple]:
     )
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=30), min_size=1, max_size=6), st.integers(1, 12))
 def test_interval_expansion_gives_the_common_prefixes_up_to_the_threshold(strings, threshold):
     count = len(strings)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylift.functions import named
+from skylift.session import HOT_KEY_SPLITTING, set_unless_chosen
 
 MOST_BROADCAST_ROWS = 200_000
 
@@ -26,8 +27,12 @@ def lookup(
     was just grouped by the same key would be joined in place, and the hot key would stay whole.
     Joining on the key's hash as well changes no result and rules that shortcut out.
 
+    That cut also parts exact copies, which no salt derived from a row could. A session that has
+    no limits of its own for it is given ``HOT_KEY_SPLITTING``, and keeps them.
+
     Rows with a null in their key match nothing. The column ``null_salt`` spreads them evenly.
     """
+    set_unless_chosen(rows.sparkSession, HOT_KEY_SPLITTING)
     table_hash = row_hash = f"hash({', '.join(key)})"
     if null_salt:
         has_null = " OR ".join(f"{name} IS NULL" for name in key)

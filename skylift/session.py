@@ -18,13 +18,17 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Copies of a row compress so well that a hot partition looks smaller than it is.
+HOT_KEY_SPLITTING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 TUNING = {
     # Hot join keys and hot dates are split at run time, and small join sides are broadcast.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Copies of a row compress so well that a hot partition looks smaller than it is.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    **HOT_KEY_SPLITTING,
     # A small load still spans many dates, and their files are best written side by side.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Saves sorting the large side of a join once the other side is measured to fit in memory.
@@ -42,13 +46,17 @@ def build_session(
     builder = SparkSession.builder.appName("skylift")
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.conf.getAll
-    for name, value in TUNING.items():
-        if name not in chosen:
-            spark.conf.set(name, value)
+    set_unless_chosen(spark, TUNING)
     return spark
 
 
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of the settings for which it has only Spark's default."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

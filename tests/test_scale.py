@@ -21,7 +21,7 @@ from skylift.operators.slices import (
 from skylift.plans.weather.reports import week_summary
 from skylift.registry import all_jobs
 from skylift.schemas import WEATHER_DAILY, WEATHER_RESPONSES
-from skylift.session import materialize
+from skylift.session import TUNING, materialize
 from skylift.sources.responses import response_days
 from skylift.sources.tables import read_table, spread
 from tests.support.compare import records, values
@@ -57,6 +57,30 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark):
         assert "skew=true" in executed(lookup(rows, table, ["key"], "left_anti"))
 
 
+def test_a_hot_city_day_is_split_in_a_session_without_tuning(spark):
+    plain = spark.newSession()
+    for name in TUNING:
+        plain.conf.unset(name)
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = weather()
+    rows = plain.range(3_000_000, numPartitions=16).selectExpr(
+        f"IF(id % 3 > 0, '{stored['city']}', string(id)) AS city",
+        f"DATE '{stored['date']}' AS date",
+        *(f"xxhash64(id, {number}) AS measure_{number}" for number in range(6)),
+    )
+    joined = with_weather(rows, frame(plain, WEATHER_DAILY, [stored]))
+    tasks = joined.groupBy(*named(task="spark_partition_id()"))
+    totals = records(tasks.agg(*named(size="count(*)", all_columns="max(hash(*))")))
+    assert sum(task["size"] for task in totals) == 3_000_000
+    assert max(task["size"] for task in totals) < 1_500_000
+
+
+def test_a_join_leaves_the_limits_that_a_session_has_chosen(spark):
+    with settings(spark, SPLIT_EARLY):
+        lookup(spark.range(9), spark.range(3), ["id"])
+        assert {name: spark.conf.get(name) for name in SPLIT_EARLY} == SPLIT_EARLY
+
+
 def test_only_a_table_that_was_counted_small_is_broadcast(spark):
     def join(rows: int) -> str:
         return planned(lookup(spark.range(9), broadcast_if_few(spark.range(3), rows), ["id"]))

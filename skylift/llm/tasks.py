@@ -13,10 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from skylift.llm.texts import Texts, row_slices
+from skylift.session import set_unless_chosen
 
 Batches = Iterator[pa.RecordBatch]
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 _BLOCK_CELLS = 2048
 _BLOCK_SCHEMA = "block long, cells binary"
 
@@ -26,8 +27,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
     Batches lie outside the heap and exist on both sides, and the operators slice them anyway.
     """
-    if _BATCH_SETTING not in spark.conf.getAll:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    set_unless_chosen(spark, _SMALL_BATCHES)
 
 
 def unused_name() -> str:

@@ -1,15 +1,20 @@
 """Find benchmark text in documents with an Aho-Corasick automaton.
 
 Both sides are normalised alike: A to Z in lower case, and one space wherever ASCII punctuation,
-control characters or white space separate two words. The automaton holds every window of
-consecutive words of every item, so that a document is read once however many items there are.
+control characters or white space separate two words. One automaton holds the text of all items, so
+that a document is read once however many there are.
+
+An item's windows overlap, and storing each would hold every word thirteen times. The item is cut
+into anchors of half a window instead, so that each of its windows contains a whole one. Wherever
+the automaton finds an anchor, the few windows around it are compared exactly.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 import ahocorasick
@@ -24,6 +29,7 @@ from skylift.llm.texts import ALPHANUMERIC, Texts, code_point_positions
 from skylift.session import materialize
 
 _NORMALISE = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256)).lower()
+_HIT, _HIT_RUN = b"x", re.compile(rb"x+")
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 _FIELDS = f"n_words long, item_ids array<string>, spans {_SPANS}"
 
@@ -39,6 +45,29 @@ def _normal_form(words: Sequence[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
+@dataclass(frozen=True)
+class _Anchor:
+    """A pattern of ``length`` words. A place is an item's id, its words, and the end in them."""
+
+    length: int
+    window: int
+    places: list[tuple[str | None, list[bytes], int]] = field(default_factory=list)
+
+    @cached_property
+    def windows(self) -> dict[tuple[int, int], dict[bytes, set[str | None]]]:
+        """The windows around it and their items, by words up to the anchor's end and in all.
+
+        They are listed only once a text has the anchor. From then on it costs a few look-ups, even
+        if it is a stock phrase that thousands of items share.
+        """
+        owners = defaultdict(lambda: defaultdict(set))
+        for item_id, words, end in self.places:
+            width = min(self.window, len(words))
+            for first in range(max(end - width, 0), min(end - self.length, len(words) - width) + 1):
+                owners[end - first, width][b" ".join(words[first : first + width])].add(item_id)
+        return owners
+
+
 @dataclass(frozen=True)
 class Matcher:
     """The windows of some items. Each task builds the automaton, which is far larger than they."""
@@ -48,16 +77,16 @@ class Matcher:
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
-        """Maps each window to a number of its own, its count of words and its items."""
-        owners = defaultdict(set)
+        """Finds the anchors of all items. An item of one window is its own anchor."""
+        automaton, half = ahocorasick.Automaton(), (self.window + 1) // 2
         for item_id, text in self.items:
             words = _words(text.encode())
-            width = min(self.window, len(words))
-            for first in range(len(words) - width + 1 if words else 0):
-                owners[_normal_form(words[first : first + width]), width].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for number, ((pattern, width), item_ids) in enumerate(owners.items()):
-            automaton.add_word(pattern, (number, width, item_ids - {None}))
+            length = half if len(words) > self.window else max(len(words), 1)
+            for end in range(length, len(words) + 1, self.window - half + 1):
+                pattern = _normal_form(words[end - length : end])
+                if pattern not in automaton:
+                    automaton.add_word(pattern, _Anchor(length, self.window))
+                automaton.get(pattern).places.append((item_id, words, end))
         automaton.make_automaton()
         return automaton
 
@@ -65,16 +94,17 @@ class Matcher:
         """A text's count of words, the items that it quotes, and its maximal runs of hit words."""
         words = _words(text)
         normal = _normal_form(words)
-        windows, runs, read, end_word = {}, [], 1, 0
-        occurrences = self.automaton.iter(normal) if self.automaton else ()
-        for last, (number, width, item_ids) in occurrences:
+        quoted, marks, read, end_word = {}, bytearray(len(words)), 1, 0
+        for last, anchor in self.automaton.iter(normal) if self.automaton else ():
             end_word += normal.count(" ", read, last + 1)
-            read, windows[number] = last + 1, item_ids
-            first_word = end_word - width
-            while runs and runs[-1][1] >= first_word:
-                first_word = min(first_word, runs.pop()[0])
-            runs.append((first_word, end_word))
-        return len(words), sorted(set().union(*windows.values())), _in_original(text, runs)
+            read = last + 1
+            for (lead, width), owners in anchor.windows.items():
+                first = end_word - lead
+                if first >= 0 and (found := b" ".join(words[first : first + width])) in owners:
+                    quoted[lead, anchor.length, found] = owners[found]
+                    marks[first : first + width] = _HIT * width
+        runs = [run.span() for run in _HIT_RUN.finditer(marks)]
+        return len(words), sorted(set().union(*quoted.values()) - {None}), _in_original(text, runs)
 
     def describe(self, texts: pa.Array) -> Iterator[tuple]:
         """``scan`` for many texts, column by column."""
@@ -99,7 +129,7 @@ def _matchers(
     )
     items = items.where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    shares = size * window // automaton_bytes + 1
+    shares = size // automaton_bytes + 1
     for share in range(shares):
         rows = items.where(f"pmod(xxhash64(item_id, text), {shares}) = {share}").collect()
         yield Matcher([tuple(row) for row in rows], window)
@@ -136,20 +166,22 @@ def find_contamination(
     text_columns: Sequence[str] = ("text",),
     window: int = 13,
     least_percent: int = 5,
-    automaton_bytes: int = 8 << 20,
+    automaton_bytes: int = 6 << 20,
 ) -> DataFrame:
     """Tell for each document which of its words lie in a window of a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text_columns``, such as a question and its answer. A text of
     fewer than ``window`` words is one window, and one without words has none. The windows of an
-    item without an id count, but it isn't listed. A benchmark whose windows exceed
-    ``automaton_bytes`` is matched in several passes, with the same result.
+    item without an id count, but it isn't listed. A benchmark of more than ``automaton_bytes`` is
+    matched in several passes, with the same result; a task needs about sixty times as much.
 
     Every row stays and gets these columns, which replace any of the same names: ``n_words``, the
     sorted ``item_ids`` as strings, ``spans`` (maximal runs of hit words, with their code points in
     the original text, ends exclusive), ``n_hit``, and ``contaminated`` if at least
     ``least_percent`` of the words are hit. A null or empty text has no words and is clean.
     """
+    if window < 1 or automaton_bytes < 1:
+        raise ValueError("window and automaton_bytes must be positive")
     matchers = _matchers(benchmark, text_columns, window, automaton_bytes)
     hits = annotate(docs, _FIELDS, next(matchers).describe)
     passes = (annotate(docs.select("text"), _FIELDS, matcher.describe) for matcher in matchers)

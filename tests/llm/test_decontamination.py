@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from skylift.llm.decontamination import benchmark_contamination, find_contamination
+from skylift.llm.decontamination import Matcher, benchmark_contamination, find_contamination
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_order, prose
 from tests.support.compare import assert_matches_sql, records, values
+from tests.support.plans import planned
 
 ITEM = prose(1, 30).split()
 ITEMS = [
@@ -60,5 +63,48 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
 
 def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
     docs, items = documents(spark, ROWS), benchmark(spark, ITEMS)
-    in_passes = find_contamination(docs, items, automaton_bytes=2500)
-    assert in_order(in_passes.collect()) == in_order(find_contamination(docs, items).collect())
+    at_once = find_contamination(docs, items)
+    in_passes = find_contamination(docs, items, automaton_bytes=190)
+    assert "Join" in planned(in_passes)
+    assert "Join" not in planned(at_once)
+    assert in_order(in_passes.collect()) == in_order(at_once.collect())
+
+
+FEW_WORDS = st.lists(st.sampled_from(["a", "ab"]), max_size=30)
+
+
+@given(st.lists(FEW_WORDS, max_size=5), FEW_WORDS, st.integers(0, 9), st.integers(1, 14))
+def test_anchors_find_what_comparing_all_windows_finds(items, filler, cut, window):
+    words = [word for item in items for word in [*item[cut:], *filler[:cut]]] + filler
+    hit, quoted = set(), set()
+    for number, item in enumerate(items):
+        width = min(window, len(item))
+        windows = [item[first : first + width] for first in range(len(item) - width + 1) if item]
+        for first in range(len(words)):
+            if words[first : first + width] in windows:
+                hit.update(range(first, first + width))
+                quoted.add(str(number))
+
+    matcher = Matcher([(str(number), " ".join(item)) for number, item in enumerate(items)], window)
+    n_words, item_ids, spans = matcher.scan(" ".join(words).encode())
+    assert (n_words, item_ids) == (len(words), sorted(quoted))
+    assert [word for first, end, *_ in spans for word in range(first, end)] == sorted(hit)
+
+
+def test_the_automaton_holds_each_word_once():
+    items = [(str(number), prose(number, 200)) for number in range(50)]
+    nodes = Matcher(items, 13).automaton.get_stats()["nodes_count"]
+    assert nodes <= sum(len(text) for _, text in items)
+
+
+def test_a_stock_phrase_alone_is_no_hit_and_names_no_other_item():
+    phrase = "which of the following is true about"
+    items = [(str(number), f"{phrase} {prose(number, 20)}") for number in range(2000)]
+    matcher = Matcher(items, 13)
+    assert matcher.scan(f"{phrase} nothing ".encode() * 5000) == (40_000, [], [])
+    assert matcher.scan(items[77][1].encode())[:2] == (27, ["77"])
+
+
+def test_a_window_without_words_is_refused(spark):
+    with pytest.raises(ValueError, match="positive"):
+        find_contamination(documents(spark, []), benchmark(spark, []), window=0)

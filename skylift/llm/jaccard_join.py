@@ -212,14 +212,19 @@ def near_duplicate_links(
 def keep_first_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` that lead their group in ``near_duplicate_groups``, with all columns.
 
-    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    Of rows that repeat both id and text, one stays. Rows without an id all stay. Unless an id is
+    repeated, the texts are read once, and shuffled only if the ids to drop are too many to send.
     """
     by_id = groups.dropna().groupBy("doc_id")
     counted = by_id.agg(F.expr("min(component_id) = doc_id AS leads"), F.expr("count(*) AS rows"))
     affected = materialize(counted.where("NOT leads OR rows > 1"))
-    ids = broadcast_if_few(affected, affected.count())
-    repeated = docs.join(ids.where("leads").select("doc_id"), "doc_id", "left_semi")
-    untouched = docs.join(ids.select("doc_id"), "doc_id", "left_anti")
+    n_affected, n_repeated = affected.selectExpr("count(*)", "count_if(leads)").first()
+    ids = broadcast_if_few(affected.select("doc_id"), n_affected)
+    untouched = docs.join(ids, "doc_id", "left_anti")
+    if not n_repeated:
+        return untouched
+    repeated_ids = broadcast_if_few(affected.where("leads").select("doc_id"), n_repeated)
+    repeated = docs.join(repeated_ids, "doc_id", "left_semi")
     return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 

@@ -15,6 +15,7 @@ from skylift.llm.jaccard_join import keep_first_of_each_group, near_duplicate_gr
 from skylift.llm.shingles import MOST_MATCHES, choose_matches
 from tests.llm.support import LONG_TEXT, ODD_ROWS, Row, documents, in_order, prose
 from tests.support.compare import values
+from tests.support.plans import planned
 
 
 def brute_force(rows: list[Row], width: int, percent: int) -> list[tuple]:
@@ -77,6 +78,15 @@ def test_odd_rows_the_threshold_itself_and_who_stays(spark):
     assert values(kept, "doc_id") == [None, None, 1, 3, 4, 6, *range(901, 908)]
 
 
+def test_copies_are_dropped_in_one_pass_unless_an_id_repeats(spark):
+    docs = documents(spark, [(1, "same"), (2, "same"), (3, "other"), (None, "same")])
+    members = [(1, 1), (2, 1), (3, 3), (None, None)]
+    groups = spark.createDataFrame(members, "doc_id long, component_id long")
+    kept = keep_first_of_each_group(docs, groups)
+    assert "Union" not in planned(kept)
+    assert values(kept.orderBy("doc_id"), "doc_id") == [None, 1, 3]
+
+
 def test_links_join_representatives_and_copies_are_members(spark):
     words = prose(1, 104).split()
     rows = [(n, " ".join(words[cut:])) for n, cut in enumerate((0, 0, 10, 20, 21, 90))]

@@ -5,7 +5,8 @@ toxic documents, the loss on clean ones can be estimated as the loss on unlabell
 share of the loss on toxic ones. A flexible model drives this estimate below zero by memorising, so
 it is kept non-negative (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The model is linear in the presence of terms: words, and their stems for inflected forms.
+The model is linear in the presence of terms: words, and their stems for inflected forms. It learns
+from distinct texts, so that no number of exact copies can make a toxic word look ordinary.
 """
 
 from __future__ import annotations
@@ -22,16 +23,17 @@ from pyspark.sql import functions as F
 
 from skylift.llm.arrays import segment_numbers, sorted_distinct
 from skylift.llm.corpus import (
+    bounded_sample,
     held_out,
     known_labels,
     read_documents,
     read_training_labels,
-    sample_texts,
     verdicts,
 )
 from skylift.llm.learning import Adam, sigmoid
 from skylift.llm.tasks import Batches, accumulate, annotate, text_slices
 from skylift.llm.texts import ALPHANUMERIC, LOW_BYTES, Texts, eight_bytes
+from skylift.operators.joins import broadcast_if_few
 from skylift.session import materialize
 
 TOXIC_THRESHOLD = 0.5
@@ -162,7 +164,10 @@ def _evidence(hits: np.ndarray, totals: np.ndarray, base_rate: float) -> np.ndar
 
 
 def _choose_terms(toxic: DataFrame, unlabelled: DataFrame) -> Vocabulary:
-    """The terms that toxic texts use most clearly above their rate in all unlabelled text."""
+    """The terms that toxic texts use most clearly above their rate in all unlabelled text.
+
+    The two rates are comparable only if neither table holds a text twice.
+    """
     counts = toxic.mapInArrow(_count_terms, "term long, n long").groupBy("term").sum("n")
     common = counts.toDF("term", "n").where("n > 1").orderBy(F.desc("n"), "term")
     found = common.limit(_MOST_CANDIDATES).toArrow()
@@ -173,13 +178,24 @@ def _choose_terms(toxic: DataFrame, unlabelled: DataFrame) -> Vocabulary:
             np.add.at(totals, candidates.presence(texts).terms, 1)
             totals[-1] += len(texts)
 
-    totals = accumulate(unlabelled.select("text"), count_documents, (len(found) + 1,))
+    totals = accumulate(unlabelled, count_documents, (len(found) + 1,))
     base_rate = min((toxic.count() + 1) / (totals[-1] + 2), 0.99)
     strengths = _evidence(found["n"].to_numpy(), totals[:-1], base_rate)
     best = np.argsort(-strengths, kind="stable")[:_MOST_TERMS]
     return Vocabulary(candidates.keys[best[strengths[best] >= _LEAST_EVIDENCE]])
 
 
+def _with_digests(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a ``digest`` by which copies are grouped without moving texts."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+
+
+def _draw_texts(texts: DataFrame, among: DataFrame, bound: int) -> DataFrame:
+    """All copies of at most ``bound`` texts of ``among``. Copies don't raise a text's chance."""
+    chosen = bounded_sample(among.select("digest").distinct(), bound, "digest")
+    return texts.join(broadcast_if_few(chosen, bound), "digest", "left_semi").drop("doc_id")
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -190,22 +206,26 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, and all of them as unlabelled.
 
-    ``prior`` is the share of toxic documents in ``docs``. Terms are counted over all documents. The
-    weights are fitted on at most ``most_confirmed`` confirmed documents, of which copies count
-    once, and ``most_unlabelled`` unlabelled ones.
+    Exact copies count once throughout, and a text is confirmed if any copy of it is. ``prior`` is
+    the toxic share of the distinct texts in ``docs``. The terms of at most ``most_confirmed``
+    confirmed texts are counted over all texts. The weights are fitted on those confirmed texts and
+    at most ``most_unlabelled`` unlabelled ones.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
-    sampled = sample_texts(docs, confirmed.select("doc_id").distinct(), most_confirmed)
-    toxic = materialize(sampled.select("text").distinct())
-    vocabulary = _choose_terms(toxic, docs)
-
-    unlabelled = sample_texts(docs, docs.select("doc_id").distinct(), most_unlabelled)
-    both = toxic.selectExpr("text", "true AS confirmed", "xxhash64(text) AS draw").union(
-        unlabelled.selectExpr("text", "false", "xxhash64(doc_id, text)")
+    texts = _with_digests(docs)
+    digests = materialize(texts.drop("text"))
+    reported = digests.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    toxic = materialize(_draw_texts(texts, reported, most_confirmed).distinct())
+    vocabulary = _choose_terms(toxic, docs.select("text").distinct())
+
+    unlabelled = _draw_texts(texts, digests, most_unlabelled)
+    both = toxic.selectExpr("text", "digest", "true AS confirmed").union(
+        unlabelled.selectExpr("text", "digest", "false")
     )
     described = annotate(both, "terms array<short>, words long", vocabulary.describe).drop("text")
-    rows = described.distinct().toArrow().sort_by("draw")
+    order = [("digest", "ascending"), ("confirmed", "ascending")]
+    rows = described.distinct().toArrow().sort_by(order)
     terms = rows["terms"].combine_chunks()
     examples = Presence(
         pc.list_parent_indices(terms).to_numpy(),
@@ -228,10 +248,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the toxic labels of four fifths of the documents, and score them all.
 
-    Of the labels that say "clean", only the number is used, to estimate the prior.
+    Of the distinct texts labelled "clean", only the number is used, to estimate the prior.
     """
     docs = read_documents(spark, data_dir)
     labels = known_labels(docs, read_training_labels(spark, data_dir, "toxic"))
-    prior = labels.agg(F.expr("(count_if(label = 1) + 1) / (count(*) + 10)")).first()[0]
+    by_text = _with_digests(docs).join(labels, "doc_id").groupBy("digest")
+    labelled = by_text.agg(F.max("label").alias("label"))
+    prior = labelled.agg(F.expr("(count_if(label = 1) + 1) / (count(*) + 10)")).first()[0]
     model = fit_toxicity_model(docs.where(~held_out()), labels.where("label = 1"), prior)
     return verdicts(score_toxicity(docs, model), TOXIC_THRESHOLD)

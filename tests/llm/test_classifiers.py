@@ -78,6 +78,48 @@ def test_toxic_documents_are_found_among_the_unlabelled(spark):
     assert 0 <= scores[901] == scores[902] < 0.5
 
 
+def insults_with_copies(copies: int) -> list[tuple[int, str]]:
+    """400 texts of which every fifth is toxic, and further copies of the first toxic one."""
+    # "Snarfle" and "grozzle" are insults made up for the test.
+    insults = [" snarfle", " grozzle", " grozzle"]
+    rows = [(n, prose(n, 30) + insults[n % 3] * (n % 5 == 0)) for n in range(400)]
+    return [*rows, *((1000 + 5 * n, rows[0][1]) for n in range(copies))]
+
+
+@pytest.mark.parametrize("shared_ids", [False, True])
+def test_a_toxic_text_is_found_when_its_copies_are_a_third_of_the_rows(spark, shared_ids):
+    rows = insults_with_copies(200)
+    if shared_ids:
+        rows[400:] = [rows[0], (None, rows[0][1])] * 100
+    docs = documents(spark, rows)
+    model = fit_toxicity_model(docs, spark.range(0, 400, 10).toDF("doc_id"), prior=0.2)
+    flagged = values(score_toxicity(docs, model).where("score >= 0.5"), "text")
+    assert len(flagged) == 80 + 200
+    assert set(flagged) == {text for _, text in rows[:400:5]}
+
+
+def test_copies_take_no_room_in_the_training_samples(spark):
+    def scores(copies: int) -> list[float]:
+        docs = documents(spark, insults_with_copies(copies))
+        confirmed = docs.where("doc_id % 10 = 0")
+        model = fit_toxicity_model(docs, confirmed, 0.2, most_confirmed=30, most_unlabelled=200)
+        return list(model.probabilities(pa.array([text for _, text in insults_with_copies(0)])))
+
+    assert scores(200) == scores(0)
+
+
+def test_labelled_copies_change_neither_the_prior_nor_any_score(spark, tmp_path):
+    def scores(copies: int) -> dict[int, float]:
+        docs, folder = documents(spark, insults_with_copies(copies)), tmp_path / str(copies)
+        docs.selectExpr("doc_id", "text").write.parquet(f"{folder}/documents.parquet")
+        labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic").where("doc_id % 2 = 0")
+        labels.write.parquet(f"{folder}/labels.parquet")
+        originals = toxicity_scores(spark, str(folder)).where("doc_id < 400")
+        return dict(values(originals, "doc_id", "score"))
+
+    assert scores(200) == scores(0)
+
+
 def test_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     # The junk is made up for the test: one word over and over, or words drowned in symbols.
     def text(n: int) -> str:

@@ -39,8 +39,6 @@ from skylift.session import materialize
 TOXIC_THRESHOLD = 0.5
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
-_MOST_CANDIDATES = 1 << 19
-_MOST_TERMS = 30_000
 _LEAST_EVIDENCE = 3.0
 # A term keeps its weight only while it explains this share of one confirmed document.
 _PENALTY = 0.1
@@ -98,7 +96,7 @@ class Vocabulary:
     def describe(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         found = self.presence(texts)
         offsets = np.searchsorted(found.texts, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets, found.terms.astype(np.int16)), found.lengths
+        return pa.ListArray.from_arrays(offsets, found.terms.astype(np.int32)), found.lengths
 
 
 @dataclass(frozen=True)
@@ -164,13 +162,12 @@ def _evidence(hits: np.ndarray, totals: np.ndarray, base_rate: float) -> np.ndar
 
 
 def _choose_terms(toxic: DataFrame, unlabelled: DataFrame) -> Vocabulary:
-    """The terms that toxic texts use most clearly above their rate in all unlabelled text.
+    """Every term that several toxic texts use, clearly above its rate in all unlabelled text.
 
     The two rates are comparable only if neither table holds a text twice.
     """
     counts = toxic.mapInArrow(_count_terms, "term long, n long").groupBy("term").sum("n")
-    common = counts.toDF("term", "n").where("n > 1").orderBy(F.desc("n"), "term")
-    found = common.limit(_MOST_CANDIDATES).toArrow()
+    found = counts.toDF("term", "n").where("n > 1").toArrow().sort_by("term")
     candidates = Vocabulary(found["term"].to_numpy())
 
     def count_documents(totals: np.ndarray, batches: Batches) -> None:
@@ -181,8 +178,7 @@ def _choose_terms(toxic: DataFrame, unlabelled: DataFrame) -> Vocabulary:
     totals = accumulate(unlabelled, count_documents, (len(found) + 1,))
     base_rate = min((toxic.count() + 1) / (totals[-1] + 2), 0.99)
     strengths = _evidence(found["n"].to_numpy(), totals[:-1], base_rate)
-    best = np.argsort(-strengths, kind="stable")[:_MOST_TERMS]
-    return Vocabulary(candidates.keys[best[strengths[best] >= _LEAST_EVIDENCE]])
+    return Vocabulary(candidates.keys[strengths >= _LEAST_EVIDENCE])
 
 
 def _with_digests(docs: DataFrame) -> DataFrame:
@@ -210,6 +206,9 @@ def fit_toxicity_model(
     the toxic share of the distinct texts in ``docs``. The terms of at most ``most_confirmed``
     confirmed texts are counted over all texts. The weights are fitted on those confirmed texts and
     at most ``most_unlabelled`` unlabelled ones.
+
+    The number of terms has no bound of its own: each one is fitted that two or more of the
+    confirmed texts use, and that is clearly more common among them than among all texts.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
@@ -223,7 +222,7 @@ def fit_toxicity_model(
     both = toxic.selectExpr("text", "digest", "true AS confirmed").union(
         unlabelled.selectExpr("text", "digest", "false")
     )
-    described = annotate(both, "terms array<short>, words long", vocabulary.describe).drop("text")
+    described = annotate(both, "terms array<int>, words long", vocabulary.describe).drop("text")
     order = [("digest", "ascending"), ("confirmed", "ascending")]
     rows = described.distinct().toArrow().sort_by(order)
     terms = rows["terms"].combine_chunks()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import zlib
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +122,20 @@ def test_labelled_copies_change_neither_the_prior_nor_any_score(spark, tmp_path)
     assert scores(200) == scores(0)
 
 
+@pytest.mark.parametrize(("words", "least_terms"), [(7000, 1 << 15), (95_000, 1 << 19)])
+def test_near_copies_of_a_long_text_crowd_out_no_rarer_insult(spark, words, least_terms):
+    # The random letters and the insult "snarfle" are made up for the test.
+    random = Random(0)
+    long_text = " ".join("".join(random.choices(ascii_lowercase, k=9)) for _ in range(words))
+    texts = [f"{long_text} {n}" for n in range(4)]
+    texts += [prose(n, 30) + " snarfle" * (n < 3) for n in range(400)]
+    confirmed = spark.range(7).toDF("doc_id")
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), confirmed, 7 / len(texts))
+    unseen = pa.array([long_text, f"{prose(950, 30)} snarfle", prose(950, 30)])
+    assert list(model.probabilities(unseen) >= 0.5) == [True, True, False]
+    assert len(model.weights) > least_terms
+
+
 def test_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     # The junk is made up for the test: one word over and over, or words drowned in symbols.
     def text(n: int) -> str:

@@ -5,23 +5,26 @@ from its own total, which leaves a convex problem in one short vector per brand:
 its day factors. Newton's method solves that in a handful of passes, where alternately scaling
 cities and days can take hundreds.
 
-Every brand takes the same path. Its cities lie in blocks of bounded size; a pass reduces each
-block to the loss, slope and curvature at the brand's vector, and adds these up by brand. The
-calendar bounds everything that belongs to a brand as a whole.
+Every brand takes the same steps. Its cities lie in blocks of bounded size; a pass reduces each
+block to the loss, slope and curvature at the brand's vector, and adds these up by brand. That
+takes a shuffle only for an unfinished brand of several blocks. The calendar bounds everything
+that belongs to a brand as a whole.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skylift.functions import named
-from skylift.operators.joins import lookup
+from skylift.operators.joins import broadcast_if_few, lookup
 from skylift.session import materialize, run_together, ship_with_tasks
 
 logger = logging.getLogger(__name__)
@@ -38,7 +41,6 @@ _LONGEST_STEP = 10.0
 # Only the ratios of day factors matter, which this small addition to the curvature makes up for.
 _RIDGE = 1e-9
 
-# A brand tries the vector ``accepted + step``; ``least_loss`` is the loss at ``accepted``.
 _STATE = (
     "brand string, days array<int>, totals array<double>, accepted array<double>,"
     " step array<double>, least_loss double, done boolean"
@@ -50,53 +52,110 @@ class FitStalled(RuntimeError):
     """Some brands' totals still aren't met after the greatest number of passes."""
 
 
-def _vector(row: pa.RecordBatch, name: str) -> np.ndarray:
-    return row[name].flatten().to_numpy()
+class _Cells(NamedTuple):
+    """The cells of a block, whose cities are numbered from 0."""
+
+    city: np.ndarray
+    day: np.ndarray
+    clicks: np.ndarray
+    conversions: np.ndarray
+
+
+class _State(NamedTuple):
+    """A brand tries the vector ``accepted + step``; ``least_loss`` is the loss at ``accepted``."""
 
+    days: np.ndarray
+    totals: np.ndarray
+    accepted: np.ndarray
+    step: np.ndarray
+    least_loss: float
+    done: bool
 
-def _block_terms(block: pa.RecordBatch) -> dict[str, list]:
+
+class _Terms(NamedTuple):
     """A block's share of the loss, of each day's expected total, and of the curvature.
 
     The curvature is the diagonal of expected totals less ``coupling``'s product with itself. That
     matrix never has more rows than the block has cities, or than the brand has days.
     """
-    cells, days = block["cells"].flatten(), _vector(block, "days")
-    city = cells.field("city").dictionary_encode().indices.to_numpy()
-    converted = np.bincount(city, cells.field("conversions").to_numpy())
-    counts = np.isin(cells.field("day"), days) & (converted[city] > 0)
-    cities, city = np.unique(city[counts], return_inverse=True)
-    day, converted = np.searchsorted(days, cells.field("day").to_numpy()[counts]), converted[cities]
-
-    logs = np.full((len(cities), len(days)), -np.inf)
-    logs[city, day] = np.log(cells.field("clicks").to_numpy()[counts])
-    logs += _vector(block, "accepted") + _vector(block, "step")
-    log_sums = np.logaddexp.reduce(logs, axis=1)
-    shares = np.exp(logs - log_sums[:, None])
-    coupling = np.linalg.qr(np.sqrt(converted)[:, None] * shares, mode="r")
-    return {
-        "loss": [float(converted @ log_sums)],
-        "expected": [converted @ shares],
-        "coupling": [coupling.ravel()],
-    }
 
+    loss: float
+    expected: np.ndarray
+    coupling: np.ndarray
 
-def _reduce_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        state = {name: block[name] for name in block.schema.names if name != "cells"}
-        yield pa.record_batch({**state, **_block_terms(block)})
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
-def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _vector(row: pa.RecordBatch, name: str) -> np.ndarray:
+    return row[name].flatten().to_numpy()
+
+
+def _cells_of(block: pa.RecordBatch) -> _Cells:
+    markets = pa.RecordBatch.from_struct_array(block["markets"].flatten())
+    city = np.repeat(np.arange(len(markets)), markets["date"].value_lengths())
+    day = markets["date"].flatten().cast(pa.int32()).to_numpy()
+    return _Cells(city, day, _vector(markets, "clicks"), _vector(markets, "conversions"))
+
+
+def _state_of(row: pa.RecordBatch) -> _State:
+    vectors = (_vector(row, name) for name in ("days", "totals", "accepted", "step"))
+    return _State(*vectors, row["least_loss"][0].as_py(), row["done"][0].as_py())
+
+
+def _terms_of(row: pa.RecordBatch) -> _Terms:
+    return _Terms(row["loss"][0].as_py(), _vector(row, "expected"), _vector(row, "coupling"))
+
+
+def _columns(values: _State | _Terms) -> dict[str, list]:
+    return {name: [value] for name, value in values._asdict().items()}
+
+
+def _first_state(day: np.ndarray, clicks: np.ndarray, conversions: np.ndarray) -> _State:
+    """Start from each day's own rate. A day without conversions has factor 0 and is left out."""
+    days, day = np.unique(day, return_inverse=True)
+    totals = np.bincount(day, conversions)
+    counts = totals > 0
+    start = np.log(totals[counts] / np.bincount(day, clicks)[counts])
+    return _State(days[counts], totals[counts], start, np.zeros_like(start), np.inf, not len(start))
+
+
+def _spread(cells: _Cells, state: _State) -> tuple[np.ndarray, float]:
+    """Each city's conversions spread over its cells at the brand's vector, and the loss there."""
+    converted = np.bincount(cells.city, cells.conversions)
+    counts = np.isin(cells.day, state.days) & (converted[cells.city] > 0)
+    cities, firsts, city = np.unique(cells.city[counts], return_index=True, return_inverse=True)
+    day, converted = np.searchsorted(state.days, cells.day[counts]), converted[cities]
+
+    logs = np.log(cells.clicks[counts]) + (state.accepted + state.step)[day]
+    log_sums = np.logaddexp.reduceat(logs, firsts)
+    weights = np.exp(logs - log_sums[city])
+    expected = np.zeros(len(counts))
+    expected[counts] = converted[city] * (weights / np.bincount(city, weights)[city])
+    return expected, float(converted @ log_sums)
+
+
+def _block_terms(cells: _Cells, state: _State) -> _Terms:
+    expected, loss = _spread(cells, state)
+    counts = expected > 0
+    cities, city = np.unique(cells.city[counts], return_inverse=True)
+    grid = np.zeros((len(cities), len(state.days)))
+    grid[city, np.searchsorted(state.days, cells.day[counts])] = expected[counts]
+    coupling = np.linalg.qr(grid / np.sqrt(grid.sum(axis=1, keepdims=True)), mode="r")
+    return _Terms(loss, grid.sum(axis=0), coupling.ravel())
+
+
+def _next_state(state: _State, blocks: Iterable[_Terms]) -> _State:
     """Add up a brand's blocks. Then finish, take a Newton step, or retry a bad step shorter."""
+    days, totals, accepted, step, least_loss, _ = state
     loss = expected = coupled = 0.0
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        totals = _vector(block, "totals")
-        coupling = _vector(block, "coupling").reshape(-1, len(totals))
-        loss, expected = loss + block["loss"][0].as_py(), expected + _vector(block, "expected")
+    for block in blocks:
+        coupling = block.coupling.reshape(-1, len(totals))
+        loss, expected = loss + block.loss, expected + block.expected
         coupled = coupled + coupling.T @ coupling
 
-    accepted, step = _vector(block, "accepted"), _vector(block, "step")
-    loss, least_loss = loss - totals @ (accepted + step), block["least_loss"][0].as_py()
+    loss = loss - totals @ (accepted + step)
     allowed = np.maximum(RELATIVE_TOLERANCE * totals, ABSOLUTE_TOLERANCE)
     done = bool(np.all(np.abs(expected - totals) <= allowed))
     if not done and loss > least_loss:
@@ -105,61 +164,116 @@ def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accepted, least_loss = accepted + step, loss
         step = np.linalg.solve(np.diag(expected + _RIDGE * totals) - coupled, totals - expected)
         step *= min(1, _LONGEST_STEP / np.abs(step).max())
-    kept = {name: block[name] for name in ("brand", "days", "totals")}
-    moved = {"accepted": [accepted], "step": [step], "least_loss": [least_loss], "done": [done]}
-    yield pa.record_batch({**kept, **moved})
+    return _State(days, totals, accepted, step, least_loss, done)
 
 
-def _blocks(cells: DataFrame, cells_per_block: int) -> DataFrame:
-    """Each brand's cells in rows of about ``cells_per_block``, with every city whole in one."""
-    sizes = cells.groupBy("brand").agg(*named(blocks=f"ceil(count(*) / {cells_per_block})"))
-    block = named(block="pmod(hash(city), blocks)")
-    dealt = lookup(cells, sizes, ["brand"]).groupBy("brand", *block)
-    cell = "struct(city, unix_date(date) AS day, clicks, conversions)"
-    return dealt.agg(*named(cells=f"collect_list({cell})")).drop("block")
+def _fit_blocks(batches: Iterator[pa.RecordBatch], most_passes: int) -> Iterator[pa.RecordBatch]:
+    for block in _rows(batches):
+        cells = _cells_of(block)
+        state = _first_state(cells.day, cells.clicks, cells.conversions)
+        for _ in range(most_passes):
+            if state.done:
+                break
+            state = _next_state(state, [_block_terms(cells, state)])
+        fitted = {"brand": block["brand"], **_columns(state), "markets": block["markets"]}
+        yield pa.record_batch(fitted)
 
 
-def _first_states(cells: DataFrame) -> DataFrame:
-    """Start from each day's own rate. A day without conversions has factor 0 and is left out."""
-    days = cells.groupBy("brand", *named(day="unix_date(date)")).agg(
-        *named(total="double(sum(conversions))", start="ln(sum(conversions) / sum(clicks))")
-    )
-    brands = days.where("total > 0").groupBy("brand")
-    return brands.agg(*named(all="sort_array(collect_list(struct(day, total, start)))")).select(
-        "brand",
-        *named(
-            days="all.day",
-            totals="all.total",
-            accepted="all.start",
-            step="array_repeat(0D, size(all))",
-            least_loss="double('inf')",
-            done="false",
-        ),
+def _start(days: pa.Table) -> pa.Table:
+    state = _first_state(*(days[name].to_numpy() for name in ("day", "clicks", "conversions")))
+    return pa.table({"brand": days["brand"][:1], **_columns(state)})
+
+
+def _reduce_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _rows(batches):
+        state = _state_of(block)
+        terms = _block_terms(_cells_of(block), state)
+        yield pa.record_batch({"brand": block["brand"], **_columns(state), **_columns(terms)})
+
+
+def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = _rows(batches)
+    first = next(blocks)
+    state = _next_state(_state_of(first), map(_terms_of, itertools.chain([first], blocks)))
+    yield pa.record_batch({"brand": first["brand"], **_columns(state)})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for block in _rows(batches):
+        cells, markets = _cells_of(block), block["markets"].flatten()
+        known = {
+            "brand": pa.repeat(block["brand"][0], len(cells.city)),
+            "city": markets.field("city").take(cells.city),
+            "expected_conversions": _spread(cells, _state_of(block))[0],
+        }
+        yield pa.record_batch(
+            [known[name] if name in known else markets.field(name).flatten() for name in names],
+            names,
+        )
+
+
+def _markets(cells: DataFrame) -> DataFrame:
+    """One row per brand and city, with an array over its days for each other column."""
+    daily = [f"`{name}`" for name in cells.columns if name not in ("brand", "city")]
+    packed = named(cells=f"collect_list(struct({', '.join(daily)}))")
+    arrays = ", ".join(f"cells.{name} AS {name}" for name in daily)
+    markets = cells.groupBy("brand", "city").agg(*packed)
+    return markets.select("brand", *named(market=f"struct(city, {arrays})"))
+
+
+def _blocks(markets: DataFrame, cells_per_block: int) -> tuple[DataFrame, DataFrame]:
+    """Markets in rows of about ``cells_per_block``: rows that hold a whole brand, and the rest."""
+    needed = named(blocks=f"ceil(sum(size(market.date)) / {cells_per_block})")
+    large = materialize(markets.groupBy("brand").agg(*needed).where("blocks > 1"))
+    sized = lookup(markets, broadcast_if_few(large, large.count()), ["brand"])
+    is_whole = "blocks IS NULL AND brand IS NOT NULL"
+    return tuple(
+        sized.where(condition)
+        .groupBy("brand", *named(block="pmod(hash(market.city), blocks)"))
+        .agg(*named(markets="collect_list(market)"))
+        .drop("block")
+        for condition in (is_whole, f"NOT ({is_whole})")
     )
 
 
-def _day_logs(cells: DataFrame, cells_per_block: int, most_passes: int) -> DataFrame:
-    """The logarithm of each day factor that isn't 0. A finished brand takes no further pass."""
-    blocks, active = run_together(
-        cells.sparkSession,
-        lambda: materialize(_blocks(cells, cells_per_block)),
-        lambda: materialize(_first_states(cells)),
+def _all_done(states: DataFrame, most_passes: int) -> DataFrame:
+    stalled = states.where("NOT done").select("brand").first()
+    if stalled:
+        raise FitStalled(f"The fit of {stalled.brand!r} stalled after {most_passes} passes")
+    return states
+
+
+def _fit_whole_brands(blocks: DataFrame, most_passes: int) -> DataFrame:
+    """Each block beside its brand's last state. All passes run in the task that holds the block."""
+    schema = f"{_STATE}, {blocks.select('markets').schema.toDDL()}"
+    fitted = blocks.mapInArrow(functools.partial(_fit_blocks, most_passes=most_passes), schema)
+    return _all_done(materialize(fitted), most_passes)
+
+
+def _fit_split_brands(blocks: DataFrame, most_passes: int) -> DataFrame:
+    """Each block beside its brand's last state. No pass moves the blocks of a finished brand."""
+    blocks = materialize(blocks)
+    days = (
+        blocks.selectExpr("brand", "inline(markets)")
+        .selectExpr("brand", "inline(arrays_zip(date, clicks, conversions))")
+        .groupBy("brand", *named(day="unix_date(date)"))
+        .agg(*named(clicks="sum(clicks)", conversions="sum(conversions)"))
     )
+    states = materialize(days.groupBy("brand").applyInArrow(_start, _STATE))
     finished = []
     for _ in range(most_passes):
-        joined = lookup(blocks, active, ["brand"], "inner").select(*active.columns, "cells")
+        active = states.where("NOT done")
+        remaining = active.count()
+        if not remaining:
+            logger.info("All brands of several blocks were fitted in %d passes", len(finished))
+            break
+        finished.append(states.where("done"))
+        brands = broadcast_if_few(active.select("brand"), remaining)
+        joined = lookup(lookup(blocks, brands, ["brand"], "left_semi"), active, ["brand"], "inner")
         terms = joined.mapInArrow(_reduce_blocks, f"{_STATE}, {_TERMS}")
         states = materialize(terms.groupBy("brand").applyInArrow(_advance, _STATE))
-        finished.append(states.where("done"))
-        active = states.where("NOT done")
-        if not active.count():
-            logger.info("All brands were fitted in %d passes", len(finished))
-            fitted = functools.reduce(DataFrame.union, finished)
-            days = fitted.selectExpr("brand", "inline(arrays_zip(days, accepted, step))")
-            return days.selectExpr(
-                "brand", "date_from_unix_date(days) AS date", "accepted + step AS log"
-            )
-    raise FitStalled(f"The fit of {active.first().brand!r} stalled after {most_passes} passes")
+    fitted = functools.reduce(DataFrame.union, finished, _all_done(states, most_passes))
+    return lookup(blocks, fitted, ["brand"])
 
 
 def with_expected_conversions(
@@ -167,16 +281,18 @@ def with_expected_conversions(
 ) -> DataFrame:
     """Add ``expected_conversions`` to one row per brand, city and date with clicks and conversions.
 
-    Raises ``FitStalled`` rather than return a fit that misses its totals.
+    Rows without a brand aren't fitted and get 0. Raises ``FitStalled`` rather than return a fit
+    that misses its totals.
     """
-    cells = materialize(cells)
-    market = "OVER (PARTITION BY brand, city)"
-    expected = f"sum(conversions) {market} * try_divide(weight, sum(weight) {market})"
-    return (
-        lookup(cells, _day_logs(cells, cells_per_block, most_passes), ["brand", "date"])
-        .select("*", *named(weight=f"clicks * exp(log - max(log) {market})"))
-        .select(*cells.columns, *named(expected_conversions=f"coalesce({expected}, 0D)"))
+    whole, split = _blocks(materialize(_markets(cells)), cells_per_block)
+    whole, split = run_together(
+        cells.sparkSession,
+        functools.partial(_fit_whole_brands, whole, most_passes),
+        functools.partial(_fit_split_brands, split, most_passes),
     )
+    schema = cells.select("*", *named(expected_conversions="0D")).schema.toNullable()
+    unpack = functools.partial(_unpack, names=schema.names)
+    return whole.unionByName(split).mapInArrow(unpack, schema)
 
 
 ship_with_tasks(__name__)

@@ -8,8 +8,11 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from unittest import mock
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from skylift.session import materialize
+
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 LIKE_LARGE_DATA = {
@@ -47,6 +50,27 @@ def executed(rows: DataFrame) -> str:
     return planned(rows)
 
 
+def _shuffled_by(plan: JavaObject) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_by(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _shuffled_by(plan.plan())
+    written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(_shuffled_by(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """The bytes shuffled to compute the rows of ``build`` and every checkpoint on the way."""
+    frame_class = type(spark.range(0))
+    with mock.patch.object(
+        frame_class, "checkpoint", autospec=True, side_effect=frame_class.checkpoint
+    ) as checkpoint:
+        materialize(build())
+    frames = (call.args[0] for call in checkpoint.call_args_list)
+    return sum(_shuffled_by(rows._jdf.queryExecution().executedPlan()) for rows in frames)
+
+
 @contextlib.contextmanager
 def only_scalable_writes(spark: SparkSession) -> Iterator[None]:
     """Fail any write or checkpoint whose plan pairs all rows or runs Python row by row."""

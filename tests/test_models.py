@@ -15,6 +15,7 @@ from skylift.registry import plain_sql
 from skylift.schemas import CAMPAIGN_DAILY, WEATHER_DAILY
 from skylift.sources.tables import read_campaigns_and_weather, read_table
 from tests.support.compare import assert_same_rows, records, run_sql, values
+from tests.support.plans import shuffled_bytes
 from tests.support.tables import ago, campaign, frame, weather
 
 
@@ -102,6 +103,59 @@ def test_an_unfinished_fit_is_never_returned(chain_of_markets):
         with_expected_conversions(chain_of_markets, most_passes=2)
 
 
+def test_a_brand_of_several_blocks_has_the_same_limit_on_passes(chain_of_markets):
+    assert_balanced(with_expected_conversions(chain_of_markets, 8, most_passes=15).toPandas())
+    with pytest.raises(FitStalled, match="Acme"):
+        with_expected_conversions(chain_of_markets, 8, most_passes=2)
+
+
+@pytest.fixture
+def quickly_fitted_brands(spark):
+    return spark.range(60_000).selectExpr(
+        "concat('Brand ', id div 1000) AS brand",
+        "concat('City ', id div 100) AS city",
+        "date_add(DATE '2026-03-01', int(id % 100)) AS date",
+        "bigint(1 + pmod(hash(id), 500)) AS clicks",
+        "bigint(pmod(hash(id, 1), 20)) AS conversions",
+    )
+
+
+@pytest.mark.usefixtures("like_large_data")
+@pytest.mark.parametrize("cells_per_block", [8, 100_000])
+def test_a_slow_brand_does_not_shuffle_finished_ones_again(
+    spark, quickly_fitted_brands, chain_of_markets, cells_per_block
+):
+    def shuffled(cells) -> int:
+        return shuffled_bytes(spark, lambda: with_expected_conversions(cells, cells_per_block))
+
+    with_slow_brand = quickly_fitted_brands.unionByName(chain_of_markets)
+    assert shuffled(with_slow_brand) < 1.1 * shuffled(quickly_fitted_brands)
+
+
+@pytest.mark.usefixtures("like_large_data")
+def test_a_fit_costs_less_than_two_shuffles_of_its_cells(spark, quickly_fitted_brands):
+    once = shuffled_bytes(spark, lambda: quickly_fitted_brands.repartition("brand", "date"))
+    fit = shuffled_bytes(spark, lambda: with_expected_conversions(quickly_fitted_brands))
+    assert fit < 2 * once
+
+
+@pytest.mark.parametrize("cells_per_block", [1, 100_000])
+def test_the_fit_keeps_further_columns_and_cells_that_expect_nothing(spark, cells_per_block):
+    rows = [
+        ("fitted", "Acme", "Oslo", ago(1), 10, 4, 4.0),
+        ("idle day", "Acme", "Oslo", ago(2), 10, 0, 0.0),
+        ("idle city", "Acme", "Rome", ago(1), 10, 0, 0.0),
+        ("idle brand", "Bolt", "Oslo", ago(1), 10, 0, 0.0),
+        (None, "Bolt", "Rome", ago(1), 2**53 + 1, 0, 0.0),
+        ("no brand", None, "Oslo", ago(1), 10, 3, 0.0),
+    ]
+    names = ["note", "brand", "city", "date", "clicks", "conversions", "expected_conversions"]
+    cells = spark.createDataFrame(rows, names).drop("expected_conversions")
+    fitted = with_expected_conversions(cells, cells_per_block)
+    assert fitted.columns == names
+    assert sorted(map(tuple, fitted.collect()), key=repr) == sorted(rows, key=repr)
+
+
 def assert_good_segments(cities: pd.DataFrame) -> None:
     cities = cities.sort_values(["avg_temp_c", "city"], ignore_index=True)
     traits = cities[list(climate.TRAITS)]

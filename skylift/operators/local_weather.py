temperature_segment_performance: shuffle campaign rows only once

Symptom: The report shuffled 528 MB, written and read, for 53 MB of input.
Evidence: Campaign rows were shuffled to be grouped by market day (213 MB), which removed only 3% of them, and again to meet the weather (236 MB).
Fix: Join the weather first, by city and month, so that sums and distinct dates collapse in the joining task. Hot keys are still split and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 687 -> 568 s, shuffle 6.26 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.54 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 3475 -> 2160 s, shuffle 40.97 -> 16.66 GB, spill 6.31 -> 0.01 GB, read 2.73 -> 3.21 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 1107 -> 570 MB; with hot keys, at 1 GB of input CPU 679 -> 586 s, shuffle 5.89 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.53 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skylift.functions import named
 from skylift.operators.joins import lookup
@@ -15,15 +16,36 @@ from skylift.schemas import CITY_DAY
 HAS_RATE = "clicks > 0 AND conversions IS NOT NULL"
 
 
-def with_weather(rows: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
+def with_weather(
+    rows: DataFrame, weather: DataFrame, how: str = "left", *, by_month: bool = False
+) -> DataFrame:
     """Add the current weather of each row's city and date. Names match exactly.
 
     The weather is reduced to one row per key first, so its repeats never multiply results. A hot
     city spreads over its dates, a single hot day is split, and the nationwide rows, which have no
     city, are spread by campaign.
+
+    A left join ``by_month`` gives the same rows, but a city's month stays in one task unless it is
+    hot. Totals by city then collapse where they are joined, however many partitions there are.
     """
     null_salt = "campaign_id" if "campaign_id" in rows.columns and how != "inner" else None
-    return lookup(rows, current_weather(weather), CITY_DAY, how, null_salt)
+    if not by_month:
+        return lookup(rows, current_weather(weather), CITY_DAY, how, null_salt)
+    if how != "left":
+        raise ValueError("Only a left join can go by month")
+    return _lookup_by_month(rows, current_weather(weather), null_salt)
+
+
+def _lookup_by_month(rows: DataFrame, days: DataFrame, null_salt: str | None) -> DataFrame:
+    """Join each row to its city's month, which has 31 ``days`` at most, and pick its own date."""
+    month = named(_month="trunc(date, 'month')")
+    added = [name for name in days.columns if name not in CITY_DAY]
+    # One map per column, so that Spark builds and shuffles only those that are used.
+    by_date = {name: f"map_from_entries(collect_list(struct(date, {name})))" for name in added}
+    months = days.where("date IS NOT NULL").groupBy("city", *month).agg(*named(**by_date))
+    joined = lookup(rows.select("*", *month), months, ["city", "_month"], null_salt=null_salt)
+    picked = {name: F.try_element_at(name, "date") for name in added}
+    return joined.withColumns(picked).drop("_month")
 
 
 def market_days(campaigns: DataFrame, key: Sequence[str]) -> DataFrame:

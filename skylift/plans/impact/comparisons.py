@@ -46,11 +46,14 @@ def rain_lift(campaigns: DataFrame, weather: DataFrame) -> DataFrame:
 
 def results_by_temperature(campaigns: DataFrame, weather: DataFrame) -> DataFrame:
     """Each channel's results per temperature category; rows without weather are ``Unknown``."""
-    days = campaigns.groupBy(*SOURCE, *CITY_DAY).agg(*named(**MEASURE_SUMS))
+    # count(DISTINCT) would shuffle a row per day. The calendar bounds this set, which skips nulls.
+    distinct_dates = "size(collect_set(date)) + int(bool_or(date IS NULL))"
     segments = (
-        with_weather(days, weather)
-        .groupBy(*SOURCE, *named(segment="coalesce(feels_like_category, 'Unknown')"))
-        .agg(*named(market_days="count(*)", **MEASURE_SUMS))
+        with_weather(campaigns, weather, by_month=True)
+        .groupBy(*SOURCE, "city", *named(segment="coalesce(feels_like_category, 'Unknown')"))
+        .agg(*named(market_days=distinct_dates, **MEASURE_SUMS))
+        .groupBy(*SOURCE, "segment")
+        .agg(*named(market_days="sum(market_days)", **MEASURE_SUMS))
     )
     share = ratio("conversions", "sum(conversions) OVER (PARTITION BY brand, channel)")
     return with_cost_per_conversion(segments).select("*", *named(conversion_share=share))

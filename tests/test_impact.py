@@ -69,6 +69,31 @@ def test_rows_without_weather_form_a_segment_of_their_own(worked):
     ]
 
 
+def test_a_market_day_counts_once_whatever_is_repeated_or_null(worked):
+    next_month = ago(-1)
+    days = [
+        weather(feels_like_category="Cold", pipeline_run_date=ago(1)),
+        *[weather()] * 2,
+        weather(day=next_month),
+        weather(day=ago(365), feels_like_category="Hot"),
+        weather(day=ago(2), feels_like_category=None),
+        weather(day=None),
+        weather(None),
+        weather("Brook"),
+    ]
+    places = [("Arden", day) for day in (DAY, next_month, ago(365), ago(1), ago(2), None)]
+    places += [("Brook", DAY), ("arden", DAY), (None, DAY), (None, None)]
+    rows = [campaign(city=city, day=day, campaign_id=n) for city, day in places for n in (1, 1, 2)]
+    rows.append(campaign(brand=None, campaign_id=None))
+    name, columns = "temperature_segment_performance", "brand segment market_days conversions"
+    assert set(worked(name, columns, weather_daily=days, campaign_daily=rows)) == {
+        ("Acme", "Hot", 1, 30),
+        ("Acme", "Mild", 3, 90),
+        ("Acme", "Unknown", 6, 180),
+        (None, "Mild", 1, 10),
+    }
+
+
 def test_of_equally_good_days_the_earlier_ones_are_the_best(worked):
     spans = [("Arden", n) for n in range(7)] + [("Brook", n) for n in range(4)]
     days = [weather(city, ago(n), 5) for city, n in spans]

@@ -18,15 +18,16 @@ from skylift.operators.slices import (
     with_position,
     with_slice,
 )
+from skylift.plans.impact.comparisons import results_by_temperature
 from skylift.plans.weather.reports import week_summary
 from skylift.registry import all_jobs
 from skylift.schemas import WEATHER_DAILY, WEATHER_RESPONSES
 from skylift.session import TUNING, materialize
 from skylift.sources.responses import response_days
-from skylift.sources.tables import read_table, spread
-from tests.support.compare import records, values
-from tests.support.plans import UNSCALABLE, executed, planned, settings
-from tests.support.tables import DAY, frame, weather
+from skylift.sources.tables import read_campaigns_and_weather, read_table, spread
+from tests.support.compare import records, sorted_values, values
+from tests.support.plans import UNSCALABLE, executed, planned, settings, shuffled_bytes
+from tests.support.tables import DAY, ago, frame, weather
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
 
@@ -145,6 +146,32 @@ def test_nationwide_rows_of_one_day_are_spread_in_the_weather_join(spark):
     assert max(sizes) < 200
 
 
+def test_the_weather_join_gives_the_same_rows_by_month(spark, awkward_dir):
+    tables = read_campaigns_and_weather(spark, awkward_dir)
+    by_day, by_month = with_weather(*tables), with_weather(*tables, by_month=True)
+    assert sorted(by_month.dtypes) == sorted(by_day.dtypes)
+    assert sorted_values(by_month.select(*by_day.columns)) == sorted_values(by_day)
+    with pytest.raises(ValueError, match="left join"):
+        with_weather(*tables, "inner", by_month=True)
+
+
+def test_temperature_segments_shuffle_the_campaigns_once_and_split_a_hot_city(spark):
+    campaigns = spark.range(90_000, numPartitions=8).selectExpr(
+        "id div 30 AS campaign_id",
+        "string(id div 600) AS brand",
+        "'search' AS channel",
+        "IF(id div 30 % 2 = 0, 'Arden', string(id div 30)) AS city",
+        f"date_sub(DATE '{DAY}', int(id % 30)) AS date",
+        "CAST(hash(id) / 100 AS DECIMAL(18, 2)) AS spend",
+        *(f"hash(id, '{name}') AS {name}" for name in ("impressions", "clicks", "conversions")),
+    )
+    days = frame(spark, WEATHER_DAILY, [weather(day=ago(n)) for n in range(30)])
+    once = shuffled_bytes(spark, lambda: with_weather(campaigns, days))
+    assert shuffled_bytes(spark, lambda: results_by_temperature(campaigns, days)) < 1.1 * once
+    with settings(spark, SPLIT_EARLY):
+        assert "skew=true" in executed(results_by_temperature(campaigns, days))
+
+
 def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in planned(spread(spark.range(99, numPartitions=cores), "id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -57,6 +58,17 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def with_own_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The rows in a copy of their session with some settings, which thus reach no other job."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -14,15 +14,15 @@ from datetime import date, datetime
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skylift.clock import local_now
-from skylift.functions import literal
+from skylift.functions import literal, named
 from skylift.functions.dates import on_dates
 from skylift.operators.joins import broadcast_if_few, lookup
 from skylift.operators.versions import replace_keys
 from skylift.schemas import TableSpec
-from skylift.session import materialize, run_together, shared_folder
+from skylift.session import materialize, run_together, shared_folder, with_own_settings
 from skylift.sources.folders import Folder
 from skylift.sources.tables import read_table, table_path
 
@@ -30,6 +30,19 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_DATABASE = "skylift"
 
+# A task that writes in place keeps a file open for each of its dates, and so sorts nothing.
+MOST_OPEN_FILES = 100
+
+# Spark starts sorting as soon as this limit is reached.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": str(MOST_OPEN_FILES + 1)}
+
+# With Parquet's defaults every open file holds megabytes. The codec makes up for small pages.
+_SMALL_BUFFERS = {
+    "parquet.page.size": 16 * 1024,
+    "parquet.dictionary.page.size": 4 * 1024,
+    "compression": "zstd",
+}
+
 _TABLE_COMMENT = "Maintained by skylift"
 _LOAD_PREFIX = "load_"
 _UNNAMED = "unnamed"
@@ -40,6 +53,12 @@ def dates_of(rows: DataFrame) -> list[date]:
     return sorted(row.date for row in rows.select("date").distinct().collect())
 
 
+def _has_few_dates_per_task(rows: DataFrame) -> bool:
+    tasks = rows.groupBy(*named(task="spark_partition_id()"))
+    counted = tasks.agg(*named(dates="count(DISTINCT date)"))
+    return counted.where(f"dates > {MOST_OPEN_FILES}").isEmpty()
+
+
 def _quoted(text: object) -> str:
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -124,10 +143,15 @@ class Table:
         """Add all the rows or none, and keep all earlier ones. Returns the load's id."""
         return self.warehouse.commit({self: rows})
 
-    def stage(self, rows: DataFrame, stage: Folder) -> None:
-        """Write a load's rows in the table's layout, but not yet into the table."""
+    def stage(self, rows: DataFrame, stage: Folder, in_place: bool = False) -> None:
+        """Write a load's rows in the table's layout, but not yet into the table.
+
+        ``in_place`` is for stored rows that are read in evenly sized tasks. Those tasks write them
+        without a shuffle, unless one of them holds too many dates.
+        """
         by_date = ["date"] if self.spec.by_date else []
-        self._packed(rows).write.partitionBy(*by_date).parquet(str(stage / "rows"))
+        writer = self._writer_in_place(rows) if in_place else self._packed(rows).write
+        writer.partitionBy(*by_date).parquet(str(stage / "rows"))
 
     def take_in(self, load_id: str) -> None:
         """Move a committed load's files in; an unnamed load's are marked with its id."""
@@ -161,9 +185,12 @@ class Table:
         writer.parquet(str(self.folder), "overwrite", by_date)
         self._recover()
 
-    def seed(self, rows: DataFrame) -> None:
-        """Add the table's history, once ever. Rows that other jobs have loaded before all stay."""
-        self.warehouse.commit_once(f"history_of_{self.spec.name}", {self: rows})
+    def seed(self, rows: DataFrame, *, in_place: bool = True) -> None:
+        """Add the table's history, once ever. Rows that other jobs have loaded before all stay.
+
+        Turn ``in_place`` off for a history that is computed rather than read; see ``stage``.
+        """
+        self.warehouse.commit_once(f"history_of_{self.spec.name}", {self: rows}, in_place=in_place)
 
     def merge(self, batch: DataFrame, key: Sequence[str]) -> list[date] | None:
         """Replace the stored rows of the batch's keys.
@@ -220,6 +247,14 @@ class Table:
         """Checked rows in evenly sized tasks: a small date gives one file, a hot date several."""
         return self._checked(rows).hint("rebalance", *(["date"] if self.spec.by_date else []))
 
+    def _writer_in_place(self, rows: DataFrame) -> DataFrameWriter:
+        checked = self._checked(rows)
+        if not self.spec.by_date:
+            return checked.write
+        if _has_few_dates_per_task(rows):
+            return with_own_settings(checked, _WITHOUT_SORTING).write.options(**_SMALL_BUFFERS)
+        return self._packed(rows).write
+
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
         by_position = self.spark.table(self.name).columns
         rows.selectExpr(*by_position).write.insertInto(self.name, overwrite)
@@ -272,10 +307,12 @@ class Warehouse:
         """
         return self._commit(appends, _UNNAMED)
 
-    def commit_once(self, name: str, appends: Mapping[Table, DataFrame]) -> None:
+    def commit_once(
+        self, name: str, appends: Mapping[Table, DataFrame], *, in_place: bool = False
+    ) -> None:
         """Commit a load unless one of this name, which must suit a file, was ever committed."""
         if not self._load_log.holds(f"{name}/*"):
-            self._commit(appends, name)
+            self._commit(appends, name, in_place)
 
     def is_committed(self, load_id: str) -> bool:
         return self._marker(load_id).exists()
@@ -283,13 +320,13 @@ class Warehouse:
     def _marker(self, load_id: str) -> Folder:
         return self._load_log / "/".join(load_id.removeprefix(_LOAD_PREFIX).rsplit("_", 1))
 
-    def _commit(self, appends: Mapping[Table, DataFrame], name: str) -> str:
+    def _commit(self, appends: Mapping[Table, DataFrame], name: str, in_place: bool = False) -> str:
         load_id = f"{_LOAD_PREFIX}{name}_{uuid.uuid4().hex}"
         with contextlib.ExitStack() as stages:
-            writes = [
-                partial(table.stage, rows, stages.enter_context(table.work.temporary(load_id)))
-                for table, rows in appends.items()
-            ]
+            writes = []
+            for table, rows in appends.items():
+                stage = stages.enter_context(table.work.temporary(load_id))
+                writes.append(partial(table.stage, rows, stage, in_place))
             run_together(self.spark, *writes)
             self._marker(load_id).touch()
             for table in appends:

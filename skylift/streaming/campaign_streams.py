@@ -117,7 +117,7 @@ def stream_focus_signal(
     callouts, totals = warehouse.table(FOCUS_CALLOUTS), warehouse.table(FOCUS_TOTALS)
     history = warehouse.table(_update_history(FOCUS_CALLOUTS))
     stored = read_table(spark, data_dir, CAMPAIGN_DAILY)
-    totals.seed(daily_totals(stored))
+    totals.seed(daily_totals(stored), in_place=False)
 
     def refresh() -> None:
         callouts.overwrite(focus_channels(totals.read(), as_of))

@@ -71,6 +71,20 @@ def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
     return sum(_shuffled_by(rows._jdf.queryExecution().executedPlan()) for rows in frames)
 
 
+@contextlib.contextmanager
+def written_frames(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Collect the DataFrames that are written within the block."""
+    frame_class, frames = type(spark.range(0)), []
+    writer_of = frame_class.write.fget
+
+    def write(rows: DataFrame) -> object:
+        frames.append(rows)
+        return writer_of(rows)
+
+    with mock.patch.object(frame_class, "write", property(write)):
+        yield frames
+
+
 @contextlib.contextmanager
 def only_scalable_writes(spark: SparkSession) -> Iterator[None]:
     """Fail any write or checkpoint whose plan pairs all rows or runs Python row by row."""

@@ -10,11 +10,11 @@ from skylift.operators.channels import with_cost_per_conversion
 from skylift.schemas import CAMPAIGN_DAILY, CITY_DAY, WEATHER_DAILY
 from skylift.sources.folders import Folder
 from skylift.sources.tables import read_table
-from skylift.sources.warehouse import Table, Warehouse
-from tests.support.compare import values
-from tests.support.plans import settings
+from skylift.sources.warehouse import MOST_OPEN_FILES, Table, Warehouse
+from tests.support.compare import sorted_values, values
+from tests.support.plans import planned, settings, written_frames
 from tests.support.stops import Stopped, stopping
-from tests.support.tables import DAY, NIGHT, ago, campaign, frame, weather
+from tests.support.tables import DAY, NIGHT, ago, campaign, frame, land, weather
 
 STORED = [weather("Arden", ago(1), 1), weather("Arden", DAY, 2), *[weather("Brook", DAY, 3)] * 2]
 
@@ -102,6 +102,39 @@ def test_history_joins_rows_that_were_loaded_before_it(warehouse, rows):
     assert scores(table) == [1, 2, 3, 3, 4]
 
 
+def test_history_is_copied_without_a_shuffle_with_its_nulls_and_repeats(spark, data_dir, warehouse):
+    land(data_dir, CAMPAIGN_DAILY, [campaign(), campaign(day=ago(1), city=None, spend=None)] * 2)
+    land(data_dir, CAMPAIGN_DAILY, [campaign(day=ago(n), city="") for n in range(MOST_OPEN_FILES)])
+    with written_frames(spark) as written:
+        table = warehouse.adopt(data_dir, CAMPAIGN_DAILY)
+    assert sorted_values(table.read()) == sorted_values(read_table(spark, data_dir, CAMPAIGN_DAILY))
+
+    (copy,), open_files = written, "spark.sql.maxConcurrentOutputFileWriters"
+    assert "Exchange" not in planned(copy)
+    assert int(copy.sparkSession.conf.get(open_files)) > MOST_OPEN_FILES
+    assert spark.conf.get(open_files, None) is None
+
+
+def test_history_with_scattered_dates_still_gives_one_file_per_date(data_dir, warehouse):
+    days = [campaign(day=ago(n)) for n in range(MOST_OPEN_FILES + 1)]
+    for _ in range(3):
+        land(data_dir, CAMPAIGN_DAILY, days)
+    stored = warehouse.adopt(data_dir, CAMPAIGN_DAILY).read()
+    assert (stored.count(), len(stored.inputFiles())) == (3 * len(days), len(days))
+
+
+@pytest.mark.parametrize("key", ["campaign_id", "date"])
+def test_history_with_a_null_key_is_refused_whole(data_dir, warehouse, key):
+    land(data_dir, CAMPAIGN_DAILY, [campaign(), campaign(**{key: None})])
+    with pytest.raises(Exception, match=f"campaign_daily.{key} is required"):
+        warehouse.adopt(data_dir, CAMPAIGN_DAILY)
+    assert warehouse.table(CAMPAIGN_DAILY).read().isEmpty()
+
+
+def test_an_empty_history_gives_an_empty_table(data_dir, warehouse):
+    assert not warehouse.adopt(data_dir, CAMPAIGN_DAILY).has_files()
+
+
 def test_a_warehouse_never_adopts_its_own_rows(warehouse, rows):
     warehouse.table(WEATHER_DAILY).append(rows(*STORED))
     assert scores(warehouse.adopt(warehouse.location, WEATHER_DAILY)) == [1, 2, 3, 3]

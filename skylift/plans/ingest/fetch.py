@@ -56,13 +56,13 @@ def land_responses(
 
     Answers can't be computed again, so they are made durable before anything shuffles them. They
     land in waves of about ``per_wave`` requests, and a lost task or a stop repeats only a part of
-    one wave.
+    one wave. The requests were dealt out evenly, so the bodies are written without a shuffle.
     """
     landing = warehouse.table(WEATHER_RESPONSES)
     highest, load_ids = highest_id(landing.read(), "response_id"), []
     for wave in in_waves(requests, ["run_id", "city"], per_wave):
         tries = with_new_ids(materialize(service(wave)), "response_id", highest)
-        load_ids.append(landing.append(tries))
+        load_ids.append(landing.append(tries, in_place=True))
         highest = max(highest, highest_id(landing.read_loads(load_ids[-1]), "response_id"))
     return landing.read_loads(*load_ids)
 

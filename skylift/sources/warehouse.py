@@ -43,6 +43,9 @@ _SMALL_BUFFERS = {
     "compression": "zstd",
 }
 
+# However large a task's one file gets, little of it is buffered and many tasks can read it.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 1024 * 1024}
+
 _TABLE_COMMENT = "Maintained by skylift"
 _LOAD_PREFIX = "load_"
 _UNNAMED = "unnamed"
@@ -139,9 +142,9 @@ class Table:
         keys = materialize(self.unseen(rows.select(*key).distinct(), key))
         return lookup(rows, broadcast_if_few(keys, keys.count()), key, "left_semi")
 
-    def append(self, rows: DataFrame) -> str:
+    def append(self, rows: DataFrame, *, in_place: bool = False) -> str:
         """Add all the rows or none, and keep all earlier ones. Returns the load's id."""
-        return self.warehouse.commit({self: rows})
+        return self.warehouse.commit({self: rows}, in_place=in_place)
 
     def stage(self, rows: DataFrame, stage: Folder, in_place: bool = False) -> None:
         """Write a load's rows in the table's layout, but not yet into the table.
@@ -250,7 +253,7 @@ class Table:
     def _writer_in_place(self, rows: DataFrame) -> DataFrameWriter:
         checked = self._checked(rows)
         if not self.spec.by_date:
-            return checked.write
+            return checked.write.options(**_SMALL_ROW_GROUPS)
         if _has_few_dates_per_task(rows):
             return with_own_settings(checked, _WITHOUT_SORTING).write.options(**_SMALL_BUFFERS)
         return self._packed(rows).write
@@ -299,13 +302,13 @@ class Warehouse:
             table.seed(read_table(self.spark, data_dir, spec))
         return table
 
-    def commit(self, appends: Mapping[Table, DataFrame]) -> str:
+    def commit(self, appends: Mapping[Table, DataFrame], *, in_place: bool = False) -> str:
         """Append to several tables, all or nothing, and return the load's id.
 
         The rows are written beside their tables, one marker file commits the load, and its files
         are moved in. If that is cut short, whoever opens one of the tables next moves the rest.
         """
-        return self._commit(appends, _UNNAMED)
+        return self._commit(appends, _UNNAMED, in_place)
 
     def commit_once(
         self, name: str, appends: Mapping[Table, DataFrame], *, in_place: bool = False
@@ -320,7 +323,7 @@ class Warehouse:
     def _marker(self, load_id: str) -> Folder:
         return self._load_log / "/".join(load_id.removeprefix(_LOAD_PREFIX).rsplit("_", 1))
 
-    def _commit(self, appends: Mapping[Table, DataFrame], name: str, in_place: bool = False) -> str:
+    def _commit(self, appends: Mapping[Table, DataFrame], name: str, in_place: bool) -> str:
         load_id = f"{_LOAD_PREFIX}{name}_{uuid.uuid4().hex}"
         with contextlib.ExitStack() as stages:
             writes = []

@@ -6,6 +6,7 @@ import io
 import urllib.error
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from skylift.plans.ingest.fetch import land_responses, live_weather_fetch, request_plan
@@ -22,8 +23,9 @@ from skylift.schemas import INGEST_RUNS, LOCATIONS, WEATHER_DAILY, WEATHER_RESPO
 from skylift.sources.fetching import DEFAULT_RETRY, RetryPolicy
 from skylift.sources.responses import RESPONSE_QUARANTINE
 from skylift.sources.weather_service import PARAMETERS, fetch_weather, https_get, try_request
-from tests.support.compare import values
-from tests.support.tables import DAY, ago, body, land, location, response, run, weather
+from tests.support.compare import sorted_values, values
+from tests.support.plans import planned, written_frames
+from tests.support.tables import DAY, ago, body, frame, land, location, response, run, weather
 
 NO_PAUSES = RetryPolicy(backoff_seconds=0)
 REQUEST = {"run_id": 1, "run_date": DAY, "city": "Arden", **dict.fromkeys(PARAMETERS, "a,b")}
@@ -200,6 +202,34 @@ def test_responses_land_in_waves_with_ids_of_their_own(spark, landed, warehouse,
     assert (service.call_count, len(ids), len(set(ids))) == (2, 8, 8)
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_tries_land_without_a_shuffle_with_their_nulls_and_repeats(spark, warehouse, copies):
+    given = [response(), response(body=""), response(http_status=None, body=None)] * copies
+    tries = frame(spark, WEATHER_RESPONSES, given).drop("response_id")
+    with written_frames(spark) as written:
+        stored = land_responses(tries.select("run_id", "city"), warehouse, lambda wave: tries)
+    assert sorted_values(stored.drop("response_id")) == sorted_values(tries)
+    assert len(set(values(stored, "response_id"))) == len(given)
+    (landing,) = written
+    assert "Exchange" not in planned(landing)
+
+
+def test_a_try_without_a_city_refuses_its_wave(spark, warehouse):
+    tries = frame(spark, WEATHER_RESPONSES, [response(), response(city=None)]).drop("response_id")
+    with pytest.raises(Exception, match="weather_responses.city is required"):
+        land_responses(tries.select("run_id", "city"), warehouse, lambda wave: tries)
+    assert warehouse.table(WEATHER_RESPONSES).read().isEmpty()
+
+
+def test_the_file_of_a_single_connection_can_be_split(spark, warehouse, tmp_path):
+    one = frame(spark, WEATHER_RESPONSES, [response()]).drop("response_id", "body")
+    numbered = one.selectExpr("*", "explode(sequence(1, 100000)) AS n")
+    tries = numbered.selectExpr(*one.columns, "sha2(string(n), 512) AS body")
+    land_responses(one.select("run_id", "city"), warehouse, lambda wave: tries)
+    files = tmp_path.glob("*/weather_responses.parquet/[!.]*.parquet")
+    assert sum(pq.ParquetFile(path).num_row_groups for path in files) > 2
+
+
 def test_a_live_run_names_missing_cities_and_shows_a_sample(spark, landed, transport, caplog):
     caplog.set_level("INFO", "skylift")
     options = {"today": DAY, "transport": transport, "policy": NO_PAUSES, "connections": 2}
